@@ -1,24 +1,33 @@
 """What marketing costs and brings in: acquisition cost, return on spend, email campaigns and the web funnel."""
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, ratio, total
-from tallyhouse.functions.times import month_of, utc_day
+from tallyhouse.functions.money import TOTAL, or_zero, ratio, total
+from tallyhouse.functions.times import month_of, months_apart, utc_day
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
+from tallyhouse.operators.calendar import fill_gaps, last_value
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.reports.customers import active_months
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.activity import read_ad_spend, read_email_events, read_web_events
 from tallyhouse.staging.contacts import read_contacts
+from tallyhouse.storage.scratch import materialize
+
+
+def _by_channel(customer_months: DataFrame, contacts: DataFrame) -> DataFrame:
+    channels = contacts.select("customer_id", F.col("acquisition_channel").alias("channel"))
+    return customer_months.join(channels, "customer_id")
+
+
+def _costs(spend: DataFrame) -> DataFrame:
+    return spend.where("channel IS NOT NULL").select(month_of("spend_date").alias("month"), "channel", "spend")
 
 
 def _beside_spend(customer_months: DataFrame, contacts: DataFrame, spend: DataFrame) -> DataFrame:
     """Put customers' monthly results under their acquisition channel, in one table with that channel's spend."""
-    channels = contacts.select("customer_id", F.col("acquisition_channel").alias("channel"))
-    costs = spend.where("channel IS NOT NULL").select(month_of("spend_date").alias("month"), "channel", "spend")
-    results = customer_months.join(channels, "customer_id")
-    return results.unionByName(costs, allowMissingColumns=True).withColumnRenamed("month", "report_month")
+    rows = _by_channel(customer_months, contacts).unionByName(_costs(spend), allowMissingColumns=True)
+    return rows.withColumnRenamed("month", "report_month")
 
 
 def acquisition_cost(payments: DataFrame, contacts: DataFrame, spend: DataFrame) -> DataFrame:
@@ -47,6 +56,32 @@ def return_on_spend(payments: DataFrame, contacts: DataFrame, spend: DataFrame)
     )
 
 
+def payback(payments: DataFrame, contacts: DataFrame, spend: DataFrame) -> DataFrame:
+    """Set the revenue so far of each channel's monthly intake of customers against that month's spend."""
+    cohort = ["channel", "cohort_month"]
+    months = active_months(payments).withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    cells = materialize(
+        _by_channel(months, contacts)
+        .groupBy(*cohort, "month")
+        .agg(F.count("*").alias("payers"), total("net_revenue").alias("net_revenue"))
+    )
+    costs = _costs(spend).groupBy("channel", F.col("month").alias("cohort_month")).agg(total("spend").alias("spend"))
+    so_far = Window.partitionBy(*cohort).orderBy("month")
+    earned = F.sum("net_revenue").over(so_far).cast(TOTAL)
+    return (
+        fill_gaps(cells, cohort, "month", "month", last_value(cells, "month"))
+        .join(costs, cohort, "left")
+        .select(
+            *cohort,
+            months_apart("month", "cohort_month").alias("months_since"),
+            F.first("payers").over(so_far).alias("new_customers"),
+            or_zero("spend").alias("spend"),
+            earned.alias("revenue_so_far"),
+            F.when(F.col("spend") > 0, ratio(earned, "spend")).alias("payback_ratio"),
+        )
+    )
+
+
 def campaign_metrics(activities: DataFrame, campaigns: DataFrame) -> DataFrame:
     """Count each campaign's addresses by what happened to them. Repeated opens and clicks count once."""
     kinds = ("sent", "bounce", "open", "click", "unsubscribe")
@@ -126,6 +161,12 @@ def channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
     return return_on_spend(payments, read_contacts(spark, data_dir), read_ad_spend(spark, data_dir))
 
 
+def cac_payback(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Follow how fast the customers won through each channel and month earn back what was spent to win them."""
+    payments = read_measured_payments(spark, data_dir)
+    return payback(payments, read_contacts(spark, data_dir), read_ad_spend(spark, data_dir))
+
+
 def email_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:
     """Delivery, open, click and unsubscribe figures for each email campaign."""
     return campaign_metrics(read_email_events(spark, data_dir), read_table(spark, data_dir, "email_campaigns"))

@@ -10,7 +10,7 @@ from tallyhouse.functions.times import DAY, HOUR, month_of
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
 from tallyhouse.operators.calendar import last_value
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.timeline import min_from_here, with_running
+from tallyhouse.operators.timeline import min_from_here, with_neighbours, with_running
 from tallyhouse.reports.kpis import read_attributed_payments
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.scratch import materialize, output_folder
@@ -67,6 +67,19 @@ def recovery(payments: DataFrame, within_days: int) -> DataFrame:
     )
 
 
+def repeated_charges(payments: DataFrame, within_hours: int) -> DataFrame:
+    """The unrefunded charges that closely follow one of the same customer, currency and amount."""
+    alike = ["customer_id", "currency", "amount"]
+    kept = dated_revenue(payments).where("amount > 0 AND is_refunded IS NOT TRUE").dropna(subset=alike)
+    charges = kept.select("payment_id", *alike, "created_at", F.struct("payment_id", "created_at").alias("charge"))
+    apart = F.unix_seconds("created_at") - F.unix_seconds("previous_charge.created_at")
+    return (
+        with_neighbours(charges, alike, ["created_at", "payment_id"], "charge")
+        .where(apart <= within_hours * HOUR)
+        .select("payment_id", F.col("previous_charge.payment_id").alias("repeats"), *alike, apart.alias("seconds_apart"))
+    )
+
+
 def with_usd_rate(payments: DataFrame, rates: DataFrame) -> DataFrame:
     """Add the last ``usd_rate`` published on or before each payment's date: 1 for USD, null if there is none.
 
@@ -124,6 +137,11 @@ def failed_payment_recovery(spark: SparkSession, data_dir: str, *, within_days:
     return recovery(read_measured_payments(spark, data_dir), within_days)
 
 
+def double_charge_review(spark: SparkSession, data_dir: str, *, within_hours: int = 1) -> DataFrame:
+    """List the charges that look like an accidental repeat of the one before, and so may overstate revenue."""
+    return repeated_charges(read_measured_payments(spark, data_dir), within_hours)
+
+
 def revenue_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
     """Convert revenue to dollars at each day's rate, so that currencies can be added up properly."""
     return dollar_revenue(read_measured_payments(spark, data_dir), read_table(spark, data_dir, "fx_rates"))

@@ -79,3 +79,19 @@ def monthly_mrr_arr(spark: SparkSession, data_dir: str) -> DataFrame:
 def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     """Explain each month's change in MRR as new, reactivated, expanded, contracted and churned customers."""
     return movements(read_measured_payments(spark, data_dir))
+
+
+def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The share of each month's opening MRR that the same customers kept (gross) or kept and grew (net)."""
+    kept = F.col("opening_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")
+    return (
+        mrr_movements(spark, data_dir)
+        .where("opening_mrr > 0")
+        .select(
+            "revenue_month",
+            "currency",
+            "opening_mrr",
+            ratio(kept, "opening_mrr").alias("gross_retention"),
+            ratio(kept + F.col("expansion_mrr"), "opening_mrr").alias("net_retention"),
+        )
+    )

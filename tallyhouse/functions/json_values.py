@@ -29,6 +29,24 @@ def parse_object(text: Column, as_type: str = "variant") -> Column:
     return F.when(opens_object, F.try_variant_get(wrapped, "$[0].value", as_type))
 
 
+def parse_struct(text: Column, fields: str) -> Column:
+    """Read text that is one JSON object as a struct of the DDL ``fields``; any other text gives null.
+
+    ``from_json`` is much faster than a variant, but may lose a whole list over one value of the wrong type. So text
+    that it has any complaint about is read again as a variant, where such a value only becomes null.
+    """
+    strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
+    wrapped = F.concat(F.lit('{"wrapper":[{"value":'), text, F.lit("}]}"))
+    quick = F.from_json(wrapped, f"wrapper array<struct<value struct<{fields}>>>, refused string", strictly)
+
+    def settle(attempt: Column) -> Column:
+        careful = parse_object(text, f"struct<{fields}>")
+        return F.when(attempt["refused"].isNull(), F.get(attempt["wrapper"], 0)["value"]).otherwise(careful)
+
+    # Passing the attempt through a lambda evaluates it once, however often it is used.
+    return F.transform(F.array(quick), settle)[0]
+
+
 def parse_fields(text: Column) -> Column:
     """A JSON object as a map from its top-level keys to their values, or null."""
     return parse_object(text, "map<string,variant>")

@@ -43,7 +43,9 @@ def segment(customers: DataFrame, segments: int, seed: int = 1) -> DataFrame:
     ).first()
     scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
     placed = customers.withColumn("point", F.array(*scaled))
-    centres = _find_centres(placed.select("point"), count, segments, seed) if count else [[0.0] * len(MEASURES)]
+    if not any(spread for _, spread in moments):
+        return placed.withColumn("segment", F.lit(0))
+    centres = _find_centres(placed.select("point"), count, segments, seed)
     return placed.withColumn("segment", _nearest(F.col("point"), centres))
 
 

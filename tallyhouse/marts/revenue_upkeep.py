@@ -21,7 +21,7 @@ from tallyhouse.marts.revenue_fact import (
 )
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import latest_contacts, read_contacts
-from tallyhouse.staging.payments import latest_payments, read_payments
+from tallyhouse.staging.payments import latest_payments, read_payments, recent_payments
 from tallyhouse.storage.scratch import materialize, output_folder
 from tallyhouse.storage.table import Table
 
@@ -33,17 +33,9 @@ def refresh_fact(table: Table, payments_raw: DataFrame, contacts_raw: DataFrame,
     :func:`backfill`. Stored rows keep the contact attributes of the run that wrote them.
     """
     mark = table.read().agg(F.max("_partition_date")).first()[0] if table.exists() else None
-    payments = _loaded_past(payments_raw, mark, inclusive) if mark else latest_payments(payments_raw)
-    table.merge(revenue_fact(payments, latest_contacts(contacts_raw)), "revenue_key", sync_schema=True)
-
-
-def _loaded_past(payments_raw: DataFrame, mark: date, inclusive: bool) -> DataFrame:
-    """Stage only the recent loads, with the same result as staging all history and filtering it."""
     is_new = F.col("_partition_date") >= mark if inclusive else F.col("_partition_date") > mark
-    earliest = payments_raw.where(is_new).agg(F.unix_micros(F.min("_loaded_at"))).first()[0]
-    # A backfill of an older day can still supersede a new row, but only if it was loaded after it.
-    recent = payments_raw.where(F.col("_loaded_at") >= F.timestamp_micros(F.lit(earliest).cast("long")))
-    return latest_payments(recent).where(is_new)
+    payments = recent_payments(payments_raw, is_new) if mark else latest_payments(payments_raw)
+    table.merge(revenue_fact(payments, latest_contacts(contacts_raw)), "revenue_key", sync_schema=True)
 
 
 def backfill(table: Table, fresh: DataFrame, start: date, end: date, key: str = "payment_id") -> None:

@@ -18,7 +18,7 @@ from tallyhouse.marts.customer_dimension import customer_states
 from tallyhouse.marts.revenue_fact import revenue_fact
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.ingest import Extraction
-from tallyhouse.plans.notices import run_notice, send_notice
+from tallyhouse.plans.notices import announcing_failure, run_notice, send_notice
 from tallyhouse.plans.publish import MART_TOTALS, Marts, MartTotals, judge
 from tallyhouse.quality.validation import EMPTY_BATCH, REQUIRED_KEYS, validate_rows
 from tallyhouse.session import side_by_side
@@ -28,7 +28,7 @@ from tallyhouse.staging.contacts import latest_contacts
 from tallyhouse.staging.payments import latest_payments
 from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_loads
 from tallyhouse.storage.run_log import RunLog
-from tallyhouse.storage.scratch import cached, output_folder
+from tallyhouse.storage.scratch import output_folder, spooled
 
 log = logging.getLogger(__name__)
 
@@ -86,13 +86,15 @@ class DailyJob:
         published = [report for report in reports if report.outcome == PUBLISHED]
         last_published = max(published, key=lambda report: report.started_at.astimezone(UTC), default=None)
 
-        extraction = Extraction(responses.where(~F.col("run_date").isin(finished)), SOURCES)
-        with ExitStack() as caches:
-            read = (partial(_extract, extraction, source, caches) for source in SOURCES)
-            extracts = dict(zip((source.name for source in SOURCES), side_by_side(self.spark, *read), strict=True))
+        with ExitStack() as spools:
+            with announcing_failure("Reading the pages", self.notify):
+                extraction = Extraction(responses.where(~F.col("run_date").isin(finished)), SOURCES)
+                read = side_by_side(self.spark, *(partial(_extract, extraction, source, spools) for source in SOURCES))
+            extracts = {source.name: extract for source, extract in zip(SOURCES, read, strict=True)}
             for run_date in sorted({day.run_date for day in extraction.days}):
-                report = self._run_day(run_date, extracts, extraction.problems(run_date), last_published)
-                self.runs.record(report)
+                with announcing_failure(f"The run for {run_date}", self.notify):
+                    report = self._run_day(run_date, extracts, extraction.problems(run_date), last_published)
+                    self.runs.record(report)
                 self.notify(run_notice(report))
                 last_published = report if report.outcome == PUBLISHED else last_published
 
@@ -129,8 +131,8 @@ class DailyJob:
 
         Everything older passed when it was published, so this equals checking the whole raw tables.
         """
-        payments, contacts = latest_payments(payments_raw), self._current_contacts(contacts_raw)
-        with cached(contacts):
+        payments = latest_payments(payments_raw)
+        with spooled(self._current_contacts(contacts_raw)) as contacts:
             changed = contacts.where("_loaded_at IS NOT NULL")
             of_payments, of_contacts = judge(payments, changed)
             breaches = of_payments.problems + of_contacts.problems
@@ -152,8 +154,8 @@ class DailyJob:
         return newest.select(*loaded.columns)
 
 
-def _extract(extraction: Extraction, source: PagedSource, caches: ExitStack) -> _Extract:
-    records = caches.enter_context(cached(extraction.records(source)))
+def _extract(extraction: Extraction, source: PagedSource, spools: ExitStack) -> _Extract:
+    records = spools.enter_context(spooled(extraction.records(source), partition_by="_partition_date"))
     batches = validate_rows(records, ["_partition_date"], REQUIRED_KEYS[source.name]).collect()
     return _Extract(records, extraction.good_dates(source), {batch["_partition_date"]: batch for batch in batches})
 

@@ -9,6 +9,7 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import periods
+from tallyhouse.marts.revenue_fact import with_contact
 from tallyhouse.reports import kpis
 from tallyhouse.session import side_by_side
 from tallyhouse.staging.contacts import read_contacts
@@ -43,5 +44,6 @@ def dashboard_refresh(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, as_of: date = periods.AS_OF
 ) -> DataFrame:
     """Refresh the executive dashboard from the raw tables and return its headline figures."""
-    fact, contacts = kpis.read_attributed_payments(spark, data_dir), read_contacts(spark, data_dir)
+    contacts = read_contacts(spark, data_dir)
+    fact = with_contact(kpis.read_period(spark, data_dir, as_of, 2 * kpis.PERIOD_DAYS), contacts)
     return refresh_dashboard(fact, contacts, output_folder(spark, output_dir), as_of)["headline"]

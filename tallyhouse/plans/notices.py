@@ -4,6 +4,8 @@ from __future__ import annotations
 
 import json
 import logging
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from typing import TYPE_CHECKING
 from urllib.request import Request, urlopen
 
@@ -26,6 +28,17 @@ def run_notice(report: RunReport) -> str:
     return "\n".join([headline, *counts, *report.problems])
 
 
+@contextmanager
+def announcing_failure(work: str, notify: Callable[[str], object]) -> Iterator[None]:
+    """Send a notice if the block raises, so that a crash is as visible as a failed check."""
+    try:
+        yield
+    except Exception as error:
+        first_line = str(error).strip().partition("\n")[0]
+        notify(f"{work} failed with {type(error).__name__}: {first_line}")
+        raise
+
+
 def send_notice(text: str, webhook_url: str | None = None) -> bool:
     """Log a notice and post it to a chat webhook, if one is given. A failed post never fails the job."""
     log.info(text)

@@ -5,15 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.times import DAY, plus_seconds
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.timeline import max_so_far, min_from_here, sum_so_far, with_neighbours, with_running
+from tallyhouse.operators.running import busy_keys, max_so_far, min_from_here, sum_so_far, with_running
+from tallyhouse.operators.timeline import with_neighbours
 from tallyhouse.session import small_frame
+from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.activity import read_web_events
 from tallyhouse.staging.contacts import OTHER_CHANNEL
 from tallyhouse.storage.scratch import materialize
@@ -37,67 +39,83 @@ def session_touches(events: DataFrame) -> DataFrame:
     return sessions.where("signed_in IS NOT NULL").select("signed_in.customer_id", "touch")
 
 
-def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int) -> DataFrame:
+def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None = None) -> DataFrame:
     """Credit each payment to the touches of the ``window_days`` before it: first, last and in equal shares.
 
-    Payments are never paired with touches, of which a busy customer has very many on both sides. One scan of each
-    customer's timeline counts a window's touches as a difference of running counts. A second adds a payment's
-    share where its window opens and takes it back where it closes, so the running sum at a touch is its credit.
+    Payments are never paired with touches, of which a busy customer has very many on both sides. A window is fully
+    described by its first touch, its last touch and their number, which one scan of the customer's timeline finds.
+    Each payment's share then starts at its first touch and stops after its last, so a running sum over the touches
+    gives every one its credit.
     """
-    visits = touches.withColumns({"at": F.col("touch.event_at"), "edge": F.lit(_TOUCH)})
+    touches = materialize(touches)
     revenue = dated_revenue(payments).select("payment_id", "customer_id", "created_at", or_zero("net_revenue").alias("net"))
-    windows = materialize(_measure_windows(revenue.where("customer_id IS NOT NULL"), visits, window_days))
-
-    touched = windows.where("touches > 0")
-    by_position = touched.selectExpr("stack(2, first_channel, net, NULL, last_channel, NULL, net) AS (channel, first, last)")
-    untouched = windows.where("touches = 0").select("net").union(revenue.where("customer_id IS NULL").select("net"))
-    credits = (
-        untouched.selectExpr(f"'{UNATTRIBUTED}' AS channel", "net AS first", "net AS last", "double(net) AS linear")
-        .unionByName(by_position, allowMissingColumns=True)
-        .unionByName(_share_equally(touched, visits, window_days), allowMissingColumns=True)
+    # Shares are decimal so that starting and stopping one cancels exactly.
+    share = "CAST(try_divide(net, touches) AS decimal(38,16))"
+    ends = _windows(revenue, touches, window_days, busy).selectExpr(
+        "if(touches > 0, customer_id, NULL) AS customer_id",
+        "stack(2, if(touches > 0, first, NULL), true, if(touches > 0, last, NULL), false) AS (touch, starts)",
+        "net",
+        f"{share} AS share",
+    )
+    starts, stops = F.col("starts"), ~F.col("starts")
+    # All payments without a touch fall into one row, whose customer and touch are null.
+    tallies = materialize(
+        ends.unionByName(touches, allowMissingColumns=True)
+        .groupBy("customer_id", "touch")
+        .agg(
+            total("net", starts).alias("first"),
+            total("net", stops).alias("last"),
+            F.count_if(starts).alias("started"),
+            F.count_if(stops).alias("stopped"),
+            or_zero(F.sum(F.when(starts, F.col("share")))).alias("starting"),
+            or_zero(F.sum(F.when(stops, F.col("share")))).alias("stopping"),
+        )
     )
-    return credits.groupBy("channel").agg(
-        total("first").alias("first_touch_revenue"),
-        total("last").alias("last_touch_revenue"),
-        F.sum("linear").alias("linear_revenue"),
+    untouched = tallies.where("touch IS NULL").selectExpr(
+        f"'{UNATTRIBUTED}' AS channel", "first", "last", "double(first) AS linear"
+    )
+    return (
+        untouched.unionByName(_share_equally(tallies.where("touch IS NOT NULL"), busy))
+        .groupBy("channel")
+        .agg(
+            total("first").alias("first_touch_revenue"),
+            total("last").alias("last_touch_revenue"),
+            F.sum("linear").alias("linear_revenue"),
+        )
     )
 
 
-def _timeline(payments: DataFrame, visits: DataFrame, window_days: int) -> DataFrame:
-    """The touches, and each payment twice: where its window opens and where it closes."""
+def _windows(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None) -> DataFrame:
+    """Each payment's ``net`` with the number of ``touches`` in its window and, if any, the ``first`` and ``last``."""
     edges = payments.withColumn("opens_at", plus_seconds("created_at", -window_days * DAY)).selectExpr(
-        *payments.columns, f"stack(2, opens_at, {_OPENS}, created_at, {_CLOSES}) AS (at, edge)"
+        "payment_id",
+        "customer_id",
+        # A guest's payment gets a timeline of its own rather than crowding a shared one.
+        "if(customer_id IS NULL, payment_id, NULL) AS alone",
+        f"stack(2, opens_at, {_OPENS}, NULL, created_at, {_CLOSES}, net) AS (at, edge, net)",
     )
-    return edges.unionByName(visits, allowMissingColumns=True)
-
-
-def _measure_windows(payments: DataFrame, visits: DataFrame, window_days: int) -> DataFrame:
-    """Add the number of ``touches`` in each payment's window, and the channels of the first and the last."""
+    visits = touches.withColumns({"at": F.col("touch.event_at"), "edge": F.lit(_TOUCH)})
     touch = F.col("touch")
     scans = {"seen": sum_so_far(touch.isNotNull().cast("long")), "next": min_from_here(touch), "last": max_so_far(touch)}
-    scanned = with_running(_timeline(payments, visits, window_days), ["customer_id"], ["at", "edge"], scans)
+    timeline = edges.unionByName(visits, allowMissingColumns=True)
     return (
-        scanned.where(F.col("edge") != _TOUCH)
-        .groupBy(*payments.columns)
+        with_running(timeline, ["customer_id", "alone"], ["at", "edge"], scans, busy)
+        .where(F.col("edge") != _TOUCH)
+        .groupBy("customer_id", "alone", "payment_id")
         .agg(
+            F.max("net").alias("net"),
             F.expr("max(seen) - min(seen)").alias("touches"),
-            F.expr(f"max(next.channel) FILTER (WHERE edge = {_OPENS})").alias("first_channel"),
-            F.expr(f"max(last.channel) FILTER (WHERE edge = {_CLOSES})").alias("last_channel"),
+            F.expr(f"max(next) FILTER (WHERE edge = {_OPENS})").alias("first"),
+            F.expr(f"max(last) FILTER (WHERE edge = {_CLOSES})").alias("last"),
         )
-        .drop("payment_id")
     )
 
 
-def _share_equally(payments: DataFrame, visits: DataFrame, window_days: int) -> DataFrame:
-    """The ``linear`` credit of every touch that lies in some payment's window."""
-    # Shares are decimal so that a window's opening and closing cancel exactly.
-    shares = payments.selectExpr("customer_id", "created_at", "CAST(net / touches AS decimal(38,16)) AS share")
-    scans = {
-        "credit": sum_so_far(F.expr(f"CASE edge WHEN {_OPENS} THEN share WHEN {_CLOSES} THEN -share END")),
-        "open_windows": sum_so_far(F.expr(f"CASE edge WHEN {_OPENS} THEN 1 WHEN {_CLOSES} THEN -1 END")),
-    }
-    scanned = with_running(_timeline(shares, visits, window_days), ["customer_id"], ["at", "edge"], scans)
-    return scanned.where(f"edge = {_TOUCH} AND open_windows > 0").selectExpr("touch.channel", "double(credit) AS linear")
+def _share_equally(tallies: DataFrame, busy: Column | None) -> DataFrame:
+    """Add the ``linear`` credit to every touch that lies in some payment's window, and drop the other touches."""
+    scans = {"carried": sum_so_far(F.expr("starting - stopping")), "open": sum_so_far(F.expr("started - stopped"))}
+    scanned = with_running(tallies.select("*", "touch.*"), ["customer_id"], ["event_at", "event_id"], scans, busy)
+    return scanned.where("open + stopped > 0").selectExpr("channel", "first", "last", "double(carried + stopping) AS linear")
 
 
 def journey_steps(events: DataFrame) -> DataFrame:
@@ -168,7 +186,8 @@ def _solve_chain(states: Sequence[Row], moves: Sequence[Row]) -> tuple[float, np
 def touch_attribution(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:
     """Credit revenue to the web channels that led up to each payment: first touch, last touch and equal shares."""
     touches = session_touches(read_web_events(spark, data_dir))
-    return credit_touches(read_measured_payments(spark, data_dir), touches, window_days)
+    busy = busy_keys("customer_id", *(read_table(spark, data_dir, name) for name in ("payments_raw", "web_events_raw")))
+    return credit_touches(read_measured_payments(spark, data_dir), touches, window_days, busy)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

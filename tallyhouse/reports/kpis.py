@@ -14,8 +14,11 @@ from pyspark.sql import functions as F
 
 from tallyhouse import periods
 from tallyhouse.functions.money import or_zero, percentage, ratio, total
-from tallyhouse.marts.revenue_fact import read_measured_payments, succeeded, with_contact
+from tallyhouse.functions.times import midnight
+from tallyhouse.marts.revenue_fact import read_measured_payments, succeeded, with_contact, with_measures
+from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import FUNNEL_STAGES, read_contacts
+from tallyhouse.staging.payments import recent_payments
 
 PERIOD_DAYS = 30
 STAGE_LABELS = {"marketingqualifiedlead": "MQL", "salesqualifiedlead": "SQL"}
@@ -126,16 +129,18 @@ def channel_conversion(contacts: DataFrame, payments: DataFrame) -> DataFrame:
     )
 
 
-def read_attributed_payments(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Payments with their measures and their contact's attributes, straight from the raw tables."""
-    return with_contact(read_measured_payments(spark, data_dir), read_contacts(spark, data_dir))
+def read_period(spark: SparkSession, data_dir: str, as_of: date, days: int) -> DataFrame:
+    """The payments dated ``days`` before ``as_of`` or later, with their measures. Older loads are not read."""
+    in_period = F.col("created_at") >= int(midnight(as_of - timedelta(days)).timestamp())
+    return with_measures(recent_payments(read_table(spark, data_dir, "payments_raw"), in_period))
 
 
 def daily_revenue_summary(
     spark: SparkSession, data_dir: str, *, as_of: date = periods.AS_OF, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Succeeded payments of the last 30 days by date, currency and acquisition channel, newest date first."""
-    return summarize_revenue(read_attributed_payments(spark, data_dir), as_of, days).orderBy(F.desc("payment_date"))
+    fact = with_contact(read_period(spark, data_dir, as_of, days), read_contacts(spark, data_dir))
+    return summarize_revenue(fact, as_of, days).orderBy(F.desc("payment_date"))
 
 
 def customer_summary(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -147,7 +152,7 @@ def revenue_period_over_period(
     spark: SparkSession, data_dir: str, *, as_of: date = periods.AS_OF, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Compare net revenue and average daily recurring revenue with the prior period, per currency."""
-    revenue = summarize_revenue(read_measured_payments(spark, data_dir), as_of, 2 * days, by=["currency"])
+    revenue = summarize_revenue(read_period(spark, data_dir, as_of, 2 * days), as_of, 2 * days, by=["currency"])
     return compare_periods(revenue, as_of, days, by=["currency"])
 
 
@@ -155,14 +160,15 @@ def daily_net_revenue(
     spark: SparkSession, data_dir: str, *, as_of: date = periods.AS_OF, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Net revenue per day over the last 30 days, oldest first, for the trend chart."""
-    return net_by_day(since(succeeded(read_measured_payments(spark, data_dir)), as_of, days))
+    return net_by_day(succeeded(read_period(spark, data_dir, as_of, days)))
 
 
 def revenue_by_channel(
     spark: SparkSession, data_dir: str, *, as_of: date = periods.AS_OF, days: int = PERIOD_DAYS
 ) -> DataFrame:
     """Net revenue of the last 30 days per acquisition channel, largest first."""
-    return net_by_channel(since(succeeded(read_attributed_payments(spark, data_dir)), as_of, days))
+    revenue = succeeded(read_period(spark, data_dir, as_of, days))
+    return net_by_channel(with_contact(revenue, read_contacts(spark, data_dir)))
 
 
 def lifecycle_funnel(spark: SparkSession, data_dir: str) -> DataFrame:

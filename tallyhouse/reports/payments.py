@@ -7,12 +7,13 @@ from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import TOTAL, or_zero, ratio, total
 from tallyhouse.functions.times import DAY, HOUR, month_of
-from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
+from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments, with_contact
 from tallyhouse.operators.calendar import last_value
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.timeline import min_from_here, with_neighbours, with_running
-from tallyhouse.reports.kpis import read_attributed_payments
+from tallyhouse.operators.running import busy_keys, min_from_here, with_running
+from tallyhouse.operators.timeline import with_neighbours
 from tallyhouse.sources.tables import read_table
+from tallyhouse.staging.contacts import read_contacts
 from tallyhouse.storage.scratch import materialize, output_folder
 
 
@@ -40,7 +41,7 @@ def daily_trends(payments: DataFrame) -> DataFrame:
     return days.withColumns({"net_revenue_7d": trailing(7), "net_revenue_30d": trailing(30)})
 
 
-def recovery(payments: DataFrame, within_days: int) -> DataFrame:
+def recovery(payments: DataFrame, within_days: int, busy: Column | None = None) -> DataFrame:
     """Per failure code and currency, the failed charges followed in time by a success of the same amount.
 
     Each failure looks ahead on its customer's timeline for the next such success; no pairs are formed.
@@ -50,7 +51,7 @@ def recovery(payments: DataFrame, within_days: int) -> DataFrame:
     attempts = attempts.select(*retry, "created_at", "failure_code", F.expr("status = 'failed'").alias("is_failure"))
     next_success = min_from_here(F.when(~F.col("is_failure"), F.col("created_at")))
     # Failures sort after the successes of the same instant, so only strictly later successes count.
-    scanned = with_running(attempts, retry, ["created_at", "is_failure"], {"next_success": next_success})
+    scanned = with_running(attempts, retry, ["created_at", "is_failure"], {"next_success": next_success}, busy)
     delay = F.unix_seconds("next_success") - F.unix_seconds("created_at")
     recovered = delay <= within_days * DAY
     return (
@@ -134,7 +135,8 @@ def payment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str, *, within_days: int = 7) -> DataFrame:
     """Measure how many failed charges a later successful charge recovers, by failure reason."""
-    return recovery(read_measured_payments(spark, data_dir), within_days)
+    busy = busy_keys("customer_id", read_table(spark, data_dir, "payments_raw"))
+    return recovery(read_measured_payments(spark, data_dir), within_days, busy)
 
 
 def double_charge_review(spark: SparkSession, data_dir: str, *, within_hours: int = 1) -> DataFrame:
@@ -149,7 +151,8 @@ def revenue_in_usd(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def revenue_rollup_export(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Export monthly revenue with subtotals by channel and country as CSV, one folder per month."""
-    rollup = materialize(monthly_rollup(read_attributed_payments(spark, data_dir)))
+    fact = with_contact(read_measured_payments(spark, data_dir), read_contacts(spark, data_dir))
+    rollup = materialize(monthly_rollup(fact))
     sheets = rollup.repartition("revenue_month").sortWithinPartitions(*rollup.columns)
     sheets.write.partitionBy("revenue_month").option("partitionOverwriteMode", "dynamic").csv(
         f"{output_folder(spark, output_dir)}/revenue_rollup",

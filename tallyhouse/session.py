@@ -65,9 +65,9 @@ def prepare(spark: SparkSession) -> SparkSession:
     return spark
 
 
-def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: str) -> DataFrame:
+def small_frame(spark: SparkSession, rows: Sequence[Sequence], schema: StructType | str) -> DataFrame:
     """A DataFrame of a few report rows. They go through Arrow, so reading them starts no Python worker."""
-    struct = StructType.fromDDL(schema)
+    struct = StructType.fromDDL(schema) if isinstance(schema, str) else schema
     records = [dict(zip(struct.names, row, strict=True)) for row in rows]
     return spark.createDataFrame(pa.Table.from_pylist(records, to_arrow_schema(struct)), struct)
 

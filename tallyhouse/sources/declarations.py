@@ -8,6 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Mapping
 from dataclasses import dataclass
+from functools import reduce
 
 from pyspark.sql import Column
 from pyspark.sql import functions as F
@@ -22,14 +23,18 @@ class CursorAt:
 
     path: tuple[str, ...]
 
-    def of_pages(self, page: Column, records: Column) -> Column:
-        return F.try_variant_get(page, ".".join(("$", *self.path)), "string")
+    def page_fields(self, records_key: str) -> str:
+        """The least of a page, in DDL, that has to be parsed to count its records and find the cursor."""
+        nested = reduce(lambda inner, key: f"`{key}` struct<{inner}>", self.path[-2::-1], f"`{self.path[-1]}` string")
+        return f"`{records_key}` array<struct<>>, {nested}"
 
-    def of_one_page(self, page: dict, records: list) -> object:
-        value = page
-        for key in self.path:
-            value = value.get(key) if isinstance(value, dict) else None
-        return value
+    def of_pages(self, page: Column, records_key: str) -> Column:
+        """The next cursors of a column of parsed pages."""
+        return reduce(lambda value, key: value[key], self.path, page)
+
+    def of_one_page(self, page: dict, records_key: str) -> object:
+        """The next cursor of a page that has just been fetched."""
+        return reduce(lambda value, key: value.get(key) if isinstance(value, dict) else None, self.path, page)
 
 
 @dataclass(frozen=True)
@@ -39,13 +44,17 @@ class CursorAfterLastRecord:
     id_key: str
     more_key: str
 
-    def of_pages(self, page: Column, records: Column) -> Column:
-        last_id = F.try_variant_get(F.try_element_at(records, F.lit(-1)), f"$.{self.id_key}", "string")
-        return F.when(F.try_variant_get(page, f"$.{self.more_key}", "boolean"), last_id)
+    def page_fields(self, records_key: str) -> str:
+        return f"`{records_key}` array<struct<`{self.id_key}` string>>, `{self.more_key}` boolean"
+
+    def of_pages(self, page: Column, records_key: str) -> Column:
+        return F.when(page[self.more_key], F.try_element_at(page[records_key], F.lit(-1))[self.id_key])
 
-    def of_one_page(self, page: dict, records: list) -> object:
-        continues = page.get(self.more_key) and records and isinstance(records[-1], dict)
-        return records[-1].get(self.id_key) if continues else None
+    def of_one_page(self, page: dict, records_key: str) -> object:
+        match page.get(records_key):
+            case [*_, dict(last)] if page.get(self.more_key):
+                return last.get(self.id_key)
+        return None
 
 
 @dataclass(frozen=True)

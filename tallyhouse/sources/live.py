@@ -146,10 +146,7 @@ def _next_cursor(source: PagedSource, body: str | None) -> str | None:
         page = json.loads(body or "")
     except ValueError:
         return None
-    if not isinstance(page, dict):
-        return None
-    records = page.get(source.records_key)
-    cursor = source.cursor.of_one_page(page, records if isinstance(records, list) else [])
+    cursor = source.cursor.of_one_page(page, source.records_key) if isinstance(page, dict) else None
     return None if cursor is None else str(cursor)
 
 

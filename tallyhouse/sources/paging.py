@@ -14,13 +14,12 @@ from http import HTTPStatus
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.json_values import parse_object
+from tallyhouse.functions.json_values import parse_struct
 from tallyhouse.functions.money import or_zero
 from tallyhouse.operators.chains import follow_chains
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.declarations import PagedSource
 from tallyhouse.sources.tables import LOAD_ORDER
-from tallyhouse.storage.scratch import materialize
 
 PULL = ("source_name", "run_date", "pull_id")
 FIRST_CURSOR = ""
@@ -108,40 +107,40 @@ class PageLog:
         pages = latest_per_key(answered, response, ["fetched_at"]).join(
             reached.withColumnRenamed("page_attempt", "attempt").select(*response, "position"), response
         )
-        page_type = f"struct<`{source.records_key}` array<struct<{source.record_schema}>>>"
+        page = parse_struct(F.col("response_body"), f"`{source.records_key}` array<struct<{source.record_schema}>>")
         listed = pages.select(
             F.col("run_date").alias("_partition_date"),
             F.col("pull_id").alias("_pull"),
             F.col("position").alias("_page"),
-            F.posexplode(parse_object(F.col("response_body"), page_type)[source.records_key]).alias("_at", "_record"),
+            F.posexplode(page[source.records_key]).alias("_at", "_record"),
         )
         rows = listed.select("_partition_date", "_pull", "_page", "_at", "_record.*").selectExpr(
             *(f"{expression} AS `{name}`" for name, expression in source.fields.items()),
             f"'{source.name}' AS source_name",
             "_partition_date",
-            f"named_struct('pull_id', _pull, 'page', _page, 'position', _at) AS {LOAD_ORDER}",
+            f"struct(_partition_date AS run_date, _pull AS pull_id, _page AS page, _at AS position) AS {LOAD_ORDER}",
         )
         return rows.where(source.keep)
 
 
 def _summarize_responses(responses: DataFrame, sources: Sequence[PagedSource]) -> DataFrame:
     """Replace each body by what paging needs of it: is it readable, how many records, and where next."""
-    page, listed = F.col("_page"), F.col("_records")
-    record_lists, cursors = [], []
-    for source in sources:
-        is_source = F.col("source_name") == source.name
-        record_lists.append(F.when(is_source, F.try_variant_get(page, f"$.{source.records_key}", "array<variant>")))
-        cursors.append(F.when(is_source, source.cursor.of_pages(page, listed)))
     answered = F.col("http_status").eqNullSafe(HTTPStatus.OK.value)
-    parsed = responses.withColumn("_page", F.when(answered, parse_object(F.col("response_body"))))
-    return parsed.withColumn("_records", F.coalesce(*record_lists)).select(
+    pages, sizes, cursors = {}, [], []
+    for number, source in enumerate(sources):
+        name, fields = f"_page_{number}", source.cursor.page_fields(source.records_key)
+        is_page = answered & (F.col("source_name") == source.name)
+        pages[name] = F.when(is_page, parse_struct(F.col("response_body"), fields))
+        sizes.append(F.array_size(F.col(name)[source.records_key]))
+        cursors.append(source.cursor.of_pages(F.col(name), source.records_key))
+    return responses.withColumns(pages).select(
         *PULL,
         "request_cursor",
         "attempt",
         "http_status",
         answered.alias("answered"),
-        page.isNotNull().alias("readable"),
-        or_zero(F.array_size(listed)).alias("records"),
+        F.expr(" OR ".join(f"{name} IS NOT NULL" for name in pages)).alias("readable"),
+        F.coalesce(*sizes, F.lit(0)).alias("records"),
         F.nullif(F.coalesce(*cursors), F.lit(FIRST_CURSOR)).alias("next_cursor"),
     )
 

@@ -38,7 +38,7 @@ SCHEMAS = {
 
 # Raw tables written by the ingest jobs also say where in its load each record came.
 LOAD_ORDER = "_load_order"
-_LOAD_ORDER_TYPE = "struct<pull_id: bigint, page: bigint, position: int>"
+_LOAD_ORDER_TYPE = "struct<run_date: date, pull_id: bigint, page: bigint, position: int>"
 
 
 def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:

@@ -1,6 +1,7 @@
 """Staged payments: one typed row per charge, as its latest load saw it."""
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.operators.latest import latest_per_key
@@ -35,6 +36,17 @@ def latest_payments(raw: DataFrame) -> DataFrame:
     return clean_payments(latest_per_key(raw, ["payment_id"], load_order(raw)))
 
 
+def recent_payments(raw: DataFrame, wanted: Column) -> DataFrame:
+    """The staged payments that meet ``wanted``, a condition on raw columns that only recent loads meet.
+
+    Spark cannot push a filter below the choice of the latest load. But a row can only be superseded by one loaded
+    after it, so everything loaded before the first wanted row is skipped, file by file, on Parquet statistics.
+    """
+    earliest = raw.where(wanted).agg(F.min("_loaded_at")).scalar()
+    recent = raw.where(F.col("_loaded_at") >= earliest)
+    return clean_payments(latest_per_key(recent, ["payment_id"], load_order(raw)).where(wanted))
+
+
 def read_payments(spark: SparkSession, data_dir: str) -> DataFrame:
     """The staged payments of a data folder."""
     return latest_payments(read_table(spark, data_dir, "payments_raw"))

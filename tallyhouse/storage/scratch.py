@@ -10,6 +10,7 @@ from contextlib import contextmanager
 from pyspark.sql import DataFrame, SparkSession
 
 from tallyhouse.session import is_local
+from tallyhouse.storage.files import OwnFolder
 
 
 def shared_folder(spark: SparkSession) -> str:
@@ -39,6 +40,21 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+@contextmanager
+def spooled(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
+    """Write ``rows`` to the shared folder for the length of a block that reads them several times.
+
+    Unlike a cache, this cuts a long lineage, tells Spark the rows' real size, and takes no executor memory.
+    """
+    spark = rows.sparkSession
+    folder = OwnFolder(spark, shared_folder(spark))
+    try:
+        rows.write.parquet(folder.path, partitionBy=partition_by)
+        yield spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+    finally:
+        folder.remove()
+
+
 @contextmanager
 def cached(rows: DataFrame) -> Iterator[DataFrame]:
     """Cache ``rows`` for the length of a block that reads them several times."""

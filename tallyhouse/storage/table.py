@@ -24,7 +24,7 @@ from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.schema_changes import conform, schema_differences
-from tallyhouse.storage.scratch import cached
+from tallyhouse.storage.scratch import spooled
 
 log = logging.getLogger(__name__)
 
@@ -116,14 +116,14 @@ class Table:
         differences = schema_differences(stored.schema, rows.schema)
         if differences and not sync_schema:
             raise ValueError(f"rows do not fit {self.path}: {', '.join(differences)}")
-        with cached(rows):
+        with spooled(rows) as rows:
             incoming_keys = rows.select(*keys)
             if differences:
                 log.info("%s follows a new schema: %s", self.path, ", ".join(differences))
                 stored = conform(stored, rows.schema)
             elif self.partition_by:
                 dates = self._changing_dates(stored.join(incoming_keys, list(keys), "left_semi"), rows, skip_unchanged)
-                changing = _on_dates(self.partition_by, dates)
+                changing = on_dates(self.partition_by, dates)
                 stored, rows = stored.where(changing), rows.where(changing)
             if newest_by:
                 merged = latest_per_key(rows.unionByName(stored), keys, [newest_by])
@@ -228,7 +228,7 @@ def commit(*changes: Change | None) -> None:
         change.staged.remove()
 
 
-def _on_dates(column: str, dates: Collection[date | None]) -> Column:
+def on_dates(column: str, dates: Collection[date | None]) -> Column:
     """A filter on a date column that prunes partitions and can name the null date."""
     listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in dates) or "NULL"
     return F.expr(f"coalesce({column} IN ({listed}), {column} IS NULL AND {None in dates})")

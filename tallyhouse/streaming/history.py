@@ -14,7 +14,7 @@ from tallyhouse.operators.lookup import lookup
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.staging.contacts import TRACKED, contact_versions, timed_contacts
-from tallyhouse.storage.batches import append_batch, read_earlier_batches
+from tallyhouse.storage.batches import append_batch, read_batches
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.landing import for_each_batch, run_stream
@@ -35,10 +35,9 @@ def customer_history_writer(contacts_raw: DataFrame, folder: str) -> DataStreamW
 
     def update(batch: DataFrame, batch_id: int) -> None:
         spark, ledger = batch.sparkSession, f"{folder}/contact_versions"
-        versions = batch
-        if earlier := read_earlier_batches(spark, ledger, batch.schema, batch_id):
-            affected = batch.select("customer_id").distinct()
-            versions = batch.unionByName(lookup(earlier, affected, "customer_id", how="left_semi"))
+        earlier = read_batches(spark, ledger, batch.schema, before=batch_id)
+        affected = batch.select("customer_id").distinct()
+        versions = batch.unionByName(lookup(earlier, affected, "customer_id", how="left_semi"))
         intervals = state_intervals(latest_per_key(versions, _VERSION))
         rows = intervals.select(*INTERVAL_COLUMNS, month_of(utc_day("valid_to")).alias("closed_month"))
         side_by_side(

@@ -56,17 +56,20 @@ def run_stream(
     replayed delivery by delivery, which is how a new stream is caught up on history.
     """
     source_dir = landing_dir or f"{state_dir}/landing"
-    arrivals = () if landing_dir else replay(spark, data_dir, tables, source_dir, f"{state_dir}/replay")
     for table in tables:
         Files(spark, source_dir).make_folder(f"{source_dir}/{table}")
     writer = build(*(read_landing(spark, source_dir, table) for table in tables))
-    writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint").trigger(availableNow=True)
-    drained = False
-    for _ in arrivals:
-        writer.start().awaitTermination()
-        drained = True
-    if not drained:
-        writer.start().awaitTermination()
+    writer = writer.option("checkpointLocation", f"{state_dir}/checkpoint")
+    if landing_dir:
+        writer.trigger(availableNow=True).start().awaitTermination()
+        return
+    query = writer.start()
+    try:
+        query.processAllAvailable()
+        for _ in replay(spark, data_dir, tables, source_dir, f"{state_dir}/replay"):
+            query.processAllAvailable()
+    finally:
+        query.stop()
 
 
 def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], landing_dir: str, queue_dir: str) -> Iterator[str]:

@@ -11,30 +11,35 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.times import HOUR, MICROS, time_slice
 from tallyhouse.marts.revenue_fact import succeeded
 from tallyhouse.staging.payments import clean_payments
-from tallyhouse.storage.scratch import output_folder
-from tallyhouse.streaming.landing import run_stream
+from tallyhouse.storage.batches import append_batch, read_batches, with_nearby_rows
+from tallyhouse.storage.scratch import cached, output_folder
+from tallyhouse.streaming.landing import for_each_batch, run_stream
 
 PAYMENT_HOURS = 24
 
 _CONFIRMATIONS = "order_id bigint, payment_id string, ordered_at timestamp, paid_at timestamp, seconds_to_pay bigint"
 
 
-def confirmations(orders_raw: DataFrame, payments_raw: DataFrame, within_hours: int = PAYMENT_HOURS) -> DataFrame:
-    """Match order versions with succeeded versions of their charge, for tables or streams.
+def sightings(orders_raw: DataFrame, payments_raw: DataFrame) -> DataFrame:
+    """Both sides in one shape: every order version and, with a null ``order_id``, every succeeded charge version."""
+    orders = orders_raw.select("order_id", "payment_id", "created_at")
+    charges = succeeded(clean_payments(payments_raw)).select("payment_id", "created_at")
+    return orders.unionByName(charges, allowMissingColumns=True).dropna(subset=["payment_id", "created_at"])
 
-    Each side drops its repeats first, so every match is emitted once. There is no watermark, because either side may
-    come weeks later. Joining on a stretch of time as well spreads out a charge that very many orders name.
+
+def new_confirmations(known: DataFrame, window_seconds: int) -> DataFrame:
+    """Match distinct :func:`sightings`, where at least one of the two ``is_new``.
+
+    Joining on a stretch of time as well keeps a charge's many versions from all meeting its many orders.
     """
-    window = within_hours * HOUR
-    orders = orders_raw.selectExpr("order_id", "payment_id", "created_at AS ordered_at").dropna().dropDuplicates()
-    charges = succeeded(clean_payments(payments_raw)).selectExpr("payment_id", "created_at AS paid_at")
-    paid_in = time_slice("paid_at", window)
-    matches = orders.withColumn("stretch", time_slice("ordered_at", window)).join(
-        charges.dropna().dropDuplicates().withColumn("stretch", F.explode(F.array(paid_in, paid_in - 1))),
-        ["payment_id", "stretch"],
+    orders = known.where("order_id IS NOT NULL").toDF("order_id", "payment_id", "ordered_at", "new_order")
+    charges = known.where("order_id IS NULL").drop("order_id").toDF("payment_id", "paid_at", "new_charge")
+    paid_in = time_slice("paid_at", window_seconds)
+    matches = orders.withColumn("stretch", time_slice("ordered_at", window_seconds)).join(
+        charges.withColumn("stretch", F.explode(F.array(paid_in, paid_in - 1))), ["payment_id", "stretch"]
     )
     delay = F.unix_micros("paid_at") - F.unix_micros("ordered_at")
-    return matches.where(delay.between(0, window * MICROS)).select(
+    return matches.where(delay.between(0, window_seconds * MICROS) & F.expr("new_order OR new_charge")).select(
         "order_id", "payment_id", "ordered_at", "paid_at", F.floor(delay / MICROS).alias("seconds_to_pay")
     )
 
@@ -42,9 +47,19 @@ def confirmations(orders_raw: DataFrame, payments_raw: DataFrame, within_hours:
 def confirmations_writer(
     orders_raw: DataFrame, payments_raw: DataFrame, folder: str, within_hours: int = PAYMENT_HOURS
 ) -> DataStreamWriter:
-    """Append the confirmations to ``paid_orders`` through Spark's exactly-once file sink."""
-    matches = confirmations(orders_raw, payments_raw, within_hours)
-    return matches.writeStream.format("parquet").option("path", f"{folder}/paid_orders")
+    """Append each confirmation to ``paid_orders`` in the batch that completes it.
+
+    Either side may come weeks later, so Spark's stream-stream join could never let go of its state. What has been
+    seen is kept in the table ``order_sightings`` instead, of which a batch reads only the part near it in time.
+    """
+    ledger, window = f"{folder}/order_sightings", within_hours * HOUR
+
+    def confirm(batch: DataFrame, batch_id: int) -> None:
+        with cached(with_nearby_rows(batch, ledger, batch_id, "created_at", window)) as known:
+            append_batch(known.where("is_new").drop("is_new"), ledger, batch_id)
+            append_batch(new_confirmations(known, window), f"{folder}/paid_orders", batch_id)
+
+    return for_each_batch(sightings(orders_raw, payments_raw), confirm)
 
 
 def stream_order_payment_match(
@@ -59,4 +74,4 @@ def stream_order_payment_match(
     folder = output_folder(spark, output_dir)
     build = partial(confirmations_writer, folder=folder, within_hours=within_hours)
     run_stream(spark, data_dir, ["shop_orders_raw", "payments_raw"], build, f"{folder}/streams/paid_orders", landing_dir)
-    return spark.read.schema(_CONFIRMATIONS).parquet(f"{folder}/paid_orders")
+    return read_batches(spark, f"{folder}/paid_orders", _CONFIRMATIONS)

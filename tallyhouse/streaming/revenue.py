@@ -16,8 +16,8 @@ from tallyhouse.quality.validation import REQUIRED_KEYS, validate_rows
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.staging.contacts import read_contacts
-from tallyhouse.staging.payments import latest_payments
-from tallyhouse.storage.batches import append_batch, read_earlier_batches
+from tallyhouse.staging.payments import clean_payments, latest_payments
+from tallyhouse.storage.batches import append_batch, read_batches
 from tallyhouse.storage.raw import append_load, raw_path
 from tallyhouse.storage.scratch import cached, materialize, output_folder
 from tallyhouse.storage.table import Table
@@ -64,18 +64,19 @@ def daily_revenue_writer(payments_raw: DataFrame, folder: str) -> DataStreamWrit
         totals = totals_table(spark, folder).for_batch(batch_id)
         if not totals:
             return
-        version = F.struct("payment_date", "currency", "status", "net_revenue", F.col("mrr_contribution").alias("mrr"))
-        arrived = with_measures(latest_payments(batch)).select("payment_id", "_loaded_at", version.alias("version"))
-        with cached(_supersede(read_earlier_batches(spark, ledger, arrived.schema, batch_id), arrived)) as newer:
+        counted = read_batches(spark, ledger, batch.schema, before=batch_id)
+        with cached(_supersede(counted, latest_per_key(batch, ["payment_id"]))) as newer:
             append_batch(newer.drop("previous"), ledger, batch_id)
             totals.replace(_adjust(totals.read(if_missing=_TOTALS), newer))
 
-    return for_each_batch(payments_raw, update)
+    version = F.struct("payment_date", "currency", "status", "net_revenue", F.col("mrr_contribution").alias("mrr"))
+    versions = with_measures(clean_payments(payments_raw)).select("payment_id", "_loaded_at", version.alias("version"))
+    return for_each_batch(versions, update)
 
 
-def _supersede(counted: DataFrame | None, arrived: DataFrame) -> DataFrame:
+def _supersede(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived versions that are newer than the counted ones, each with the ``previous`` one that it replaces."""
-    earlier = (counted or arrived.limit(0)).join(arrived.select("payment_id"), "payment_id", "left_semi")
+    earlier = counted.join(arrived.select("payment_id"), "payment_id", "left_semi")
     standing = latest_per_key(earlier, ["payment_id"]).toDF("payment_id", "previous_at", "previous")
     paired = arrived.join(standing, "payment_id", "left")
     return paired.where("previous_at IS NULL OR _loaded_at > previous_at").drop("previous_at")

@@ -1,20 +1,23 @@
 """Grouping web events into visits by inactivity, as they stream in.
 
 Spark's session window needs a watermark, which would drop late events, and it scans a busy crawler in one task. So the
-stream only removes repeated events, and each batch is merged into the stored visits of its visitors.
+stored visits are the stream's state, and each batch's new events are merged into them.
 """
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import MINUTE, utc_day
+from tallyhouse.functions.times import MINUTE, midnight, plus_seconds, utc_day
 from tallyhouse.operators.timeline import merge_close_spans
-from tallyhouse.storage.scratch import output_folder
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.batches import append_batch, with_nearby_rows
+from tallyhouse.storage.scratch import cached, output_folder
+from tallyhouse.storage.table import Table, commit, on_dates
 from tallyhouse.streaming.landing import for_each_batch, run_stream
 
 INACTIVITY_MINUTES = 30
@@ -28,9 +31,23 @@ def visits_table(spark: SparkSession, folder: str) -> Table:
 
 
 def visits_writer(events_raw: DataFrame, folder: str, inactivity_minutes: int = INACTIVITY_MINUTES) -> DataStreamWriter:
-    """Extend, join or add visits with each batch's new events. An event is a visit of length zero."""
+    """Extend, join or add visits with each batch's events. Those already counted are kept in ``counted_events``."""
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        table, ledger = visits_table(batch.sparkSession, folder).for_batch(batch_id), f"{folder}/counted_events"
+        if not table:
+            return
+        with cached(with_nearby_rows(batch, ledger, batch_id, "event_at").where("is_new").drop("is_new")) as events:
+            append_batch(events, ledger, batch_id)
+            add_events(table, events, inactivity_minutes * MINUTE)
+
     events = events_raw.where("visitor_id IS NOT NULL").select("event_id", "visitor_id", "event_at", "event_name")
-    moments = events.dropDuplicates().selectExpr(
+    return for_each_batch(events, update)
+
+
+def add_events(table: Table, events: DataFrame, gap_seconds: int) -> None:
+    """Merge events, each as a visit of length zero, into the stored visits of the days that they can affect."""
+    spans = events.selectExpr(
         "visitor_id",
         "event_at AS started_at",
         "event_at AS ended_at",
@@ -38,16 +55,27 @@ def visits_writer(events_raw: DataFrame, folder: str, inactivity_minutes: int =
         "if(event_name = 'purchase', 1L, 0L) AS purchases",
     )
 
-    def update(batch: DataFrame, batch_id: int) -> None:
-        table = visits_table(batch.sparkSession, folder).for_batch(batch_id)
-        if not table:
-            return
-        known = table.read(if_missing=_VISITS).drop("visit_date")
-        spans = batch.unionByName(known.join(batch.select("visitor_id").distinct(), "visitor_id", "left_semi"))
-        visits = merge_close_spans(spans, "visitor_id", inactivity_minutes * MINUTE, ["event_count", "purchases"])
-        table.merge(visits.withColumn("visit_date", utc_day("started_at")), "visitor_id", skip_unchanged=True)
+    def visits(spans: DataFrame) -> DataFrame:
+        merged = merge_close_spans(spans, "visitor_id", gap_seconds, ["event_count", "purchases"])
+        return merged.withColumn("visit_date", utc_day("started_at"))
+
+    if not table.exists():
+        table.replace(visits(spans))
+        return
+    stored = table.read()
+    dates = _affected_dates(stored, events, gap_seconds)
+    commit(table.stage(visits(spans.unionByName(stored.where(on_dates("visit_date", dates)).drop("visit_date"))), dates))
+
 
-    return for_each_batch(moments, update)
+def _affected_dates(stored: DataFrame, events: DataFrame, gap_seconds: int) -> set[date]:
+    """The days within one gap of an event, and the days whose visits last into one of those."""
+    reach = F.sequence(*(utc_day(plus_seconds("event_at", seconds)) for seconds in (-gap_seconds, gap_seconds)))
+    near = {day for (day,) in events.select(F.explode(reach)).distinct().collect()}
+    if not near:
+        return near
+    recent = stored.where((F.col("ended_at") >= midnight(min(near))) & (F.col("visit_date") < max(near)))
+    lasting = recent.groupBy("visit_date").agg(utc_day(F.max("ended_at"))).collect()
+    return near | {first for first, last in lasting if any(first < day <= last for day in near)}
 
 
 def stream_web_sessions(

@@ -36,7 +36,7 @@ def run_sql(data_dir: str, query: str) -> pa.Table:
     with duckdb.connect() as connection:
         for table in SCHEMAS:
             connection.execute(f"CREATE VIEW {table} AS FROM '{data_dir}/{table}.parquet'")
-        return connection.execute(query).to_arrow_table()
+        return connection.sql(query).to_arrow_table()
 
 
 def defined_result(data_dir: str, name: str) -> pa.Table:
@@ -69,7 +69,12 @@ def data_files(folder: str | Path) -> set[Path]:
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*.parquet")}
 
 
+def physical_plan(rows: DataFrame) -> str:
+    """A query's physical plan as text."""
+    return rows._jdf.queryExecution().executedPlan().toString()
+
+
 def executed_plan(rows: DataFrame) -> str:
-    """Run a query and describe the physical plan that adaptive execution ended up with."""
+    """Run a query without subqueries and describe the plan that adaptive execution ended up with."""
     rows.collect()
-    return rows._jdf.queryExecution().executedPlan().toString().partition("== Initial Plan ==")[0]
+    return physical_plan(rows).partition("== Initial Plan ==")[0]

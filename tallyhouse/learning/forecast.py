@@ -39,9 +39,8 @@ def forecast(payments: DataFrame, start: date, end: date, horizon_days: int) ->
     series = series.withColumn("net", F.when(is_past, F.coalesce(F.col("net")[F.col("day")], F.lit(0.0))))
 
     weekday, currency = Window.partitionBy("currency", F.col("day") % _WEEK), Window.partitionBy("currency")
-    centred = series.withColumns(
-        {"level": F.avg("net").over(weekday), "offset": F.col("day") - F.avg(F.when(is_past, F.col("day"))).over(weekday)}
-    )
+    mean_day = F.avg(F.when(is_past, F.col("day"))).over(weekday)
+    centred = series.withColumns({"level": F.avg("net").over(weekday), "offset": F.col("day") - mean_day})
     slope = F.regr_slope(F.col("net") - F.col("level"), "offset").over(currency)
     fitted = centred.withColumn("forecast_net", F.col("level") + slope * F.col("offset"))
     error = F.sqrt(F.avg((F.col("net") - F.col("forecast_net")) ** 2).over(currency))

@@ -101,7 +101,8 @@ def churn_prediction(
 
     Stores the model as ``churn_model`` and its quality on that held-out month as ``churn_quality``.
     """
-    folder, raw, month = output_folder(spark, output_dir), read_table(spark, data_dir, "payments_raw"), month.replace(day=1)
+    folder, month = output_folder(spark, output_dir), month.replace(day=1)
+    raw = read_table(spark, data_dir, "payments_raw")
     payers = materialize(month_ends(raw, month).where("payments > 0"))
     examples = payers.where("next_payments IS NOT NULL").withColumn("label", F.col("next_payments") == 0)
     model = fit_linear_model(examples, CHURN_FEATURES, "binomial")
@@ -134,7 +135,8 @@ def customer_value_prediction(
 
     Stores the model as ``value_model`` and its error on that held-out month as ``value_quality``.
     """
-    folder, raw, month = output_folder(spark, output_dir), read_table(spark, data_dir, "payments_raw"), month.replace(day=1)
+    folder, month = output_folder(spark, output_dir), month.replace(day=1)
+    raw = read_table(spark, data_dir, "payments_raw")
     customers = materialize(month_ends(raw, month))
     # Errors grow with a customer's size. Weighting by its inverse keeps a few large ones from deciding the fit.
     examples = customers.where("next_net IS NOT NULL").withColumns(

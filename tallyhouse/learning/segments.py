@@ -41,7 +41,9 @@ def segment(customers: DataFrame, segments: int, seed: int = 1) -> DataFrame:
     count, *moments = customers.agg(
         F.count("*"), *(F.array(F.round(F.avg(log), 9), F.round(F.stddev_pop(log), 9)) for log in logs)
     ).first()
-    scaled = [(log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)]
+    scaled = [
+        (log - mean) / spread if spread else F.lit(0.0) for log, (mean, spread) in zip(logs, moments, strict=True)
+    ]
     placed = customers.withColumn("point", F.array(*scaled))
     if not any(spread for _, spread in moments):
         return placed.withColumn("segment", F.lit(0))

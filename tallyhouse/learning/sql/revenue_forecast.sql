@@ -19,6 +19,7 @@ WITH daily AS (
     FROM series JOIN lines USING (currency, weekday)
     GROUP BY currency
 )
-SELECT currency, DATE '2025-01-01' + ahead::INTEGER AS forecast_date, intercept + slope * ahead AS forecast_net, fit_rmse
+SELECT currency, DATE '2025-01-01' + ahead::INTEGER AS forecast_date,
+       intercept + slope * ahead AS forecast_net, fit_rmse
 FROM errors JOIN lines USING (currency)
 WHERE weekday = ahead % 7

@@ -32,9 +32,9 @@ def fit_linear_model(examples: DataFrame, features: Mapping[str, str], family: s
         SQLTransformer(statement=f"SELECT *, {derived} FROM __THIS__"),
         VectorAssembler(inputCols=[f"x_{name}" for name in features], outputCol="features"),
     ]
-    weight = "weight" if "weight" in examples.columns else "1"
-    data = PipelineModel(preparation).transform(examples).selectExpr("features", "double(label) AS label", f"double({weight}) AS weight")
-    # Two nearly weightless examples, one of each outcome, keep the fit defined on a warehouse with no history yet.
+    weighted = examples if "weight" in examples.columns else examples.withColumn("weight", F.lit(1.0))
+    data = PipelineModel(preparation).transform(weighted).selectExpr("features", "double(label) AS label", "weight")
+    # Two nearly weightless, undecided examples keep the fit defined on a warehouse that has no history yet.
     prior = examples.sparkSession.range(0, 2, numPartitions=1).select(
         array_to_vector(F.array_repeat(F.col("id").cast("double"), len(features))), F.lit(0.5), F.lit(1e-6)
     )

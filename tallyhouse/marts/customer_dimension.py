@@ -62,6 +62,11 @@ def dimension_table(spark: SparkSession, folder: str) -> Table:
     return Table(spark, folder, "customer_dimension")
 
 
+def refresh_dimension(table: Table, contacts_raw: DataFrame) -> None:
+    """Merge each contact's latest state into the dimension. Repeating this changes only the refresh time."""
+    table.merge(customer_states(latest_contacts(contacts_raw), utc_now()), DIMENSION_KEY)
+
+
 def customer_states_merge(
     spark: SparkSession,
     data_dir: str,
@@ -71,10 +76,13 @@ def customer_states_merge(
 ) -> DataFrame:
     """Merge the customers' current states into the stored dimension.
 
-    A refresh is first caught up for each date in ``earlier_runs``, seeing the snapshots taken up to that date.
+    A refresh is first caught up for each date in ``earlier_runs`` that the table has not had yet, seeing the
+    snapshots taken up to that date.
     """
     table = dimension_table(spark, output_folder(spark, output_dir))
     raw = read_table(spark, data_dir, "contacts_raw")
-    for seen in [*(F.col("_partition_date") <= day for day in earlier_runs), F.lit(True)]:
-        table.merge(customer_states(latest_contacts(raw.where(seen)), utc_now()), DIMENSION_KEY)
+    for day in sorted(earlier_runs):
+        if behind := table.for_batch(day.toordinal()):
+            refresh_dimension(behind, raw.where(F.col("_partition_date") <= day))
+    refresh_dimension(table, raw)
     return table.read().drop("refreshed_at")

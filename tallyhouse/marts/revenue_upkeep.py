@@ -19,6 +19,7 @@ from tallyhouse.marts.revenue_fact import (
     succeeded,
     with_measures,
 )
+from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import latest_contacts, read_contacts
 from tallyhouse.staging.payments import latest_payments, read_payments, recent_payments
@@ -57,7 +58,8 @@ def drift(stored: DataFrame, rebuilt: DataFrame) -> DataFrame:
         .when(differs(["customer_id", "created_at", *PAYMENT_VALUES]), "stale_payment")
         .when(differs(CONTACT_ATTRIBUTES), "stale_contact")
     )
-    pairs = rebuilt.alias("rebuilt").join(stored.alias("stored"), F.expr("rebuilt.payment_id = stored.payment_id"), "left")
+    same_payment = F.expr("rebuilt.payment_id = stored.payment_id")
+    pairs = rebuilt.alias("rebuilt").join(stored.alias("stored"), same_payment, "left")
     return pairs.select(
         "rebuilt.payment_id",
         finding.alias("drift"),
@@ -96,7 +98,11 @@ def revenue_fact_drift_audit(spark: SparkSession, data_dir: str, *, fact_dir: st
 
 
 def revenue_fact_schema_sync(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, changed_after: date = periods.MODEL_CHANGE_DATE
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    changed_after: date = periods.MODEL_CHANGE_DATE,
 ) -> DataFrame:
     """Let a stored fact follow a changed model on an incremental run: add, drop and retype its columns.
 
@@ -172,7 +178,7 @@ def revenue_fact_backfill(
         table.replace(fact_rows(raw.where(F.col("_loaded_at") < first_built_at), backfilled=False))
     # Only a payment that some load dated inside the range can be covered, so only those are staged again.
     ever_in_range = raw.where(utc_day(F.timestamp_seconds("created_at")).between(start, end)).select("payment_id")
-    candidates = raw.join(ever_in_range.distinct(), "payment_id", "left_semi")
+    candidates = lookup(raw, ever_in_range.distinct(), "payment_id", how="left_semi")
     backfill(table, fact_rows(candidates, backfilled=True), start, end)
     return table.read()
 

@@ -56,8 +56,9 @@ def merge_snapshots(history: Table, contacts_raw: DataFrame) -> None:
 
     A row closes when its customer changes or disappears, and a customer who returns opens a new one.
     """
-    stored = history.read() if history.exists() else None
-    merged_through = stored.agg(F.max(F.greatest("valid_from", "valid_to"))).first()[0] if stored else None
+    history.finish_change()
+    last_change = F.max(F.greatest("valid_from", "valid_to"))
+    merged_through = history.read().agg(last_change).first()[0] if history.exists() else None
     if merged_through:
         contacts_raw = contacts_raw.where(F.col("_partition_date") > merged_through)
     dates = snapshot_dates(contacts_raw)
@@ -66,11 +67,11 @@ def merge_snapshots(history: Table, contacts_raw: DataFrame) -> None:
         history.replace(_intervals(snapshot_changes(snapshots, dates, TRACKED)))
     elif dates:
         # The open rows stand in for the last snapshot merged.
-        open_rows = stored.where("is_current")
+        open_rows = history.read().where("valid_to IS NULL")
         last_snapshot = open_rows.select("customer_id", F.lit(merged_through).alias("_partition_date"), *TRACKED)
         changes = snapshot_changes(snapshots.unionByName(last_snapshot), [merged_through, *dates], TRACKED)
-        openings = open_rows.select("customer_id", F.col("valid_from").alias("snapshot_date"), F.struct(*TRACKED).alias("new"))
-        events = changes.where(F.col("snapshot_date") > merged_through).drop("old").unionByName(openings)
+        later = changes.where(F.col("snapshot_date") > merged_through).select("customer_id", "snapshot_date", "new")
+        events = later.union(open_rows.select("customer_id", "valid_from", F.struct(*TRACKED)))
         commit(history.stage(_intervals(events), [None, *dates]))
 
 

@@ -2,7 +2,7 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
@@ -61,16 +61,20 @@ def _walk_in_rows(links: DataFrame, keys: Sequence[str], node: str, successor: s
 def _rank_by_doubling(links: DataFrame, keys: Sequence[str], node: str, successor: str, start: str) -> DataFrame:
     """List ranking by pointer jumping (Wyllie, 1979): every pass doubles the ranked part of each chain."""
     place = [*keys, node]
-    jumps = links.where(F.col(successor).isNotNull()).select(*place, F.col(successor).alias("_ahead"))
-    ranked = links.where(F.col(node) == start).select(*place, F.lit(1).cast("long").alias("position"))
-    stride, count = 1, ranked.count()
+    first = F.when(F.col(node) == start, F.lit(1).cast("long"))
+    # `_ahead` is the node `stride` steps further on, and the first `stride` nodes of each chain have a position.
+    state = links.select(*place, F.col(successor).alias("_ahead"), first.alias("position"))
+    stride = 1
     while True:
-        landed = ranked.join(jumps, place).select(*keys, "_ahead", F.col("position") + stride)
-        ranked = materialize(ranked.union(landed).groupBy(*place).agg(F.min("position").alias("position")))
-        count, before = ranked.count(), count
-        if count == before:
-            return ranked
-        first_leg = jumps.withColumnRenamed("_ahead", "_via")
-        second_leg = jumps.withColumnRenamed(node, "_via")
-        jumps = materialize(lookup(first_leg, second_leg, *keys, "_via", how="inner").drop("_via"))
+        targets = state.select(*keys, F.col(node).alias("_ahead"), F.col("_ahead").alias("_further"))
+        jump_further, rank_target = f"{node}, _further, position", f"_ahead, NULL, position + {stride}"
+        jumped = lookup(state, targets, *keys, "_ahead").selectExpr(
+            *keys, f"stack(2, {jump_further}, {rank_target}) AS ({node}, _ahead, position)"
+        )
+        known = jumped.where(F.isnotnull(node)).dropna("all", subset=["_ahead", "position"])
+        merged = known.groupBy(*place).agg(F.max("_ahead").alias("_ahead"), F.min("position").alias("position"))
+        progress = Observation()
+        state = materialize(merged.observe(progress, F.max("position").alias("furthest")))
         stride *= 2
+        if (progress.get["furthest"] or 0) < stride:
+            return state.drop("_ahead")

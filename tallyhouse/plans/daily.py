@@ -55,12 +55,20 @@ class RunReport(NamedTuple):
     load_id: str
     started_at: datetime
 
+    @classmethod
+    def from_row(cls, row: Row) -> RunReport:
+        """A stored report. Spark hands out times in the machine's zone, without naming it."""
+        return cls(*row)._replace(started_at=row.started_at.astimezone(UTC))
+
+    @property
+    def totals(self) -> MartTotals:
+        return MartTotals(self.fact_rows, self.net_revenue, self.dim_customers)
+
 
 class _Extract(NamedTuple):
-    """A source's records for the days on which all its pulls succeeded, and their validation by day."""
+    """A source's records, and the validation of each day on which all its pulls succeeded."""
 
     records: DataFrame
-    dates: list[date]
     batches: Mapping[date, Row]
 
 
@@ -73,7 +81,11 @@ class DailyJob:
     """
 
     def __init__(
-        self, spark: SparkSession, folder: str, load_id: str = SCHEDULED_LOAD, notify: Callable[[str], object] = log.info
+        self,
+        spark: SparkSession,
+        folder: str,
+        load_id: str = SCHEDULED_LOAD,
+        notify: Callable[[str], object] = log.info,
     ):
         self.spark, self.folder, self.load_id, self.notify = spark, folder, load_id, notify
         self.marts = Marts(spark, folder)
@@ -81,10 +93,10 @@ class DailyJob:
 
     def run(self, responses: DataFrame) -> None:
         """Run every date in ``responses`` that has no report yet, oldest first. Their pages are read together."""
-        reports = [RunReport(*row) for row in self.runs.read().collect()]
+        reports = [RunReport.from_row(row) for row in self.runs.read().collect()]
         finished = [report.run_date for report in reports if report.load_id == self.load_id]
         published = [report for report in reports if report.outcome == PUBLISHED]
-        last_published = max(published, key=lambda report: report.started_at.astimezone(UTC), default=None)
+        last_published = max(published, key=lambda report: report.started_at, default=None)
 
         with ExitStack() as spools:
             with announcing_failure("Reading the pages", self.notify):
@@ -102,12 +114,11 @@ class DailyJob:
         self, run_date: date, extracts: Mapping[str, _Extract], skipped: list[str], last_published: RunReport | None
     ) -> RunReport:
         started_at = utc_now()
-        totals = MartTotals(*(getattr(last_published, name) for name in MartTotals._fields)) if last_published else MartTotals()
+        totals = last_published.totals if last_published else MartTotals()
         report = RunReport(run_date, PUBLISHED, 0, 0, *totals, None, skipped, self.load_id, started_at)
 
-        batches = {name: extract.batches.get(run_date) for name, extract in extracts.items() if run_date in extract.dates}
-        errors = {name: batch.errors if batch else EMPTY_BATCH for name, batch in batches.items()}
-        if invalid := [f"{name}: {error}" for name, error in errors.items() if error]:
+        batches = {name: days[run_date] for name, (_, days) in extracts.items() if run_date in days}
+        if invalid := [f"{name}: {batch.errors}" for name, batch in batches.items() if batch.errors]:
             return report._replace(outcome=REJECTED, failed_step="validate", problems=skipped + invalid)
 
         def load(name: str) -> None:
@@ -117,7 +128,7 @@ class DailyJob:
         side_by_side(self.spark, *(partial(load, name) for name in batches))
         report = report._replace(**{f"{name}_loaded": batch.record_count for name, batch in batches.items()})
 
-        unpublished = F.col("_loaded_at") > last_published.started_at.astimezone(UTC) if last_published else F.lit(True)
+        unpublished = F.col("_loaded_at") > last_published.started_at if last_published else F.lit(True)
         payments_raw, contacts_raw = (
             read_loads(self.spark, raw_path(self.folder, name), extract.records.schema).where(unpublished)
             for name, extract in extracts.items()
@@ -156,8 +167,10 @@ class DailyJob:
 
 def _extract(extraction: Extraction, source: PagedSource, spools: ExitStack) -> _Extract:
     records = spools.enter_context(spooled(extraction.records(source), partition_by="_partition_date"))
-    batches = validate_rows(records, ["_partition_date"], REQUIRED_KEYS[source.name]).collect()
-    return _Extract(records, extraction.good_dates(source), {batch["_partition_date"]: batch for batch in batches})
+    batches = dict.fromkeys(extraction.good_dates(source), Row(record_count=0, errors=EMPTY_BATCH))
+    for batch in validate_rows(records, ["_partition_date"], REQUIRED_KEYS[source.name]).collect():
+        batches[batch["_partition_date"]] = batch
+    return _Extract(records, batches)
 
 
 def daily_elt_run(

@@ -36,8 +36,8 @@ def refresh_dashboard(fact: DataFrame, customers: DataFrame, folder: str, as_of:
         "revenue_by_channel": kpis.net_by_channel(kpis.since(revenue, as_of)),
         "lifecycle_funnel": kpis.funnel(contacts),
     }
-    written = side_by_side(spark, *(partial(Table(spark, folder, name).replace, rows) for name, rows in data_sets.items()))
-    return dict(zip(data_sets, written, strict=True))
+    writes = (partial(Table(spark, folder, name).replace, rows) for name, rows in data_sets.items())
+    return dict(zip(data_sets, side_by_side(spark, *writes), strict=True))
 
 
 def dashboard_refresh(

@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections import Counter, defaultdict
+from collections import defaultdict
 from datetime import date
 from functools import partial
 
@@ -17,7 +17,8 @@ from tallyhouse.storage.inferred import MAX_KEYS, InferredTable
 from tallyhouse.storage.raw import SCHEDULED_LOAD
 from tallyhouse.storage.scratch import output_folder
 
-_REPORT = "run_date date, source_name string, table_name string, accepted boolean, rows_loaded bigint, table_rows bigint"
+_REPORT = """
+    run_date date, source_name string, table_name string, accepted boolean, rows_loaded bigint, table_rows bigint"""
 
 
 def load_landed(landed: DataFrame, folder: str, load_id: str = SCHEDULED_LOAD) -> DataFrame:
@@ -26,25 +27,26 @@ def load_landed(landed: DataFrame, folder: str, load_id: str = SCHEDULED_LOAD) -
     Types are inferred per run date, so loading several dates at once gives the same tables as one by one.
     """
     spark, loaded_at = landed.sparkSession, utc_now()
-    batches = sorted(validate_landed(landed).collect())
-    refused = {batch.run_date for batch in batches if batch.errors}
-    accepted = landed.where(~F.col("run_date").isin(list(refused)))
-    types = _types_by_source(accepted)
+    batches = validate_landed(landed).collect()
+    run_dates = {batch.run_date for batch in batches}
+    accepted = run_dates - {batch.run_date for batch in batches if batch.errors}
+    lines = landed.where(F.col("run_date").isin(list(accepted)))
+    types = _types_by_source(lines)
 
     def load(source: str) -> list[tuple]:
         table = InferredTable(spark, folder, source)
-        dates = [batch.run_date for batch in batches if batch.source_name == source]
-        if set(dates) - refused:
-            table.append(json_objects(accepted.where(F.col("source_name") == source)), types[source], load_id, loaded_at)
-        counts = table.read().groupBy("_partition_date", "_load_id").count().collect()
-        appended = Counter({day: rows for day, written_by, rows in counts if written_by == load_id and day not in refused})
-        return [
-            (day, source, f"{source}_raw", day not in refused, appended[day], sum(n for on, _, n in counts if on <= day))
-            for day in dates
-        ]
+        if accepted:
+            records = json_objects(lines.where(F.col("source_name") == source))
+            table.append(records, types[source], load_id, loaded_at)
+        stored = table.read().groupBy("_partition_date", "_load_id").count().collect()
+        report = []
+        for day in run_dates:
+            appended = sum(rows for on, written_by, rows in stored if (on, written_by) == (day, load_id))
+            so_far = sum(rows for on, _, rows in stored if on <= day)
+            report.append((day, source, f"{source}_raw", day in accepted, appended if day in accepted else 0, so_far))
+        return report
 
-    sources = sorted({batch.source_name for batch in batches})
-    reports = side_by_side(spark, *(partial(load, source) for source in sources))
+    reports = side_by_side(spark, *(partial(load, source) for source in {batch.source_name for batch in batches}))
     return small_frame(spark, sorted(row for report in reports for row in report), _REPORT)
 
 

@@ -5,15 +5,16 @@ from __future__ import annotations
 import logging
 from collections.abc import Sequence
 from dataclasses import dataclass
-from datetime import date, datetime
+from datetime import date
 from decimal import Decimal
+from functools import partial
 from typing import NamedTuple
 
 from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import periods
-from tallyhouse.functions.money import total
+from tallyhouse.functions.money import AMOUNT, total
 from tallyhouse.functions.times import utc_now
 from tallyhouse.marts.customer_dimension import DIMENSION_KEY, customer_states, dimension_table
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact
@@ -24,12 +25,14 @@ from tallyhouse.staging.contacts import latest_contacts
 from tallyhouse.staging.payments import latest_payments
 from tallyhouse.storage.run_log import RunLog
 from tallyhouse.storage.scratch import output_folder
-from tallyhouse.storage.table import commit
+from tallyhouse.storage.table import commit_together
 
 log = logging.getLogger(__name__)
 
 MART_TOTALS = "fact_rows bigint, net_revenue decimal(28,2), dim_customers bigint"
-_REPORT = f"run_date date, bad_payments bigint, bad_contacts bigint, published boolean, {MART_TOTALS}, problems array<string>"
+_REPORT = f"""
+    run_date date, bad_payments bigint, bad_contacts bigint, published boolean, {MART_TOTALS},
+    problems array<string>"""
 
 
 @dataclass(frozen=True)
@@ -63,7 +66,8 @@ def judge(payments: DataFrame, contacts: DataFrame) -> list[Verdict]:
     def verdict(source_name: str, staged: DataFrame) -> Verdict:
         return Verdict(source_name, check_contract(staged, DataContract.of_source(source_name)).collect())
 
-    return side_by_side(payments.sparkSession, lambda: verdict("payments", payments), lambda: verdict("contacts", contacts))
+    spark = payments.sparkSession
+    return side_by_side(spark, partial(verdict, "payments", payments), partial(verdict, "contacts", contacts))
 
 
 class MartTotals(NamedTuple):
@@ -82,39 +86,34 @@ class Marts:
         self.fact = fact_table(spark, folder)
         self.dimension = dimension_table(spark, folder)
 
-    def rebuild(self, payments: DataFrame, contacts: DataFrame, refreshed_at: datetime) -> None:
-        """Replace the fact with all staged payments, and merge the contacts' states into the dimension."""
-        changes = side_by_side(
-            self.spark,
-            lambda: self.fact.stage(revenue_fact(payments, contacts)),
-            lambda: self.dimension.stage_merge(customer_states(contacts, refreshed_at), DIMENSION_KEY),
+    def rebuild(self, fact_rows: DataFrame, states: DataFrame) -> None:
+        """Replace the whole fact, and merge the contacts' states into the dimension."""
+        commit_together(
+            self.spark, partial(self.fact.stage, fact_rows), partial(self.dimension.stage_merge, states, DIMENSION_KEY)
         )
-        commit(*changes)
 
     def merge(self, fact_rows: DataFrame | None, states: DataFrame | None) -> None:
         """Merge new rows into the marts; ``None`` leaves a mart as it is."""
-        changes = side_by_side(
-            self.spark,
-            lambda: fact_rows and self.fact.stage_merge(fact_rows, "revenue_key", sync_schema=True),
-            lambda: states and self.dimension.stage_merge(states, DIMENSION_KEY),
+        merges = [(self.fact, fact_rows, "revenue_key"), (self.dimension, states, DIMENSION_KEY)]
+        stagings = (
+            partial(table.stage_merge, rows, key, sync_schema=True) for table, rows, key in merges if rows is not None
         )
-        commit(*changes)
+        commit_together(self.spark, *stagings)
 
     def totals(self) -> MartTotals:
         """Count what readers of the marts see now."""
-
-        def of_fact() -> Sequence:
-            return self.fact.read().agg(F.count("*"), total("net_revenue")).first() if self.fact.exists() else (0, Decimal(0))
-
-        def of_dimension() -> int:
-            return self.dimension.read().select("customer_id").distinct().count() if self.dimension.exists() else 0
-
-        revenue, customers = side_by_side(self.spark, of_fact, of_dimension)
-        return MartTotals(*revenue, customers)
+        revenue = self.fact.read(if_missing=f"net_revenue {AMOUNT}").agg(F.count("*"), total("net_revenue"))
+        customers = self.dimension.read(if_missing="customer_id string").select("customer_id").distinct()
+        fact_totals, dim_customers = side_by_side(self.spark, revenue.first, customers.count)
+        return MartTotals(*fact_totals, dim_customers)
 
 
 def gated_mart_publish(
-    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, run_dates: Sequence[date] = periods.PUBLISH_DATES
+    spark: SparkSession,
+    data_dir: str,
+    *,
+    output_dir: str | None = None,
+    run_dates: Sequence[date] = periods.PUBLISH_DATES,
 ) -> DataFrame:
     """Stage the raw tables, test them, and refresh both marts only if they pass.
 
@@ -125,7 +124,7 @@ def gated_mart_publish(
     marts, runs = Marts(spark, folder), RunLog(spark, f"{folder}/publish_runs", _REPORT)
     payments_raw = read_table(spark, data_dir, "payments_raw")
     contacts_raw = read_table(spark, data_dir, "contacts_raw")
-    totals = marts.totals()
+    totals = marts.totals() if marts.fact.exists() else MartTotals()
     for run_date in sorted(run_dates):
         loaded = F.col("_partition_date") <= run_date
         payments, contacts = latest_payments(payments_raw.where(loaded)), latest_contacts(contacts_raw.where(loaded))
@@ -134,7 +133,7 @@ def gated_mart_publish(
         if problems:
             log.warning("the run for %s publishes nothing: %s", run_date, "; ".join(problems))
         else:
-            marts.rebuild(payments, contacts, utc_now())
+            marts.rebuild(revenue_fact(payments, contacts), customer_states(contacts, utc_now()))
             totals = marts.totals()
         runs.record((run_date, *(verdict.bad_rows for verdict in verdicts), not problems, *totals, problems))
     return runs.read().where(F.col("run_date").isin(list(run_dates))).drop("problems")

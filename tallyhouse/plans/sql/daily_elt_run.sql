@@ -22,7 +22,8 @@ WITH batches AS (
                AND payment_id NOT NULL AND currency NOT NULL AND paid NOT NULL AND refunded NOT NULL
                AND created_at NOT NULL, false)) AS payments_pass
     FROM (FROM extracted_payments JOIN loaded USING (_partition_date)
-          QUALIFY row_number() OVER (PARTITION BY run_date, payment_id ORDER BY _partition_date DESC, load_order DESC) = 1)
+          QUALIFY row_number() OVER (PARTITION BY run_date, payment_id
+                                     ORDER BY _partition_date DESC, load_order DESC) = 1)
     GROUP BY run_date
 ), timed AS (
     SELECT * EXCLUDE (created_at, updated_at),

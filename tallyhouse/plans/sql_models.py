@@ -26,7 +26,9 @@ from tallyhouse.storage.table import Table
 
 BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
 
-_REPORT = "model string, materialized string, status string, model_rows bigint, failed_tests array<string>, failed_rows bigint"
+_REPORT = """
+    model string, materialized string, status string, model_rows bigint, failed_tests array<string>,
+    failed_rows bigint"""
 
 
 @dataclass(frozen=True)

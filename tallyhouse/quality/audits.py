@@ -10,8 +10,8 @@ from pyspark.sql import functions as F
 from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.functions.times import parse_utc_time
 from tallyhouse.marts.revenue_fact import with_measures
-from tallyhouse.operators.timeline import with_neighbours
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.timeline import with_neighbours
 from tallyhouse.sources.tables import load_order, read_table
 from tallyhouse.staging.activity import read_email_events, read_orders, read_web_events
 from tallyhouse.staging.contacts import normalize_channel
@@ -75,8 +75,8 @@ def orphan_key_check(spark: SparkSession, data_dir: str) -> DataFrame:
         ("email_events", read_email_events(spark, data_dir), "campaign_id", "email_campaigns"),
     ]
     checks = (
-        orphans(children, read_table(spark, data_dir, parent), key).select(
-            F.lit(source).alias("source_name"), F.lit(key).alias("column_name"), F.lit(parent).alias("parent_table"), "*"
+        orphans(children, read_table(spark, data_dir, parent), key).selectExpr(
+            f"'{source}' AS source_name", f"'{key}' AS column_name", f"'{parent}' AS parent_table", "*"
         )
         for source, children, key, parent in links
     )

@@ -2,9 +2,11 @@
 
 from __future__ import annotations
 
+import operator
 import tomllib
 from collections.abc import Iterator
 from dataclasses import dataclass
+from functools import reduce
 from importlib import resources
 
 from pyspark.sql import Column, DataFrame, SparkSession
@@ -113,25 +115,32 @@ def check_contract(rows: DataFrame, contract: DataContract) -> DataFrame:
     contract.require_schema(rows)
     rules = list(contract.row_rules())
     unique = [column.name for column in contract.columns if column.unique]
-    flags = {f"rule_{number}": F.coalesce(rule.broken, F.lit(False)) for number, rule in enumerate(rules)}
-    flags["bad_rows"] = F.array_contains(F.array(F.lit(False), *flags.values()), True)
+    breaks_any = reduce(operator.or_, (rule.broken for rule in rules), F.lit(False))
     counts = rows.groupBy(*unique[:1]).agg(
-        F.count("*").alias("total_rows"), *(F.count_if(flag).alias(name) for name, flag in flags.items())
+        F.count("*").alias("total_rows"),
+        F.count_if(breaks_any).alias("bad_rows"),
+        *(F.count_if(rule.broken).alias(f"rule_{number}") for number, rule in enumerate(rules)),
     )
-    failed = {(rule.check_name, rule.column_name): F.sum(f"rule_{number}") for number, rule in enumerate(rules)}
+    results = [_result(rule.check_name, rule.column_name, F.sum(f"rule_{number}")) for number, rule in enumerate(rules)]
     for name in unique:
-        duplicates = F.sum(F.when(F.col(name).isNotNull() & (F.col("total_rows") > 1), F.col("total_rows")))
+        duplicates = F.sum(F.when(F.isnotnull(name) & (F.col("total_rows") > 1), F.col("total_rows")))
         if name != unique[0]:
             duplicates = rows.groupBy(name).agg(F.count("*").alias("total_rows")).agg(duplicates).scalar()
-        failed["unique", name] = duplicates
-    results = [
-        F.struct(F.lit(check).alias("check_name"), F.lit(name).alias("column_name"), or_zero(count).alias("failed_rows"))
-        for (check, name), count in failed.items()
-    ]
-    totals = counts.agg(
-        F.array(*results).alias("results"), *(or_zero(F.sum(name)).alias(name) for name in ("total_rows", "bad_rows"))
+        results.append(_result("unique", name, duplicates))
+    totals = (or_zero(F.sum(name)).alias(name) for name in ("total_rows", "bad_rows"))
+    return (
+        counts.agg(F.array(*results).alias("results"), *totals)
+        .select(F.inline("results"), "total_rows", "bad_rows")
+        .withColumn("passed", F.col("failed_rows") == 0)
+    )
+
+
+def _result(check_name: str, column_name: str, failed_rows: Column) -> Column:
+    return F.struct(
+        F.lit(check_name).alias("check_name"),
+        F.lit(column_name).alias("column_name"),
+        or_zero(failed_rows).alias("failed_rows"),
     )
-    return totals.select(F.inline("results"), "total_rows", "bad_rows").withColumn("passed", F.col("failed_rows") == 0)
 
 
 def with_broken_rules(rows: DataFrame, contract: DataContract) -> DataFrame:

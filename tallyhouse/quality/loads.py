@@ -49,7 +49,8 @@ def freshness(
 ) -> DataFrame:
     """Judge each source's load of each day against a deadline, in minutes after that day's end."""
     deadline = plus_seconds(day_start("run_date"), DAY + deadline_minutes * MINUTE)
-    expected = days(stamps.sparkSession, "run_date", start, end).withColumn("source_name", F.explode(F.lit(list(sources))))
+    run_dates = days(stamps.sparkSession, "run_date", start, end)
+    expected = run_dates.withColumn("source_name", F.explode(F.lit(list(sources))))
     first = F.min("_loaded_at")
     return (
         stamps.where(F.col("run_date").between(start, end))

@@ -16,6 +16,7 @@ WITH links(source_name, column_name, parent_table) AS (
     UNION SELECT 'campaign_id', campaign_id::VARCHAR FROM email_campaigns
 )
 SELECT source_name, column_name, parent_table, count(used.id) AS linked_rows,
-       count(used.id) - count(known.id) AS orphan_rows, count(DISTINCT used.id) - count(DISTINCT known.id) AS orphan_keys
+       count(used.id) - count(known.id) AS orphan_rows,
+       count(DISTINCT used.id) - count(DISTINCT known.id) AS orphan_keys
 FROM links LEFT JOIN used USING (source_name, column_name) LEFT JOIN known USING (column_name, id)
 GROUP BY 1, 2, 3

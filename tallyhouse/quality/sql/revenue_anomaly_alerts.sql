@@ -12,7 +12,8 @@ WITH revenue AS (
     GROUP BY currency, payment_date
 )
 SELECT d.*, avg(b.net_revenue)::DOUBLE AS baseline_mean, stddev_samp(b.net_revenue) AS baseline_stddev,
-       CASE WHEN count(DISTINCT b.net_revenue) > 1 THEN (d.net_revenue - baseline_mean) / baseline_stddev END AS z_score,
+       CASE WHEN count(DISTINCT b.net_revenue) > 1
+            THEN (d.net_revenue - baseline_mean) / baseline_stddev END AS z_score,
        coalesce(z_score NOT BETWEEN -3 AND 3, false) AS is_anomaly
 FROM series AS d
 JOIN series AS b ON b.currency = d.currency AND d.payment_date - b.payment_date BETWEEN 1 AND 28

@@ -13,6 +13,8 @@ SELECT source_name, run_date, column_name, previous_date,
        old_kinds, new_kinds
 FROM steps
 JOIN (SELECT DISTINCT source_name, column_name FROM seen) USING (source_name)
-LEFT JOIN seen AS earlier(source_name, previous_date, column_name, old_kinds) USING (source_name, previous_date, column_name)
-LEFT JOIN seen AS later(source_name, run_date, column_name, new_kinds) USING (source_name, run_date, column_name)
+LEFT JOIN seen AS earlier(source_name, previous_date, column_name, old_kinds)
+    USING (source_name, previous_date, column_name)
+LEFT JOIN seen AS later(source_name, run_date, column_name, new_kinds)
+    USING (source_name, run_date, column_name)
 WHERE old_kinds IS DISTINCT FROM new_kinds

@@ -61,6 +61,7 @@ def validate_landed(
         value = F.col("fields")[key]
         nulls = F.count_if(value.isNull() | F.is_variant_null(value))
         errors.append(F.when(key.isNotNull(), _key_error(key, count, F.count(value) > 0, nulls, max_null_rate)))
+    # Exploding a single value keeps Spark from inlining the parse into every count that uses it.
     parsed = landed.withColumn("fields", F.explode(F.array(parse_fields(F.col("payload")))))
     batches = materialize(parsed.groupBy(*BATCH).agg(count.alias("record_count"), _joined(errors).alias("errors")))
 

@@ -12,7 +12,7 @@ from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.times import DAY, plus_seconds
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.running import busy_keys, max_so_far, min_from_here, sum_so_far, with_running
+from tallyhouse.operators.running import busy_keys, sum_so_far, with_running
 from tallyhouse.operators.timeline import with_neighbours
 from tallyhouse.session import small_frame
 from tallyhouse.sources.tables import read_table
@@ -23,6 +23,9 @@ from tallyhouse.storage.scratch import materialize
 UNATTRIBUTED = "unattributed"
 MAX_CHAIN_CHANNELS = 2000
 
+_REMOVAL_EFFECTS = """
+    channel string, journeys bigint, base_probability double, removal_effect double, attributed_conversions double"""
+
 # The order of a timeline's entries within one instant, which makes both ends of a window inclusive.
 _OPENS, _TOUCH, _CLOSES = 0, 1, 2
 
@@ -42,27 +45,22 @@ def session_touches(events: DataFrame) -> DataFrame:
 def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None = None) -> DataFrame:
     """Credit each payment to the touches of the ``window_days`` before it: first, last and in equal shares.
 
-    Payments are never paired with touches, of which a busy customer has very many on both sides. A window is fully
-    described by its first touch, its last touch and their number, which one scan of the customer's timeline finds.
-    Each payment's share then starts at its first touch and stops after its last, so a running sum over the touches
-    gives every one its credit.
+    Payments are never paired with touches, of which a busy customer has very many on both sides. One scan of each
+    customer's timeline numbers the touches and turns every window into a range of those numbers. A payment's share
+    starts at its range's first touch and stops after the last, so a running sum gives each touch its credit.
     """
-    touches = materialize(touches)
-    revenue = dated_revenue(payments).select("payment_id", "customer_id", "created_at", or_zero("net_revenue").alias("net"))
     # Shares are decimal so that starting and stopping one cancels exactly.
-    share = "CAST(try_divide(net, touches) AS decimal(38,16))"
-    ends = _windows(revenue, touches, window_days, busy).selectExpr(
-        "if(touches > 0, customer_id, NULL) AS customer_id",
-        "stack(2, if(touches > 0, first, NULL), true, if(touches > 0, last, NULL), false) AS (touch, starts)",
+    ends = _ranges(dated_revenue(payments), materialize(touches), window_days, busy).selectExpr(
+        "customer_id",
+        "touch",
         "net",
-        f"{share} AS share",
+        "CAST(net / (last - first + 1) AS decimal(38,16)) AS share",
+        "stack(2, first, touch IS NULL, false, last, false, touch IS NULL) AS (number, starts, stops)",
     )
-    starts, stops = F.col("starts"), ~F.col("starts")
-    # All payments without a touch fall into one row, whose customer and touch are null.
+    starts, stops = F.col("starts"), F.col("stops")
     tallies = materialize(
-        ends.unionByName(touches, allowMissingColumns=True)
-        .groupBy("customer_id", "touch")
-        .agg(
+        ends.groupBy("customer_id", "number").agg(
+            F.max("touch").alias("touch"),
             total("net", starts).alias("first"),
             total("net", stops).alias("last"),
             F.count_if(starts).alias("started"),
@@ -85,37 +83,37 @@ def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int, bu
     )
 
 
-def _windows(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None) -> DataFrame:
-    """Each payment's ``net`` with the number of ``touches`` in its window and, if any, the ``first`` and ``last``."""
+def _ranges(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None) -> DataFrame:
+    """Each ``touch`` with its own number, and the ``net`` of the payments that see touches ``first`` to ``last``.
+
+    All payments that see no touch share one row, whose customer and numbers are null.
+    """
     edges = payments.withColumn("opens_at", plus_seconds("created_at", -window_days * DAY)).selectExpr(
         "payment_id",
         "customer_id",
         # A guest's payment gets a timeline of its own rather than crowding a shared one.
         "if(customer_id IS NULL, payment_id, NULL) AS alone",
-        f"stack(2, opens_at, {_OPENS}, NULL, created_at, {_CLOSES}, net) AS (at, edge, net)",
+        f"stack(2, opens_at, {_OPENS}, NULL, created_at, {_CLOSES}, net_revenue) AS (at, edge, net)",
     )
     visits = touches.withColumns({"at": F.col("touch.event_at"), "edge": F.lit(_TOUCH)})
-    touch = F.col("touch")
-    scans = {"seen": sum_so_far(touch.isNotNull().cast("long")), "next": min_from_here(touch), "last": max_so_far(touch)}
     timeline = edges.unionByName(visits, allowMissingColumns=True)
-    return (
-        with_running(timeline, ["customer_id", "alone"], ["at", "edge"], scans, busy)
-        .where(F.col("edge") != _TOUCH)
-        .groupBy("customer_id", "alone", "payment_id")
-        .agg(
-            F.max("net").alias("net"),
-            F.expr("max(seen) - min(seen)").alias("touches"),
-            F.expr(f"max(next) FILTER (WHERE edge = {_OPENS})").alias("first"),
-            F.expr(f"max(last) FILTER (WHERE edge = {_CLOSES})").alias("last"),
-        )
+    counts = {"seen": sum_so_far(F.isnotnull("touch").cast("long"))}
+    windows = (
+        with_running(timeline, ["customer_id", "alone"], ["at", "edge", "touch.event_id"], counts, busy)
+        .groupBy("customer_id", "alone", "payment_id", "touch")
+        .agg(F.max("net").alias("net"), F.min("seen").alias("first"), F.max("seen").alias("last"))
+        .withColumn("first", F.expr("if(touch IS NULL, first + 1, first)"))
     )
+    kept = (F.when(F.expr("first <= last"), F.col(name)).alias(name) for name in ("customer_id", "first", "last"))
+    return windows.groupBy(*kept, "touch").agg(total("net").alias("net"))
 
 
 def _share_equally(tallies: DataFrame, busy: Column | None) -> DataFrame:
     """Add the ``linear`` credit to every touch that lies in some payment's window, and drop the other touches."""
     scans = {"carried": sum_so_far(F.expr("starting - stopping")), "open": sum_so_far(F.expr("started - stopped"))}
     scanned = with_running(tallies.select("*", "touch.*"), ["customer_id"], ["event_at", "event_id"], scans, busy)
-    return scanned.where("open + stopped > 0").selectExpr("channel", "first", "last", "double(carried + stopping) AS linear")
+    credited = scanned.where("open + stopped > 0")
+    return credited.selectExpr("channel", "first", "last", "double(carried + stopping) AS linear")
 
 
 def journey_steps(events: DataFrame) -> DataFrame:
@@ -153,11 +151,8 @@ def removal_effects(events: DataFrame) -> DataFrame:
     conversions = sum(state.conversions for state in states)
     attributed = effects * (conversions / effects.sum() if conversions else 0.0)
     results = zip(states, effects.tolist(), attributed.tolist(), strict=True)
-    return small_frame(
-        events.sparkSession,
-        [(state.channel, state.journeys, base, effect, share) for state, effect, share in results],
-        "channel string, journeys bigint, base_probability double, removal_effect double, attributed_conversions double",
-    )
+    rows = [(state.channel, state.journeys, base, effect, share) for state, effect, share in results]
+    return small_frame(events.sparkSession, rows, _REMOVAL_EFFECTS)
 
 
 def _solve_chain(states: Sequence[Row], moves: Sequence[Row]) -> tuple[float, np.ndarray]:

@@ -115,7 +115,8 @@ def funnel(customers: DataFrame, labels: Mapping[str, str] = STAGE_LABELS) -> Da
 def channel_conversion(contacts: DataFrame, payments: DataFrame) -> DataFrame:
     """Per channel, the contacts whom the CRM calls customers and the contacts who have really paid."""
     payers = succeeded(payments).select("customer_id").distinct().withColumn("has_paid", F.lit(True))
-    everyone, by_stage, by_payment = F.count("*"), F.count_if(F.col("lifecycle_stage") == "customer"), F.count("has_paid")
+    everyone, by_payment = F.count("*"), F.count("has_paid")
+    by_stage = F.count_if(F.col("lifecycle_stage") == "customer")
     return (
         contacts.join(payers, "customer_id", "left")
         .groupBy("acquisition_channel")

@@ -77,7 +77,8 @@ def repeated_charges(payments: DataFrame, within_hours: int) -> DataFrame:
     return (
         with_neighbours(charges, alike, ["created_at", "payment_id"], "charge")
         .where(apart <= within_hours * HOUR)
-        .select("payment_id", F.col("previous_charge.payment_id").alias("repeats"), *alike, apart.alias("seconds_apart"))
+        .withColumns({"repeats": F.col("previous_charge.payment_id"), "seconds_apart": apart})
+        .select("payment_id", "repeats", *alike, "seconds_apart")
     )
 
 

@@ -53,13 +53,11 @@ def movements(payments: DataFrame) -> DataFrame:
         }
     )
     # A paying month is one step; if the customer skips the month after it, the fall to 0 is another.
+    paid = "revenue_month, if(add_months(last_month, 1) = revenue_month, last_mrr, 0), mrr, last_month IS NULL"
+    lapsed = f"nullif(add_months(revenue_month, 1), next_month), mrr, CAST(0 AS {TOTAL}), false"
     steps = neighbours.selectExpr(
-        "currency",
-        """stack(2,
-            revenue_month, if(add_months(last_month, 1) = revenue_month, last_mrr, 0), mrr, last_month IS NULL,
-            nullif(add_months(revenue_month, 1), next_month), mrr, NULL, false
-        ) AS (revenue_month, opening, closing, is_first)""",
-    ).where("revenue_month IS NOT NULL").fillna({"closing": 0})
+        "currency", f"stack(2, {paid}, {lapsed}) AS (revenue_month, opening, closing, is_first)"
+    ).where("revenue_month IS NOT NULL")
     size = F.abs(F.col("closing") - F.col("opening"))
     bridge = materialize(
         steps.groupBy("revenue_month", "currency").agg(

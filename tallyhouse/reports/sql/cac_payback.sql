@@ -2,7 +2,8 @@
 SELECT acquisition_channel AS channel, cohort_month,
        date_diff('month', cohort_month, calendar_month)::INTEGER AS months_since,
        count(DISTINCT customer_id) AS new_customers, coalesce(spent, 0)::DECIMAL(28, 2) AS spend,
-       sum(net)::DECIMAL(28, 2) AS revenue_so_far, CASE WHEN spent > 0 THEN sum(net)::DOUBLE / spent END AS payback_ratio
+       sum(net)::DECIMAL(28, 2) AS revenue_so_far,
+       CASE WHEN spent > 0 THEN sum(net)::DOUBLE / spent END AS payback_ratio
 FROM active_months
 JOIN stage_contacts USING (customer_id)
 JOIN revenue_months ON calendar_month BETWEEN payment_month AND (SELECT max(payment_month) FROM active_months)

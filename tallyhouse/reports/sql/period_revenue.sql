@@ -6,6 +6,7 @@ SELECT currency, grouping(currency) = 1 AS all_currencies,
        sum(mrr) FILTER (is_current)::DOUBLE / count(DISTINCT payment_date) FILTER (is_current) AS avg_daily_mrr,
        sum(mrr) FILTER (NOT is_current)::DOUBLE / count(DISTINCT payment_date) FILTER (NOT is_current)
            AS prior_avg_daily_mrr
-FROM (SELECT *, payment_date >= DATE '2025-05-31' AS is_current, coalesce(mrr_contribution, 0) AS mrr FROM dated_revenue)
+FROM (SELECT *, payment_date >= DATE '2025-05-31' AS is_current, coalesce(mrr_contribution, 0) AS mrr
+      FROM dated_revenue)
 WHERE payment_date >= DATE '2025-05-01'
 GROUP BY ROLLUP (currency)

@@ -72,7 +72,7 @@ def contacts_endpoint(url: str) -> Endpoint:
 
 
 def key_from_environment(source_name: str, account: str) -> str:
-    """Read an account's API key from ``<SOURCE>_API_KEY_<ACCOUNT>`` on the executor, so that no plan or log holds it."""
+    """Read an API key from ``<SOURCE>_API_KEY_<ACCOUNT>`` on the executor, so that no plan or log holds it."""
     return os.environ[f"{source_name}_api_key_{account}".upper()]
 
 
@@ -164,15 +164,16 @@ def pending_pulls(pulls: DataFrame, log: PageLog, policy: RetryPolicy = DEFAULT_
     """
     last_reached = latest_per_key(log.cursors.where("position IS NOT NULL"), PULL, ["position"])
     has_page = F.isnotnull("page_attempt")
+    unanswered = F.coalesce("request_cursor", F.lit(FIRST_CURSOR))
     resumed = pulls.join(last_reached, list(PULL), "left").select(
         *pulls.columns,
-        F.when(has_page, F.col("next_cursor")).otherwise(F.coalesce("request_cursor", F.lit(FIRST_CURSOR))).alias("request_cursor"),
+        F.when(has_page, F.col("next_cursor")).otherwise(unanswered).alias("request_cursor"),
         F.when(has_page, 1).otherwise(F.coalesce(F.col("last_attempt") + 1, F.lit(1))).alias("attempt"),
     )
+    can_go_on = F.isnotnull("request_cursor") & (F.col("attempt") <= policy.max_attempts)
+    # A next cursor that already has its page is a loop.
     answered = log.cursors.where(has_page).select(*PULL, "request_cursor")
-    return resumed.where(F.isnotnull("request_cursor") & (F.col("attempt") <= policy.max_attempts)).join(
-        answered, [*PULL, "request_cursor"], "left_anti"
-    )
+    return resumed.where(can_go_on).join(answered, [*PULL, "request_cursor"], "left_anti")
 
 
 def extract_live(pulls: DataFrame, log_path: str, fetcher: Fetcher) -> DataFrame:

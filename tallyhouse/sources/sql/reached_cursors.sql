@@ -1,7 +1,8 @@
 -- Every cursor that reading a pull arrives at, with its page if it has one.
 WITH RECURSIVE bodies AS (
     SELECT source_name, run_date, pull_id, request_cursor, attempt,
-           CASE WHEN json_valid(response_body) THEN if(json_type(response_body) = 'OBJECT', response_body, NULL) END AS body
+           CASE WHEN json_valid(response_body)
+                THEN if(json_type(response_body) = 'OBJECT', response_body, NULL) END AS body
     FROM api_responses
     WHERE http_status = 200 AND attempt BETWEEN 1 AND 3
     QUALIFY row_number() OVER (PARTITION BY source_name, run_date, pull_id, request_cursor ORDER BY attempt) = 1

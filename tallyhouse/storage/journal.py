@@ -1,6 +1,7 @@
 """A table's bookkeeping, kept beside its data so that the data folder stays plain Parquet."""
 
 import json
+from bisect import bisect_left
 
 from pyspark.sql import SparkSession
 
@@ -20,11 +21,18 @@ class Journal:
         return json.loads(self.files.read_text(self._note_path(number))) if number else {}
 
     def add(self, note: dict) -> None:
+        """Add a note, atomically."""
         self.files.write_text(self._note_path(self._last_number() + 1), json.dumps(note))
 
     def _note_path(self, number: int) -> str:
         return f"{self.path}/{number:010d}.json"
 
     def _last_number(self) -> int:
-        notes = (name for name in self.files.names(self.path) if name.endswith(".json"))
-        return max((int(name.removesuffix(".json")) for name in notes), default=0)
+        """Notes are numbered from 1 without gaps, so a few probes find the last, however long a stream has run."""
+        beyond = 1
+        while not self._is_missing(beyond):
+            beyond *= 2
+        return bisect_left(range(1, beyond), True, lo=beyond // 2, key=self._is_missing)
+
+    def _is_missing(self, number: int) -> bool:
+        return not self.files.exists(self._note_path(number))

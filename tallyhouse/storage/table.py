@@ -11,9 +11,9 @@ from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Collection, Sequence
+from collections.abc import Callable, Collection, Sequence
 from datetime import date
-from functools import cached_property
+from functools import cached_property, partial
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
@@ -52,11 +52,11 @@ class Table:
         return Journal(self.spark, self.folder, self.name)
 
     def for_batch(self, batch_id: int) -> Table | None:
-        """The table as a stream's micro-batch changes it, or ``None`` if that batch has changed it already.
+        """The table as a numbered batch changes it, or ``None`` if that or a later batch has done so already.
 
         The batch id is noted together with the change, which makes even additive updates exactly-once.
         """
-        done = self.journal.last().get("batch_id")
+        done = self.finish_change().get("batch_id")
         return None if done is not None and done >= batch_id else dataclasses.replace(self, batch_id=batch_id)
 
     def exists(self) -> bool:
@@ -64,17 +64,21 @@ class Table:
         return "schema" in self.journal.last()
 
     def read(self, if_missing: str | None = None) -> DataFrame:
-        """The stored rows, after finishing any change that a stopped run left half applied.
+        """The table as of its last committed change, even if that is still being copied in or was cut short.
 
         Given the schema ``if_missing``, a table that has not been written yet reads as empty.
         """
-        note = self.finish_change()
+        note = self.journal.last()
         if "schema" not in note:
-            if if_missing:
-                return small_frame(self.spark, [], if_missing)
-            raise FileNotFoundError(f"no table has been written at {self.path}")
-        schema = StructType.fromJson(note["schema"])
-        return self.spark.read.schema(schema).parquet(self.path).select(*schema.names)
+            if if_missing is None:
+                raise FileNotFoundError(f"no table has been written at {self.path}")
+            return small_frame(self.spark, [], if_missing)
+        if "staged" not in note:
+            return self._scan(self.path, note)
+        staged = self._scan(f"{self.journal.path}/{note['staged']}", note)
+        if "dates" not in note:
+            return staged
+        return staged.union(self._scan(self.path, note).where(~self._date_name().isin(note["dates"])))
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
@@ -133,13 +137,13 @@ class Table:
 
     def stage(self, rows: DataFrame, dates: Collection[date | None] | None = None) -> Change | None:
         """Compute the new content of some dates, or of the whole table, without touching the table."""
+        self._claim()
         if dates is not None and not dates:
             return None
-        self._claim()
         folder = OwnFolder(self.spark, self.journal.path)
         note = {**self._description(rows), "staged": folder.name}
-        if self.partition_by:
-            note["dates"] = self._stored_dates() if dates is None else [str(day or _NULL_PARTITION) for day in dates]
+        if dates is not None:
+            note["dates"] = [str(day or _NULL_PARTITION) for day in dates]
         try:
             rows.write.parquet(folder.path)
         except Exception:
@@ -152,10 +156,9 @@ class Table:
         note = self.journal.last()
         if "staged" not in note:
             return note
-        staged, dates = note.pop("staged"), note.pop("dates", None)
-        rows = self.spark.read.schema(StructType.fromJson(note["schema"])).parquet(f"{self.journal.path}/{staged}")
+        rows = self._scan(f"{self.journal.path}/{note.pop('staged')}", note)
         if self.partition_by:
-            self._overwrite_dates(rows, dates)
+            self._overwrite_dates(rows, note.pop("dates", None) or self._stored_dates())
         else:
             self._overwrite(rows, "static")
         self.journal.add(note)
@@ -175,7 +178,16 @@ class Table:
             self.journal.add({"claimed": True})
 
     def _description(self, rows: DataFrame) -> dict:
-        return {"schema": rows.schema.jsonValue(), "batch_id": self.batch_id}
+        batch_id = self.journal.last().get("batch_id") if self.batch_id is None else self.batch_id
+        return {"schema": rows.schema.jsonValue(), "batch_id": batch_id}
+
+    def _scan(self, path: str, note: dict) -> DataFrame:
+        schema = StructType.fromJson(note["schema"])
+        return self.spark.read.schema(schema).parquet(path).select(*schema.names)
+
+    def _date_name(self) -> Column:
+        """A row's date as its partition folder spells it."""
+        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
 
     def _stored_dates(self) -> list[str]:
         prefix = f"{self.partition_by}="
@@ -188,9 +200,9 @@ class Table:
         return [day for (day,) in moved.select(self.partition_by).distinct().collect()]
 
     def _overwrite_dates(self, rows: DataFrame, dates: Collection[str]) -> None:
-        day = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
         written = Observation()
-        self._overwrite(self._balanced(rows).observe(written, F.collect_set(day).alias("dates")), "dynamic")
+        observed = self._balanced(rows).observe(written, F.collect_set(self._date_name()).alias("dates"))
+        self._overwrite(observed, "dynamic")
         # A dynamic overwrite skips the partitions that get no rows, which would keep their stale ones.
         for emptied in set(dates) - set(written.get["dates"]):
             nothing = rows.drop(self.partition_by).limit(0)
@@ -217,7 +229,7 @@ class Change:
 
 
 def commit(*changes: Change | None) -> None:
-    """Apply staged changes. Staging several tables first means that a failure in one of them touches none."""
+    """Note all staged changes, which makes them final, and then copy them in."""
     ready = [change for change in changes if change]
     if not ready:
         return
@@ -228,6 +240,22 @@ def commit(*changes: Change | None) -> None:
         change.staged.remove()
 
 
+def commit_together(spark: SparkSession, *stagings: Callable[[], Change | None]) -> None:
+    """Stage changes to several tables at once, and commit them only if every one could be computed."""
+    staged: list[Change | None] = []
+
+    def stage(staging: Callable[[], Change | None]) -> None:
+        staged.append(staging())
+
+    try:
+        side_by_side(spark, *(partial(stage, staging) for staging in stagings))
+    except Exception:
+        for change in filter(None, staged):
+            change.staged.remove()
+        raise
+    commit(*staged)
+
+
 def on_dates(column: str, dates: Collection[date | None]) -> Column:
     """A filter on a date column that prunes partitions and can name the null date."""
     listed = ", ".join(f"DATE '{day}'" if day else "NULL" for day in dates) or "NULL"

@@ -28,7 +28,9 @@ def read_landing(spark: SparkSession, landing_dir: str, table: str) -> DataFrame
     return reader.parquet(f"{landing_dir}/{table}")
 
 
-def for_each_batch(stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append") -> DataStreamWriter:
+def for_each_batch(
+    stream: DataFrame, handle: Callable[[DataFrame, int], None], mode: str = "append"
+) -> DataStreamWriter:
     """Hand each micro-batch that has rows to ``handle``, which must be safe to repeat.
 
     The batch is cached and counted first, so that it can be read many times while the stream's state advances once.
@@ -72,11 +74,14 @@ def run_stream(
         query.stop()
 
 
-def replay(spark: SparkSession, data_dir: str, tables: Sequence[str], landing_dir: str, queue_dir: str) -> Iterator[str]:
+def replay(
+    spark: SparkSession, data_dir: str, tables: Sequence[str], landing_dir: str, queue_dir: str
+) -> Iterator[str]:
     """Land stored tables as deliveries in load order, pausing after each. A stopped replay goes on where it was."""
     files = Files(spark, queue_dir)
     unqueued = [table for table in tables if not files.exists(f"{queue_dir}/{table}/_SUCCESS")]
-    side_by_side(spark, *(partial(_queue, read_table(spark, data_dir, table), f"{queue_dir}/{table}") for table in unqueued))
+    writes = (partial(_queue, read_table(spark, data_dir, table), f"{queue_dir}/{table}") for table in unqueued)
+    side_by_side(spark, *writes)
     for number in range(REPLAY_DELIVERIES):
         delivery = f"delivery={number}"
         waiting = [table for table in tables if files.exists(f"{queue_dir}/{table}/{delivery}")]

@@ -32,9 +32,11 @@ def null_rates(payments_raw: DataFrame, max_null_rate: float = MAX_NULL_RATE) ->
     days = payments_raw.groupBy(F.col("_partition_date").alias("run_date")).agg(
         F.count("*").alias("total_rows"), F.array(*columns).alias("columns")
     )
-    rate = ratio("null_rows", "total_rows")
-    return days.select("run_date", "total_rows", F.inline("columns")).select(
-        "run_date", "column_name", "total_rows", "null_rows", rate.alias("null_rate"), (rate > max_null_rate).alias("alert")
+    return (
+        days.select("run_date", "total_rows", F.inline("columns"))
+        .select("run_date", "column_name", "total_rows", "null_rows")
+        .withColumn("null_rate", ratio("null_rows", "total_rows"))
+        .withColumn("alert", F.col("null_rate") > max_null_rate)
     )
 
 
@@ -88,7 +90,8 @@ def unsettled_writer(payments_raw: DataFrame, folder: str, settlement_days: int
         aged = watched.select("payment_id", "pending_on", "settled_on", days_pending, "amount")
         Table(spark, folder, "overdue_payments").replace(aged.where(F.col("days_pending") > settlement_days))
 
-    return for_each_batch(settlements(payments_raw).where("payment_id IS NULL OR pending_on IS NOT NULL"), update, "update")
+    clock_and_pending = settlements(payments_raw).where("payment_id IS NULL OR pending_on IS NOT NULL")
+    return for_each_batch(clock_and_pending, update, mode="update")
 
 
 def stream_null_rate_monitor(

@@ -73,5 +73,6 @@ def stream_order_payment_match(
     """Confirm shop orders as paid as soon as both the order and its successful charge have arrived."""
     folder = output_folder(spark, output_dir)
     build = partial(confirmations_writer, folder=folder, within_hours=within_hours)
-    run_stream(spark, data_dir, ["shop_orders_raw", "payments_raw"], build, f"{folder}/streams/paid_orders", landing_dir)
+    tables = ["shop_orders_raw", "payments_raw"]
+    run_stream(spark, data_dir, tables, build, f"{folder}/streams/paid_orders", landing_dir)
     return read_batches(spark, f"{folder}/paid_orders", _CONFIRMATIONS)

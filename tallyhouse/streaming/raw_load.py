@@ -16,7 +16,8 @@ from tallyhouse.streaming.landing import run_stream
 
 QUARANTINE = "quarantine"
 
-_ROUTED = "table string, record_id bigint, source_name string, _partition_date date, landed_at timestamp, payload string"
+_ROUTED = """
+    table string, record_id bigint, source_name string, _partition_date date, landed_at timestamp, payload string"""
 
 
 def raw_load_writer(landed: DataFrame, folder: str) -> DataStreamWriter:

@@ -39,9 +39,10 @@ def revenue_fact_writer(payments_raw: DataFrame, contacts: DataFrame, folder: st
             append_batch(rejected, f"{folder}/rejected_loads", batch_id)
             accepted = lookup(batch, rejected, "_loaded_at", how="left_anti").select(*batch.columns)
             rows = revenue_fact(latest_payments(accepted), contacts, "_loaded_at")
+            by_day = accepted.hint("rebalance", "_partition_date")
             side_by_side(
                 spark,
-                lambda: append_load(accepted.hint("rebalance", "_partition_date"), raw_path(folder, "payments"), f"batch-{batch_id}"),
+                lambda: append_load(by_day, raw_path(folder, "payments"), f"batch-{batch_id}"),
                 lambda: fact_table(spark, folder).merge(rows, "revenue_key", newest_by="_loaded_at"),
             )
 
@@ -90,7 +91,11 @@ def _adjust(totals: DataFrame, newer: DataFrame) -> DataFrame:
     return (
         signed.unionByName(totals)
         .groupBy("payment_date", "currency")
-        .agg(F.sum("payment_count").alias("payment_count"), *(total(name).alias(name) for name in ("net_revenue", "mrr")))
+        .agg(
+            F.sum("payment_count").alias("payment_count"),
+            total("net_revenue").alias("net_revenue"),
+            total("mrr").alias("mrr"),
+        )
         .where("payment_count > 0")
     )
 

@@ -64,7 +64,8 @@ def add_events(table: Table, events: DataFrame, gap_seconds: int) -> None:
         return
     stored = table.read()
     dates = _affected_dates(stored, events, gap_seconds)
-    commit(table.stage(visits(spans.unionByName(stored.where(on_dates("visit_date", dates)).drop("visit_date"))), dates))
+    affected = stored.where(on_dates("visit_date", dates)).drop("visit_date")
+    commit(table.stage(visits(spans.unionByName(affected)), dates))
 
 
 def _affected_dates(stored: DataFrame, events: DataFrame, gap_seconds: int) -> set[date]:

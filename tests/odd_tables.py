@@ -12,17 +12,43 @@ from datetime import UTC, date, datetime, timedelta
 from decimal import Decimal
 
 CUSTOMERS = ["", "Zoë", "zoe", "客户", *(f"c{number}" for number in range(24))]
-ADDRESSES = [None, "", " \t", "　A@x.example ", "a@x.example", *(f"u{number}@x.example" for number in range(400))]
-STAGES = [None, "Lead", "lead", "subscriber", "OPPORTUNITY", "customer", "customer ", "evangelist", "salesqualifiedlead"]
+ADDRESSES = [None, "", " \t", "\u3000A@x.example ", "a@x.example", *(f"u{number}@x.example" for number in range(400))]
+STAGES = [
+    None,
+    "Lead",
+    "lead",
+    "subscriber",
+    "OPPORTUNITY",
+    "customer",
+    "customer ",
+    "evangelist",
+    "salesqualifiedlead",
+]
 SOURCE_CODES = [None, "", "SOCIAL", "social_media", "Referrals", " referrals", "PAID_SEARCH", "EMAIL_MARKETING"]
 WEB_CHANNELS = [None, "", "Email", "email", "direct", "paid_search", "other", "unattributed"]
-EVENT_NAMES = [None, "session_start", "session_start", "view_item", "add_to_cart", "begin_checkout", "purchase", "Purchase"]
-BAD_TIMES = [None, "", "2025-02-30T00:00:00Z", "2025-03-01", "2025-03-01T10:00:00+02:00", "2025-03-01T24:00:00Z",
-             "2025-03-01T10:00:00Z\n", "2025-03-01T10:00:00.Z"]
+EVENT_NAMES = [
+    None,
+    "session_start",
+    "session_start",
+    "view_item",
+    "add_to_cart",
+    "begin_checkout",
+    "purchase",
+    "Purchase",
+]
+BAD_TIMES = [
+    None,
+    "",
+    "2025-02-30T00:00:00Z",
+    "2025-03-01",
+    "2025-03-01T10:00:00+02:00",
+    "2025-03-01T24:00:00Z",
+    "2025-03-01T10:00:00Z\n",
+    "2025-03-01T10:00:00.Z",
+]
 # March is left without payments, and the days lie on the edges of the reporting periods and windows.
-DAYS = [date(2024, 12, 31), *(date(2025, month, day) for month, day in [
-    (1, 1), (1, 31), (2, 7), (4, 1), (4, 30), (5, 1), (5, 8), (5, 9), (5, 14), (5, 15), (5, 30), (5, 31), (6, 1), (6, 7),
-    (6, 15), (6, 16), (6, 29), (6, 30), (7, 2)])]
+DAYS_BY_MONTH = {1: [1, 31], 2: [7], 4: [1, 30], 5: [1, 8, 9, 14, 15, 30, 31], 6: [1, 7, 15, 16, 29, 30], 7: [2]}
+DAYS = [date(2024, 12, 31), *(date(2025, month, day) for month, days in DAYS_BY_MONTH.items() for day in days)]
 SECONDS = [0, 0, 1, 1799, 1800, 3599, 3600, 3601, 5400, 43200, 86399]
 SNAPSHOTS = [date(2025, month, day) for month, day in [(1, 15), (2, 28), (3, 15), (4, 30), (5, 31), (6, 15), (6, 30)]]
 
@@ -80,7 +106,9 @@ class OddTables(random.Random):
                 "amount": self.money() * self.choice([1] * 9 + [-7]),
                 "amount_refunded": self.choice([Decimal(0), Decimal(0), self.money()]),
                 "currency": self.choice(["usd", "USD", "USD", "Eur", "EUR", "GBP", "usd ", ""]),
-                "status": self.choice(["succeeded"] * 5 + ["SUCCEEDED", "succeeded ", "Pending", "pending", "failed", "Failed"]),
+                "status": self.choice(
+                    ["succeeded"] * 5 + ["SUCCEEDED", "succeeded ", "Pending", "pending", "failed", "Failed"]
+                ),
                 "paid": self.random() < 0.8,
                 "refunded": self.random() < 0.2,
                 "created_at": int(self.moment().timestamp()),
@@ -121,7 +149,9 @@ class OddTables(random.Random):
             row = {"customer_id": customer, "source_name": "contacts", "updated_at": self.time_text(), **draw()}
             for day in SNAPSHOTS:
                 for load in range(30 if customer == "c0" else self.choice([0, 1, 1, 1, 2])):
-                    change = self.choice([{}, {"lifecycle_stage": self.choice(STAGES)}, dict([self.choice(list(draw().items()))])])
+                    change = self.choice(
+                        [{}, {"lifecycle_stage": self.choice(STAGES)}, dict([self.choice(list(draw().items()))])]
+                    )
                     row = {**row, **change, **self.choice([{}, {"updated_at": self.time_text()}])}
                     stamps = {"_partition_date": day, "_loaded_at": at(day + timedelta(1), 21600 + load)}
                     rows += [{**row, **stamps}] * self.choice([1, 1, 2])
@@ -180,9 +210,16 @@ class OddTables(random.Random):
 
     def record(self, source: str, day: date, number: int, faulty: bool) -> dict:
         if source == "payments":
-            fields = {"amount": self.choice([0, 999, 123456789012]), "currency": "usd", "status": "Succeeded", "paid": True}
+            fields = {
+                "amount": self.choice([0, 999, 123456789012]),
+                "currency": "usd",
+                "status": "Succeeded",
+                "paid": True,
+            }
             fields["created"] = int(at(day, self.choice([-1, 0, 5, 86399, 86400])).timestamp())
-            fields |= self.choice([{}, {"refunded": True, "amount_refunded": 0}, {"extra": {"refunded": None, "amount": 1}}])
+            fields |= self.choice(
+                [{}, {"refunded": True, "amount_refunded": 0}, {"extra": {"refunded": None, "amount": 1}}]
+            )
         elif source == "contacts":
             fields = {"email": ' "Å"\\@x.example\n', "lifecyclestage": self.choice(["lead", "Customer", None])}
             fields |= {"createdate": "2024-01-01T00:00:00Z", "lastmodifieddate": self.time_text()}
@@ -199,7 +236,10 @@ class OddTables(random.Random):
         length, cursor, rows = self.choice([1, 2, 6]), "", []
         for page in range(length):
             count = self.choice([1, 5]) if page < length - 1 or trouble else self.choice([0, 3])
-            records = [self.record(source, day, next(numbers), trouble == "faulty" and self.random() < 0.2) for _ in range(count)]
+            records = [
+                self.record(source, day, next(numbers), trouble == "faulty" and self.random() < 0.2)
+                for _ in range(count)
+            ]
             goes_on = page < length - 1 or trouble in ("unrecorded", "loop")
             if trouble == "loop" and page == length - 1 and cursor:
                 records[-1]["id"] = cursor
@@ -216,7 +256,12 @@ class OddTables(random.Random):
             answers = [(self.choice([429, 500, None]), '{"error": true}') for _ in range(failures)]
             answers += [(200, text), *self.choice([[], [(200, "{}")], [(503, None)]])]
             for attempt, (status, answer) in enumerate(answers, start=1):
-                response = {"request_cursor": cursor, "attempt": attempt, "http_status": status, "response_body": answer}
+                response = {
+                    "request_cursor": cursor,
+                    "attempt": attempt,
+                    "http_status": status,
+                    "response_body": answer,
+                }
                 rows += [response] * self.choice([1, 1, 2])
             cursor = after
         stray = {**rows[-1], "request_cursor": "nowhere"}
@@ -235,14 +280,23 @@ class OddTables(random.Random):
 
     def line(self, source: str, drifted: bool) -> str:
         fields = {
-            "payments": {"payment_id": '"p"', "amount": "1.0", "currency": '""', "status": '"x"', "created_at": "17", "paid": "true"},
+            "payments": {
+                "payment_id": '"p"',
+                "amount": "1.0",
+                "currency": '""',
+                "status": '"x"',
+                "created_at": "17",
+                "paid": "true",
+            },
             "contacts": {"customer_id": '"c"', "email": '"e"', "created_at": json.dumps(self.time_text() or "")},
             "odd source/..": {"a.b": "1", "A.B": "[1]", "": "null", "_loaded_at": '{"x": 1}', "`q`": "2"},
         }[source]
         if drifted:
             name = self.choice(list(fields))
             values = ["null", "1", "1e2", "17.0", '"1"', "9223372036854775808", "false", "[]", "{}"]
-            fields = {key.upper() if key == name and self.random() < 0.3 else key: value for key, value in fields.items()}
+            fields = {
+                key.upper() if key == name and self.random() < 0.3 else key: value for key, value in fields.items()
+            }
             fields |= self.choice([{}, {name: self.choice(values)}])
         return " {" + ", ".join(f'"{key}": {value}' for key, value in fields.items()) + "}\n"
 
@@ -253,7 +307,9 @@ class OddTables(random.Random):
                 count = self.choice([0, 1, 15, 19]) if number in (1, 4) else 59
                 lines = [self.line(source, drifted=number > 0 and line < 2) for line in range(count)]
                 if count or number == 4:
-                    lines.append(self.choice(["", "[]", "{}", "null", '{"a": 1', '{"a": 1} x', "{'a': 1}", '{"a": 1}}']))
+                    lines.append(
+                        self.choice(["", "[]", "{}", "null", '{"a": 1', '{"a": 1} x', "{'a': 1}", '{"a": 1}}'])
+                    )
                 stamps = {"source_name": source, "run_date": day}
                 rows += [{**stamps, "landed_at": at(day, self.randrange(200_000)), "payload": line} for line in lines]
         return [{"record_id": number, **row} for number, row in enumerate(rows)]

@@ -50,7 +50,15 @@ def contact(customer_id, snapshot="2025-06-01", stage="lead", loaded=None, **val
 def charge(charge_id, day="2025-07-01", **values) -> dict:
     """A charge as the payment service sends it."""
     created = int(utc(day).timestamp())
-    return {"id": charge_id, "amount": 1000, "currency": "usd", "status": "succeeded", "paid": True, "created": created, **values}
+    return {
+        "id": charge_id,
+        "amount": 1000,
+        "currency": "usd",
+        "status": "succeeded",
+        "paid": True,
+        "created": created,
+        **values,
+    }
 
 
 def crm_contact(contact_id, updated="2025-07-01", **values) -> dict:

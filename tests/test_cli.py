@@ -15,8 +15,9 @@ def test_the_help_lists_every_job():
 def test_options_are_typed_by_the_jobs_signatures():
     parse = build_parser().parse_args
     assert parse(["daily_elt_run", "data", "--run-date", "2025-07-01"]).run_date == date(2025, 7, 1)
-    assert parse(["revenue_fact_incremental", "data", "--earlier-runs", "2025-06-01T12:00"]).earlier_runs == [utc("2025-06-01T12:00")]
-    assert parse(["revenue_fact_incremental", "data", "--earlier-runs"]).earlier_runs == []
+    refresh = ["revenue_fact_incremental", "data", "--earlier-runs"]
+    assert parse([*refresh, "2025-06-01T12:00"]).earlier_runs == [utc("2025-06-01T12:00")]
+    assert parse(refresh).earlier_runs == []
 
 
 def test_a_job_saves_its_result_and_a_failed_check_sets_the_exit_status(spark, tmp_path, out, monkeypatch):

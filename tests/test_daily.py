@@ -47,8 +47,8 @@ def test_a_stopped_job_resumes_and_a_repair_releases_what_was_held_back(spark, t
         job.run(table("api_responses", responses))
     job.run(table("api_responses", responses))
 
-    runs = job.runs.read().orderBy("run_date")
-    assert runs.select("outcome", "failed_step", "payments_loaded", "fact_rows", "net_revenue", "dim_customers").collect() == [
+    columns = ["outcome", "failed_step", "payments_loaded", "fact_rows", "net_revenue", "dim_customers"]
+    assert job.runs.read().orderBy("run_date").select(*columns).collect() == [
         ("published", None, 2, 1, 5, 1),
         ("rejected", "validate", 0, 1, 5, 1),
         ("blocked", "check_contracts", 1, 1, 5, 1),

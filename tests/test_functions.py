@@ -14,8 +14,25 @@ from tallyhouse.session import small_frame
 from tallyhouse.staging.contacts import normalize_channel
 
 # Made up for the test: text that is not one JSON object.
-NOT_OBJECTS = [None, "", "null", "[]", '[{"a": 1}]', '"a"', '{"a": 1', '{"a": 1} x', '{"a": 1}}', '{"a": 1}{"a": 2}',
-               '{"a": 1},{"a": 2}', "{'a': 1}", "{a: 1}", '{"a": NaN}', '{"a": 1,}', '{"b": [1,, 2]}', '{"b": "\t"}']
+NOT_OBJECTS = [
+    None,
+    "",
+    "null",
+    "[]",
+    '[{"a": 1}]',
+    '"a"',
+    '{"a": 1',
+    '{"a": 1} x',
+    '{"a": 1}}',
+    '{"a": 1}{"a": 2}',
+    '{"a": 1},{"a": 2}',
+    "{'a': 1}",
+    "{a: 1}",
+    '{"a": NaN}',
+    '{"a": 1,}',
+    '{"b": [1,, 2]}',
+    '{"b": "\t"}',
+]
 
 
 def check(spark, expression, cases, kind="string"):
@@ -34,9 +51,23 @@ def test_blank_addresses_match_nothing(spark):
 
 
 def test_only_exact_utc_times_are_parsed(spark):
-    valid = {"1970-01-01T00:00:01Z": 1_000_000, "1970-01-01T00:00:00.5Z": 500_000, "1970-01-01T00:00:00.999999999Z": 999_999}
-    invalid = [None, "", "1970-01-01", "1970-01-01T00:00:00", "1970-01-01T00:00:00+02:00", "2025-02-30T00:00:00Z",
-               "1970-01-01T24:00:00Z", "1970-01-01T00:00:00.Z", "1970-01-01T00:00:00.0123456789Z", "1970-01-01T00:00:00Z\n"]
+    valid = {
+        "1970-01-01T00:00:01Z": 1_000_000,
+        "1970-01-01T00:00:00.5Z": 500_000,
+        "1970-01-01T00:00:00.999999999Z": 999_999,
+    }
+    invalid = [
+        None,
+        "",
+        "1970-01-01",
+        "1970-01-01T00:00:00",
+        "1970-01-01T00:00:00+02:00",
+        "2025-02-30T00:00:00Z",
+        "1970-01-01T24:00:00Z",
+        "1970-01-01T00:00:00.Z",
+        "1970-01-01T00:00:00.0123456789Z",
+        "1970-01-01T00:00:00Z\n",
+    ]
     check(spark, lambda text: F.unix_micros(parse_utc_time(text)), valid | dict.fromkeys(invalid))
 
 
@@ -62,7 +93,8 @@ def test_division_by_zero_does_not_fail(spark):
 
 
 def test_both_json_readers_accept_exactly_the_objects(spark):
-    cases = dict.fromkeys(["{}", ' {"a": 1}\n', '{"a": "x"}', '{"a": 1, "a": 2}'], True) | dict.fromkeys(NOT_OBJECTS, False)
+    objects = ["{}", ' {"a": 1}\n', '{"a": "x"}', '{"a": 1, "a": 2}']
+    cases = dict.fromkeys(objects, True) | dict.fromkeys(NOT_OBJECTS, False)
     check(spark, lambda text: parse_object(text).isNotNull(), cases)
     check(spark, lambda text: parse_struct(text, "a bigint").isNotNull(), cases)
 
@@ -73,7 +105,16 @@ def test_a_value_of_the_wrong_type_costs_no_other_value(spark):
 
 
 def test_kinds_of_json_values(spark):
-    kinds = {"1": "integer", "1.0": "number", "1e2": "number", str(2**63): "number", '"1"': "string",
-             "true": "boolean", "[]": "array", "{}": "object", "null": "null"}
+    kinds = {
+        "1": "integer",
+        "1.0": "number",
+        "1e2": "number",
+        str(2**63): "number",
+        '"1"': "string",
+        "true": "boolean",
+        "[]": "array",
+        "{}": "object",
+        "null": "null",
+    }
     cases = {f'{{"a": {value}}}': kind for value, kind in kinds.items()} | {'{"A": 1}': None}
     check(spark, lambda text: kind_of(parse_fields(text)["a"]), cases)

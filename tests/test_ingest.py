@@ -18,7 +18,8 @@ def page(*charges, more=False):
 def test_charges_are_flattened_with_defaults_for_absent_keys_only(table, out):
     charges = [charge("absent", amount=9999), charge("null", refunded=None, amount_refunded=None)]
     loaded = ingest(table("api_responses", [response(page(*charges))]), PAYMENTS, out)
-    assert sorted(loaded.select("payment_id", "amount", "amount_refunded", "refunded", "currency", "source_name").collect()) == [
+    columns = ["payment_id", "amount", "amount_refunded", "refunded", "currency", "source_name"]
+    assert sorted(loaded.select(*columns).collect()) == [
         ("absent", Decimal("99.99"), 0, False, "USD", "payments"),
         ("null", 10, None, None, "USD", "payments"),
     ]
@@ -33,10 +34,12 @@ def test_a_run_keeps_the_charges_of_its_own_utc_day(table, out):
 
 def test_each_way_in_which_a_pull_ends(table):
     first = page(charge("a"), more=True)
+    limited = [response(None, attempt=attempt, status=429) for attempt in (1, 2)]
+    timed_out = [response(None, attempt=attempt, status=None) for attempt in (1, 2, 3)]
     pulls = {
         "more promised on an empty page": ([response(page(more=True))], None),
-        "two rate limits, then a page": ([response(None, status=429), response(None, attempt=2, status=429), response({}, attempt=3)], None),
-        "three failures": ([*(response(None, attempt=n, status=None) for n in (1, 2, 3)), response({}, attempt=4)], "retries_exhausted"),
+        "two rate limits, then a page": ([*limited, response({}, attempt=3)], None),
+        "three failures": ([*timed_out, response({}, attempt=4)], "retries_exhausted"),
         "cut off": ([response(first), response('{"data": [', cursor="a")], "unreadable_page"),
         "never asked": ([response(first)], "page_not_recorded"),
         "going in circles": ([response(first), response(first, cursor="a")], "cursor_loop"),
@@ -70,7 +73,9 @@ def test_a_failing_source_is_dropped_whole_while_the_others_carry_on(spark, tmp_
 
 
 def test_a_new_source_needs_only_a_declaration(table, out):
-    reviews = PagedSource("reviews", "items", CursorAt(("meta", "next")), "stars int", {"rating": "stars * 20"}, "rating > 20")
+    reviews = PagedSource(
+        "reviews", "items", CursorAt(("meta", "next")), "stars int", {"rating": "stars * 20"}, "rating > 20"
+    )
     logged = [
         response({"items": [{"stars": 5}, {"stars": 1}], "meta": {"next": 2}}, source="reviews"),
         response({"items": [{"stars": 5}]}, cursor="2", source="reviews"),

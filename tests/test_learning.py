@@ -69,7 +69,9 @@ def test_scores_depend_neither_on_later_rows_nor_on_row_order(spark, odd_dir, tm
 
 @pytest.mark.parametrize("job", [*SUPERVISED, customer_segments])
 def test_a_warehouse_without_history_still_gets_scores(spark, tmp_path, empty_dir, job):
-    data_dir = write_tables(tmp_path, payments_raw=[payment("a", "2025-05-20")], contacts_raw=[contact("c1", "2025-04-30")])
+    data_dir = write_tables(
+        tmp_path, payments_raw=[payment("a", "2025-05-20")], contacts_raw=[contact("c1", "2025-04-30")]
+    )
     [row] = job(spark, data_dir).collect()
     assert None not in row
     assert job(spark, empty_dir).isEmpty()

@@ -13,7 +13,14 @@ from tallyhouse.plans.ingest import ingest_payments
 from tallyhouse.session import small_frame
 from tallyhouse.sources import live
 from tallyhouse.sources.declarations import PAYMENTS
-from tallyhouse.sources.live import Fetcher, contacts_endpoint, extract_live, payments_endpoint, pending_pulls, plan_pulls
+from tallyhouse.sources.live import (
+    Fetcher,
+    contacts_endpoint,
+    extract_live,
+    payments_endpoint,
+    pending_pulls,
+    plan_pulls,
+)
 from tallyhouse.sources.paging import PageLog
 from tests.rows import charge, response
 
@@ -30,7 +37,9 @@ def walk(source, answers):
         status, body = answers.pop(0)
         return status, body if isinstance(body, str | None) else json.dumps(body)
 
-    fetcher = Fetcher(ENDPOINTS, connections=2, requests_per_second=4, api_key=lambda *_: "key", get=get, sleep=pauses.append)
+    fetcher = Fetcher(
+        ENDPOINTS, connections=2, requests_per_second=4, api_key=lambda *_: "key", get=get, sleep=pauses.append
+    )
     pull = {"source_name": source, "account": "main", "run_date": DAY, "request_cursor": "", "attempt": 1}
     return [(row["request_cursor"], row["attempt"]) for row in fetcher.walk(pull)], queries, pauses
 
@@ -40,7 +49,12 @@ def test_a_pull_is_paced_retried_and_followed():
     logged, queries, pauses = walk("payments", answers)
     assert logged == [("", 1), ("", 2), ("a", 1), ("a", 2), ("a", 3)]
     assert pauses == [0.5, 60, 0.5, 0.5, 2, 0.5, 4, 0.5]
-    assert queries[-1] == {"limit": "100", "created[gte]": "1751328000", "created[lt]": "1751414400", "starting_after": "a"}
+    assert queries[-1] == {
+        "limit": "100",
+        "created[gte]": "1751328000",
+        "created[lt]": "1751414400",
+        "starting_after": "a",
+    }
 
 
 @pytest.mark.parametrize(
@@ -65,9 +79,12 @@ def test_pulls_resume_after_what_is_recorded(spark, table):
         response(more, pull=5),
         response(more, cursor="a", pull=5),
     ]
-    pulls = small_frame(spark, [("payments", DAY, pull) for pull in range(6)], "source_name string, run_date date, pull_id bigint")
+    pulls = small_frame(
+        spark, [("payments", DAY, pull) for pull in range(6)], "source_name string, run_date date, pull_id bigint"
+    )
     pending = pending_pulls(pulls, PageLog(table("api_responses", logged), [PAYMENTS]))
-    assert sorted(pending.select("pull_id", "request_cursor", "attempt").collect()) == [(0, "", 1), (2, "a", 1), (3, "a", 2)]
+    requests = pending.select("pull_id", "request_cursor", "attempt").collect()
+    assert sorted(requests) == [(0, "", 1), (2, "a", 1), (3, "a", 2)]
 
 
 def test_executors_fetch_a_range_of_days_once(spark, out):

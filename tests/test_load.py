@@ -22,7 +22,8 @@ def test_a_table_stays_readable_as_keys_appear_vanish_and_change_type(spark, tab
         (1.5, "low", None, 7, '[{"b":1}]', None),
     ]
     plain = spark.read.option("mergeSchema", True).parquet(f"{out}/tickets_raw").orderBy("_partition_date")
-    assert plain.where("_loaded_at IS NOT NULL").select("level", "level__string").collect() == [(2, None), (None, "low")]
+    assert plain.where("_loaded_at IS NULL").isEmpty()
+    assert plain.select("level", "level__string").collect() == [(2, None), (None, "low")]
 
 
 def test_awkward_and_surplus_keys_lose_no_value(spark, table, out, monkeypatch):
@@ -31,7 +32,8 @@ def test_awkward_and_surplus_keys_lose_no_value(spark, table, out, monkeypatch):
     for _ in range(2):
         load_landed(table("landed_records", lines("../odd", [record])), out)
     [row] = InferredTable(spark, out, "../odd").read().collect()
-    assert [row[name] for name in ("_", "ID", "_loaded_at_2", "a_b", "id_2", "_other_fields")] == [*range(5), '{"surplus":5}']
+    assert [row[name] for name in ("_", "ID", "_loaded_at_2", "a_b", "id_2")] == [0, 1, 2, 3, 4]
+    assert row["_other_fields"] == '{"surplus":5}'
     assert data_files(out)
 
 

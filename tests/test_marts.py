@@ -2,6 +2,8 @@
 
 from datetime import date
 
+import pytest
+
 from tallyhouse.marts.customer_dimension import customer_states_merge
 from tallyhouse.marts.customer_history import close_deleted, customer_history_scd2, invalidate_hard_deletes
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact_build, with_measures
@@ -62,6 +64,22 @@ def test_a_refresh_takes_only_what_lies_past_the_high_water_mark(spark, table, t
     assert dict(audit.select("payment_id", "drift").collect()) == {"same day": "missing", "backfilled": "missing"}
 
 
+def test_a_refresh_that_stopped_after_raising_the_mark_is_completed_by_running_it_again(spark, table, out, monkeypatch):
+    fact, contacts, overwrite = fact_table(spark, out), table("contacts_raw", []), Table._overwrite
+    raw = [payment("a"), payment("b", "2025-06-02"), payment("c", "2025-06-03")]
+    refresh_fact(fact, table("payments_raw", raw[:1]), contacts)
+
+    def write_the_last_day_and_stop(target, rows, mode):
+        overwrite(target, rows.where("payment_id = 'c'"), mode)
+        raise InterruptedError
+
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(Table, "_overwrite", write_the_last_day_and_stop)
+        refresh_fact(fact, table("payments_raw", raw), contacts)
+    refresh_fact(fact, table("payments_raw", raw), contacts)
+    assert sorted(row.payment_id for row in spark.read.parquet(fact.path).collect()) == ["a", "b", "c"]
+
+
 def test_a_rebuild_replaces_the_whole_fact(spark, tmp_path, out):
     revenue_fact_build(spark, write_tables(tmp_path / "a", payments_raw=[payment("a", "2025-05-01")]), output_dir=out)
     revenue_fact_build(spark, write_tables(tmp_path / "b", payments_raw=[payment("b")]), output_dir=out)
@@ -121,7 +139,11 @@ def test_snapshots_merge_one_by_one_without_the_earlier_ones(spark, table, out):
     for day in [JAN, FEB, MAR, MAR, FEB]:
         merge_snapshots(history, table("contacts_raw", [contact(customer, day) for customer in snapshots[day]]))
     found = history.read().selectExpr("customer_id", "string(valid_from)", "string(valid_to)", "end_reason")
-    assert sorted(found.collect()) == [("returns", JAN, FEB, "deleted"), ("returns", MAR, None, None), ("stays", JAN, None, None)]
+    assert sorted(found.collect()) == [
+        ("returns", JAN, FEB, "deleted"),
+        ("returns", MAR, None, None),
+        ("stays", JAN, None, None),
+    ]
 
 
 def test_the_change_feed_holds_the_new_values(spark, tmp_path, out):

@@ -29,7 +29,9 @@ def events():
 
 @pytest.fixture
 def timeline(spark, events):
-    return small_frame(spark, events, "key string, second int, value int").withColumn("at", F.timestamp_seconds("second"))
+    return small_frame(
+        spark, events, "key string, second int, value int"
+    ).withColumn("at", F.timestamp_seconds("second"))
 
 
 def by_key(rows):
@@ -37,7 +39,9 @@ def by_key(rows):
 
 
 def test_latest_per_key_ranks_nulls_last_and_keeps_one_of_equal_rows(spark):
-    rows = small_frame(spark, [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("a", 1, 2), (None, None, 0)], "k string, x int, y int")
+    rows = small_frame(
+        spark, [("a", None, 9), ("a", 1, 1), ("a", 1, 2), ("a", 1, 2), (None, None, 0)], "k string, x int, y int"
+    )
     assert set(latest_per_key(rows, ["k"], ["x", "y"]).collect()) == {("a", 1, 2), (None, None, 0)}
     assert latest_per_key(rows, ["k"], ["x", "y"]).count() == 2
 
@@ -71,7 +75,9 @@ def test_running_aggregates_do_not_depend_on_which_keys_are_sliced(timeline, eve
         for _, second, _ in rows:
             before = [(at, value) for _, at, value in rows if value and at // 3 <= second // 3]
             after = [at for _, at, value in rows if value == 2 and at // 3 >= second // 3]
-            expected.append((sum(value for _, value in before) or None, max(before, default=None), min(after, default=None)))
+            expected.append(
+                (sum(value for _, value in before) or None, max(before, default=None), min(after, default=None))
+            )
     tied = timeline.withColumn("at", F.timestamp_seconds(F.floor(F.col("second") / 3)))
     scans = {
         "sum": sum_so_far(F.col("value")),
@@ -103,7 +109,9 @@ def test_close_spans_merge_even_through_a_long_span(spark):
         expected.append((key, start, end, count))
     bounds = ["started_at", "ended_at"]
     rows = small_frame(spark, spans, "key string, started_at int, ended_at int, n int")
-    merged = merge_close_spans(rows.withColumns({name: F.timestamp_seconds(name) for name in bounds}), "key", gap, ["n"])
+    merged = merge_close_spans(
+        rows.withColumns({name: F.timestamp_seconds(name) for name in bounds}), "key", gap, ["n"]
+    )
     assert sorted(merged.select("key", *map(F.unix_seconds, bounds), "n").collect()) == expected
 
 
@@ -154,6 +162,8 @@ def test_components_of_a_long_path_a_hub_and_noise(spark):
 
 def test_gaps_are_filled_up_to_the_end_and_no_further(spark):
     months = [date(2025, month, 1) for month in range(1, 7)]
-    rows = small_frame(spark, [(None, months[0], 5), (None, months[2], 7), (None, months[5], 9)], "k string, m date, n int")
+    rows = small_frame(
+        spark, [(None, months[0], 5), (None, months[2], 7), (None, months[5], 9)], "k string, m date, n int"
+    )
     filled = fill_gaps(rows, ["k"], "m", "month", F.lit(months[3]))
     assert dict(filled.select("m", "n").collect()) == dict(zip(months[:4], [5, 0, 7, 0], strict=True))

@@ -39,7 +39,8 @@ def test_each_way_in_which_a_batch_passes_or_fails(table):
     landed += lines("undeclared", [{}]) + lines("silent", [{}], day="2025-07-08")
     found = validate_landed(table("landed_records", landed), dict.fromkeys(batches, ("a", "b")))
     errors = dict(found.where("run_date = '2025-07-09'").select("source_name", "errors").collect())
-    assert errors == {source: error for source, (_, error) in batches.items()} | {"undeclared": None, "silent": EMPTY_BATCH}
+    expected = {source: error for source, (_, error) in batches.items()}
+    assert errors == expected | {"undeclared": None, "silent": EMPTY_BATCH}
 
 
 def test_typed_rows_are_validated_with_a_chosen_threshold(spark):
@@ -74,7 +75,8 @@ def test_whole_numbers_are_told_by_how_they_are_written(table):
     days = {str(date(2025, 7, 1) + timedelta(number)): text for number, text in enumerate(written)}
     landed = [line for day, text in days.items() for line in lines("payments", [f'{{"created_at": {text}}}'], day)]
     found = check_landed_types(table("landed_records", landed), {"payments": DataContract.of_source("payments")})
-    assert {days[str(row.run_date)]: row.failed_rows for row in found.collect() if row.column_name == "created_at"} == written
+    checked = found.where("column_name = 'created_at'").collect()
+    assert {days[str(row.run_date)]: row.failed_rows for row in checked} == written
 
 
 def test_every_payment_is_either_clean_or_quarantined(spark, tmp_path, out):
@@ -85,7 +87,9 @@ def test_every_payment_is_either_clean_or_quarantined(spark, tmp_path, out):
         payment("bad", amount=-1, status="disputed", paid=None, description="kept in full"),
     ]
     payments_quarantine(spark, write_tables(tmp_path, payments_raw=raw), output_dir=out)
-    assert sorted(row.payment_id for row in spark.read.parquet(f"{out}/payments_clean").collect()) == ["good", "repaired"]
+    assert sorted(
+        row.payment_id for row in spark.read.parquet(f"{out}/payments_clean").collect()
+    ) == ["good", "repaired"]
     assert spark.read.parquet(f"{out}/payments_quarantine").select("description", "broken_rules").collect() == [
         ("kept in full", ["null_paid", "unknown_status", "negative_amount", "refund_exceeds_amount"])
     ]

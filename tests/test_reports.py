@@ -71,7 +71,8 @@ def test_the_export_reads_back_in_a_plain_csv_reader(spark, tmp_path, out):
 
 def test_payer_estimates_are_close_to_the_true_counts(spark, data_dir, out):
     payers = defaultdict(list)
-    for row in defined_result(data_dir, "dated_revenue").select(["payment_date", "customer_id"]).drop_null().to_pylist():
+    revenue = defined_result(data_dir, "dated_revenue")
+    for row in revenue.select(["payment_date", "customer_id"]).drop_null().to_pylist():
         payers[row["payment_date"]].append(row["customer_id"])
 
     def distinct(last, length):
@@ -95,22 +96,29 @@ def test_percentiles_are_amounts_near_the_true_rank(spark, data_dir):
         count = len(amounts)
         assert (row.payment_count, row.min_amount, row.max_amount) == (count, amounts[0], amounts[-1])
         for name, share in PERCENTILES.items():
-            assert row[name] in [x for rank, x in enumerate(amounts, 1) if abs(rank - share * count) <= 0.005 * count + 1]
+            assert row[name] in [
+                x for rank, x in enumerate(amounts, 1) if abs(rank - share * count) <= 0.005 * count + 1
+            ]
 
 
 def test_the_profile_is_exact_but_for_distinct_counts(spark, data_dir):
     found = approx_raw_profile(spark, data_dir).collect()
     assert len(found) == 16 + 17
     for row in found:
-        figures = "count(*), count(*) - count(x), max(if(typeof(x) = 'VARCHAR', length(x::VARCHAR), NULL)), count(DISTINCT x)"
-        [exact] = run_sql(data_dir, f"SELECT {figures} FROM (SELECT {row.column_name} AS x FROM {row.table_name})").to_pylist()
+        query = f"""
+            SELECT count(*), count(*) - count(x), max(if(typeof(x) = 'VARCHAR', length(x::VARCHAR), NULL)),
+                   count(DISTINCT x)
+            FROM (SELECT {row.column_name} AS x FROM {row.table_name})"""
+        [exact] = run_sql(data_dir, query).to_pylist()
         *counts, distinct = exact.values()
         assert (row.row_count, row.null_count, row.max_length, row.distinct_estimate) == (*counts, about(distinct))
 
 
 def journeys_in(data_dir):
     """Each visitor's path of channels from a start state to ``True`` for a conversion or ``False`` for a loss."""
-    events = defined_result(data_dir, "staged_web_events").sort_by([("visitor_id", "ascending"), ("place", "ascending")])
+    events = defined_result(data_dir, "staged_web_events").sort_by(
+        [("visitor_id", "ascending"), ("place", "ascending")]
+    )
     for visitor, group in groupby(events.to_pylist(), key=lambda event: event["visitor_id"]):
         seen = list(group)
         before = list(takewhile(lambda event: event["event_name"] != "purchase", seen))

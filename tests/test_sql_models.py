@@ -14,7 +14,9 @@ def test_a_failed_test_keeps_the_last_good_table_and_stops_only_its_dependants(s
     good = write_tables(tmp_path / "good", payments_raw=[payment("a", refund=10)], contacts_raw=contacts)
     assert {row.status for row in user_sql_models(spark, good, output_dir=out).collect()} == {"built"}
 
-    bad = write_tables(tmp_path / "bad", payments_raw=[payment("b", refund=101, customer_id="c2")], contacts_raw=contacts)
+    bad = write_tables(
+        tmp_path / "bad", payments_raw=[payment("b", refund=101, customer_id="c2")], contacts_raw=contacts
+    )
     report = user_sql_models(spark, bad, output_dir=out).collect()
     assert {row.model: (row.status, row.failed_tests) for row in report} == {
         "succeeded_payments": ("built", []),

@@ -12,7 +12,7 @@ from tallyhouse.session import small_frame
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.raw import append_load, read_loads
 from tallyhouse.storage.scratch import shared_folder, spooled
-from tallyhouse.storage.table import Table, commit
+from tallyhouse.storage.table import Table, commit_together
 from tests.support import data_files
 
 MON, TUE, WED = (date(2025, 6, day) for day in (2, 3, 4))
@@ -84,9 +84,10 @@ def test_a_failure_while_staging_touches_no_table(spark, out, stored, rows):
     before, other = content(stored), Table(spark, out, "other")
     broken = spark.range(1).select(F.raise_error("the model broke").cast("int").alias("n"))
     with pytest.raises(Exception, match="the model broke"):
-        commit(stored.stage_merge(rows(("a", WED, 9)), "id"), other.stage(broken))
+        commit_together(spark, lambda: stored.stage_merge(rows(("a", WED, 9)), "id"), lambda: other.stage(broken))
     assert sorted(stored.read().collect()) == before
     assert not other.exists()
+    assert not data_files(f"{out}/_journal")
 
 
 def test_a_stop_halfway_through_the_overwrite_is_finished_by_the_next_run(stored, rows, monkeypatch):
@@ -100,6 +101,7 @@ def test_a_stop_halfway_through_the_overwrite_is_finished_by_the_next_run(stored
         patch.setattr(Table, "_overwrite", stop_halfway)
         stored.merge(rows(("a", WED, 9)), "id")
     assert "a" not in [row.id for row in content(stored)]
+    assert sorted(stored.read().collect()) == [("a", WED, 9), ("b", MON, 1), ("c", TUE, 1), ("d", None, 1)]
     stored.merge(rows(("e", TUE, 1)), "id")
     assert content(stored) == [("a", WED, 9), ("b", MON, 1), ("c", TUE, 1), ("d", None, 1), ("e", TUE, 1)]
 
@@ -133,6 +135,14 @@ def test_a_micro_batch_changes_a_table_once(stored, rows):
     assert stored.for_batch(1) is not None
 
 
+def test_a_journal_always_finds_its_last_note(spark, out):
+    journal = Journal(spark, out, "facts")
+    assert journal.last() == {}
+    for number in range(20):
+        journal.add({"number": number})
+        assert journal.last() == {"number": number}
+
+
 def test_a_repeated_load_doubles_nothing_and_a_reload_is_added(spark, out):
     records = small_frame(spark, [("a", MON), ("a", MON)], "id string, _partition_date date")
     assert read_loads(spark, out, records.schema).count() == 0

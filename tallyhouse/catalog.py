@@ -51,6 +51,7 @@ JOBS_BY_AREA = {
         revenue_upkeep.revenue_fact_incremental,
         revenue_upkeep.revenue_fact_schema_sync,
         revenue_upkeep.revenue_fact_backfill,
+        revenue_upkeep.backfill_published_fact,
         revenue_upkeep.late_data_restatement,
         customer_dimension.customer_states_merge,
         customer_history.customer_history_scd2,
@@ -82,6 +83,7 @@ JOBS_BY_AREA = {
     ),
     "Dashboard": (
         dashboard.dashboard_refresh,
+        dashboard.dashboard_from_marts,
         kpis.daily_revenue_summary,
         kpis.customer_summary,
         kpis.revenue_period_over_period,

@@ -15,6 +15,7 @@ from pyspark.sql import functions as F
 from tallyhouse import periods
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.times import utc_now
+from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import TRACKED, latest_contacts
 from tallyhouse.storage.scratch import output_folder
@@ -57,6 +58,11 @@ def customer_states(contacts: DataFrame, refreshed_at: datetime) -> DataFrame:
     )
 
 
+def latest_states(dimension: DataFrame) -> DataFrame:
+    """Each customer's most recent row. Counting all rows would count a customer once for every state seen."""
+    return latest_per_key(dimension, ["customer_id"], ["valid_from", "refreshed_at"])
+
+
 def dimension_table(spark: SparkSession, folder: str) -> Table:
     """The stored dimension."""
     return Table(spark, folder, "customer_dimension")

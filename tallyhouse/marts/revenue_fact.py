@@ -2,14 +2,14 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.money import AMOUNT
 from tallyhouse.functions.times import utc_day
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.running import busy_keys, max_so_far, with_running
+from tallyhouse.operators.running import max_so_far, with_running
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import contact_versions, read_contacts
 from tallyhouse.staging.payments import read_payments
@@ -78,25 +78,15 @@ def dated_revenue(payments: DataFrame) -> DataFrame:
     return succeeded(payments).where("payment_date IS NOT NULL")
 
 
-def attributes_when_paying(payments: DataFrame, versions: DataFrame, busy: Column | None = None) -> DataFrame:
+def attributes_when_paying(payments: DataFrame, versions: DataFrame) -> DataFrame:
     """As-of join: give each payment its customer's last contact version at or before the time of paying."""
-    attributes = ("version_at", "lifecycle_stage", "acquisition_channel", "country")
-    can_match = F.col("customer_id").isNotNull() & F.col("created_at").isNotNull()
-    paid = payments.select(
-        "payment_id",
-        "customer_id",
-        "net_revenue",
-        F.col("created_at").alias("paid_at"),
-        # A payment that cannot match gets a timeline of its own rather than crowding a shared one.
-        F.when(~can_match, F.col("payment_id")).alias("_alone"),
-        F.coalesce("created_at", F.timestamp_seconds(F.lit(0))).alias("_at"),
-    )
-    changed = versions.select("customer_id", F.col("version_at").alias("_at"), F.struct(*attributes).alias("_new"))
+    paid = payments.select("payment_id", "customer_id", F.col("created_at").alias("at"), "net_revenue")
+    version = F.struct("version_at", "lifecycle_stage", "acquisition_channel", "country").alias("version")
+    changed = versions.select("customer_id", F.col("version_at").alias("at"), version)
     timeline = paid.unionByName(changed, allowMissingColumns=True)
-    known = with_running(timeline, ["customer_id", "_alone"], ["_at"], {"_version": max_so_far(F.col("_new"))}, busy)
-    return known.where("payment_id IS NOT NULL").select(
-        "payment_id", "customer_id", "paid_at", "net_revenue", "_version.*"
-    )
+    # Nulls sort first: a version precedes the payments of its instant, and an undated payment precedes all versions.
+    known = with_running(timeline, ["customer_id"], ["at", "payment_id"], {"version": max_so_far(F.col("version"))})
+    return known.where("payment_id IS NOT NULL").select(*paid.columns, "version.*").withColumnRenamed("at", "paid_at")
 
 
 def revenue_fact_build(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -107,6 +97,5 @@ def revenue_fact_build(spark: SparkSession, data_dir: str, *, output_dir: str |
 
 def revenue_fact_point_in_time(spark: SparkSession, data_dir: str) -> DataFrame:
     """Give each payment the stage, channel and country that its customer had when paying, instead of today's."""
-    contacts_raw = read_table(spark, data_dir, "contacts_raw")
-    busy = busy_keys("customer_id", read_table(spark, data_dir, "payments_raw"), contacts_raw)
-    return attributes_when_paying(read_measured_payments(spark, data_dir), contact_versions(contacts_raw), busy)
+    versions = contact_versions(read_table(spark, data_dir, "contacts_raw"))
+    return attributes_when_paying(read_measured_payments(spark, data_dir), versions)

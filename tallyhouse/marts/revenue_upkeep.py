@@ -132,7 +132,7 @@ def late_data_restatement(
     """
     table = Table(spark, output_folder(spark, output_dir), "restated_revenue", partition_by="payment_date")
     raw = read_table(spark, data_dir, "payments_raw")
-    lag = F.datediff("_partition_date", utc_day(F.timestamp_seconds("created_at")))
+    lag = F.datediff("_partition_date", _raw_payment_date())
     columns = ("payment_id", "payment_date", "currency", "status", "net_revenue", "_loaded_at")
     reported = materialize(_measured(raw.where(lag == 0)).select(*columns))
     table.merge(reported, "payment_id", newest_by="_loaded_at")
@@ -176,12 +176,27 @@ def revenue_fact_backfill(
 
     if not table.exists():
         table.replace(fact_rows(raw.where(F.col("_loaded_at") < first_built_at), backfilled=False))
-    # Only a payment that some load dated inside the range can be covered, so only those are staged again.
-    ever_in_range = raw.where(utc_day(F.timestamp_seconds("created_at")).between(start, end)).select("payment_id")
-    candidates = lookup(raw, ever_in_range.distinct(), "payment_id", how="left_semi")
-    backfill(table, fact_rows(candidates, backfilled=True), start, end)
+    backfill(table, fact_rows(_ever_dated(raw, start, end), backfilled=True), start, end)
     return table.read()
 
 
+def backfill_published_fact(spark: SparkSession, data_dir: str, *, fact_dir: str, start: date, end: date) -> DataFrame:
+    """Rebuild a range of payment dates, contact attributes included, in the full revenue fact in ``fact_dir``."""
+    table = fact_table(spark, fact_dir)
+    payments = latest_payments(_ever_dated(read_table(spark, data_dir, "payments_raw"), start, end))
+    backfill(table, revenue_fact(payments, read_contacts(spark, data_dir)), start, end)
+    return table.read().where(F.col("payment_date").between(start, end))
+
+
+def _ever_dated(payments_raw: DataFrame, start: date, end: date) -> DataFrame:
+    """All loads of the payments that some load dates inside the range. No other payment can need a backfill."""
+    ids = payments_raw.where(_raw_payment_date().between(start, end)).select("payment_id").distinct()
+    return lookup(payments_raw, ids, "payment_id", how="left_semi")
+
+
+def _raw_payment_date() -> Column:
+    return utc_day(F.timestamp_seconds("created_at"))
+
+
 def _measured(payments_raw: DataFrame) -> DataFrame:
     return with_measures(latest_payments(payments_raw))

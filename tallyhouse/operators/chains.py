@@ -6,7 +6,7 @@ from pyspark.sql import Column, DataFrame, Observation
 from pyspark.sql import functions as F
 
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.storage.scratch import materialize
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
 SHORT_CHAIN_LINKS = 4096
 
@@ -25,9 +25,9 @@ def follow_chains(
     where it would visit a node again. Chains are counted first: one of up to ``short_chain_links`` links is walked
     inside a single row, and a longer one is spread over the cluster.
     """
-    links = materialize(links)
+    links, count = materialize_counted(links)
     long_chains = links.groupBy(*keys).count().where(F.col("count") > short_chain_links).drop("count")
-    if long_chains.isEmpty():
+    if count <= short_chain_links or long_chains.isEmpty():
         return _walk_in_rows(links, keys, node, successor, start)
     short = lookup(links, long_chains, *keys, how="left_anti")
     long = materialize(lookup(links, long_chains, *keys, how="left_semi"))

@@ -2,34 +2,18 @@
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.running import sum_from_here, sum_so_far, with_running
 
 
-def exact_median(rows: DataFrame, keys: Sequence[str], value: str, bin_width: float) -> DataFrame:
-    """Each group's ``median`` of a number; for an even count, the mean of the middle two.
+def exact_median(rows: DataFrame, keys: Sequence[str], value: str) -> DataFrame:
+    """Each group's ``median`` of a non-null number; for an even count, the mean of the middle two.
 
-    Spark's own ``median`` gathers a group's values in one task. Here a histogram finds the one or two bins that
-    hold the middle, and only their distinct values are sorted. Keys and values are non-null. ``rows`` are read
-    twice, so materialize them first if they are costly.
+    Spark's own ``median`` gathers a group's values in one task. Here a value is in the middle if at least half of the
+    group lies at or below it and at least half at or above, which running counts tell in parallel.
     """
-    binned = rows.select(*keys, value, F.floor(F.col(value) / bin_width).alias("_bin"))
-    group = Window.partitionBy(*keys)
-    # Of n sorted values, those in the middle cover the point n / 2.
-    holds_middle = F.col("_half").between(F.col("_before"), F.col("_before") + F.col("count"))
-
-    histogram = binned.groupBy(*keys, "_bin").count()
-    middle_bins = histogram.withColumns(
-        {
-            "_before": F.sum("count").over(group.orderBy("_bin")) - F.col("count"),
-            "_half": F.sum("count").over(group) / 2,
-        }
-    ).where(holds_middle)
-
-    candidates = lookup(binned, middle_bins.drop("count"), *keys, "_bin", how="inner")
-    counted = candidates.groupBy(*keys, "_bin", "_before", "_half", value).count()
-    before_in_bin = F.sum("count").over(Window.partitionBy(*keys, "_bin").orderBy(value)) - F.col("count")
-    middle = counted.withColumn("_before", F.col("_before") + before_in_bin).where(holds_middle)
-    return middle.groupBy(*keys).agg(F.avg(value).alias("median"))
+    counts = {"at_most": sum_so_far(F.col("count")), "at_least": sum_from_here(F.col("count"))}
+    ranked = with_running(rows.groupBy(*keys, value).count(), keys, [value], counts)
+    return ranked.where("abs(at_most - at_least) <= count").groupBy(*keys).agg(F.avg(value).alias("median"))

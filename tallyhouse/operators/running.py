@@ -1,38 +1,45 @@
-"""Running aggregates and as-of joins along each key's timeline, however many rows a key has.
+"""Running aggregates, ``lag``, ``lead`` and as-of joins within a key, however many rows the key has.
 
-An ordinary key is scanned in one window. A busy key's timeline is cut into time slices that are scanned in parallel,
-each starting from an extra row that carries the aggregate of all slices before it.
+A plain window sorts all rows of a reseller or crawler in one task. Here such busy keys are found first. Their rows are
+cut into slices of equal size, whatever their times are, and the slices are scanned in parallel, each starting from an
+extra row that carries the aggregate of all slices before it. All other keys take a plain window.
 """
 
 from __future__ import annotations
 
 from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
-from functools import reduce
 
 from pyspark.sql import Column, DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.times import HOUR, time_slice
+from tallyhouse.storage.scratch import materialize, materialize_counted
 
-BUSY_KEY_ROWS = 20_000
+BUSY_KEY_ROWS = 50_000
 MAX_LISTED_KEYS = 1_000
 MAX_TASK_ROWS = 5_000_000
-_SAMPLED_SHARE = 0.01
+
+# A key at the threshold is expected to have this many rows in the sample.
+_SAMPLED_ROWS = 50
 
 
 @dataclass(frozen=True)
 class Running:
-    """An associative aggregate of ``value`` over a row and all rows before it or, ``backwards``, after it."""
+    """An associative aggregate of ``value`` over a row and all rows before it or, ``backwards``, after it.
+
+    With ``adjacent``, ``value`` follows the rows' order and the result is that of the neighbouring row.
+    """
 
     aggregate: Callable[[str], Column]
     value: Column
     backwards: bool = False
+    adjacent: bool = False
 
-    def along(self, partition: WindowSpec, order: Sequence[str]) -> WindowSpec:
-        """The window in this aggregate's direction. Nulls come first either way."""
-        direction = F.desc_nulls_first if self.backwards else F.asc_nulls_first
-        return partition.orderBy(*map(direction, order))
+    def direction(self, order: Sequence[str]) -> list[Column]:
+        return [F.desc(name) if self.backwards else F.asc(name) for name in order]
+
+    def scan(self, name: str, window: WindowSpec) -> Column:
+        return (F.lag(name) if self.adjacent else self.aggregate(name)).over(window)
 
 
 def sum_so_far(value: Column) -> Running:
@@ -40,6 +47,11 @@ def sum_so_far(value: Column) -> Running:
     return Running(F.sum, value)
 
 
+def sum_from_here(value: Column) -> Running:
+    """The sum of ``value`` from each row onward."""
+    return Running(F.sum, value, backwards=True)
+
+
 def max_so_far(value: Column) -> Running:
     """The greatest ``value`` up to each row. On a struct that starts with the time, this is an as-of join."""
     return Running(F.max, value)
@@ -50,46 +62,60 @@ def min_from_here(value: Column) -> Running:
     return Running(F.min, value, backwards=True)
 
 
-def busy_keys(key: str, *tables: DataFrame) -> Column:
-    """A condition that holds for the values of ``key`` that have many rows in ``tables``.
+def previous_row(order: Sequence[str], *columns: str) -> Running:
+    """The ``order`` and ``columns`` of the row before, as a struct. ``order`` is the scan's, and unique in a key."""
+    return Running(F.max, F.struct(*order, *columns), adjacent=True)
 
-    It is estimated from a sample of that one column, and only ever decides how work is split, never a result. If too
-    many keys are too large to list, it holds for all.
-    """
-    sample = reduce(DataFrame.union, (table.select(key) for table in tables)).sample(_SAMPLED_SHARE, seed=1)
-    sizes = sample.dropna().groupBy(key).agg((F.count("*") / _SAMPLED_SHARE).alias("size"))
-    largest = sizes.where(F.col("size") >= BUSY_KEY_ROWS).orderBy(F.desc("size")).take(MAX_LISTED_KEYS)
-    if len(largest) == MAX_LISTED_KEYS and largest[-1].size > MAX_TASK_ROWS:
-        return F.lit(True)
-    return F.col(key).isin([row[key] for row in largest]) if largest else F.lit(False)
+
+def next_row(order: Sequence[str], *columns: str) -> Running:
+    """Like :func:`previous_row`, for the row after."""
+    return Running(F.min, F.struct(*order, *columns), backwards=True, adjacent=True)
 
 
 def with_running(
-    rows: DataFrame,
-    keys: Sequence[str],
-    order: Sequence[str],
-    columns: Mapping[str, Running],
-    busy: Column | None = None,
-    slice_seconds: int = HOUR,
+    rows: DataFrame, keys: Sequence[str], order: Sequence[str], columns: Mapping[str, Running]
 ) -> DataFrame:
-    """Add running aggregates. ``order`` starts with a non-null timestamp, and rows that tie in it see each other.
+    """Add running ``columns`` within each key. ``rows`` are materialized, so pass only the columns that are needed.
 
-    ``busy`` is a condition on the keys that says which timelines to slice. Without it, all are.
+    Rows that tie in ``order`` see each other and stay in one slice, so end it with an id where ties can be many.
     """
-    busy = F.lit(True) if busy is None else busy
-    values = {name: running.value for name, running in columns.items()}
-    sliced = rows.withColumns({"_slice": F.when(busy, time_slice(order[0], slice_seconds)), **values})
-
-    def over(window: Callable[[Running], WindowSpec]) -> dict[str, Column]:
-        return {name: running.aggregate(name).over(window(running)) for name, running in columns.items()}
-
-    totals = (running.aggregate(name).alias(name) for name, running in columns.items())
-    summaries = sliced.where(busy).groupBy(*keys, "_slice").agg(*totals)
-    of_key, of_slice = Window.partitionBy(*keys), Window.partitionBy(*keys, "_slice")
-    carries = summaries.withColumns(
-        over(lambda running: running.along(of_key, ["_slice"]).rowsBetween(Window.unboundedPreceding, -1))
-    )
-    # A carry has no time, so it sorts to the front of its slice.
-    seeded = sliced.unionByName(carries, allowMissingColumns=True)
-    scanned = seeded.withColumns(over(lambda running: running.along(of_slice, order)))
-    return scanned.where(F.isnotnull(order[0])).drop("_slice")
+    rows, count = materialize_counted(rows)
+    busy = _busy_keys(rows, keys) if count > BUSY_KEY_ROWS else None
+    rows = rows.withColumns({name: running.value for name, running in columns.items()})
+
+    def scanned(part: DataFrame, partition: WindowSpec, *first: Column) -> DataFrame:
+        return part.withColumns(
+            {name: each.scan(name, partition.orderBy(*first, *each.direction(order))) for name, each in columns.items()}
+        )
+
+    if busy is None:
+        return scanned(rows, Window.partitionBy(*keys))
+    # Range boundaries come from a sample, so the slices are fixed by materializing them before they are read twice.
+    ranges = rows.where(busy).repartitionByRange(*keys, *order)
+    sliced = materialize(ranges.withColumn("_slice", F.spark_partition_id()))
+    seeded = sliced.unionByName(_carries(sliced, keys, columns), allowMissingColumns=True)
+    of_busy = scanned(seeded, Window.partitionBy(*keys, "_slice"), F.desc("_carry")).where("_carry IS NULL")
+    return scanned(rows.where(~busy), Window.partitionBy(*keys)).unionByName(of_busy.drop("_slice", "_carry"))
+
+
+def _busy_keys(rows: DataFrame, keys: Sequence[str]) -> Column | None:
+    """A condition for the keys with many rows, if there are any; for all keys, if too many are too large to list.
+
+    It is estimated from a sample, and only ever decides how the work is split, never a result.
+    """
+    key, share = F.xxhash64(*keys), min(1.0, _SAMPLED_ROWS / BUSY_KEY_ROWS)
+    sizes = rows.sample(share, seed=1).groupBy(key.alias("key")).agg((F.count("*") / share).alias("size"))
+    largest = sizes.where(F.col("size") > BUSY_KEY_ROWS).orderBy(F.desc("size")).take(MAX_LISTED_KEYS)
+    if len(largest) == MAX_LISTED_KEYS and largest[-1].size > MAX_TASK_ROWS:
+        return F.lit(True)
+    return key.isin([row.key for row in largest]) if largest else None
+
+
+def _carries(sliced: DataFrame, keys: Sequence[str], columns: Mapping[str, Running]) -> DataFrame:
+    """For each key and slice, the aggregates of the slices that the scan has passed before it."""
+    totals = (each.aggregate(name).alias(name) for name, each in columns.items())
+    passed = Window.partitionBy(*keys).rowsBetween(Window.unboundedPreceding, -1)
+    carried = {
+        name: each.aggregate(name).over(passed.orderBy(*each.direction(["_slice"]))) for name, each in columns.items()
+    }
+    return sliced.groupBy(*keys, "_slice").agg(*totals).withColumns({**carried, "_carry": F.lit(True)})

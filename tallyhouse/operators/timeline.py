@@ -1,51 +1,19 @@
-"""Ordered scans over a key's timeline that never put the whole timeline into one task.
+"""Reducing a key's timeline to intervals, without ever putting the whole timeline into one task.
 
-A plain window partitioned by key sorts all rows of a busy customer or crawler in a single task. These operators
-cut each timeline into time slices, scan the slices in parallel, and then let only the rows at the edges of the
-slices meet. A task holds either one slice of a key, or at most two rows for each of its slices.
+Each timeline is cut into time slices, the slices are reduced in parallel, and only their edges then meet. A task holds
+either one slice of a key, or at most two rows for each of its slices.
 """
 
 from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window, WindowSpec
+from pyspark.sql import DataFrame, Window, WindowSpec
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import HOUR, MICROS, time_slice
 
 
-def _edges_together(keys: Sequence[str], is_edge: Column) -> WindowSpec:
-    """A window in which a key's edge rows share one partition, while other rows stay with their slice."""
-    return Window.partitionBy(*keys, F.when(~is_edge, F.col("_slice")))
-
-
-def with_neighbours(
-    rows: DataFrame, keys: Sequence[str], order: Sequence[str], column: str, slice_seconds: int = HOUR
-) -> DataFrame:
-    """Add ``previous_<column>`` and ``next_<column>``: ``lag`` and ``lead`` along each key's timeline.
-
-    ``order`` starts with a non-null timestamp and is unique within a key.
-    """
-    previous, following = f"previous_{column}", f"next_{column}"
-    within = Window.partitionBy(*keys, "_slice").orderBy(*order)
-    sliced = rows.withColumn("_slice", time_slice(order[0], slice_seconds)).withColumns(
-        {
-            previous: F.lag(column).over(within),
-            following: F.lead(column).over(within),
-            "_first": F.lag("_slice").over(within).isNull(),
-            "_last": F.lead("_slice").over(within).isNull(),
-        }
-    )
-    across = _edges_together(keys, F.col("_first") | F.col("_last")).orderBy(*order)
-    return sliced.withColumns(
-        {
-            previous: F.when(F.col("_first"), F.lag(column).over(across)).otherwise(F.col(previous)),
-            following: F.when(F.col("_last"), F.lead(column).over(across)).otherwise(F.col(following)),
-        }
-    ).drop("_slice", "_first", "_last")
-
-
 def collapse_runs(
     rows: DataFrame, keys: Sequence[str], time: str, state: Sequence[str], slice_seconds: int = HOUR
 ) -> DataFrame:
@@ -64,7 +32,9 @@ def collapse_runs(
     )
     runs = _join_spans(spans, Window.partitionBy(*keys, "_slice"), state)
     is_edge = F.col("_leads") | F.col("valid_to").isNull()
-    return _join_spans(runs, _edges_together(keys, is_edge), state).drop("_slice", "_leads")
+    # A key's first and last runs of every slice now share a partition, while finished runs stay with their slice.
+    edges_together = Window.partitionBy(*keys, F.when(~is_edge, F.col("_slice")))
+    return _join_spans(runs, edges_together, state).drop("_slice", "_leads")
 
 
 def _join_spans(spans: DataFrame, partition: WindowSpec, state: Sequence[str]) -> DataFrame:

@@ -22,7 +22,7 @@ from tallyhouse.plans.notices import announcing_failure, run_notice, send_notice
 from tallyhouse.plans.publish import MART_TOTALS, Marts, MartTotals, judge
 from tallyhouse.quality.validation import EMPTY_BATCH, REQUIRED_KEYS, validate_rows
 from tallyhouse.session import side_by_side
-from tallyhouse.sources.declarations import CONTACTS, PAYMENTS, PagedSource
+from tallyhouse.sources.declarations import CONTACTS, PagedSource, payments_with_lookback
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import latest_contacts
 from tallyhouse.staging.payments import latest_payments
@@ -32,7 +32,6 @@ from tallyhouse.storage.scratch import output_folder, spooled
 
 log = logging.getLogger(__name__)
 
-SOURCES = (PAYMENTS, CONTACTS)
 REJECTED, BLOCKED, PUBLISHED = "rejected", "blocked", "published"
 
 _REPORT = f"""
@@ -91,18 +90,19 @@ class DailyJob:
         self.marts = Marts(spark, folder)
         self.runs = RunLog(spark, f"{folder}/daily_runs", _REPORT)
 
-    def run(self, responses: DataFrame) -> None:
+    def run(self, responses: DataFrame, lookback_days: int = 0) -> None:
         """Run every date in ``responses`` that has no report yet, oldest first. Their pages are read together."""
         reports = [RunReport.from_row(row) for row in self.runs.read().collect()]
         finished = [report.run_date for report in reports if report.load_id == self.load_id]
         published = [report for report in reports if report.outcome == PUBLISHED]
         last_published = max(published, key=lambda report: report.started_at, default=None)
 
+        sources = (payments_with_lookback(lookback_days), CONTACTS)
         with ExitStack() as spools:
             with announcing_failure("Reading the pages", self.notify):
-                extraction = Extraction(responses.where(~F.col("run_date").isin(finished)), SOURCES)
-                read = side_by_side(self.spark, *(partial(_extract, extraction, source, spools) for source in SOURCES))
-            extracts = {source.name: extract for source, extract in zip(SOURCES, read, strict=True)}
+                extraction = Extraction(responses.where(~F.col("run_date").isin(finished)), sources)
+                read = side_by_side(self.spark, *(partial(_extract, extraction, source, spools) for source in sources))
+            extracts = {source.name: extract for source, extract in zip(sources, read, strict=True)}
             for run_date in sorted({day.run_date for day in extraction.days}):
                 with announcing_failure(f"The run for {run_date}", self.notify):
                     report = self._run_day(run_date, extracts, extraction.problems(run_date), last_published)
@@ -180,6 +180,7 @@ def daily_elt_run(
     output_dir: str | None = None,
     run_date: date | None = None,
     load_id: str = SCHEDULED_LOAD,
+    lookback_days: int = 0,
     webhook_url: str | None = None,
 ) -> DataFrame:
     """The whole daily job: read pages, validate, append to raw tables, check contracts and refresh both marts.
@@ -190,5 +191,5 @@ def daily_elt_run(
     wanted = F.col("run_date") == run_date if run_date else F.lit(True)
     responses = read_table(spark, data_dir, "api_responses").where(wanted)
     job = DailyJob(spark, output_folder(spark, output_dir), load_id, partial(send_notice, webhook_url=webhook_url))
-    job.run(responses)
+    job.run(responses, lookback_days)
     return job.runs.read().where(wanted).drop("failed_step", "problems", "load_id", "started_at")

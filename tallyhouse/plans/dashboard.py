@@ -9,7 +9,8 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import periods
-from tallyhouse.marts.revenue_fact import with_contact
+from tallyhouse.marts.customer_dimension import dimension_table, latest_states
+from tallyhouse.marts.revenue_fact import fact_table, with_contact
 from tallyhouse.reports import kpis
 from tallyhouse.session import side_by_side
 from tallyhouse.staging.contacts import read_contacts
@@ -47,3 +48,11 @@ def dashboard_refresh(
     contacts = read_contacts(spark, data_dir)
     fact = with_contact(kpis.read_period(spark, data_dir, as_of, 2 * kpis.PERIOD_DAYS), contacts)
     return refresh_dashboard(fact, contacts, output_folder(spark, output_dir), as_of)["headline"]
+
+
+def dashboard_from_marts(
+    spark: SparkSession, data_dir: str, *, as_of: date, output_dir: str | None = None
+) -> DataFrame:
+    """Refresh the dashboard from the marts published in the data folder, so that it shows only checked data."""
+    fact, customers = fact_table(spark, data_dir).read(), latest_states(dimension_table(spark, data_dir).read())
+    return refresh_dashboard(fact, customers, output_folder(spark, output_dir), as_of)["headline"]

@@ -10,12 +10,12 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.declarations import ALL_SOURCES, CONTACTS, PAYMENTS, TICKETS, PagedSource
+from tallyhouse.session import side_by_side, small_frame
+from tallyhouse.sources.declarations import ALL_SOURCES, CONTACTS, TICKETS, PagedSource, payments_with_lookback
 from tallyhouse.sources.paging import DEFAULT_POLICY, PULL, PageLog, RetryPolicy
 from tallyhouse.sources.tables import read_table
 from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_loads
-from tallyhouse.storage.scratch import materialize, output_folder
+from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.table import Table
 
 log = logging.getLogger(__name__)
@@ -25,16 +25,20 @@ class Extraction:
     """Several sources read in one pass. A source that fails on a day is dropped whole; the others carry on.
 
     Attributes:
-        report: One row per source and day, with the reasons of any failure.
+        days: One row per source and day, with the reasons of any failure.
     """
 
     def __init__(self, responses: DataFrame, sources: Sequence[PagedSource], policy: RetryPolicy = DEFAULT_POLICY):
         self._pages = PageLog(responses, sources, policy)
-        self.report = materialize(self._pages.source_days())
-        self.days = self.report.collect()
+        self._source_days = self._pages.source_days()
+        self.days = self._source_days.collect()
         for problem in self.problems():
             log.warning(problem)
 
+    def report(self) -> DataFrame:
+        """:attr:`days` as a table."""
+        return small_frame(self._source_days.sparkSession, self.days, self._source_days.schema)
+
     def problems(self, run_date: date | None = None) -> list[str]:
         """Say why each failed source was dropped, on one day or on all."""
         return [
@@ -67,9 +71,12 @@ def ingest(
     return stored.select(*source.fields, "source_name", "_partition_date")
 
 
-def ingest_payments(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+def ingest_payments(
+    spark: SparkSession, data_dir: str, *, output_dir: str | None = None, lookback_days: int = 0
+) -> DataFrame:
     """Flatten each day's pages of charges and append them to ``payments_raw``."""
-    return ingest(read_table(spark, data_dir, "api_responses"), PAYMENTS, output_folder(spark, output_dir))
+    source = payments_with_lookback(lookback_days)
+    return ingest(read_table(spark, data_dir, "api_responses"), source, output_folder(spark, output_dir))
 
 
 def ingest_contacts(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -95,7 +102,7 @@ def multi_source_extract(
     extraction = Extraction(read_table(spark, data_dir, "api_responses"), sources)
     loads = [partial(append_load, extraction.records(source), raw_path(folder, source.name)) for source in sources]
     side_by_side(spark, *loads)
-    return Table(spark, folder, "extract_report").replace(extraction.report).drop("failures")
+    return Table(spark, folder, "extract_report").replace(extraction.report()).drop("failures")
 
 
 def paged_source_scan(

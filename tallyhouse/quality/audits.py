@@ -11,7 +11,7 @@ from tallyhouse.functions.money import or_zero, ratio
 from tallyhouse.functions.times import parse_utc_time
 from tallyhouse.marts.revenue_fact import with_measures
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.timeline import with_neighbours
+from tallyhouse.operators.running import previous_row, with_running
 from tallyhouse.sources.tables import load_order, read_table
 from tallyhouse.staging.activity import read_email_events, read_orders, read_web_events
 from tallyhouse.staging.contacts import normalize_channel
@@ -38,9 +38,10 @@ def revenue_revisions(payments_raw: DataFrame) -> DataFrame:
         F.datediff("_partition_date", "payment_date").alias("lag_days"),
         F.struct("status", "net_revenue").alias("state"),
     )
-    compared = with_neighbours(versions, ["payment_id"], ["_loaded_at"], "state")
-    return compared.where("lag_days IS NOT NULL AND previous_state IS DISTINCT FROM state").select(
-        "payment_id", "lag_days", F.isnull("previous_state").alias("is_first")
+    order = ["_loaded_at"]
+    compared = with_running(versions, ["payment_id"], order, {"previous": previous_row(order, "state")})
+    return compared.where("lag_days IS NOT NULL AND previous.state IS DISTINCT FROM state").select(
+        "payment_id", "lag_days", F.isnull("previous").alias("is_first")
     )
 
 

@@ -5,20 +5,17 @@ from __future__ import annotations
 from collections.abc import Sequence
 
 import numpy as np
-from pyspark.sql import Column, DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.money import or_zero, total
 from tallyhouse.functions.times import DAY, plus_seconds
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.running import busy_keys, sum_so_far, with_running
-from tallyhouse.operators.timeline import with_neighbours
+from tallyhouse.operators.running import next_row, sum_so_far, with_running
 from tallyhouse.session import small_frame
-from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.activity import read_web_events
 from tallyhouse.staging.contacts import OTHER_CHANNEL
-from tallyhouse.storage.scratch import materialize
 
 UNATTRIBUTED = "unattributed"
 MAX_CHAIN_CHANNELS = 2000
@@ -42,7 +39,7 @@ def session_touches(events: DataFrame) -> DataFrame:
     return sessions.where("signed_in IS NOT NULL").select("signed_in.customer_id", "touch")
 
 
-def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None = None) -> DataFrame:
+def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int) -> DataFrame:
     """Credit each payment to the touches of the ``window_days`` before it: first, last and in equal shares.
 
     Payments are never paired with touches, of which a busy customer has very many on both sides. One scan of each
@@ -50,7 +47,7 @@ def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int, bu
     starts at its range's first touch and stops after the last, so a running sum gives each touch its credit.
     """
     # Shares are decimal so that starting and stopping one cancels exactly.
-    ends = _ranges(dated_revenue(payments), materialize(touches), window_days, busy).selectExpr(
+    ends = _ranges(dated_revenue(payments), touches, window_days).selectExpr(
         "customer_id",
         "touch",
         "net",
@@ -58,66 +55,55 @@ def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int, bu
         "stack(2, first, touch IS NULL, false, last, false, touch IS NULL) AS (number, starts, stops)",
     )
     starts, stops = F.col("starts"), F.col("stops")
-    tallies = materialize(
-        ends.groupBy("customer_id", "number").agg(
-            F.max("touch").alias("touch"),
-            total("net", starts).alias("first"),
-            total("net", stops).alias("last"),
-            F.count_if(starts).alias("started"),
-            F.count_if(stops).alias("stopped"),
-            or_zero(F.sum(F.when(starts, F.col("share")))).alias("starting"),
-            or_zero(F.sum(F.when(stops, F.col("share")))).alias("stopping"),
-        )
-    )
-    untouched = tallies.where("touch IS NULL").selectExpr(
-        f"'{UNATTRIBUTED}' AS channel", "first", "last", "double(first) AS linear"
+    tallies = ends.groupBy("customer_id", "number").agg(
+        F.coalesce(F.max("touch.channel"), F.lit(UNATTRIBUTED)).alias("channel"),
+        total("net", starts).alias("first"),
+        total("net", stops).alias("last"),
+        F.count_if(starts).alias("started"),
+        F.count_if(stops).alias("stopped"),
+        or_zero(F.sum(F.when(starts, F.col("share")))).alias("starting"),
+        or_zero(F.sum(F.when(stops, F.col("share")))).alias("stopping"),
     )
+    scans = {"carried": sum_so_far(F.expr("starting - stopping")), "open": sum_so_far(F.expr("started - stopped"))}
     return (
-        untouched.unionByName(_share_equally(tallies.where("touch IS NOT NULL"), busy))
+        with_running(tallies, ["customer_id"], ["number"], scans)
+        .where("open + stopped > 0")
         .groupBy("channel")
         .agg(
             total("first").alias("first_touch_revenue"),
             total("last").alias("last_touch_revenue"),
-            F.sum("linear").alias("linear_revenue"),
+            F.sum(F.expr("carried + stopping")).cast("double").alias("linear_revenue"),
         )
     )
 
 
-def _ranges(payments: DataFrame, touches: DataFrame, window_days: int, busy: Column | None) -> DataFrame:
+def _ranges(payments: DataFrame, touches: DataFrame, window_days: int) -> DataFrame:
     """Each ``touch`` with its own number, and the ``net`` of the payments that see touches ``first`` to ``last``.
 
-    All payments that see no touch share one row, whose customer and numbers are null.
+    All payments that see no touch share the touch number 0 of a null customer, which has no channel.
     """
     edges = payments.withColumn("opens_at", plus_seconds("created_at", -window_days * DAY)).selectExpr(
         "payment_id",
         "customer_id",
-        # A guest's payment gets a timeline of its own rather than crowding a shared one.
-        "if(customer_id IS NULL, payment_id, NULL) AS alone",
         f"stack(2, opens_at, {_OPENS}, NULL, created_at, {_CLOSES}, net_revenue) AS (at, edge, net)",
     )
     visits = touches.withColumns({"at": F.col("touch.event_at"), "edge": F.lit(_TOUCH)})
     timeline = edges.unionByName(visits, allowMissingColumns=True)
     counts = {"seen": sum_so_far(F.isnotnull("touch").cast("long"))}
     windows = (
-        with_running(timeline, ["customer_id", "alone"], ["at", "edge", "touch.event_id"], counts, busy)
-        .groupBy("customer_id", "alone", "payment_id", "touch")
+        with_running(timeline, ["customer_id"], ["at", "edge", "touch.event_id", "payment_id"], counts)
+        .groupBy("customer_id", "payment_id", "touch")
         .agg(F.max("net").alias("net"), F.min("seen").alias("first"), F.max("seen").alias("last"))
         .withColumn("first", F.expr("if(touch IS NULL, first + 1, first)"))
     )
-    kept = (F.when(F.expr("first <= last"), F.col(name)).alias(name) for name in ("customer_id", "first", "last"))
-    return windows.groupBy(*kept, "touch").agg(total("net").alias("net"))
-
-
-def _share_equally(tallies: DataFrame, busy: Column | None) -> DataFrame:
-    """Add the ``linear`` credit to every touch that lies in some payment's window, and drop the other touches."""
-    scans = {"carried": sum_so_far(F.expr("starting - stopping")), "open": sum_so_far(F.expr("started - stopped"))}
-    scanned = with_running(tallies.select("*", "touch.*"), ["customer_id"], ["event_at", "event_id"], scans, busy)
-    credited = scanned.where("open + stopped > 0")
-    return credited.selectExpr("channel", "first", "last", "double(carried + stopping) AS linear")
+    touched = F.col("first") <= F.col("last")
+    numbers = (F.when(touched, F.col(name)).otherwise(0).alias(name) for name in ("first", "last"))
+    customer = F.when(touched, F.col("customer_id")).alias("customer_id")
+    return windows.groupBy(customer, *numbers, "touch").agg(total("net").alias("net"))
 
 
 def journey_steps(events: DataFrame) -> DataFrame:
-    """Each visitor's session starts before its first purchase, with the neighbouring channels and the outcome."""
+    """Each visitor's session starts before its first purchase, with the ``next_channel`` and the outcome."""
     known = events.where("visitor_id IS NOT NULL").withColumn("place", F.struct("event_at", "event_id"))
     purchases = known.where("event_name = 'purchase'").groupBy("visitor_id").agg(F.min("place").alias("purchase"))
     starts = lookup(known.where("event_name = 'session_start'"), purchases, "visitor_id")
@@ -128,7 +114,9 @@ def journey_steps(events: DataFrame) -> DataFrame:
         F.coalesce("channel", F.lit(OTHER_CHANNEL)).alias("channel"),
         F.isnotnull("purchase").alias("converts"),
     )
-    return with_neighbours(steps, ["visitor_id"], ["event_at", "event_id"], "channel")
+    order = ["event_at", "event_id"]
+    followed = with_running(steps, ["visitor_id"], order, {"next": next_row(order, "channel")})
+    return followed.select("visitor_id", "channel", F.col("next.channel").alias("next_channel"), "converts")
 
 
 def removal_effects(events: DataFrame) -> DataFrame:
@@ -136,11 +124,10 @@ def removal_effects(events: DataFrame) -> DataFrame:
 
     Spark counts the transitions; only the matrix of counts between channels is collected and solved.
     """
-    steps = materialize(journey_steps(events))
+    steps = journey_steps(events)
     channels = steps.groupBy("channel").agg(
         F.count_distinct("visitor_id").alias("journeys"),
         F.count("*").alias("visits"),
-        F.count_if(F.isnull("previous_channel")).alias("entries"),
         F.count_if(F.isnull("next_channel") & F.col("converts")).alias("conversions"),
     )
     states = channels.orderBy("channel").limit(MAX_CHAIN_CHANNELS + 1).collect()
@@ -161,9 +148,7 @@ def _solve_chain(states: Sequence[Row], moves: Sequence[Row]) -> tuple[float, np
     With the fundamental matrix of expected visits, one inversion serves all channels: removing a channel loses the
     chance of ever reaching it times the chance of converting from there.
     """
-    entries, visits, conversions = (
-        np.array([state[name] for state in states], dtype=float) for name in ("entries", "visits", "conversions")
-    )
+    visits, conversions = (np.array([state[name] for state in states]) for name in ("visits", "conversions"))
     if not conversions.any():
         return 0.0, np.zeros(len(states))
     index = {state.channel: number for number, state in enumerate(states)}
@@ -171,6 +156,7 @@ def _solve_chain(states: Sequence[Row], moves: Sequence[Row]) -> tuple[float, np
     for source, target, count in moves:
         counts[index[source], index[target]] = count
     expected_visits = np.linalg.inv(np.eye(len(states)) - counts / visits[:, None])
+    entries = visits - counts.sum(axis=0)
     start = entries / entries.sum()
     converts_from = expected_visits @ (conversions / visits)
     reaches = start @ expected_visits / expected_visits.diagonal()
@@ -181,8 +167,7 @@ def _solve_chain(states: Sequence[Row], moves: Sequence[Row]) -> tuple[float, np
 def touch_attribution(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:
     """Credit revenue to the web channels that led up to each payment: first touch, last touch and equal shares."""
     touches = session_touches(read_web_events(spark, data_dir))
-    busy = busy_keys("customer_id", *(read_table(spark, data_dir, name) for name in ("payments_raw", "web_events_raw")))
-    return credit_touches(read_measured_payments(spark, data_dir), touches, window_days, busy)
+    return credit_touches(read_measured_payments(spark, data_dir), touches, window_days)
 
 
 def markov_channel_attribution(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -9,7 +9,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse import periods
 from tallyhouse.functions.money import ratio
-from tallyhouse.functions.times import DAY, HOUR, MICROS, utc_day
+from tallyhouse.functions.times import DAY, MICROS, utc_day
 from tallyhouse.operators.calendar import days
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.median import exact_median
@@ -40,7 +40,7 @@ def transitions(versions: DataFrame) -> DataFrame:
         F.count_distinct("customer_id").alias("contacts"),
         F.avg("days").alias("avg_days"),
     )
-    medians = exact_median(moves, pair, "days", bin_width=HOUR / DAY).withColumnRenamed("median", "median_days")
+    medians = exact_median(moves, pair, "days").withColumnRenamed("median", "median_days")
     exits = F.sum("transitions").over(Window.partitionBy("from_stage"))
     return counts.join(medians, pair).withColumn("share_of_exits", ratio("transitions", exits))
 

@@ -10,8 +10,7 @@ from tallyhouse.functions.times import DAY, HOUR, month_of
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments, with_contact
 from tallyhouse.operators.calendar import last_value
 from tallyhouse.operators.lookup import lookup
-from tallyhouse.operators.running import busy_keys, min_from_here, with_running
-from tallyhouse.operators.timeline import with_neighbours
+from tallyhouse.operators.running import min_from_here, previous_row, with_running
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import read_contacts
 from tallyhouse.storage.scratch import materialize, output_folder
@@ -41,17 +40,18 @@ def daily_trends(payments: DataFrame) -> DataFrame:
     return days.withColumns({"net_revenue_7d": trailing(7), "net_revenue_30d": trailing(30)})
 
 
-def recovery(payments: DataFrame, within_days: int, busy: Column | None = None) -> DataFrame:
+def recovery(payments: DataFrame, within_days: int) -> DataFrame:
     """Per failure code and currency, the failed charges followed in time by a success of the same amount.
 
     Each failure looks ahead on its customer's timeline for the next such success; no pairs are formed.
     """
     retry = ["customer_id", "currency", "amount"]
     attempts = payments.where("status IN ('succeeded', 'failed')").dropna(subset=[*retry, "created_at"])
-    attempts = attempts.select(*retry, "created_at", "failure_code", F.expr("status = 'failed'").alias("is_failure"))
-    next_success = min_from_here(F.when(~F.col("is_failure"), F.col("created_at")))
     # Failures sort after the successes of the same instant, so only strictly later successes count.
-    scanned = with_running(attempts, retry, ["created_at", "is_failure"], {"next_success": next_success}, busy)
+    order = ["created_at", "is_failure", "payment_id"]
+    attempts = attempts.withColumn("is_failure", F.col("status") == "failed").select(*retry, *order, "failure_code")
+    next_success = min_from_here(F.when(~F.col("is_failure"), F.col("created_at")))
+    scanned = with_running(attempts, retry, order, {"next_success": next_success})
     delay = F.unix_seconds("next_success") - F.unix_seconds("created_at")
     recovered = delay <= within_days * DAY
     return (
@@ -72,13 +72,12 @@ def repeated_charges(payments: DataFrame, within_hours: int) -> DataFrame:
     """The unrefunded charges that closely follow one of the same customer, currency and amount."""
     alike = ["customer_id", "currency", "amount"]
     kept = dated_revenue(payments).where("amount > 0 AND is_refunded IS NOT TRUE").dropna(subset=alike)
-    charges = kept.select("payment_id", *alike, "created_at", F.struct("payment_id", "created_at").alias("charge"))
-    apart = F.unix_seconds("created_at") - F.unix_seconds("previous_charge.created_at")
+    order = ["created_at", "payment_id"]
+    apart = F.unix_seconds("created_at") - F.unix_seconds("previous.created_at")
     return (
-        with_neighbours(charges, alike, ["created_at", "payment_id"], "charge")
+        with_running(kept.select(*alike, *order), alike, order, {"previous": previous_row(order)})
         .where(apart <= within_hours * HOUR)
-        .withColumns({"repeats": F.col("previous_charge.payment_id"), "seconds_apart": apart})
-        .select("payment_id", "repeats", *alike, "seconds_apart")
+        .select("payment_id", F.col("previous.payment_id").alias("repeats"), *alike, apart.alias("seconds_apart"))
     )
 
 
@@ -136,8 +135,7 @@ def payment_trends(spark: SparkSession, data_dir: str) -> DataFrame:
 
 def failed_payment_recovery(spark: SparkSession, data_dir: str, *, within_days: int = 7) -> DataFrame:
     """Measure how many failed charges a later successful charge recovers, by failure reason."""
-    busy = busy_keys("customer_id", read_table(spark, data_dir, "payments_raw"))
-    return recovery(read_measured_payments(spark, data_dir), within_days, busy)
+    return recovery(read_measured_payments(spark, data_dir), within_days)
 
 
 def double_charge_review(spark: SparkSession, data_dir: str, *, within_hours: int = 1) -> DataFrame:

@@ -7,7 +7,7 @@ a source means writing one more :class:`PagedSource`.
 from __future__ import annotations
 
 from collections.abc import Mapping
-from dataclasses import dataclass
+from dataclasses import dataclass, replace
 from functools import reduce
 
 from pyspark.sql import Column
@@ -87,6 +87,12 @@ def _from_cents(cents: str) -> str:
     return f"try_cast({cents} * 0.01 AS {AMOUNT})"
 
 
+def _created_within(lookback_days: int) -> str:
+    """Keep the charges of the run's UTC day and of its lookback. Undated ones stay, for validation to count."""
+    age = f"unix_date(_partition_date) - floor(created_at / {DAY})"
+    return f"created_at IS NULL OR {age} BETWEEN 0 AND {lookback_days}"
+
+
 PAYMENTS = PagedSource(
     name="payments",
     records_key="data",
@@ -110,10 +116,15 @@ PAYMENTS = PagedSource(
         "failure_message": "failure_message",
         "created_at": "created",
     },
-    # A run loads the charges of its own UTC day. Undated ones stay, for validation to count.
-    keep=f"created_at IS NULL OR floor(created_at / {DAY}) = unix_date(_partition_date)",
+    keep=_created_within(0),
 )
 
+
+def payments_with_lookback(days: int) -> PagedSource:
+    """The payments source when a run also reloads the ``days`` before its own, to see late settlements."""
+    return replace(PAYMENTS, keep=_created_within(days))
+
+
 # Raw contact column -> the CRM's name for that property.
 CONTACT_PROPERTIES = {
     "email": "email",

@@ -56,11 +56,11 @@ class Endpoint:
         return f"{self.url}?{urlencode({'limit': PAGE_SIZE, **self.parameters(run_date), **position})}"
 
 
-def payments_endpoint(url: str) -> Endpoint:
-    """The list of charges, asked for one UTC day at a time."""
+def payments_endpoint(url: str, lookback_days: int = 0) -> Endpoint:
+    """The list of charges, asked for a run's UTC day and the ``lookback_days`` before it."""
 
     def created_on(day: date) -> dict[str, int]:
-        start, end = (int(midnight(day + timedelta(days)).timestamp()) for days in (0, 1))
+        start, end = (int(midnight(day + timedelta(days)).timestamp()) for days in (-lookback_days, 1))
         return {"created[gte]": start, "created[lt]": end}
 
     return Endpoint(PAYMENTS, url, created_on, "starting_after")
@@ -201,9 +201,10 @@ def fetch_from_services(
     end: date,
     accounts: Sequence[str] = ("main",),
     requests_per_second: float = 10.0,
+    lookback_days: int = 0,
 ) -> DataFrame:
     """Pull a range of days from the live payment and CRM services into ``api_responses`` in the data folder."""
-    endpoints = [payments_endpoint(payments_url), contacts_endpoint(contacts_url)]
+    endpoints = [payments_endpoint(payments_url, lookback_days), contacts_endpoint(contacts_url)]
     named = [(endpoint.source.name, account) for endpoint in endpoints for account in accounts]
     pulls = plan_pulls(small_frame(spark, named, "source_name string, account string"), start, end)
     return extract_live(pulls, f"{data_dir}/api_responses", Fetcher(endpoints, requests_per_second=requests_per_second))

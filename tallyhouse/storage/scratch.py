@@ -7,7 +7,8 @@ import uuid
 from collections.abc import Iterator
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import is_local
 from tallyhouse.storage.files import OwnFolder
@@ -40,6 +41,12 @@ def materialize(rows: DataFrame) -> DataFrame:
     return rows.checkpoint()
 
 
+def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
+    """:func:`materialize`, counting the rows on the way."""
+    seen = Observation()
+    return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
+
+
 @contextmanager
 def spooled(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Write ``rows`` to the shared folder for the length of a block that reads them several times.

@@ -5,6 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.plans.daily import DailyJob, daily_elt_run
+from tallyhouse.plans.dashboard import dashboard_from_marts
 from tallyhouse.plans.publish import gated_mart_publish
 from tallyhouse.storage.run_log import RunLog
 from tests.rows import charge, contact, crm_contact, payment, response
@@ -84,3 +85,14 @@ def test_a_failed_check_leaves_both_marts_untouched_and_names_the_rule(spark, tm
     assert all(before) and [data_files(mart) for mart in marts] == before
     failed = spark.read.parquet(f"{out}/publish_runs").where("NOT published")
     assert failed.first().problems == ["payments.amount_refunded fails refund_not_exceeds_charge in 1 rows"]
+
+
+def test_a_lookback_settles_yesterdays_charge_on_the_dashboard(spark, tmp_path, out):
+    won = crm_contact("c1", DAYS[1], lifecyclestage="customer")
+    responses = [
+        *pages(DAYS[0], [charge("a", status="pending")], [crm_contact("c1", lifecyclestage="lead")]),
+        *pages(DAYS[1], [charge("a"), charge("too old", "2025-06-30")], [won]),
+    ]
+    daily_elt_run(spark, write_tables(tmp_path, api_responses=responses), output_dir=out, lookback_days=1)
+    headline = dashboard_from_marts(spark, out, as_of=date(2025, 7, 2)).first()
+    assert (headline.net_revenue, headline.total_contacts, headline.paying_customers) == (10, 1, 1)

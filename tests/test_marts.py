@@ -8,6 +8,7 @@ from tallyhouse.marts.customer_dimension import customer_states_merge
 from tallyhouse.marts.customer_history import close_deleted, customer_history_scd2, invalidate_hard_deletes
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact_build, with_measures
 from tallyhouse.marts.revenue_upkeep import (
+    backfill_published_fact,
     late_data_restatement,
     refresh_fact,
     revenue_fact_backfill,
@@ -62,6 +63,9 @@ def test_a_refresh_takes_only_what_lies_past_the_high_water_mark(spark, table, t
 
     audit = revenue_fact_drift_audit(spark, write_tables(tmp_path, payments_raw=first + later), fact_dir=out)
     assert dict(audit.select("payment_id", "drift").collect()) == {"same day": "missing", "backfilled": "missing"}
+    backfill_published_fact(spark, str(tmp_path), fact_dir=out, start=date(2025, 6, 1), end=date(2025, 6, 1))
+    audit = revenue_fact_drift_audit(spark, str(tmp_path), fact_dir=out)
+    assert [row.payment_id for row in audit.collect()] == ["backfilled"]
 
 
 def test_a_refresh_that_stopped_after_raising_the_mark_is_completed_by_running_it_again(spark, table, out, monkeypatch):

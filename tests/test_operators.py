@@ -8,15 +8,17 @@ from random import Random
 import pytest
 from pyspark.sql import functions as F
 
+from tallyhouse.catalog import JOBS
 from tallyhouse.operators import running
 from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.chains import follow_chains
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.median import exact_median
-from tallyhouse.operators.running import busy_keys, max_so_far, min_from_here, sum_so_far, with_running
-from tallyhouse.operators.timeline import collapse_runs, merge_close_spans, with_neighbours
+from tallyhouse.operators.running import max_so_far, min_from_here, next_row, previous_row, sum_so_far, with_running
+from tallyhouse.operators.timeline import collapse_runs, merge_close_spans
 from tallyhouse.session import small_frame
+from tests.support import assert_same_rows, defined_result
 
 
 @pytest.fixture(scope="module")
@@ -34,6 +36,17 @@ def timeline(spark, events):
     ).withColumn("at", F.timestamp_seconds("second"))
 
 
+@pytest.fixture(params=["none", "the largest", "too many to list"])
+def busy_keys(request, monkeypatch, settings):
+    """Lower the thresholds, so that tiny inputs take each of the ways in which running scans split their work."""
+    settings({"spark.sql.shuffle.partitions": "9", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    if request.param != "none":
+        monkeypatch.setattr(running, "BUSY_KEY_ROWS", 5)
+        monkeypatch.setattr(running, "MAX_LISTED_KEYS", 1)
+    if request.param == "too many to list":
+        monkeypatch.setattr(running, "MAX_TASK_ROWS", 5)
+
+
 def by_key(rows):
     return [list(group) for _, group in groupby(rows, key=lambda row: row[0])]
 
@@ -46,14 +59,15 @@ def test_latest_per_key_ranks_nulls_last_and_keeps_one_of_equal_rows(spark):
     assert latest_per_key(rows, ["k"], ["x", "y"]).count() == 2
 
 
-@pytest.mark.parametrize("slice_seconds", [1, 25, 100_000])
-def test_neighbours(timeline, events, slice_seconds):
+@pytest.mark.usefixtures("busy_keys")
+def test_neighbours(timeline, events):
     expected = []
     for rows in by_key(events):
         values = [None, *(value for *_, value in rows), None]
         expected += zip(values[:-2], values[2:], strict=True)
-    found = with_neighbours(timeline, ["key"], ["at"], "value", slice_seconds).orderBy("key", "at")
-    assert found.select("previous_value", "next_value").collect() == expected
+    neighbours = {"previous": previous_row(["at"], "value"), "next": next_row(["at"], "value")}
+    found = with_running(timeline, ["key"], ["at"], neighbours).orderBy("key", "at")
+    assert found.select("previous.value", "next.value").collect() == expected
 
 
 @pytest.mark.parametrize("slice_seconds", [1, 25, 100_000])
@@ -68,8 +82,8 @@ def test_runs(timeline, events, slice_seconds):
     assert found.select("key", "second", "value", *bounds, "next_state").collect() == expected
 
 
-@pytest.mark.parametrize("busy", ["true", "false", "key = 'a'"])
-def test_running_aggregates_do_not_depend_on_which_keys_are_sliced(timeline, events, busy):
+@pytest.mark.usefixtures("busy_keys")
+def test_running_aggregates_do_not_depend_on_which_keys_are_sliced(timeline, events):
     expected = []
     for rows in by_key(events):
         for _, second, _ in rows:
@@ -84,17 +98,24 @@ def test_running_aggregates_do_not_depend_on_which_keys_are_sliced(timeline, eve
         "last": max_so_far(F.when(F.isnotnull("value"), F.struct("second", "value"))),
         "next": min_from_here(F.expr("if(value = 2, second, NULL)")),
     }
-    found = with_running(tied, ["key"], ["at"], scans, F.expr(busy), slice_seconds=5)
+    found = with_running(tied, ["key"], ["at"], scans)
     assert found.columns == [*tied.columns, *scans]
     assert found.orderBy("key", "second").select(*scans).collect() == expected
 
 
-def test_busy_keys_are_found_and_too_many_of_them_mean_all(spark, monkeypatch):
-    rows = spark.range(150_000).selectExpr("if(id % 3 = 2, id, id % 3) AS key")
-    assert set(rows.where(busy_keys("key", rows)).distinct().collect()) == {(0,), (1,)}
-    monkeypatch.setattr(running, "MAX_LISTED_KEYS", 1)
-    monkeypatch.setattr(running, "MAX_TASK_ROWS", 30_000)
-    assert rows.where(busy_keys("key", rows)).count() == 150_000
+def test_a_burst_of_one_key_at_one_instant_is_scanned_by_many_tasks(spark, settings):
+    settings({"spark.sql.shuffle.partitions": "32", "spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    rows = spark.range(300_000).selectExpr("if(id % 3 = 0, NULL, id) AS key", "TIMESTAMP '2025-06-01' AS at", "id")
+    burst = with_running(rows, ["key"], ["at", "id"], {"number": sum_so_far(F.lit(1))}).where("key IS NULL")
+    tasks = burst.groupBy(F.spark_partition_id()).agg(F.count("*"), F.expr("bool_and(number = id / 3 + 1)")).collect()
+    assert sum(size for _, size, _ in tasks) == 100_000
+    assert all(is_right and size < 30_000 for _, size, is_right in tasks)
+
+
+@pytest.mark.parametrize("busy_keys", ["too many to list"], indirect=True)
+@pytest.mark.parametrize("name", ["revenue_fact_point_in_time", "failed_payment_recovery", "touch_attribution"])
+def test_jobs_match_their_definitions_when_every_key_is_sliced(spark, odd_dir, busy_keys, name):
+    assert_same_rows(JOBS[name](spark, odd_dir), defined_result(odd_dir, name))
 
 
 def test_close_spans_merge_even_through_a_long_span(spark):
@@ -115,13 +136,13 @@ def test_close_spans_merge_even_through_a_long_span(spark):
     assert sorted(merged.select("key", *map(F.unix_seconds, bounds), "n").collect()) == expected
 
 
-@pytest.mark.parametrize("bin_width", [0.5, 7, 10_000])
-def test_exact_median(spark, bin_width):
+@pytest.mark.usefixtures("busy_keys")
+def test_exact_median(spark):
     random = Random(5)
-    groups = {size: [float(random.randrange(-30, 30)) for _ in range(size)] for size in (1, 2, 3, 4, 10, 101, 500)}
+    groups = {size: [float(random.randrange(-60, 60)) for _ in range(size)] for size in (1, 2, 3, 4, 10, 101, 500)}
     rows = small_frame(spark, [(key, value) for key, values in groups.items() for value in values], "key int, x double")
     expected = {key: statistics.median(values) for key, values in groups.items()}
-    assert dict(exact_median(rows, ["key"], "x", bin_width).collect()) == expected
+    assert dict(exact_median(rows, ["key"], "x").collect()) == expected
 
 
 @pytest.mark.parametrize("short_chain_links", [0, 5, 1000])

@@ -16,7 +16,7 @@ from tallyhouse import periods
 from tallyhouse.functions.keys import surrogate_key
 from tallyhouse.functions.times import utc_now
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.sources.tables import read_table
+from tallyhouse.sources.tables import LOAD_STAMPS, read_table
 from tallyhouse.staging.contacts import TRACKED, latest_contacts
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.table import Table
@@ -54,23 +54,47 @@ def customer_states(contacts: DataFrame, refreshed_at: datetime) -> DataFrame:
                 "refreshed_at": F.lit(refreshed_at),
             }
         )
-        .select(*DIMENSION_COLUMNS)
+        .select(*DIMENSION_COLUMNS, *LOAD_STAMPS)
     )
 
 
+def dimension_table(spark: SparkSession, folder: str) -> Table:
+    """The stored dimension."""
+    return Table(spark, folder, "customer_dimension")
+
+
 def latest_states(dimension: DataFrame) -> DataFrame:
     """Each customer's most recent row. Counting all rows would count a customer once for every state seen."""
-    return latest_per_key(dimension, ["customer_id"], ["valid_from", "refreshed_at"])
+    return latest_per_key(dimension, ["customer_id"], ["valid_from", "_loaded_at", "_partition_date"])
 
 
-def dimension_table(spark: SparkSession, folder: str) -> Table:
-    """The stored dimension."""
-    return Table(spark, folder, "customer_dimension")
+def current_contacts(table: Table, new_loads: DataFrame) -> DataFrame:
+    """Every contact's latest version, from the raw rows that the dimension has not seen and the dimension itself.
+
+    The CRM sends everything every time, so staging all of its snapshots would cost more with each run.
+    """
+    loaded = latest_contacts(new_loads).drop("phone")
+    if not table.exists():
+        return loaded
+    versions = loaded.withColumnRenamed("updated_at", "valid_from")
+    newest = latest_states(versions.union(table.read().select(*versions.columns)))
+    return newest.withColumnRenamed("valid_from", "updated_at")
 
 
 def refresh_dimension(table: Table, contacts_raw: DataFrame) -> None:
     """Merge each contact's latest state into the dimension. Repeating this changes only the refresh time."""
-    table.merge(customer_states(latest_contacts(contacts_raw), utc_now()), DIMENSION_KEY)
+    contacts = current_contacts(table, _unseen(table, contacts_raw))
+    table.merge(customer_states(contacts, utc_now()), DIMENSION_KEY)
+
+
+def _unseen(table: Table, contacts_raw: DataFrame) -> DataFrame:
+    """The snapshots after the newest in the dimension, and any later reloads of the older ones."""
+    newest = table.read().agg(*map(F.max, LOAD_STAMPS)).first() if table.exists() else (None, None)
+    if None in newest:
+        return contacts_raw
+    later_day, later_load = (F.col(name) > value for name, value in zip(LOAD_STAMPS, newest, strict=True))
+    # As one condition with OR, this would prune neither partitions nor files.
+    return contacts_raw.where(later_day).union(contacts_raw.where(~later_day & later_load))
 
 
 def customer_states_merge(
@@ -91,4 +115,4 @@ def customer_states_merge(
         if behind := table.for_batch(day.toordinal()):
             refresh_dimension(behind, raw.where(F.col("_partition_date") <= day))
     refresh_dimension(table, raw)
-    return table.read().drop("refreshed_at")
+    return table.read().drop("refreshed_at", *LOAD_STAMPS)

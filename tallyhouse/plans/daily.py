@@ -10,13 +10,12 @@ from decimal import Decimal
 from functools import partial
 from typing import NamedTuple
 
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
-from tallyhouse.marts.customer_dimension import customer_states
+from tallyhouse.marts.customer_dimension import current_contacts, customer_states
 from tallyhouse.marts.revenue_fact import revenue_fact
-from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.plans.ingest import Extraction
 from tallyhouse.plans.notices import announcing_failure, run_notice, send_notice
 from tallyhouse.plans.publish import MART_TOTALS, Marts, MartTotals, judge
@@ -24,7 +23,6 @@ from tallyhouse.quality.validation import EMPTY_BATCH, REQUIRED_KEYS, validate_r
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.declarations import CONTACTS, PagedSource, payments_with_lookback
 from tallyhouse.sources.tables import read_table
-from tallyhouse.staging.contacts import latest_contacts
 from tallyhouse.staging.payments import latest_payments
 from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_loads
 from tallyhouse.storage.run_log import RunLog
@@ -88,7 +86,7 @@ class DailyJob:
     ):
         self.spark, self.folder, self.load_id, self.notify = spark, folder, load_id, notify
         self.marts = Marts(spark, folder)
-        self.runs = RunLog(spark, f"{folder}/daily_runs", _REPORT)
+        self.runs = RunLog(spark, f"{folder}/daily_runs", _REPORT, key=("run_date", "load_id"))
 
     def run(self, responses: DataFrame, lookback_days: int = 0) -> None:
         """Run every date in ``responses`` that has no report yet, oldest first. Their pages are read together."""
@@ -129,22 +127,22 @@ class DailyJob:
         report = report._replace(**{f"{name}_loaded": batch.record_count for name, batch in batches.items()})
 
         unpublished = F.col("_loaded_at") > last_published.started_at if last_published else F.lit(True)
-        payments_raw, contacts_raw = (
-            read_loads(self.spark, raw_path(self.folder, name), extract.records.schema).where(unpublished)
-            for name, extract in extracts.items()
-        )
-        if breaches := self._publish(payments_raw, contacts_raw, started_at):
+        raw = {
+            name: read_loads(self.spark, raw_path(self.folder, name), rows.schema)
+            for name, (rows, _) in extracts.items()
+        }
+        if breaches := self._publish(raw, unpublished, started_at):
             return report._replace(outcome=BLOCKED, failed_step="check_contracts", problems=skipped + breaches)
         return report._replace(**self.marts.totals()._asdict())
 
-    def _publish(self, payments_raw: DataFrame, contacts_raw: DataFrame, refreshed_at: datetime) -> list[str]:
+    def _publish(self, raw: Mapping[str, DataFrame], unpublished: Column, refreshed_at: datetime) -> list[str]:
         """Check the rows loaded since the last publication and merge them if they pass; else return the breaches.
 
         Everything older passed when it was published, so this equals checking the whole raw tables.
         """
-        payments = latest_payments(payments_raw)
-        with spooled(self._current_contacts(contacts_raw)) as contacts:
-            changed = contacts.where("_loaded_at IS NOT NULL")
+        payments = latest_payments(raw["payments"].where(unpublished))
+        with spooled(current_contacts(self.marts.dimension, raw["contacts"].where(unpublished))) as contacts:
+            changed = contacts.where(unpublished)
             of_payments, of_contacts = judge(payments, changed)
             breaches = of_payments.problems + of_contacts.problems
             if not breaches:
@@ -154,16 +152,6 @@ class DailyJob:
                 )
         return breaches
 
-    def _current_contacts(self, contacts_raw: DataFrame) -> DataFrame:
-        """Every contact's latest version. The dimension stands in for the old snapshots, with no ``_loaded_at``."""
-        loaded = latest_contacts(contacts_raw)
-        if not self.marts.dimension.exists():
-            return loaded
-        known = self.marts.dimension.read().withColumnRenamed("valid_from", "updated_at")
-        versions = loaded.unionByName(known, allowMissingColumns=True)
-        newest = latest_per_key(versions, ["customer_id"], ["updated_at", "_loaded_at", "refreshed_at"])
-        return newest.select(*loaded.columns)
-
 
 def _extract(extraction: Extraction, source: PagedSource, spools: ExitStack) -> _Extract:
     records = spools.enter_context(spooled(extraction.records(source), partition_by="_partition_date"))
@@ -192,4 +180,5 @@ def daily_elt_run(
     responses = read_table(spark, data_dir, "api_responses").where(wanted)
     job = DailyJob(spark, output_folder(spark, output_dir), load_id, partial(send_notice, webhook_url=webhook_url))
     job.run(responses, lookback_days)
-    return job.runs.read().where(wanted).drop("failed_step", "problems", "load_id", "started_at")
+    reports = job.runs.read().where(wanted & (F.col("load_id") == load_id))
+    return reports.drop("failed_step", "problems", "load_id", "started_at").orderBy("run_date")

@@ -136,4 +136,4 @@ def gated_mart_publish(
             marts.rebuild(revenue_fact(payments, contacts), customer_states(contacts, utc_now()))
             totals = marts.totals()
         runs.record((run_date, *(verdict.bad_rows for verdict in verdicts), not problems, *totals, problems))
-    return runs.read().where(F.col("run_date").isin(list(run_dates))).drop("problems")
+    return runs.read().where(F.col("run_date").isin(list(run_dates))).drop("problems").orderBy("run_date")

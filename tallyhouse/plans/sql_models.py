@@ -17,6 +17,7 @@ from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.staging.contacts import stage_contacts
@@ -38,6 +39,7 @@ class Model:
     Attributes:
         materialized: ``view``, ``table`` (replaced by each run) or ``incremental`` (merged by ``unique_key``).
         depends_on: The models that this one and its tests read.
+        high_water_mark: An incremental model takes only rows in which this column exceeds every stored value.
     """
 
     name: str
@@ -45,6 +47,7 @@ class Model:
     depends_on: Sequence[str] = ()
     tests: Sequence[str] = ()
     unique_key: Sequence[str] = ()
+    high_water_mark: str | None = None
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
 
@@ -90,9 +93,12 @@ def _build(spark: SparkSession, project: Traversable, model: Model, folder: str)
         return spark.sql((project / kind / f"{name}.sql").read_text("utf-8"))
 
     rows = query("models", model.name)
-    rows.createOrReplaceTempView(model.name)
     is_stored = model.materialized != "view"
     table = Table(spark, folder, model.name, model.partition_by, model.cluster_by)
+    if model.materialized == "incremental" and model.high_water_mark and table.exists():
+        [mark] = table.read().agg(F.max(model.high_water_mark)).first()
+        rows = rows if mark is None else rows.where(F.col(model.high_water_mark) > mark)
+    rows.createOrReplaceTempView(model.name)
     with cached(rows) if is_stored else nullcontext():
         count, *offending = side_by_side(spark, rows.count, *(query("tests", test).count for test in model.tests))
         failures = {test: found for test, found in zip(model.tests, offending, strict=True) if found}

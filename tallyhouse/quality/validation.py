@@ -12,6 +12,7 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import parse_fields
+from tallyhouse.session import small_frame
 from tallyhouse.sources.landed import BATCH, read_landed
 from tallyhouse.storage.scratch import materialize
 
@@ -48,11 +49,12 @@ def validate_landed(
     landed: DataFrame,
     required_keys: Mapping[str, Sequence[str]] = REQUIRED_KEYS,
     max_null_rate: float = MAX_NULL_RATE,
+    expected_sources: Sequence[str] = (),
 ) -> DataFrame:
     """Validate JSON lines: ``record_count`` and ``errors`` for every source on every run date.
 
-    A source that landed nothing on a date on which others did is an empty batch. A line that is not a JSON object
-    counts as a record without keys.
+    A source that landed nothing on a date on which others did is an empty batch; ``expected_sources`` count even if
+    they never landed anything. A line that is not a JSON object counts as a record without keys.
     """
     count, errors = F.count("*"), []
     for position in range(max(map(len, required_keys.values()), default=0)):
@@ -66,7 +68,9 @@ def validate_landed(
     batches = materialize(parsed.groupBy(*BATCH).agg(count.alias("record_count"), _joined(errors).alias("errors")))
 
     run_dates = batches.agg(F.collect_set("run_date")).scalar()
-    landed_on = batches.groupBy("source_name").agg(F.collect_set("run_date").alias("run_dates"))
+    expected = small_frame(landed.sparkSession, [(name,) for name in expected_sources], "source_name string")
+    sources = batches.unionByName(expected, allowMissingColumns=True)
+    landed_on = sources.groupBy("source_name").agg(F.collect_set("run_date").alias("run_dates"))
     empty = landed_on.withColumn("run_dates", F.array_except(run_dates, "run_dates")).select(
         "source_name",
         F.explode("run_dates").alias("run_date"),
@@ -82,9 +86,11 @@ def validate_sources(
     required_keys: Mapping[str, Sequence[str]] = REQUIRED_KEYS,
     *,
     max_null_rate: float = MAX_NULL_RATE,
+    expected_sources: Sequence[str] = (),
 ) -> DataFrame:
     """Check every landed batch for emptiness, missing required keys and null rates; report the failing ones."""
-    return validate_landed(read_landed(spark, data_dir), required_keys, max_null_rate).where("errors IS NOT NULL")
+    batches = validate_landed(read_landed(spark, data_dir), required_keys, max_null_rate, expected_sources)
+    return batches.where("errors IS NOT NULL")
 
 
 def _key_error(key: Column, count: Column, present: Column, nulls: Column, max_null_rate: float) -> Column:

@@ -4,16 +4,31 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.json_values import kind_of, parse_fields
+from tallyhouse.session import prepare
 from tallyhouse.sources.tables import read_table
+from tallyhouse.storage.files import Files
 
 BATCH = ("source_name", "run_date")
 
 
 def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
-    """The JSON lines that wait for validation and loading. A *batch* is one source's lines of one run date."""
+    """The JSON lines that wait for validation and loading. A *batch* is one source's lines of one run date.
+
+    They come from the files in the data folder's ``landed_json`` if it has one, else from ``landed_records``.
+    """
+    files = f"{data_dir}/landed_json"
+    if Files(spark, data_dir).exists(files):
+        return read_json_lines(spark, files)
     return read_table(spark, data_dir, "landed_records")
 
 
+def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
+    """Newline-delimited JSON files under ``source_name=<name>/run_date=<date>/``, as landed records."""
+    lines = prepare(spark).read.schema("payload string, source_name string, run_date date").text(folder)
+    landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
+    return lines.select(F.monotonically_increasing_id().alias("record_id"), *BATCH, landed_at, "payload")
+
+
 def json_objects(landed: DataFrame) -> DataFrame:
     """The lines that are JSON objects, each with its ``fields``.
 

@@ -10,6 +10,7 @@ from __future__ import annotations
 import json
 import os
 import time
+import uuid
 from collections.abc import Callable, Iterator, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date, timedelta
@@ -176,6 +177,16 @@ def pending_pulls(pulls: DataFrame, log: PageLog, policy: RetryPolicy = DEFAULT_
     return resumed.where(can_go_on).join(answered, [*PULL, "request_cursor"], "left_anti")
 
 
+def record_responses(responses: DataFrame, log_path: str) -> None:
+    """Add responses to the log, in folders of their own.
+
+    A plain append shares its temporary folder with earlier jobs, and would also commit what a killed one left there.
+    """
+    writer = responses.withColumn("fetch", F.lit(f"run-{uuid.uuid4().hex}")).write
+    writer = writer.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(log_path, mode="overwrite", partitionBy=["run_date", "source_name", "fetch"])
+
+
 def extract_live(pulls: DataFrame, log_path: str, fetcher: Fetcher) -> DataFrame:
     """Fetch what the log at ``log_path`` lacks of ``pulls``, append it, and report each source and day."""
     spark, sources = prepare(pulls.sparkSession), [endpoint.source for endpoint in fetcher.endpoints]
@@ -186,8 +197,7 @@ def extract_live(pulls: DataFrame, log_path: str, fetcher: Fetcher) -> DataFrame
         responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(log_path)
         return PageLog(responses.where(F.col("run_date").between(first, last)), sources, fetcher.policy)
 
-    fetched = fetcher.fetch(pending_pulls(pulls, recorded(), fetcher.policy))
-    fetched.write.parquet(log_path, mode="append", partitionBy=["run_date", "source_name"])
+    record_responses(fetcher.fetch(pending_pulls(pulls, recorded(), fetcher.policy)), log_path)
     return recorded().source_days()
 
 

@@ -5,29 +5,31 @@ from pyspark.sql import DataFrame, SparkSession
 from tallyhouse.session import prepare, small_frame
 from tallyhouse.storage.files import Files
 
-_LOAD_STAMPS = "_partition_date date, _loaded_at timestamp"
+# Every raw row says which day its run was for and when it was loaded.
+LOAD_STAMPS = ("_partition_date", "_loaded_at")
+_STAMP_FIELDS = "_partition_date date, _loaded_at timestamp"
 
 SCHEMAS = {
     "payments_raw": f"""
         payment_id string, customer_id string, amount decimal(18,2), amount_refunded decimal(18,2),
         currency string, status string, paid boolean, refunded boolean, description string,
         receipt_email string, failure_code string, failure_message string, created_at bigint,
-        source_name string, {_LOAD_STAMPS}""",
+        source_name string, {_STAMP_FIELDS}""",
     "contacts_raw": f"""
         customer_id string, email string, first_name string, last_name string, phone string, company string,
         lifecycle_stage string, lead_status string, country string, city string, acquisition_channel string,
-        owner_id string, created_at string, updated_at string, source_name string, {_LOAD_STAMPS}""",
+        owner_id string, created_at string, updated_at string, source_name string, {_STAMP_FIELDS}""",
     "shop_orders_raw": f"""
         order_id bigint, customer_id string, payment_id string, total_price decimal(18,2), currency string,
-        order_status string, created_at timestamp, {_LOAD_STAMPS}""",
+        order_status string, created_at timestamp, {_STAMP_FIELDS}""",
     "web_events_raw": f"""
         event_id bigint, session_id string, visitor_id string, customer_id string, event_name string,
-        event_date string, event_at timestamp, channel string, page_url string, {_LOAD_STAMPS}""",
+        event_date string, event_at timestamp, channel string, page_url string, {_STAMP_FIELDS}""",
     "email_events_raw": f"""
         activity_id bigint, campaign_id bigint, email string, activity string, occurred_at timestamp,
-        {_LOAD_STAMPS}""",
+        {_STAMP_FIELDS}""",
     "ad_spend_raw": f"""
-        spend_id bigint, spend_date date, channel string, ad_name string, spend decimal(18,2), {_LOAD_STAMPS}""",
+        spend_id bigint, spend_date date, channel string, ad_name string, spend decimal(18,2), {_STAMP_FIELDS}""",
     "api_responses": """
         pull_id bigint, source_name string, run_date date, request_cursor string, attempt int, http_status int,
         fetched_at timestamp, response_body string""",

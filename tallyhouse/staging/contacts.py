@@ -59,8 +59,8 @@ def clean_contacts(raw: DataFrame) -> DataFrame:
 
 def latest_contacts(raw: DataFrame) -> DataFrame:
     """Each contact's most recently updated version; among equals, the one loaded last."""
-    newest = latest_per_key(clean_contacts(raw), ["customer_id"], ["updated_at", *load_order(raw)])
-    return newest.drop(LOAD_ORDER)
+    timed = raw.withColumn("_updated_at", parse_utc_time(F.col("updated_at")))
+    return clean_contacts(latest_per_key(timed, ["customer_id"], ["_updated_at", *load_order(raw)]).drop(LOAD_ORDER))
 
 
 def timed_contacts(raw: DataFrame) -> DataFrame:

@@ -2,17 +2,20 @@
 
 from __future__ import annotations
 
+import logging
 from collections.abc import Sequence
 from datetime import datetime
 from urllib.parse import quote
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StringType, StructField, StructType, TimestampType
 
 from tallyhouse.functions.times import utc_now
 from tallyhouse.storage.files import Files
 
+log = logging.getLogger(__name__)
+
 SCHEDULED_LOAD = "scheduled"
 
 
@@ -27,8 +30,8 @@ def append_load(
     load_id: str = SCHEDULED_LOAD,
     loaded_at: datetime | None = None,
     split_by: Sequence[str] = (),
-) -> None:
-    """Append ``rows``, which carry their ``_partition_date``, stamping those without a ``_loaded_at``.
+) -> int:
+    """Append and count ``rows``, which carry their ``_partition_date``, stamping those without a ``_loaded_at``.
 
     Each load gets its own folder within a day. Repeating a ``load_id`` rewrites just that folder, so a restarted
     job doubles nothing, while a reload under a new id is added beside it. Days without rows are not touched.
@@ -36,9 +39,13 @@ def append_load(
     """
     if "_loaded_at" not in rows.columns:
         rows = rows.withColumn("_loaded_at", F.lit(loaded_at or utc_now()))
-    rows.withColumn("_load_id", F.lit(load_id)).write.option("partitionOverwriteMode", "dynamic").parquet(
-        path, mode="overwrite", partitionBy=[*split_by, "_partition_date", "_load_id"]
-    )
+    appended = Observation()
+    stamped = rows.withColumn("_load_id", F.lit(load_id)).observe(appended, F.count("*").alias("rows"))
+    writer = stamped.write.option("partitionOverwriteMode", "dynamic")
+    writer.parquet(path, mode="overwrite", partitionBy=[*split_by, "_partition_date", "_load_id"])
+    count = appended.get["rows"]
+    log.info("load %s appended %d rows to %s", load_id, count, path)
+    return count
 
 
 def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:

@@ -1,6 +1,7 @@
 """The stored reports of a job's runs."""
 
 from collections.abc import Sequence
+from dataclasses import dataclass
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.types import StructType
@@ -9,17 +10,22 @@ from tallyhouse.session import small_frame
 from tallyhouse.storage.files import Files
 
 
+@dataclass(frozen=True)
 class RunLog:
-    """One report per ``run_date``, written as each run ends. A repeated run replaces only its own report."""
+    """One report for each value of ``key``, written as a run ends. A repeated run replaces only its own report."""
 
-    def __init__(self, spark: SparkSession, path: str, schema: str):
-        self.spark, self.path, self.schema = spark, path, schema
+    spark: SparkSession
+    path: str
+    schema: str
+    key: Sequence[str] = ("run_date",)
 
     def record(self, report: Sequence) -> None:
+        """Store one run's report."""
         writer = small_frame(self.spark, [report], self.schema).write.option("partitionOverwriteMode", "dynamic")
-        writer.parquet(self.path, mode="overwrite", partitionBy="run_date")
+        writer.parquet(self.path, mode="overwrite", partitionBy=list(self.key))
 
     def read(self) -> DataFrame:
+        """All reports so far."""
         if not Files(self.spark, self.path).exists(self.path):
             return small_frame(self.spark, [], self.schema)
         return self.spark.read.schema(self.schema).parquet(self.path).select(*StructType.fromDDL(self.schema).names)

@@ -167,8 +167,9 @@ class Table:
     def _create(self, rows: DataFrame) -> None:
         """The first write needs no staging: until its note is added, the table does not count as existing."""
         self._claim()
+        note = self._description(rows)
         self._overwrite(self._balanced(rows), "static")
-        self.journal.add(self._description(rows))
+        self.journal.add(note)
 
     def _claim(self) -> None:
         """Get ready to write: finish a stopped change, and never take over a folder with other content."""
@@ -178,6 +179,9 @@ class Table:
             self.journal.add({"claimed": True})
 
     def _description(self, rows: DataFrame) -> dict:
+        """What the journal records about a table of these rows."""
+        if self.partition_by and (self.partition_by, "date") not in rows.dtypes:
+            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, which must be a date column")
         batch_id = self.journal.last().get("batch_id") if self.batch_id is None else self.batch_id
         return {"schema": rows.schema.jsonValue(), "batch_id": batch_id}
 

@@ -15,6 +15,7 @@ def spark(tmp_path_factory):
     """One session for all tests. Its time zone is far from UTC, on which no result may depend."""
     settings = {
         "spark.driver.memory": "6g",
+        "spark.executorEnv.PYTHONPATH": str(Path(__file__).resolve().parents[1]),
         "spark.sql.shuffle.partitions": "4",
         "spark.sql.session.timeZone": "America/St_Johns",
         "spark.sql.warehouse.dir": str(tmp_path_factory.mktemp("warehouse")),

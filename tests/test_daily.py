@@ -65,10 +65,11 @@ def test_a_stopped_job_resumes_and_a_repair_releases_what_was_held_back(spark, t
 
 def test_a_finished_day_is_loaded_again_only_under_a_new_load_id(spark, tmp_path, out, responses):
     data_dir = write_tables(tmp_path, api_responses=responses)
-    for load_id, raw_rows in [("scheduled", 2), ("scheduled", 2), ("reload", 4)]:
+    for load_id, raw_rows in [("scheduled", 2), ("scheduled", 2), ("reload", 4), ("scheduled", 4)]:
         report = daily_elt_run(spark, data_dir, output_dir=out, run_date=date(2025, 7, 1), load_id=load_id)
         assert report.select("outcome", "fact_rows").collect() == [("published", 1)]
         assert spark.read.parquet(f"{out}/payments_raw").count() == raw_rows
+    assert spark.read.parquet(f"{out}/payments_raw").selectExpr("max_by(_load_id, _loaded_at)").first() == ("reload",)
 
 
 def test_a_failed_check_leaves_both_marts_untouched_and_names_the_rule(spark, tmp_path, out):

@@ -15,7 +15,7 @@ from tallyhouse.learning.segments import MEASURES, customer_segments
 from tallyhouse.learning.training import load_model, score
 from tallyhouse.sources.tables import read_table
 from tests.rows import contact, payment, utc
-from tests.support import assert_same_rows, write_tables
+from tests.support import assert_same_rows, defined_result, write_tables
 
 # Job -> the table it reads, its score, and the rows that it may learn from.
 SUPERVISED = {
@@ -23,6 +23,13 @@ SUPERVISED = {
     customer_value_prediction: ("payments_raw", "predicted_value", pc.field("_loaded_at") < utc("2025-06-02")),
     lead_scoring: ("contacts_raw", "conversion_probability", pc.field("_partition_date") <= date(2025, 4, 30)),
 }
+# Job -> the SQL definition of its result without the learned column.
+POPULATIONS = {
+    churn_prediction: "churn_outcomes",
+    customer_value_prediction: "value_outcomes",
+    lead_scoring: "lead_outcomes",
+    customer_segments: "recency_frequency_value",
+}
 
 
 def roc_auc(scores: pd.Series, outcomes: pd.Series) -> float:
@@ -57,6 +64,12 @@ def test_leads_are_ranked_well(spark, sample_dir):
     assert roc_auc(scores.conversion_probability, scores.converted) >= 0.7
 
 
+@pytest.mark.parametrize("job", [*SUPERVISED, customer_segments])
+def test_the_right_customers_are_scored_and_judged(spark, odd_dir, job):
+    expected = defined_result(odd_dir, POPULATIONS[job])
+    assert_same_rows(job(spark, odd_dir).select(*expected.column_names), expected)
+
+
 @pytest.mark.parametrize("job", SUPERVISED)
 def test_scores_depend_neither_on_later_rows_nor_on_row_order(spark, odd_dir, tmp_path, settings, job):
     table, column, known = SUPERVISED[job]

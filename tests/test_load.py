@@ -1,6 +1,8 @@
 """Raw tables with inferred columns."""
 
-from tallyhouse.plans.load import load_landed
+import gzip
+
+from tallyhouse.plans.load import load_landed, load_raw_tables
 from tallyhouse.storage import inferred
 from tallyhouse.storage.inferred import InferredTable
 from tests.rows import lines
@@ -41,3 +43,14 @@ def test_one_failing_source_keeps_all_sources_of_that_day_out(table, out):
     report = load_landed(table("landed_records", lines("tickets", [{"id": 1}]) + lines("payments", [{}])), out)
     assert report.select("accepted", "table_rows").collect() == [(False, 0)] * 2
     assert not data_files(out)
+
+
+def test_json_files_are_loaded_like_landed_records(spark, tmp_path, out):
+    batch = tmp_path / "landed_json" / "source_name=tickets" / "run_date=2025-07-01"
+    batch.mkdir(parents=True)
+    (batch / "a.json").write_text('{"id": 1}\nnot json\n')
+    (batch / "b.json.gz").write_bytes(gzip.compress('{"id": 2, "subject": "café"}\r\n'.encode()))
+    assert load_raw_tables(spark, str(tmp_path), output_dir=out).first().rows_loaded == 2
+    assert sorted(
+        spark.read.parquet(f"{out}/tickets_raw").select("id", "subject").collect()
+    ) == [(1, None), (2, "café")]

@@ -4,7 +4,7 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.marts.customer_dimension import customer_states_merge
+from tallyhouse.marts.customer_dimension import customer_states_merge, dimension_table, refresh_dimension
 from tallyhouse.marts.customer_history import close_deleted, customer_history_scd2, invalidate_hard_deletes
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact_build, with_measures
 from tallyhouse.marts.revenue_upkeep import (
@@ -127,6 +127,16 @@ def test_a_returning_state_is_one_dimension_row_but_two_history_rows(spark, tmp_
     assert len({row.customer_surrogate_key for row in history}) == 3
 
 
+def test_the_dimension_sees_a_later_reload_of_an_older_snapshot(spark, table, out):
+    dimension = dimension_table(spark, out)
+    raw = [contact("c1", JAN, "lead"), contact("c1", FEB, "customer")]
+    reload = [contact("c1", JAN, "other", loaded=MAR), contact("forgotten", JAN, loaded=MAR)]
+    for rows in (raw, raw + reload):
+        refresh_dimension(dimension, table("contacts_raw", rows))
+    states = dimension.read().select("customer_id", "lifecycle_stage")
+    assert sorted(states.collect()) == [("c1", "customer"), ("forgotten", "lead")]
+
+
 def test_an_empty_or_failed_snapshot_closes_nothing(spark, table, tmp_path, out):
     raw = [contact("stays", JAN), contact("goes", JAN), contact("stays", FEB)]
     closed = rows_of(invalidate_hard_deletes(spark, write_tables(tmp_path, contacts_raw=raw), output_dir=out))

@@ -37,10 +37,11 @@ def test_each_way_in_which_a_batch_passes_or_fails(table):
     }
     landed = [line for source, (records, _) in batches.items() for line in lines(source, records)]
     landed += lines("undeclared", [{}]) + lines("silent", [{}], day="2025-07-08")
-    found = validate_landed(table("landed_records", landed), dict.fromkeys(batches, ("a", "b")))
+    required = dict.fromkeys(batches, ("a", "b"))
+    found = validate_landed(table("landed_records", landed), required, expected_sources=["never seen"])
     errors = dict(found.where("run_date = '2025-07-09'").select("source_name", "errors").collect())
     expected = {source: error for source, (_, error) in batches.items()}
-    assert errors == expected | {"undeclared": None, "silent": EMPTY_BATCH}
+    assert errors == expected | {"undeclared": None, "silent": EMPTY_BATCH, "never seen": EMPTY_BATCH}
 
 
 def test_typed_rows_are_validated_with_a_chosen_threshold(spark):

@@ -30,6 +30,21 @@ def test_a_failed_test_keeps_the_last_good_table_and_stops_only_its_dependants(s
     assert spark.read.parquet(f"{out}/owner_revenue").collect() == [("o1", 2, 89)]
 
 
+def test_an_incremental_model_takes_only_rows_past_its_mark(spark, tmp_path, out):
+    (tmp_path / "models").mkdir()
+    (tmp_path / "models" / "amounts.sql").write_text("SELECT payment_id, amount, _partition_date FROM stg_payments")
+    (tmp_path / "project.toml").write_text("""
+        [models.amounts]
+        materialized = "incremental"
+        unique_key = ["payment_id"]
+        high_water_mark = "_partition_date"
+        partition_by = "_partition_date"
+    """)
+    for raw in ([payment("a")], [payment("a", run_date="2025-06-02", amount=5), payment("skipped")]):
+        user_sql_models(spark, write_tables(tmp_path, payments_raw=raw), output_dir=out, project_dir=str(tmp_path))
+    assert spark.table("amounts").select("payment_id", "amount").collect() == [("a", 5)]
+
+
 @pytest.mark.parametrize(
     ("project", "error"),
     [

@@ -129,6 +129,17 @@ def test_a_folder_with_other_content_is_never_taken_over(spark, tmp_path, rows):
     assert (tmp_path / "facts" / "notes.txt").read_text() == "keep"
 
 
+def test_tables_are_partitioned_by_dates_only(spark, out, rows):
+    with pytest.raises(ValueError, match="must be a date column"):
+        Table(spark, out, "facts", partition_by="id").replace(rows())
+
+
+def test_a_table_can_be_emptied_and_filled_again(stored, rows):
+    assert stored.replace(rows()).isEmpty()
+    stored.merge(rows(("z", MON, 1)), "id")
+    assert content(stored) == [("z", MON, 1)]
+
+
 def test_a_micro_batch_changes_a_table_once(stored, rows):
     stored.for_batch(0).merge(rows(("a", MON, 3)), "id")
     assert stored.for_batch(0) is None
@@ -146,8 +157,9 @@ def test_a_journal_always_finds_its_last_note(spark, out):
 def test_a_repeated_load_doubles_nothing_and_a_reload_is_added(spark, out):
     records = small_frame(spark, [("a", MON), ("a", MON)], "id string, _partition_date date")
     assert read_loads(spark, out, records.schema).count() == 0
+    assert append_load(records.limit(0), out) == 0 and not data_files(out)
     for load_id, count in [("first", 2), ("first", 2), ("reload", 4)]:
-        append_load(records, out, load_id)
+        assert append_load(records, out, load_id) == 2
         assert read_loads(spark, out, records.schema).where("_loaded_at IS NOT NULL").count() == count
 
 

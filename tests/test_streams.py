@@ -6,8 +6,10 @@ from random import Random
 
 import pyarrow.parquet as pq
 import pytest
+from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.storage.table import Table
 from tallyhouse.streaming.monitors import stream_null_rate_monitor, stream_unsettled_payments
 from tallyhouse.streaming.visits import stream_web_sessions
 from tests.rows import payment, stamps, utc
@@ -65,6 +67,22 @@ def test_order_restarts_and_replays_do_not_change_the_result(shuffled_runs, odd_
     assert_same_rows(result, defined_result(odd_dir, name))
 
 
+@pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_web_sessions"])
+@pytest.mark.parametrize("step", ["stage", "_overwrite"], ids=["before the change is noted", "after it"])
+def test_additive_streams_survive_a_stop_in_the_middle_of_a_batch(spark, odd_dir, out, monkeypatch, name, step):
+    proceed = getattr(Table, step)
+
+    def stop_on_a_later_batch(table, *arguments):
+        if table.batch_id:
+            raise InterruptedError
+        return proceed(table, *arguments)
+
+    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
+        patch.setattr(Table, step, stop_on_a_later_batch)
+        JOBS[name](spark, odd_dir, output_dir=out)
+    assert_same_rows(JOBS[name](spark, odd_dir, output_dir=out), defined_result(odd_dir, name))
+
+
 def test_every_payment_row_is_either_appended_or_in_a_rejected_load(spark, shuffled_runs, odd_tables):
     folder, _ = shuffled_runs["stream_revenue_fact"].result()
     rejected = spark.read.parquet(f"{folder}/rejected_loads").collect()

@@ -32,6 +32,8 @@ FAILING_ROWS = {
     "assert_customer_mrr_non_negative": "true",
 }
 
+_COLUMN_WIDTH = 60
+
 
 def _utc_time(text: str) -> datetime:
     moment = datetime.fromisoformat(text)
@@ -85,9 +87,14 @@ def main(arguments: Sequence[str] | None = None) -> int:
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
-    with cached(JOBS[name](build_session(), **options)) as result:
-        if save:
-            result.write.parquet(save)
-        if show:
-            result.show(show, truncate=60)
-        return int(name in FAILING_ROWS and not result.where(FAILING_ROWS[name]).isEmpty())
+    spark = build_session()
+    result = JOBS[name](spark, **options)
+    if save:
+        result.write.parquet(save)
+        result = spark.read.parquet(save)
+    if name not in FAILING_ROWS:
+        result.show(show, truncate=_COLUMN_WIDTH)
+        return 0
+    with cached(result):
+        result.show(show, truncate=_COLUMN_WIDTH)
+        return int(not result.where(FAILING_ROWS[name]).isEmpty())

@@ -27,16 +27,17 @@ from tallyhouse.storage.scratch import materialize, output_folder
 from tallyhouse.storage.table import Table
 
 
-def refresh_fact(table: Table, payments_raw: DataFrame, contacts_raw: DataFrame, inclusive: bool = False) -> None:
+def refresh_fact(table: Table, payments_raw: DataFrame, contacts: DataFrame, inclusive: bool = False) -> None:
     """Merge the payments whose latest load is for a day after the stored fact's high-water mark.
 
     Reloads of the mark's own day are taken only if ``inclusive``. Backfills of older days are never taken; see
-    :func:`backfill`. Stored rows keep the contact attributes of the run that wrote them.
+    :func:`backfill`. Stored rows keep the attributes that ``contacts`` had in the run that wrote them; those can be
+    staged contacts or a dimension's latest states.
     """
     mark = table.read().agg(F.max("_partition_date")).first()[0] if table.exists() else None
     is_new = F.col("_partition_date") >= mark if inclusive else F.col("_partition_date") > mark
     payments = recent_payments(payments_raw, is_new) if mark else latest_payments(payments_raw)
-    table.merge(revenue_fact(payments, latest_contacts(contacts_raw)), "revenue_key", sync_schema=True)
+    table.merge(revenue_fact(payments, contacts), "revenue_key", sync_schema=True)
 
 
 def backfill(table: Table, fresh: DataFrame, start: date, end: date, key: str = "payment_id") -> None:
@@ -84,7 +85,7 @@ def revenue_fact_incremental(
     payments_raw = read_table(spark, data_dir, "payments_raw")
     contacts_raw = read_table(spark, data_dir, "contacts_raw")
     for seen in [*(F.col("_loaded_at") < cutoff for cutoff in earlier_runs), F.lit(True)]:
-        refresh_fact(table, payments_raw.where(seen), contacts_raw.where(seen))
+        refresh_fact(table, payments_raw.where(seen), latest_contacts(contacts_raw.where(seen)))
     return table.read()
 
 

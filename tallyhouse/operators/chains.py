@@ -55,6 +55,7 @@ def _walk_in_rows(links: DataFrame, keys: Sequence[str], node: str, successor: s
             chain, lambda link, at: link.withField("position", F.nullifzero(F.array_position(path, at + 1)))
         )
 
+    # One step per link reaches everything. Past the end the path grows by nulls, and in a loop by repeats.
     return chains.select(*keys, F.inline(F.aggregate(chain, F.array(index_of(F.lit(start))), step, numbered)))
 
 
@@ -67,6 +68,7 @@ def _rank_by_doubling(links: DataFrame, keys: Sequence[str], node: str, successo
     stride = 1
     while True:
         targets = state.select(*keys, F.col(node).alias("_ahead"), F.col("_ahead").alias("_further"))
+        # Each node takes over its target's jump, and tells the target its position.
         jump_further, rank_target = f"{node}, _further, position", f"_ahead, NULL, position + {stride}"
         jumped = lookup(state, targets, *keys, "_ahead").selectExpr(
             *keys, f"stack(2, {jump_further}, {rank_target}) AS ({node}, _ahead, position)"

@@ -36,9 +36,11 @@ class Running:
     adjacent: bool = False
 
     def direction(self, order: Sequence[str]) -> list[Column]:
+        """The sort order in which this aggregate meets the rows."""
         return [F.desc(name) if self.backwards else F.asc(name) for name in order]
 
     def scan(self, name: str, window: WindowSpec) -> Column:
+        """The result, given that the column ``name`` holds ``value``."""
         return (F.lag(name) if self.adjacent else self.aggregate(name)).over(window)
 
 

@@ -70,6 +70,7 @@ class DataContract:
 
     @classmethod
     def from_toml(cls, text: str) -> DataContract:
+        """Read a contract's ``[columns]`` and ``[conditions]``. An unknown setting is an error."""
         declared = tomllib.loads(text)
         return cls(
             tuple(ColumnTerms(name, **terms) for name, terms in declared["columns"].items()),

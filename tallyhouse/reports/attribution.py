@@ -46,35 +46,41 @@ def credit_touches(payments: DataFrame, touches: DataFrame, window_days: int) ->
     customer's timeline numbers the touches and turns every window into a range of those numbers. A payment's share
     starts at its range's first touch and stops after the last, so a running sum gives each touch its credit.
     """
+    tallies = _tally_by_touch(_ranges(dated_revenue(payments), touches, window_days))
+    scans = {"carried": sum_so_far(F.expr("starting - stopping")), "open": sum_so_far(F.expr("started - stopped"))}
+    # The running sums describe what lasts beyond a touch; the ranges that stop at it cover it too.
+    return (
+        with_running(tallies, ["customer_id"], ["number"], scans)
+        .where("open + stopped > 0")
+        .groupBy("channel")
+        .agg(
+            total("as_first").alias("first_touch_revenue"),
+            total("as_last").alias("last_touch_revenue"),
+            F.sum(F.expr("carried + stopping")).cast("double").alias("linear_revenue"),
+        )
+    )
+
+
+def _tally_by_touch(ranges: DataFrame) -> DataFrame:
+    """For each touch: its channel, and the net, count and per-touch share of the ranges that start and stop at it."""
     # Shares are decimal so that starting and stopping one cancels exactly.
-    ends = _ranges(dated_revenue(payments), touches, window_days).selectExpr(
+    ends = ranges.selectExpr(
         "customer_id",
         "touch",
         "net",
         "CAST(net / (last - first + 1) AS decimal(38,16)) AS share",
-        "stack(2, first, touch IS NULL, false, last, false, touch IS NULL) AS (number, starts, stops)",
+        "stack(2, first, true, last, false) AS (number, is_start)",
     )
-    starts, stops = F.col("starts"), F.col("stops")
-    tallies = ends.groupBy("customer_id", "number").agg(
+    starts, stops = F.isnull("touch") & F.col("is_start"), F.isnull("touch") & ~F.col("is_start")
+    return ends.groupBy("customer_id", "number").agg(
         F.coalesce(F.max("touch.channel"), F.lit(UNATTRIBUTED)).alias("channel"),
-        total("net", starts).alias("first"),
-        total("net", stops).alias("last"),
+        total("net", starts).alias("as_first"),
+        total("net", stops).alias("as_last"),
         F.count_if(starts).alias("started"),
         F.count_if(stops).alias("stopped"),
         or_zero(F.sum(F.when(starts, F.col("share")))).alias("starting"),
         or_zero(F.sum(F.when(stops, F.col("share")))).alias("stopping"),
     )
-    scans = {"carried": sum_so_far(F.expr("starting - stopping")), "open": sum_so_far(F.expr("started - stopped"))}
-    return (
-        with_running(tallies, ["customer_id"], ["number"], scans)
-        .where("open + stopped > 0")
-        .groupBy("channel")
-        .agg(
-            total("first").alias("first_touch_revenue"),
-            total("last").alias("last_touch_revenue"),
-            F.sum(F.expr("carried + stopping")).cast("double").alias("linear_revenue"),
-        )
-    )
 
 
 def _ranges(payments: DataFrame, touches: DataFrame, window_days: int) -> DataFrame:

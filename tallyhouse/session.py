@@ -50,6 +50,8 @@ def prepare(spark: SparkSession) -> SparkSession:
         "spark.sql.variant.allowDuplicateKeys": "true",
         # The legacy default type has no Parquet statistics, so time filters could not skip files.
         "spark.sql.parquet.outputTimestampType": "TIMESTAMP_MICROS",
+        # Otherwise a cached result keeps every shuffle partition, and is written as that many small files.
+        "spark.sql.optimizer.canChangeCachedPlanOutputPartitioning": "true",
         _PREPARED: "true",
     }
     if is_local(spark):

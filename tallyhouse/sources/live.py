@@ -53,6 +53,7 @@ class Endpoint:
     cursor_parameter: str
 
     def page_url(self, run_date: date, cursor: str) -> str:
+        """The request for one page; the first has no cursor parameter."""
         position = {self.cursor_parameter: cursor} if cursor else {}
         return f"{self.url}?{urlencode({'limit': PAGE_SIZE, **self.parameters(run_date), **position})}"
 

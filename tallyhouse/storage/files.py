@@ -58,4 +58,5 @@ class OwnFolder(Files):
         self.path = f"{parent}/{self.name}"
 
     def remove(self) -> None:
+        """Remove the folder that this object named, with whatever this run wrote into it."""
         self._system.delete(self._path(self.path), True)

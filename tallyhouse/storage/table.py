@@ -126,7 +126,7 @@ class Table:
                 log.info("%s follows a new schema: %s", self.path, ", ".join(differences))
                 stored = conform(stored, rows.schema)
             elif self.partition_by:
-                dates = self._changing_dates(stored.join(incoming_keys, list(keys), "left_semi"), rows, skip_unchanged)
+                dates = self._changing_dates(stored, rows, keys, skip_unchanged)
                 changing = on_dates(self.partition_by, dates)
                 stored, rows = stored.where(changing), rows.where(changing)
             if newest_by:
@@ -197,7 +197,12 @@ class Table:
         prefix = f"{self.partition_by}="
         return [name.removeprefix(prefix) for name in self.journal.files.names(self.path) if name.startswith(prefix)]
 
-    def _changing_dates(self, replaced: DataFrame, rows: DataFrame, skip_unchanged: bool) -> list[date | None]:
+    def _changing_dates(
+        self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], skip_unchanged: bool
+    ) -> list[date | None]:
+        # This is the one step that sees every stored key, so it moves only hashes. A collision just adds a date.
+        key = F.xxhash64(*keys).alias("_key")
+        replaced = stored.select("*", key).join(rows.select(key), "_key", "left_semi").drop("_key")
         moved = rows.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
         if skip_unchanged:
             moved = moved.groupBy(*rows.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")

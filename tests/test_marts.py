@@ -15,6 +15,7 @@ from tallyhouse.marts.revenue_upkeep import (
     revenue_fact_drift_audit,
 )
 from tallyhouse.marts.snapshots import contact_snapshot_changes, merge_snapshots, snapshot_history_table
+from tallyhouse.staging.contacts import latest_contacts
 from tallyhouse.staging.payments import latest_payments
 from tallyhouse.storage.table import Table
 from tests.rows import contact, payment
@@ -40,7 +41,7 @@ def test_revenue_measures(table):
 
 
 def test_a_refresh_takes_only_what_lies_past_the_high_water_mark(spark, table, tmp_path, out):
-    fact, contacts = fact_table(spark, out), table("contacts_raw", [])
+    fact, contacts = fact_table(spark, out), latest_contacts(table("contacts_raw", []))
     first = [payment("old", "2025-05-01"), payment("moves", "2025-06-01")]
     later = [
         payment("moves", "2025-06-02"),
@@ -69,7 +70,7 @@ def test_a_refresh_takes_only_what_lies_past_the_high_water_mark(spark, table, t
 
 
 def test_a_refresh_that_stopped_after_raising_the_mark_is_completed_by_running_it_again(spark, table, out, monkeypatch):
-    fact, contacts, overwrite = fact_table(spark, out), table("contacts_raw", []), Table._overwrite
+    fact, contacts, overwrite = fact_table(spark, out), latest_contacts(table("contacts_raw", [])), Table._overwrite
     raw = [payment("a"), payment("b", "2025-06-02"), payment("c", "2025-06-03")]
     refresh_fact(fact, table("payments_raw", raw[:1]), contacts)
 

@@ -7,7 +7,7 @@ intervals see :mod:`tallyhouse.marts.customer_history`.
 from __future__ import annotations
 
 from collections.abc import Sequence
-from datetime import date, datetime
+from datetime import UTC, date, datetime
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -89,10 +89,10 @@ def refresh_dimension(table: Table, contacts_raw: DataFrame) -> None:
 
 def _unseen(table: Table, contacts_raw: DataFrame) -> DataFrame:
     """The snapshots after the newest in the dimension, and any later reloads of the older ones."""
-    newest = table.read().agg(*map(F.max, LOAD_STAMPS)).first() if table.exists() else (None, None)
-    if None in newest:
+    last_day, last_load = table.read().agg(*map(F.max, LOAD_STAMPS)).first() if table.exists() else (None, None)
+    if last_day is None:
         return contacts_raw
-    later_day, later_load = (F.col(name) > value for name, value in zip(LOAD_STAMPS, newest, strict=True))
+    later_day, later_load = F.col("_partition_date") > last_day, F.col("_loaded_at") > last_load.astimezone(UTC)
     # As one condition with OR, this would prune neither partitions nor files.
     return contacts_raw.where(later_day).union(contacts_raw.where(~later_day & later_load))
 

@@ -19,6 +19,7 @@ from pathlib import Path
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
+from tallyhouse.operators.calendar import last_value
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.staging.contacts import stage_contacts
 from tallyhouse.staging.payments import stage_payments
@@ -96,8 +97,9 @@ def _build(spark: SparkSession, project: Traversable, model: Model, folder: str)
     is_stored = model.materialized != "view"
     table = Table(spark, folder, model.name, model.partition_by, model.cluster_by)
     if model.materialized == "incremental" and model.high_water_mark and table.exists():
-        [mark] = table.read().agg(F.max(model.high_water_mark)).first()
-        rows = rows if mark is None else rows.where(F.col(model.high_water_mark) > mark)
+        stored = table.read()
+        if not stored.isEmpty():
+            rows = rows.where(F.col(model.high_water_mark) > last_value(stored, model.high_water_mark))
     rows.createOrReplaceTempView(model.name)
     with cached(rows) if is_stored else nullcontext():
         count, *offending = side_by_side(spark, rows.count, *(query("tests", test).count for test in model.tests))

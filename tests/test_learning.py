@@ -86,7 +86,7 @@ def test_a_warehouse_without_history_still_gets_scores(spark, tmp_path, empty_di
         tmp_path, payments_raw=[payment("a", "2025-05-20")], contacts_raw=[contact("c1", "2025-04-30")]
     )
     [row] = job(spark, data_dir).collect()
-    assert None not in row
+    assert None not in tuple(row)
     assert job(spark, empty_dir).isEmpty()
 
 

@@ -128,11 +128,11 @@ def test_a_returning_state_is_one_dimension_row_but_two_history_rows(spark, tmp_
     assert len({row.customer_surrogate_key for row in history}) == 3
 
 
-def test_the_dimension_sees_a_later_reload_of_an_older_snapshot(spark, table, out):
+def test_a_dimension_that_starts_empty_sees_new_snapshots_and_reloads_of_old_ones(spark, table, out):
     dimension = dimension_table(spark, out)
     raw = [contact("c1", JAN, "lead"), contact("c1", FEB, "customer")]
     reload = [contact("c1", JAN, "other", loaded=MAR), contact("forgotten", JAN, loaded=MAR)]
-    for rows in (raw, raw + reload):
+    for rows in ([], raw, raw + reload):
         refresh_dimension(dimension, table("contacts_raw", rows))
     states = dimension.read().select("customer_id", "lifecycle_stage")
     assert sorted(states.collect()) == [("c1", "customer"), ("forgotten", "lead")]

@@ -1,6 +1,7 @@
 """The learned models: held-out accuracy, no leakage, repeatability, and stored models."""
 
 from datetime import date, timedelta
+from functools import partial
 
 import numpy as np
 import pandas as pd
@@ -13,6 +14,7 @@ from tallyhouse.learning.leads import lead_scoring, outcome_dates
 from tallyhouse.learning.payers import churn_prediction, customer_value_prediction, month_ends
 from tallyhouse.learning.segments import MEASURES, customer_segments
 from tallyhouse.learning.training import load_model, score
+from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_table
 from tests.rows import contact, payment, utc
 from tests.support import assert_same_rows, defined_result, write_tables
@@ -32,6 +34,13 @@ POPULATIONS = {
 }
 
 
+@pytest.fixture(scope="module")
+def odd_results(spark, odd_dir):
+    """Each job's result on the odd rows."""
+    results = side_by_side(spark, *(partial(job, spark, odd_dir) for job in POPULATIONS))
+    return {job: result.toArrow() for job, result in zip(POPULATIONS, results, strict=True)}
+
+
 def roc_auc(scores: pd.Series, outcomes: pd.Series) -> float:
     positives, negatives = outcomes.sum(), (~outcomes).sum()
     return (scores.rank()[outcomes].sum() - positives * (positives + 1) / 2) / (positives * negatives)
@@ -65,15 +74,15 @@ def test_leads_are_ranked_well(spark, sample_dir):
 
 
 @pytest.mark.parametrize("job", [*SUPERVISED, customer_segments])
-def test_the_right_customers_are_scored_and_judged(spark, odd_dir, job):
+def test_the_right_customers_are_scored_and_judged(odd_results, odd_dir, job):
     expected = defined_result(odd_dir, POPULATIONS[job])
-    assert_same_rows(job(spark, odd_dir).select(*expected.column_names), expected)
+    assert_same_rows(odd_results[job].select(expected.column_names), expected)
 
 
 @pytest.mark.parametrize("job", SUPERVISED)
-def test_scores_depend_neither_on_later_rows_nor_on_row_order(spark, odd_dir, tmp_path, settings, job):
+def test_scores_depend_neither_on_later_rows_nor_on_row_order(spark, odd_results, odd_dir, tmp_path, settings, job):
     table, column, known = SUPERVISED[job]
-    scores = job(spark, odd_dir).select("customer_id", column).toArrow()
+    scores = odd_results[job].select(["customer_id", column])
     assert scores.num_rows and np.isfinite(scores[column]).all() and pc.min(scores[column]).as_py() >= 0
     settings({"spark.sql.shuffle.partitions": "3"})
     earlier = pq.read_table(f"{odd_dir}/{table}.parquet").filter(known).to_pylist()[::-1]
@@ -85,9 +94,10 @@ def test_a_warehouse_without_history_still_gets_scores(spark, tmp_path, empty_di
     data_dir = write_tables(
         tmp_path, payments_raw=[payment("a", "2025-05-20")], contacts_raw=[contact("c1", "2025-04-30")]
     )
-    [row] = job(spark, data_dir).collect()
+    of_one, of_none = side_by_side(spark, partial(job, spark, data_dir), partial(job, spark, empty_dir))
+    [row] = of_one.collect()
     assert None not in tuple(row)
-    assert job(spark, empty_dir).isEmpty()
+    assert of_none.isEmpty()
 
 
 def test_training_snapshots_are_those_whose_outcome_is_known():

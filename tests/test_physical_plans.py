@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 from tallyhouse.catalog import JOBS_BY_AREA
 from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import lookup
+from tallyhouse.plans.dashboard import dashboard_from_marts
 from tallyhouse.quality.contracts import payments_contract_check
 from tallyhouse.reports.customers import customer_ltv
 from tallyhouse.reports.kpis import daily_net_revenue
@@ -24,10 +25,11 @@ TINY_PARTITIONS = {
     "spark.sql.adaptive.skewJoin.skewedPartitionThresholdInBytes": "16k",
     "spark.sql.shuffle.partitions": "32",
 }
-REPORTS = [job for area in ("Dashboard", "Finance", "Customers", "Marketing") for job in JOBS_BY_AREA[area]]
+AREAS = ("Dashboard", "Finance", "Customers", "Marketing")
+REPORTS_ON_RAW_TABLES = [job for area in AREAS for job in JOBS_BY_AREA[area] if job is not dashboard_from_marts]
 
 
-@pytest.mark.parametrize("job", REPORTS)
+@pytest.mark.parametrize("job", REPORTS_ON_RAW_TABLES)
 def test_reports_need_no_cross_join_python_or_forced_broadcast(spark, odd_dir, settings, job):
     settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
     plan = physical_plan(job(spark, odd_dir))

@@ -1,6 +1,8 @@
 """Every stream gives the batch answer whatever the arrival order, across restarts, and when batches are replayed."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
+from itertools import product
 from pathlib import Path
 from random import Random
 
@@ -9,6 +11,7 @@ import pytest
 from pyspark.errors import StreamingQueryException
 
 from tallyhouse.catalog import JOBS
+from tallyhouse.session import side_by_side
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.monitors import stream_null_rate_monitor, stream_unsettled_payments
 from tallyhouse.streaming.visits import stream_web_sessions
@@ -67,20 +70,28 @@ def test_order_restarts_and_replays_do_not_change_the_result(shuffled_runs, odd_
     assert_same_rows(result, defined_result(odd_dir, name))
 
 
-@pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_web_sessions"])
-@pytest.mark.parametrize("step", ["stage", "_overwrite"], ids=["before the change is noted", "after it"])
-def test_additive_streams_survive_a_stop_in_the_middle_of_a_batch(spark, odd_dir, out, monkeypatch, name, step):
-    proceed = getattr(Table, step)
+def test_additive_streams_survive_a_stop_before_and_after_a_change_is_noted(spark, odd_dir, tmp_path, monkeypatch):
+    cases = list(product(["stream_daily_revenue", "stream_web_sessions"], ["stage", "_overwrite"]))
+    stops_to_come = {(str(tmp_path / name / f"at-{step}"), step) for name, step in cases}
 
-    def stop_on_a_later_batch(table, *arguments):
-        if table.batch_id:
-            raise InterruptedError
-        return proceed(table, *arguments)
+    def stopping_once(step, proceed):
+        def run(table, *arguments):
+            if table.batch_id and (table.folder, step) in stops_to_come:
+                stops_to_come.remove((table.folder, step))
+                raise InterruptedError
+            return proceed(table, *arguments)
 
-    with monkeypatch.context() as patch, pytest.raises(StreamingQueryException, match="InterruptedError"):
-        patch.setattr(Table, step, stop_on_a_later_batch)
-        JOBS[name](spark, odd_dir, output_dir=out)
-    assert_same_rows(JOBS[name](spark, odd_dir, output_dir=out), defined_result(odd_dir, name))
+        return run
+
+    def stop_and_resume(name, step):
+        folder = str(tmp_path / name / f"at-{step}")
+        with pytest.raises(StreamingQueryException, match="InterruptedError"):
+            JOBS[name](spark, odd_dir, output_dir=folder)
+        assert_same_rows(JOBS[name](spark, odd_dir, output_dir=folder), defined_result(odd_dir, name))
+
+    for step in ("stage", "_overwrite"):
+        monkeypatch.setattr(Table, step, stopping_once(step, getattr(Table, step)))
+    side_by_side(spark, *(partial(stop_and_resume, *case) for case in cases))
 
 
 def test_every_payment_row_is_either_appended_or_in_a_rejected_load(spark, shuffled_runs, odd_tables):

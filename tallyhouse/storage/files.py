@@ -17,6 +17,10 @@ class Files:
     def exists(self, path: str) -> bool:
         return self._system.exists(self._path(path))
 
+    def uri(self, path: str) -> str:
+        """A path in full, with its file system, so that it means the same to every process."""
+        return self._system.makeQualified(self._path(path)).toUri().toASCIIString()
+
     def names(self, folder: str) -> list[str]:
         """The sorted names inside a folder; none if it does not exist."""
         if not self.exists(folder):
@@ -31,11 +35,14 @@ class Files:
             stream.close()
 
     def write_text(self, path: str, text: str) -> None:
+        self.write_bytes(path, text.encode())
+
+    def write_bytes(self, path: str, content: bytes) -> None:
         """Create a new file, which appears complete or not at all."""
         draft = f"{path}.{uuid.uuid4().hex}.draft"
         stream = self._system.create(self._path(draft), False)
         try:
-            stream.write(text.encode())
+            stream.write(content)
         finally:
             stream.close()
         self.move(draft, path)
@@ -60,3 +67,7 @@ class OwnFolder(Files):
     def remove(self) -> None:
         """Remove the folder that this object named, with whatever this run wrote into it."""
         self._system.delete(self._path(self.path), True)
+
+    def remove_on_exit(self) -> None:
+        """Have the folder, which must exist by now, removed when the application ends."""
+        self._system.deleteOnExit(self._path(self.path))

@@ -5,12 +5,12 @@ from __future__ import annotations
 import tempfile
 import uuid
 from collections.abc import Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager
 
 from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.session import is_local
+from tallyhouse.session import default_setting, is_local
 from tallyhouse.storage.files import OwnFolder
 
 
@@ -47,17 +47,36 @@ def materialize_counted(rows: DataFrame) -> tuple[DataFrame, int]:
     return materialize(rows.observe(seen, F.count("*").alias("rows"))), seen.get["rows"]
 
 
+def releasing_shuffles(spark: SparkSession) -> AbstractContextManager[None]:
+    """Free each action's shuffle files when it ends, instead of at some later garbage collection."""
+    return default_setting(spark, "spark.sql.classic.shuffleDependency.fileCleanup.enabled", "true")
+
+
+def _written(rows: DataFrame, folder: OwnFolder, partition_by: str | None) -> DataFrame:
+    spark = rows.sparkSession
+    with releasing_shuffles(spark):
+        rows.write.parquet(folder.path, partitionBy=partition_by, compression="zstd")
+    return spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+
+
+def stored(rows: DataFrame) -> DataFrame:
+    """Write ``rows`` to the shared folder, for a result that reads them later. They go when the application ends."""
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
+    try:
+        return _written(rows, folder, None)
+    finally:
+        folder.remove_on_exit()
+
+
 @contextmanager
 def spooled(rows: DataFrame, partition_by: str | None = None) -> Iterator[DataFrame]:
     """Write ``rows`` to the shared folder for the length of a block that reads them several times.
 
     Unlike a cache, this cuts a long lineage, tells Spark the rows' real size, and takes no executor memory.
     """
-    spark = rows.sparkSession
-    folder = OwnFolder(spark, shared_folder(spark))
+    folder = OwnFolder(rows.sparkSession, shared_folder(rows.sparkSession))
     try:
-        rows.write.parquet(folder.path, partitionBy=partition_by)
-        yield spark.read.schema(rows.schema).parquet(folder.path).select(*rows.columns)
+        yield _written(rows, folder, partition_by)
     finally:
         folder.remove()
 

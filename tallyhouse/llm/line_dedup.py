@@ -138,11 +138,15 @@ def _banded_lines(texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
 def _components(texts: DataFrame, lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """``(line, component)`` for the lines that are alike to one with a lesser hash."""
-    with spooled(_shared_buckets(lines)) as members, spooled(_shingle_sets(texts, lines, members, fuzzy)) as sets:
+    with spooled(_shared_buckets(lines)) as members, spooled(_candidates(texts, lines, members)) as candidates:
         most_copied = F.max(F.struct("copies", F.xxhash64("bucket", "line"), "line")).line.alias("other")
         to_pivots = lookup(members, members.groupBy("bucket").agg(most_copied), "bucket").where("line != other")
-        known = connected_components(_verified(to_pivots, sets, fuzzy)).toDF("line", "component")
-        with spooled(_verified(_still_apart(members, known, sets, fuzzy), sets, fuzzy)) as more:
+        known = connected_components(_verified(to_pivots, candidates, fuzzy)).toDF("line", "component")
+        with (
+            spooled(_undecided(_with_component(to_pivots.select("bucket", "line"), known), fuzzy)) as undecided,
+            spooled(_sketches(candidates.join(undecided, "line", "semi"), fuzzy)) as sketches,
+            spooled(_verified(_still_apart(undecided.join(sketches, "line"), fuzzy), candidates, fuzzy)) as more,
+        ):
             return known if more.isEmpty() else connected_components(known.union(more)).toDF("line", "component")
 
 
@@ -158,53 +162,65 @@ def _shared_buckets(lines: DataFrame) -> DataFrame:
     return members.groupBy("bucket", "line").agg(F.count("*").alias("copies"))
 
 
-def _shingle_sets(texts: DataFrame, lines: DataFrame, members: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """``(line, shingles)`` for every candidate, read from one document that holds it."""
-    places = lines.drop("buckets").join(members, "line", "semi").dropDuplicates(["line"])
-    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list("number").alias("numbers"))
+def _candidates(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
+    """``(line, buckets, text)`` for every line that shares a bucket, read from one document that holds it."""
+    places = lines.join(members.select("line").distinct().hint("shuffle_hash"), "line", "semi").dropDuplicates(["line"])
+    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("number", "line", "buckets")).alias("wanted"))
     found = texts.join(wanted.hint("shuffle_hash"), same_document(texts, wanted))
-    split = found.select("numbers", F.split("text", "\n").alias("lines")).selectExpr("lines", "explode(numbers) AS n")
-    wide = split.selectExpr("xxhash64(lines[n]) AS line", "encode(lines[n], 'UTF-32') AS wide")
-    shingles = f"transform(sequence(1, {_last_shingle(fuzzy)}, 4), start -> {_shingle_at('start', fuzzy)})"
-    return wide.selectExpr("line", f"array_distinct({shingles}) AS shingles")
+    split = found.select("wanted", F.split("text", "\n").alias("lines")).selectExpr("lines", "inline(wanted)")
+    return split.selectExpr("line", "buckets", "lines[number] AS text")
 
 
-def _verified(pairs: DataFrame, sets: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+def _shingles(text: str, fuzzy: FuzzyLines) -> str:
+    """A line's distinct shingles. The line is bound to a variable, since a column would be copied for every shingle."""
+    each = f"transform(sequence(1, {_last_shingle(fuzzy)}, 4), start -> {_shingle_at('start', fuzzy)})"
+    return f"array_distinct(transform(array(encode({text}, 'UTF-32')), wide -> {each})[0])"
+
+
+def _verified(pairs: DataFrame, candidates: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The distinct pairs of ``line`` and ``other`` whose exact Jaccard similarity reaches the threshold."""
     distinct = pairs.selectExpr("least(line, other) AS line", "greatest(line, other) AS other").distinct()
-    both = distinct.join(sets, "line").join(sets.toDF("other", "other_shingles"), "other")
-    common, total = F.size(F.array_intersect("shingles", "other_shingles")), F.size("shingles") + F.size("other_shingles")
-    return both.where(common * (1 + fuzzy.threshold) >= total * fuzzy.threshold - 1e-9).select("line", "other")
+    texts = candidates.select("line", "text")
+    both = distinct.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
+    # A generator keeps the optimiser from copying the sets' expressions into each place where the filter names them.
+    sets = f"inline(array(struct({_shingles('text', fuzzy)} AS a, {_shingles('other_text', fuzzy)} AS b)))"
+    common, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
+    alike = common * (1 + fuzzy.threshold) >= total * fuzzy.threshold - 1e-9
+    return both.selectExpr("line", "other", sets).where(alike).select("line", "other")
 
 
-def _still_apart(members: DataFrame, known: DataFrame, sets: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """Pairs that share a bucket but no component, less those that provably are not alike.
-
-    Only the lines outside a bucket's largest component look for partners, in each slice of the bucket.
-    """
-    labelled = _with_component(members, known)
+def _undecided(labelled: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """The lines of the buckets that hold several components, with the ``largest`` of them and the bucket's ``slices``."""
     sizes = labelled.groupBy("bucket", "component").count()
     mixed = sizes.groupBy("bucket").agg(
         F.count("*").alias("components"),
         F.max(F.struct("count", "component")).component.alias("largest"),
         F.ceil(F.sum("count") / fuzzy.slice_lines).alias("slices"),
     )
-    undecided = stored(lookup(labelled, mixed.where("components > 1"), "bucket", how="inner"))
-    sketched = undecided.join(_parities(sets.join(undecided, "line", "semi")), "line")
+    return lookup(labelled, mixed.where("components > 1"), "bucket", how="inner")
+
+
+def _sketches(candidates: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """Each line's number of shingles, and a bitmap of whether it has an odd number of them in each hash class."""
+    shingles = candidates.selectExpr("line", f"explode_outer({_shingles('text', fuzzy)}) AS shingle")
+    word, bit = f"shiftright(shingle, 6) & {_PARITY_WORDS - 1}", "shiftleft(1L, int(shingle & 63))"
+    words = [F.expr(f"bit_xor(if(({word}) = {n}, {bit}, 0L)) AS parity{n}") for n in range(_PARITY_WORDS)]
+    return shingles.groupBy("line").agg(F.count("*").alias("size"), *words).join(candidates.drop("text"), "line")
+
+
+def _still_apart(sketched: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """Pairs that share a bucket but no component, each from its first such bucket, less those provably not alike.
+
+    Only the lines outside a bucket's largest component look for partners, in each slice of the bucket.
+    """
     seeking = sketched.where("component != largest").selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
     sought = sketched.selectExpr("*", "pmod(line, slices) AS slice")
+    first_shared = " ".join(f"WHEN a.buckets[{n}] = b.buckets[{n}] THEN a.buckets[{n}]" for n in range(fuzzy.bands))
     # Each differing parity bit, and any difference in size, takes a shingle that only one of the lines has.
     differing = " + ".join(f"bit_count(a.parity{word} ^ b.parity{word})" for word in range(_PARITY_WORDS))
     allowed = (1 - fuzzy.threshold) / (1 + fuzzy.threshold)
     may_be_alike = f"""
         a.bucket = b.bucket AND a.slice = b.slice AND (b.component = b.largest OR a.component < b.component)
-        AND greatest({differing}, abs(a.size - b.size)) <= (a.size + b.size) * {allowed}D + 1e-9"""
+        AND greatest({differing}, abs(a.size - b.size)) <= (a.size + b.size) * {allowed}D + 1e-9
+        AND CASE {first_shared} END = a.bucket"""
     return seeking.alias("a").join(sought.alias("b"), F.expr(may_be_alike)).selectExpr("a.line", "b.line AS other")
-
-
-def _parities(sets: DataFrame) -> DataFrame:
-    """Each set's size, and a bitmap of whether it has an odd number of shingles in each hash class."""
-    shingles = sets.selectExpr("line", "explode(shingles) AS shingle")
-    word, bit = f"pmod(shiftright(shingle, 6), {_PARITY_WORDS})", "shiftleft(1L, int(shingle & 63))"
-    words = [F.expr(f"bit_xor(if({word} = {n}, {bit}, 0L)) AS parity{n}") for n in range(_PARITY_WORDS)]
-    return shingles.groupBy("line").agg(F.count("*").alias("size"), *words)

@@ -11,21 +11,25 @@ Lines and shingles are known by their 64-bit hashes, and text is shuffled only t
 
 from __future__ import annotations
 
-import random
 from dataclasses import dataclass
+from itertools import batched
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.tables import same_document, text_hash
 from tallyhouse.operators.components import connected_components
+from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.storage.scratch import spooled, stored
 
-# Shingles are hashed this many to a row, which spreads the cost of updating a signature over all of them.
-_SHINGLES_PER_ROW = 32
+# Shingles are hashed this many to a row, which spreads the cost of updating a signature over all of them. With many
+# more, the generated methods have too many arguments for the JVM's optimising compiler.
+_SHINGLES_PER_ROW = 20
+_BORROWING_TRIES = 12
 _PARITY_WORDS = 16
 _DOCUMENT = ["doc_id", "text_hash"]
+_LINE = [*_DOCUMENT, "number", "line"]
 
 
 @dataclass(frozen=True)
@@ -74,7 +78,11 @@ def drop_repeated_lines(docs: DataFrame, fuzzy: FuzzyLines = FuzzyLines()) -> Da
         length = F.length(text).cast(docs.schema["n_chars"].dataType)
         changes["n_chars"] = F.when(removed.isNull(), docs["n_chars"]).otherwise(length)
     columns = [changes.get(name, docs[position]).alias(name) for position, name in enumerate(docs.columns)]
-    return joined.where(removed.isNull() | text.rlike(r"\S")).select(*columns)
+    return joined.where(removed.isNull() | _has_content(text)).select(*columns)
+
+
+def _has_content(text: Column | str) -> Column:
+    return F.regexp_like(text, F.lit(r"\S"))
 
 
 def _without(text: Column, removed: Column) -> Column:
@@ -88,15 +96,23 @@ def _without(text: Column, removed: Column) -> Column:
 def _with_removals(docs: DataFrame, fuzzy: FuzzyLines) -> tuple[DataFrame, Column]:
     """The documents joined to the sorted numbers of the lines that they lose, which are null if there are none."""
     texts = docs.select("doc_id", "text")
-    with spooled(_banded_lines(texts, fuzzy)) as lines:
-        labelled = _with_component(lines.drop("buckets"), _components(texts, lines, fuzzy))
-        place = F.struct(F.isnull("doc_id").alias("has_no_id"), *_DOCUMENT, "number")
-        groups = labelled.groupBy("component").agg(F.min(place).alias("first"), F.count("*").alias("lines"))
-        repeated = lookup(labelled, groups.where("lines > 1"), "component", how="inner").where(place != F.col("first"))
+    with (
+        spooled(_banded_lines(texts, fuzzy)) as lines,
+        spooled(_shared_buckets(lines)) as members,
+        spooled(_contested_places(lines, members)) as places,
+    ):
+        labelled = _with_component(places, _components(texts, members, places, fuzzy))
+        keepers = labelled.groupBy("component").agg(F.min(_place()).alias("kept"))
+        repeated = lookup(labelled, keepers, "component").where(_place() != F.col("kept"))
         removals = stored(repeated.groupBy(*_DOCUMENT).agg(F.sort_array(F.collect_list("number")).alias("removed")))
     return docs.join(removals.hint("shuffle_hash"), same_document(docs, removals), "left"), removals["removed"]
 
 
+def _place() -> Column:
+    """Orders the lines of the corpus."""
+    return F.struct(F.isnull("doc_id").alias("has_no_id"), *_DOCUMENT, "number")
+
+
 def _last_shingle(fuzzy: FuzzyLines) -> str:
     """Where it starts in ``wide``, a line in UTF-32, in which a character is found without counting."""
     return f"greatest(1, length(wide) - {4 * fuzzy.shingle_chars - 1})"
@@ -106,39 +122,43 @@ def _shingle_at(start: str, fuzzy: FuzzyLines) -> str:
     return f"xxhash64(substring(wide, {start}, {4 * fuzzy.shingle_chars}))"
 
 
-def _orderings(fuzzy: FuzzyLines) -> list[list[int]]:
-    """For each band and row, a mask whose exclusive or reorders 32-bit hashes.
-
-    The masks are spread evenly and a band's are far apart, so that different rows tend to pick different shingles.
-    """
-    draws, width = random.Random(0), (1 << 32) // (fuzzy.bands * fuzzy.band_rows)
-    return [
-        [(row * fuzzy.bands + band) * width + draws.randrange(width) for row in range(fuzzy.band_rows)]
-        for band in range(fuzzy.bands)
-    ]
-
-
 def _banded_lines(texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """Every line that is not blank: its place, its hash ``line``, and its bucket in each band."""
     keyed = texts.select("doc_id", text_hash().alias("text_hash"), F.split("text", "\n").alias("lines"))
-    lines = keyed.select(*_DOCUMENT, F.posexplode_outer("lines").alias("number", "text")).where(r"text RLIKE '\\S'")
-    place = [*_DOCUMENT, "number", "line"]
-    wide = lines.selectExpr(*place[:-1], "xxhash64(text) AS line", "encode(text, 'UTF-32') AS wide")
-    runs = wide.selectExpr("*", f"{_last_shingle(fuzzy)} AS last")
+    lines = keyed.select(*_DOCUMENT, F.posexplode_outer("lines").alias("number", "text")).where(_has_content("text"))
+    wide = lines.selectExpr(*_DOCUMENT, "number", "xxhash64(text) AS line", "encode(text, 'UTF-32') AS wide")
+    bands = batched((F.col("signature")[n] for n in range(fuzzy.bands * fuzzy.band_rows)), fuzzy.band_rows)
+    buckets = (F.xxhash64(F.lit(number), *band).alias(f"bucket{number}") for number, band in enumerate(bands))
+    return _signatures(wide, fuzzy).select(*_LINE, *buckets)
+
+
+def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """One-permutation MinHash (Li, Owen and Zhang, 2012): the least shingle hash in each bin of the hash range.
+
+    An empty bin borrows from the first filled one in a fixed random order (Shrivastava, 2017). Two lines then agree in
+    any bin with a probability equal to their Jaccard similarity.
+    """
+    bins = 1 << (fuzzy.bands * fuzzy.band_rows - 1).bit_length()
+    width = (1 << 30) // bins
+    runs = lines.selectExpr("*", f"{_last_shingle(fuzzy)} AS last")
     runs = runs.selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS start")
     hashes = [_shingle_at(f"least(start + {4 * n}, last)", fuzzy) for n in range(_SHINGLES_PER_ROW)]
-    hashed = runs.selectExpr(*place, *(f"shiftrightunsigned({each}, 32) AS h{n}" for n, each in enumerate(hashes)))
+    hashed = runs.selectExpr(*_LINE, *(f"int(shiftrightunsigned({each}, 34)) AS h{n}" for n, each in enumerate(hashes)))
 
-    def least(mask: int) -> str:
-        return f"min(least({', '.join(f'h{n} ^ {mask}L' for n in range(_SHINGLES_PER_ROW))}))"
+    def least_in(number: int) -> str:
+        offsets = ", ".join(f"h{n} ^ {number * width}" for n in range(_SHINGLES_PER_ROW))
+        return f"min(least({width}, {offsets}))"
 
-    buckets = [f"xxhash64({band}, {', '.join(map(least, masks))})" for band, masks in enumerate(_orderings(fuzzy))]
-    return hashed.groupBy(*place).agg(F.expr(f"array({', '.join(buckets)})").alias("buckets"))
+    least = hashed.groupBy(*_LINE).agg(F.expr(f"array({', '.join(map(least_in, range(bins)))}) AS bins"))
+    lenders = ["own", *(f"bins[hash(number, {attempt}) & {bins - 1}]" for attempt in range(_BORROWING_TRIES))]
+    first_filled = f"CASE {' '.join(f'WHEN {each} < {width} THEN {each}' for each in lenders)} ELSE array_min(bins) END"
+    signature = f"if(array_contains(bins, {width}), transform(bins, (own, number) -> {first_filled}), bins)"
+    return least.selectExpr(*_LINE, f"{signature} AS signature")
 
 
-def _components(texts: DataFrame, lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+def _components(texts: DataFrame, members: DataFrame, places: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """``(line, component)`` for the lines that are alike to one with a lesser hash."""
-    with spooled(_shared_buckets(lines)) as members, spooled(_candidates(texts, lines, members)) as candidates:
+    with spooled(_candidates(texts, places)) as candidates:
         most_copied = F.max(F.struct("copies", F.xxhash64("bucket", "line"), "line")).line.alias("other")
         to_pivots = lookup(members, members.groupBy("bucket").agg(most_copied), "bucket").where("line != other")
         known = connected_components(_verified(to_pivots, candidates, fuzzy)).toDF("line", "component")
@@ -156,37 +176,46 @@ def _with_component(lines: DataFrame, components: DataFrame) -> DataFrame:
 
 def _shared_buckets(lines: DataFrame) -> DataFrame:
     """``(bucket, line, copies)`` for the buckets that hold different lines."""
-    entries = lines.select("line", F.explode("buckets").alias("bucket"))
+    entries = lines.select("line", F.explode(F.array(*lines.drop(*_LINE).columns)).alias("bucket"))
     shared = entries.groupBy("bucket").agg((F.min("line") != F.max("line")).alias("is_shared")).where("is_shared")
     members = lookup(entries, shared.hint("shuffle_hash"), "bucket", how="semi")
     return members.groupBy("bucket", "line").agg(F.count("*").alias("copies"))
 
 
-def _candidates(texts: DataFrame, lines: DataFrame, members: DataFrame) -> DataFrame:
-    """``(line, buckets, text)`` for every line that shares a bucket, read from one document that holds it."""
-    places = lines.join(members.select("line").distinct().hint("shuffle_hash"), "line", "semi").dropDuplicates(["line"])
-    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("number", "line", "buckets")).alias("wanted"))
+def _contested_places(lines: DataFrame, members: DataFrame) -> DataFrame:
+    """All places of the lines that repeat or, as ``is_candidate`` says, share a bucket. Other lines simply stay."""
+    marked = lines.selectExpr("line", "false AS is_candidate").union(members.selectExpr("line", "true"))
+    counted = marked.groupBy("line").agg(F.max("is_candidate").alias("is_candidate"), F.count("*").alias("mentions"))
+    contested = counted.where("mentions > 1").drop("mentions")
+    return lookup(lines.select(*_LINE), contested.hint("shuffle_hash"), "line", how="inner")
+
+
+def _candidates(texts: DataFrame, places: DataFrame) -> DataFrame:
+    """``(line, text)`` for every line that shares a bucket, read from one document that holds it."""
+    places = latest_per_key(places.where("is_candidate"), ["line"], [*_DOCUMENT, "number"])
+    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
     found = texts.join(wanted.hint("shuffle_hash"), same_document(texts, wanted))
     split = found.select("wanted", F.split("text", "\n").alias("lines")).selectExpr("lines", "inline(wanted)")
-    return split.selectExpr("line", "buckets", "lines[number] AS text")
+    return split.selectExpr("line", "lines[number] AS text")
 
 
 def _shingles(text: str, fuzzy: FuzzyLines) -> str:
-    """A line's distinct shingles. The line is bound to a variable, since a column would be copied for every shingle."""
+    """A line's shingles, with repeats. It is bound to a variable, since a column would be copied for every shingle."""
     each = f"transform(sequence(1, {_last_shingle(fuzzy)}, 4), start -> {_shingle_at('start', fuzzy)})"
-    return f"array_distinct(transform(array(encode({text}, 'UTF-32')), wide -> {each})[0])"
+    return f"transform(array(encode({text}, 'UTF-32')), wide -> {each})[0]"
 
 
 def _verified(pairs: DataFrame, candidates: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """The distinct pairs of ``line`` and ``other`` whose exact Jaccard similarity reaches the threshold."""
     distinct = pairs.selectExpr("least(line, other) AS line", "greatest(line, other) AS other").distinct()
-    texts = candidates.select("line", "text")
-    both = distinct.join(texts, "line").join(texts.toDF("other", "other_text"), "other")
-    # A generator keeps the optimiser from copying the sets' expressions into each place where the filter names them.
-    sets = f"inline(array(struct({_shingles('text', fuzzy)} AS a, {_shingles('other_text', fuzzy)} AS b)))"
-    common, total = F.size(F.array_intersect("a", "b")), F.size("a") + F.size("b")
-    alike = common * (1 + fuzzy.threshold) >= total * fuzzy.threshold - 1e-9
-    return both.selectExpr("line", "other", sets).where(alike).select("line", "other")
+    both = distinct.join(candidates, "line").join(candidates.toDF("other", "other_text"), "other")
+    shingled = both.selectExpr("line", "other", f"{_shingles('text', fuzzy)} a", f"{_shingles('other_text', fuzzy)} b")
+    # The union is at most the lists' lengths less what they have in common. Where that settles it, it is not formed.
+    needed = f"{fuzzy.threshold}D - 1e-12"
+    alike = f"common / (size(a) + size(b) - common) >= {needed} OR common / size(array_union(a, b)) >= {needed}"
+    # A filter would be pushed below the lists and make them anew in each place where it names them.
+    judged = shingled.selectExpr("*", "size(array_intersect(a, b)) AS common")
+    return judged.selectExpr("line", f"explode(if({alike}, array(other), array())) AS other")
 
 
 def _undecided(labelled: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
@@ -197,30 +226,30 @@ def _undecided(labelled: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
         F.max(F.struct("count", "component")).component.alias("largest"),
         F.ceil(F.sum("count") / fuzzy.slice_lines).alias("slices"),
     )
-    return lookup(labelled, mixed.where("components > 1"), "bucket", how="inner")
+    undecided = lookup(labelled, mixed.where("components > 1"), "bucket", how="inner")
+    return undecided.withColumn("buckets", F.collect_list("bucket").over(Window.partitionBy("line")))
 
 
 def _sketches(candidates: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """Each line's number of shingles, and a bitmap of whether it has an odd number of them in each hash class."""
-    shingles = candidates.selectExpr("line", f"explode_outer({_shingles('text', fuzzy)}) AS shingle")
+    shingles = candidates.selectExpr("line", f"explode(array_distinct({_shingles('text', fuzzy)})) AS shingle")
     word, bit = f"shiftright(shingle, 6) & {_PARITY_WORDS - 1}", "shiftleft(1L, int(shingle & 63))"
     words = [F.expr(f"bit_xor(if(({word}) = {n}, {bit}, 0L)) AS parity{n}") for n in range(_PARITY_WORDS)]
-    return shingles.groupBy("line").agg(F.count("*").alias("size"), *words).join(candidates.drop("text"), "line")
+    return shingles.groupBy("line").agg(F.count("*").alias("size"), *words)
 
 
 def _still_apart(sketched: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """Pairs that share a bucket but no component, each from its first such bucket, less those provably not alike.
+    """Pairs that share a bucket but no component, each from its least such bucket, less those provably not alike.
 
     Only the lines outside a bucket's largest component look for partners, in each slice of the bucket.
     """
     seeking = sketched.where("component != largest").selectExpr("*", "explode(sequence(0, slices - 1)) AS slice")
     sought = sketched.selectExpr("*", "pmod(line, slices) AS slice")
-    first_shared = " ".join(f"WHEN a.buckets[{n}] = b.buckets[{n}] THEN a.buckets[{n}]" for n in range(fuzzy.bands))
     # Each differing parity bit, and any difference in size, takes a shingle that only one of the lines has.
     differing = " + ".join(f"bit_count(a.parity{word} ^ b.parity{word})" for word in range(_PARITY_WORDS))
     allowed = (1 - fuzzy.threshold) / (1 + fuzzy.threshold)
     may_be_alike = f"""
         a.bucket = b.bucket AND a.slice = b.slice AND (b.component = b.largest OR a.component < b.component)
         AND greatest({differing}, abs(a.size - b.size)) <= (a.size + b.size) * {allowed}D + 1e-9
-        AND CASE {first_shared} END = a.bucket"""
+        AND NOT exists(a.buckets, lesser -> lesser < a.bucket AND array_contains(b.buckets, lesser))"""
     return seeking.alias("a").join(sought.alias("b"), F.expr(may_be_alike)).selectExpr("a.line", "b.line AS other")

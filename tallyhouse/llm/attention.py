@@ -19,6 +19,8 @@ from tallyhouse.llm.ragged import Ragged, ranges
 _DISTANCE_SLOPE = 0.5
 _LARGEST_SCORE = np.float32(20)
 _WEIGHT_DECAY = 0.02
+_LEAST_DAMPING = 4
+_ROWS_PER_PRODUCT = 768
 _TINY = np.float32(1e-30)
 
 
@@ -36,8 +38,8 @@ class Shape:
     embedding_rate: float = 0.2
 
     def __post_init__(self):
-        if not 0 < self.stride <= self.context:
-            raise ValueError("the stride must be from 1 to the context length")
+        if self.width % 2 or not 0 < self.stride <= self.context:
+            raise ValueError("the width must be even, and the stride from 1 to the context length")
 
 
 class Windows(NamedTuple):
@@ -66,10 +68,10 @@ def cut_windows(ids: Ragged, shape: Shape, end_id: int) -> Windows:
 
 class _Activations(NamedTuple):
     seen: np.ndarray
-    current: np.ndarray
+    keys: np.ndarray
     queries: np.ndarray
     attention: np.ndarray
-    attention_scale: np.ndarray
+    attention_totals: np.ndarray
     attended: np.ndarray
     hidden: np.ndarray
     odds: np.ndarray
@@ -147,59 +149,75 @@ class Network:
         self.layers = model.weights[self.embeddings.size :]
         distance = np.arange(shape.context - shape.stride, shape.context)[:, None] - np.arange(shape.context)
         self.causal_mask = np.where(distance >= 0, np.exp(-_DISTANCE_SLOPE * np.abs(distance)), 0).astype(np.float32)
+        self.repeats = np.zeros(len(self.embeddings), np.float32)
         self.steps, self.momentum, self.variance = 0, np.zeros_like(self.layers), np.zeros_like(self.layers)
 
     def forward(self, inputs: np.ndarray) -> _Activations:
         """Unnormalised class odds, one column for each of the last ``stride`` positions of each window."""
-        width, stride, context = self.shape.width, self.shape.stride, self.shape.context
         seen = self.embeddings.take(inputs, axis=0)
-        current = seen[:, -stride:].reshape(-1, width)
-        queries = (current @ self.query).reshape(-1, stride, width)
-        scores = queries @ np.ascontiguousarray(seen.mT)
-        attention = np.exp(np.clip(scores, -_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        current = seen[:, -self.shape.stride :]
+        queries = current @ self.query
+        keys = np.ascontiguousarray(seen.mT)
+        scores = queries @ keys
+        attention = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
         attention *= self.causal_mask
-        scale = 1 / (attention.reshape(-1, context) @ np.ones((context, width), np.float32) + _TINY)
-        attended = (attention @ seen).reshape(-1, width) * scale
+        totals = attention @ np.ones(seen.shape[1:], np.float32)
+        attended = attention @ seen
+        attended /= totals
         hidden = current @ self.from_current
         hidden += attended @ self.from_attended
-        np.clip(hidden, 0, np.inf, out=hidden)
-        logits = self.output.T @ hidden.T
+        hidden.clip(0, np.inf, out=hidden)
+        logits = self.output.T @ _flat(hidden).T
         logits -= logits.max(axis=0)
-        return _Activations(seen, current, queries, attention, scale, attended, hidden, np.exp(logits, out=logits))
+        return _Activations(seen, keys, queries, attention, totals, attended, hidden, np.exp(logits, out=logits))
 
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the summed cross-entropy: by each input's embedding, and by the layers."""
-        width, stride = self.shape.width, self.shape.stride
-        seen, current, queries, attention, scale, attended, hidden, by_logit = self.forward(inputs)
+        seen, keys, queries, attention, totals, attended, hidden, by_logit = self.forward(inputs)
         counted = counted.ravel().astype(np.float32)
         by_logit *= counted / by_logit.sum(axis=0)
         by_logit.ravel()[classes.ravel() * len(counted) + np.arange(len(counted))] -= counted
-        by_hidden = by_logit.T @ self.output.T
+        by_logit = by_logit.T.reshape(*classes.shape, -1)
+        by_hidden = by_logit @ self.output.T.copy()
         by_hidden *= hidden > 0
-        by_attended = (by_hidden @ self.from_attended.T) * scale
-        mean = np.einsum("ij,ij->i", by_attended, attended).reshape(-1, stride, 1)
-        by_attended = by_attended.reshape(-1, stride, width)
-        by_score = by_attended @ np.ascontiguousarray(seen.mT)
-        by_score -= mean
+        by_attended = by_hidden @ self.from_attended.T.copy()
+        by_attended /= totals
+        by_score = by_attended @ keys
+        by_score -= (by_attended * attended) @ np.ones(keys.shape[1:], np.float32)
         by_score *= attention
-        by_query = (by_score @ seen).reshape(-1, width)
+        by_query = by_score @ seen
         by_seen = attention.mT @ by_attended
         by_seen += by_score.mT @ queries
-        by_seen[:, -stride:] += (by_hidden @ self.from_current.T + by_query @ self.query.T).reshape(-1, stride, width)
-        by_layer = [current.T @ by_query, current.T @ by_hidden, attended.T @ by_hidden, hidden.T @ by_logit.T]
-        return by_seen, np.concatenate([each.ravel() for each in by_layer])
+        by_current = by_hidden @ self.from_current.T.copy()
+        by_current += by_query @ self.query.T.copy()
+        by_seen[:, -self.shape.stride :] += by_current
+        current = _flat(seen[:, -self.shape.stride :])
+        layers = [(current, by_query), (current, by_hidden), (attended, by_hidden), (hidden, by_logit)]
+        return by_seen, np.concatenate([_by_weights(_flat(read), _flat(by_result)) for read, by_result in layers])
 
     def descend(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> None:
         """One step: AdamW for the layers, and for each embedding clipped descent that is damped by its repeats."""
         tokens = inputs.astype(np.intp)
         by_seen, by_layers = self.gradients(tokens, classes, counted)
-        tokens, width = tokens.ravel(), self.shape.width
-        rates = -self.shape.embedding_rate / (np.bincount(tokens)[tokens].astype(np.float32) + 4)
-        cells = (tokens * width)[:, None] + np.arange(width)
-        changes = np.clip(by_seen, -1, 1, out=by_seen).reshape(-1, width) * rates[:, None]
-        np.add.at(self.embeddings.ravel(), cells.ravel(), changes.ravel())
+        tokens, changes = tokens.ravel(), _flat(by_seen.clip(-1, 1, out=by_seen))
+        self.repeats[tokens] = _LEAST_DAMPING
+        np.add.at(self.repeats, tokens, np.float32(1))
+        changes *= (-self.shape.embedding_rate / self.repeats[tokens])[:, None]
+        # Seen as complex numbers, two components are scattered at once.
+        for column, change in zip(self.embeddings.view(np.complex64).T, changes.view(np.complex64).T, strict=True):
+            np.add.at(column, tokens, change)
         self.steps += 1
         self.momentum += 0.1 * (by_layers - self.momentum)
         self.variance += 0.01 * (by_layers**2 - self.variance)
         spread = np.sqrt(self.variance / (1 - 0.99**self.steps)) + 1e-3
         self.layers -= self.shape.learning_rate * (self.momentum / spread + _WEIGHT_DECAY * self.layers)
+
+
+def _flat(windows: np.ndarray) -> np.ndarray:
+    return windows.reshape(-1, windows.shape[-1])
+
+
+def _by_weights(read: np.ndarray, by_result: np.ndarray) -> np.ndarray:
+    """A layer's gradient, in products small enough for BLAS to compute them without first copying the operands."""
+    blocks = (slice(start, start + _ROWS_PER_PRODUCT) for start in range(0, len(read), _ROWS_PER_PRODUCT))
+    return sum(read[block].T @ by_result[block] for block in blocks).ravel()

@@ -7,15 +7,17 @@ import os
 from array import array
 from collections.abc import Callable
 from functools import lru_cache
-from itertools import batched
+from itertools import pairwise
 from pathlib import Path
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 import tiktoken
 from tokenizers import Tokenizer
 
 from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.terms import Words
 
 # The published pattern that cuts a text into the pieces that byte-level BPE vocabularies encode separately.
 SPLIT_PATTERN = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
@@ -25,8 +27,8 @@ _MAY_START_WHITE_SPACE = np.isin(np.arange(256), [*range(0x21), 0xC2, 0xE1, 0xE2
 
 TEXT_BYTES_PER_CALL = 4 << 20
 
-_REMEMBERED_WORDS = 1 << 19
-_LONGEST_REMEMBERED = 32
+_REMEMBERED_BYTES = 16 << 20
+_SLOT_BITS = 23
 _WORDS_PER_CALL = 64
 
 
@@ -45,7 +47,7 @@ class Subwords:
     """Encodes texts exactly as the vocabulary's own library does. Special tokens in a text are ordinary text.
 
     The split pattern always starts a new piece at a space that something other than white space follows. Texts are cut
-    there into words, and the library sees only the words that this worker has not met yet.
+    there into words, and the library sees only the words that this worker has not met lately.
     """
 
     def __init__(self, encode: Callable[[str], list[int]], tokens: list[bytes] | list[str]):
@@ -53,7 +55,8 @@ class Subwords:
         self.dtype = np.dtype("<u2" if len(tokens) < 1 << 16 else "<u4")
         self._encode = encode
         self._token_bytes = np.array([len(token) for token in tokens])
-        self._known: dict[bytes, bytes] = {}
+        self._known = self._known_ids = pa.array([b""], pa.binary())
+        self._known_at = np.zeros(1 << _SLOT_BITS, np.int32)
 
     @property
     def begins_with_space(self) -> np.ndarray:
@@ -70,33 +73,33 @@ class Subwords:
         starts_word[spaces[_MAY_START_WHITE_SPACE[text.values[spaces + 1]]]] = False
         words, offsets = text.split(starts_word)
         distinct = words.to_binary().dictionary_encode()
-        ids = self._word_ids(distinct.dictionary).take(distinct.indices).joined(offsets)
+        ids = Ragged.of_binary(self._word_ids(distinct.dictionary).take(distinct.indices), self.dtype).joined(offsets)
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
-    def _word_ids(self, distinct: pa.Array) -> Ragged:
-        words = distinct.to_numpy(zero_copy_only=False)
-        encoded = np.array(list(map(self._known.get, words)), object)
-        new = np.flatnonzero(~encoded.astype(bool))
-        encoded[new] = self._encode_words(words[new].tolist()).to_binary().to_numpy(zero_copy_only=False)
-        if len(self._known) >= _REMEMBERED_WORDS and len(new) > max(0.8 * len(words), 1000):
-            self._known.clear()
-        if len(self._known) < _REMEMBERED_WORDS:
-            short = new[Ragged.of_binary(distinct).lengths[new] <= _LONGEST_REMEMBERED]
-            self._known.update(zip(words[short], encoded[short], strict=True))
-        return Ragged.of_binary(pa.array(encoded, pa.large_binary()), self.dtype)
-
-    def _encode_words(self, words: list[bytes]) -> Ragged:
+    def _word_ids(self, words: pa.Array) -> pa.Array:
+        """The ids of distinct words. A hash says where a known word would be, and a comparison whether it is."""
+        if self._known.nbytes > _REMEMBERED_BYTES:
+            # The words that were met first are mostly the common ones.
+            self._known, self._known_ids = (each[: len(each) // 4 + 1] for each in (self._known, self._known_ids))
+        slots = Words.whole(Ragged.of_binary(words)).hashes().values >> 64 - _SLOT_BITS
+        at = np.minimum(self._known_at[slots], len(self._known) - 1)
+        new = np.flatnonzero(pc.not_equal(self._known.take(at), words))
+        self._known_at[slots[new]] = at[new] = len(self._known) + np.arange(len(new))
+        new_ids = self._encode_words(Ragged.of_binary(words.take(new))).to_binary()
+        self._known = pa.concat_arrays([self._known, words.take(new)])
+        self._known_ids = pa.concat_arrays([self._known_ids, new_ids])
+        return self._known_ids.take(at)
+
+    def _encode_words(self, words: Ragged) -> Ragged:
         """Words that begin at a cut are encoded many to a call, and told apart again by their tokens' lengths."""
-        ids = array("I")
-        text = Ragged.of_binary(pa.array(words, pa.large_binary()))
-        second = text.values[np.minimum(text.offsets[:-1] + 1, text.offsets[1:] - 1)]
-        stands_alone = (text.values[text.offsets[:-1]] != ord(" ")) | _MAY_START_WHITE_SPACE[second]
-        breaks = [0, *np.flatnonzero(stands_alone).tolist(), len(words)]
-        for start, stop in zip(breaks, breaks[1:], strict=False):
-            for run in batched(words[start:stop], _WORDS_PER_CALL):
-                ids.extend(self._encode(b"".join(run).decode()))
-        values = np.array(ids, self.dtype)
-        return Ragged(values, np.searchsorted(np.cumsum(self._token_bytes[values]), text.offsets, "right"))
+        starts, text, ids = words.offsets[:-1], words.values.tobytes(), array("I")
+        second = words.values[np.minimum(starts + 1, words.offsets[1:] - 1)]
+        starts_call = (words.values[starts] != ord(" ")) | _MAY_START_WHITE_SPACE[second]
+        starts_call[::_WORDS_PER_CALL] = True
+        for start, stop in pairwise([*starts[starts_call].tolist(), len(text)]):
+            ids.fromlist(self._encode(text[start:stop].decode()))
+        values = np.frombuffer(ids, np.uintc).astype(self.dtype)
+        return Ragged(values, np.searchsorted(np.cumsum(self._token_bytes[values]), words.offsets, "right"))
 
 
 @lru_cache(maxsize=1)

@@ -43,8 +43,12 @@ class Words:
         in_word = (byte - np.uint8(ord("a")) < 26) | (byte - np.uint8(ord("0")) < 10) | (byte >= 0x80)
         edges = np.flatnonzero(np.diff(in_word, prepend=False))
         starts = edges[0::2].copy()
-        overlapping = np.ndarray(max(len(byte) - 7, 0), "<u8", byte, strides=1)
-        return cls(overlapping, starts, edges[1::2] - starts, np.searchsorted(starts, text.offsets))
+        return cls(_overlapping(byte), starts, edges[1::2] - starts, np.searchsorted(starts, text.offsets))
+
+    @classmethod
+    def whole(cls, rows: Ragged) -> Words:
+        """Take each row of bytes, as it is, for one word."""
+        return cls(_overlapping(np.pad(rows.values, (0, 8))), rows.offsets[:-1], rows.lengths, np.arange(len(rows) + 1))
 
     def _load(self, starts: np.ndarray, lengths: np.ndarray, most: int = 8) -> np.ndarray:
         return self.eight_bytes_at[starts] & _LOW_BYTES[np.minimum(lengths, most)]
@@ -65,3 +69,8 @@ class Words:
         longer = np.flatnonzero(self.lengths > length)
         stems = self._load(self.starts[longer], self.lengths[longer], length)
         return Ragged(mix(~stems), np.searchsorted(longer, self.offsets))
+
+
+def _overlapping(padded: np.ndarray) -> np.ndarray:
+    """View bytes as the 64-bit numbers that start at each of them."""
+    return np.ndarray(max(len(padded) - 7, 0), "<u8", padded, strides=1)

@@ -1,9 +1,14 @@
 """JSON as Spark variants, which tell an absent key from a null and a number from a quoted number."""
 
+import uuid
+from collections.abc import Callable
+
 from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 _JSON_WHITE_SPACE = " \t\r\n"
+# Follows the text inside a wrapper. It is drawn at random, so that no text can imitate it.
+_SENTINEL = f"end_{uuid.uuid4().hex}"
 
 # How Spark's name for a variant's type begins -> the kind of JSON value it is.
 _KINDS = {
@@ -21,12 +26,21 @@ _KINDS = {
 def parse_object(text: Column, as_type: str = "variant") -> Column:
     """Read text that is one JSON object as ``as_type``; any other text gives null.
 
-    Spark stops reading at the end of the first value, so the text is parsed inside a wrapper, which turns
-    anything that trails the object into a syntax error.
+    Spark stops reading at the end of the first value. So the text is parsed as the first item of a list, and counts
+    only if the sentinel after it comes out as the second.
     """
-    wrapped = F.try_parse_json(F.concat(F.lit('[{"value":'), text, F.lit("}]")))
+
+    def unwrap(wrapper: Column) -> Column:
+        is_alone = F.try_variant_get(wrapper, "$[1]", "string") == _SENTINEL
+        return F.when(is_alone, F.try_variant_get(wrapper, "$[0]", as_type))
+
     opens_object = F.ltrim(text, F.lit(_JSON_WHITE_SPACE)).startswith("{")
-    return F.when(opens_object, F.try_variant_get(wrapped, "$[0].value", as_type))
+    return F.when(opens_object, _once(F.try_parse_json(F.concat(F.lit("["), text, F.lit(f',"{_SENTINEL}"]'))), unwrap))
+
+
+def _once(value: Column, use: Callable[[Column], Column]) -> Column:
+    """Passing a value through a lambda evaluates it once, however often it is used."""
+    return F.transform(F.array(value), use)[0]
 
 
 def parse_struct(text: Column, fields: str) -> Column:
@@ -36,15 +50,15 @@ def parse_struct(text: Column, fields: str) -> Column:
     that it has any complaint about is read again as a variant, where such a value only becomes null.
     """
     strictly = {"allowSingleQuotes": "false", "allowNonNumericNumbers": "false", "columnNameOfCorruptRecord": "refused"}
-    wrapped = F.concat(F.lit('{"wrapper":[{"value":'), text, F.lit("}]}"))
-    quick = F.from_json(wrapped, f"wrapper array<struct<value struct<{fields}>>>, refused string", strictly)
+    wrapped = F.concat(F.lit(f'{{"{_SENTINEL}":['), text, F.lit(f',{{"{_SENTINEL}":true}}]}}'))
+    schema = f"{_SENTINEL} array<struct<{fields}, {_SENTINEL} boolean>>, refused string"
 
     def settle(attempt: Column) -> Column:
-        careful = parse_object(text, f"struct<{fields}>")
-        return F.when(attempt["refused"].isNull(), F.get(attempt["wrapper"], 0)["value"]).otherwise(careful)
+        value, after = (F.get(attempt[_SENTINEL], position) for position in (0, 1))
+        quick = F.when(after[_SENTINEL], value.dropFields(_SENTINEL))
+        return F.when(attempt["refused"].isNull(), quick).otherwise(parse_object(text, f"struct<{fields}>"))
 
-    # Passing the attempt through a lambda evaluates it once, however often it is used.
-    return F.transform(F.array(quick), settle)[0]
+    return _once(F.from_json(wrapped, schema, strictly), settle)
 
 
 def parse_fields(text: Column) -> Column:

@@ -26,6 +26,12 @@ NOT_OBJECTS = [
     '{"a": 1}}',
     '{"a": 1}{"a": 2}',
     '{"a": 1},{"a": 2}',
+    '{"a":1},"b":2',
+    '{"a":1}}] junk',
+    '{"a":1}] junk',
+    '{"a":1}]} junk',
+    '{"a":1}}]} junk',
+    '{"data":[{"id":"a"}]},"has_more":true',
     "{'a': 1}",
     "{a: 1}",
     '{"a": NaN}',

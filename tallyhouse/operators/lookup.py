@@ -1,8 +1,10 @@
-"""Many-to-one joins whose hot keys can be split."""
+"""Many-to-one joins whose hot keys can be split, and finding a few keys in a large table."""
 
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
+_FILTER_WORDS = 1 << 22
+
 
 def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left") -> DataFrame:
     """Join ``rows`` to a ``dimension`` that has at most one row per key.
@@ -17,3 +19,23 @@ def lookup(rows: DataFrame, dimension: DataFrame, *keys: str, how: str = "left")
         dimension.withColumn("_key_hash", key_hash), [*keys, "_key_hash"], how
     )
     return joined.drop("_key_hash")
+
+
+def matching(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """The ``stored`` rows whose non-null keys occur in ``wanted``, without shuffling the others."""
+    likely = prefiltered(stored, wanted, *keys)
+    return lookup(likely, wanted.select(*keys).distinct(), *keys, how="semi").select(*stored.columns)
+
+
+def prefiltered(stored: DataFrame, wanted: DataFrame, *keys: str) -> DataFrame:
+    """All ``stored`` rows whose keys occur in ``wanted``, and some others, with no shuffle of the stored rows.
+
+    The wanted keys are folded into a blocked Bloom filter, of which only the words in use are broadcast. There are at
+    most four million of those however many keys are wanted. With 20 million keys, about 2% of the other rows pass.
+    """
+    hashed = f"xxhash64({', '.join(f'`{key}`' for key in keys)})"
+    word = F.expr(f"shiftright({hashed}, 12) & {_FILTER_WORDS - 1}")
+    bits = F.expr(f"shiftleft(1L, int({hashed} & 63)) | shiftleft(1L, int(shiftright({hashed}, 6) & 63))")
+    words = wanted.groupBy(word.alias("_word")).agg(F.bit_or(bits).alias("_bits"))
+    is_in_filter = (word == F.col("_word")) & (F.col("_bits").bitwiseAND(bits) == bits)
+    return stored.join(F.broadcast(words), is_in_filter, "semi")

@@ -38,25 +38,33 @@ def follow_chains(
 
 
 def _walk_in_rows(links: DataFrame, keys: Sequence[str], node: str, successor: str, start: str) -> DataFrame:
-    """Gather each chain into an array and walk it, keeping the path as a list of array indexes."""
+    """Gather each chain into an array, resolve its successors to indexes once, and double the path until it is whole."""
     details = F.struct(*(name for name in links.columns if name not in keys))
     chains = links.groupBy(*keys).agg(F.collect_list(details).alias("_chain"))
     chain = F.col("_chain")
 
-    def index_of(name: Column) -> Column:
-        return F.nullifzero(F.array_position(chain[node], name).cast("int"))
+    def first_step(nodes: Column) -> Column:
+        def index_of(name: Column) -> Column:
+            return F.nullifzero(F.array_position(nodes, name).cast("int"))
 
-    def step(path: Column, _: Column) -> Column:
-        here = F.try_element_at(chain, F.element_at(path, -1))
-        return F.concat(path, F.array(index_of(here[successor])))
+        jumps = F.transform(chain[successor], index_of)
+        return F.struct(F.array(index_of(F.lit(start))).alias("path"), jumps.alias("jumps"))
 
-    def numbered(path: Column) -> Column:
+    def double(walk: Column, _: Column) -> Column:
+        def jumped(indexes: Column) -> Column:
+            return F.transform(indexes, lambda index: F.try_element_at(walk.jumps, index))
+
+        return F.struct(F.concat(walk.path, jumped(walk.path)).alias("path"), jumped(walk.jumps).alias("jumps"))
+
+    def numbered(walk: Column) -> Column:
         return F.transform(
-            chain, lambda link, at: link.withField("position", F.nullifzero(F.array_position(path, at + 1)))
+            chain, lambda link, at: link.withField("position", F.nullifzero(F.array_position(walk.path, at + 1)))
         )
 
-    # One step per link reaches everything. Past the end the path grows by nulls, and in a loop by repeats.
-    return chains.select(*keys, F.inline(F.aggregate(chain, F.array(index_of(F.lit(start))), step, numbered)))
+    # As many steps as links reach everything. Past the end the path grows by nulls, and in a loop by repeats.
+    doublings = F.array_repeat(F.lit(0), F.length(F.bin(F.size(chain) - 1)))
+    walk = F.transform(F.array(chain[node]), first_step)[0]
+    return chains.select(*keys, F.inline(F.aggregate(doublings, walk, double, numbered)))
 
 
 def _rank_by_doubling(links: DataFrame, keys: Sequence[str], node: str, successor: str, start: str) -> DataFrame:

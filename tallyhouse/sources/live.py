@@ -8,6 +8,7 @@ log already holds in part goes on from its last recorded page.
 from __future__ import annotations
 
 import json
+import logging
 import os
 import time
 import uuid
@@ -16,24 +17,29 @@ from dataclasses import dataclass
 from datetime import date, timedelta
 from http import HTTPStatus
 from http.client import HTTPException
-from itertools import batched
+from itertools import batched, islice
 from urllib.error import HTTPError
 from urllib.parse import urlencode
 from urllib.request import Request, urlopen
 
 import pyarrow as pa
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.pandas.types import to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import midnight, utc_now
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.lookup import matching
 from tallyhouse.session import prepare, small_frame
 from tallyhouse.sources.declarations import CONTACT_PROPERTIES, CONTACTS, PAYMENTS, PagedSource
 from tallyhouse.sources.paging import DEFAULT_POLICY, FIRST_CURSOR, PULL, PageLog, RetryPolicy
 from tallyhouse.sources.tables import SCHEMAS
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.scratch import materialize
+from tallyhouse.workers import ship_library
+
+log = logging.getLogger(__name__)
 
 PAGE_SIZE = 100
 TIMEOUT_SECONDS = 30
@@ -100,24 +106,28 @@ class Fetcher:
     Attributes:
         connections: How many tasks fetch at once.
         requests_per_second: The limit for all connections together; each keeps to its share.
+        requests_per_commit: How many requests a connection makes before all that was fetched is committed to the log.
+            No more than these are repeated after a lost task or a stopped job.
     """
 
     endpoints: Sequence[Endpoint]
     policy: RetryPolicy = DEFAULT_POLICY
     connections: int = 8
     requests_per_second: float = 10.0
+    requests_per_commit: int = 2000
     api_key: Callable[[str, str], str] = key_from_environment
     get: Callable[[str, str], Answer] = http_get
     sleep: Callable[[float], None] = time.sleep
 
     def fetch(self, pending: DataFrame) -> DataFrame:
-        """Carry on the :func:`pending_pulls`, and return their new responses."""
+        """Carry on the :func:`pending_pulls` as far as one commit goes, and return their new responses."""
+        ship_library(pending.sparkSession)
         schema = StructType.fromDDL(SCHEMAS["api_responses"])
         arrow_schema = to_arrow_schema(schema)
 
         def fetch_partition(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
             responses = (response for batch in batches for pull in batch.to_pylist() for response in self.walk(pull))
-            for some in batched(responses, _RESPONSES_PER_BATCH):
+            for some in batched(islice(responses, self.requests_per_commit), _RESPONSES_PER_BATCH):
                 yield pa.RecordBatch.from_pylist(some, arrow_schema)
 
         lanes = pending.repartition(self.connections, *PULL).sortWithinPartitions("pull_id")
@@ -126,11 +136,10 @@ class Fetcher:
     def walk(self, pull: Mapping) -> Iterator[dict]:
         """Request one pull's pages until it ends or fails, yielding a log row for every attempt."""
         endpoint = next(each for each in self.endpoints if each.source.name == pull["source_name"])
-        api_key = self.api_key(pull["source_name"], pull["account"])
         cursor, attempt, visited = pull["request_cursor"], pull["attempt"], set()
         while attempt <= self.policy.max_attempts:
             self.sleep(self.connections / self.requests_per_second)
-            status, body = self.get(endpoint.page_url(pull["run_date"], cursor), api_key)
+            status, body = self._request(pull, endpoint.page_url(pull["run_date"], cursor))
             request = {**pull, "request_cursor": cursor, "attempt": attempt}
             yield {**request, "http_status": status, "fetched_at": utc_now(), "response_body": body}
             if status != HTTPStatus.OK:
@@ -142,6 +151,14 @@ class Fetcher:
             if not cursor or cursor in visited:
                 return
 
+    def _request(self, pull: Mapping, url: str) -> Answer:
+        """An error counts as a failed attempt of this pull alone. Only its type is kept, since it may quote a key."""
+        try:
+            return self.get(url, self.api_key(pull["source_name"], pull["account"]))
+        except Exception as error:
+            log.warning("a request for account %s raised %s", pull["account"], type(error).__name__)
+            return None, type(error).__name__
+
 
 def _next_cursor(source: PagedSource, body: str | None) -> str | None:
     try:
@@ -158,13 +175,13 @@ def plan_pulls(accounts: DataFrame, start: date, end: date) -> DataFrame:
     return dated.withColumn("pull_id", F.xxhash64("source_name", "account", "run_date"))
 
 
-def pending_pulls(pulls: DataFrame, log: PageLog, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
+def pending_pulls(pulls: DataFrame, pages: PageLog, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """The ``pulls`` with work left, each with the ``request_cursor`` and ``attempt`` at which it goes on.
 
     Finished pulls have none, and neither have those that failed for good. Allow more attempts to revive a pull that
     ran out of them.
     """
-    last_reached = latest_per_key(log.cursors.where("position IS NOT NULL"), PULL, ["position"])
+    last_reached = latest_per_key(pages.cursors.where("position IS NOT NULL"), PULL, ["position"])
     has_page = F.isnotnull("page_attempt")
     unanswered = F.coalesce("request_cursor", F.lit(FIRST_CURSOR))
     resumed = pulls.join(last_reached, list(PULL), "left").select(
@@ -174,18 +191,20 @@ def pending_pulls(pulls: DataFrame, log: PageLog, policy: RetryPolicy = DEFAULT_
     )
     can_go_on = F.isnotnull("request_cursor") & (F.col("attempt") <= policy.max_attempts)
     # A next cursor that already has its page is a loop.
-    answered = log.cursors.where(has_page).select(*PULL, "request_cursor")
+    answered = pages.cursors.where(has_page).select(*PULL, "request_cursor")
     return resumed.where(can_go_on).join(answered, [*PULL, "request_cursor"], "left_anti")
 
 
-def record_responses(responses: DataFrame, log_path: str) -> None:
-    """Add responses to the log, in folders of their own.
+def record_responses(responses: DataFrame, log_path: str) -> int:
+    """Add responses to the log, in folders of their own, and count them.
 
     A plain append shares its temporary folder with earlier jobs, and would also commit what a killed one left there.
     """
-    writer = responses.withColumn("fetch", F.lit(f"run-{uuid.uuid4().hex}")).write
-    writer = writer.option("partitionOverwriteMode", "dynamic")
+    recorded = Observation()
+    named = responses.withColumn("fetch", F.lit(f"run-{uuid.uuid4().hex}"))
+    writer = named.observe(recorded, F.count("*").alias("rows")).write.option("partitionOverwriteMode", "dynamic")
     writer.parquet(log_path, mode="overwrite", partitionBy=["run_date", "source_name", "fetch"])
+    return recorded.get["rows"]
 
 
 def extract_live(pulls: DataFrame, log_path: str, fetcher: Fetcher) -> DataFrame:
@@ -194,12 +213,18 @@ def extract_live(pulls: DataFrame, log_path: str, fetcher: Fetcher) -> DataFrame
     Files(spark, log_path).make_folder(log_path)
     first, last = pulls.agg(F.min("run_date"), F.max("run_date")).first()
 
-    def recorded() -> PageLog:
+    def recorded() -> DataFrame:
         responses = spark.read.schema(SCHEMAS["api_responses"]).parquet(log_path)
-        return PageLog(responses.where(F.col("run_date").between(first, last)), sources, fetcher.policy)
+        return responses.where(F.col("run_date").between(first, last))
 
-    record_responses(fetcher.fetch(pending_pulls(pulls, recorded(), fetcher.policy)), log_path)
-    return recorded().source_days()
+    responses, fetched = recorded(), fetcher.requests_per_commit
+    # With fewer responses than one connection may fetch, no connection can have been cut short.
+    while fetched >= fetcher.requests_per_commit:
+        pending = materialize(pending_pulls(pulls, PageLog(responses, sources, fetcher.policy), fetcher.policy))
+        fetched = record_responses(fetcher.fetch(pending), log_path)
+        pulls = pending.select(*pulls.columns)
+        responses = matching(recorded(), pulls, *PULL)
+    return PageLog(recorded(), sources, fetcher.policy).source_days()
 
 
 def fetch_from_services(
@@ -211,11 +236,14 @@ def fetch_from_services(
     start: date,
     end: date,
     accounts: Sequence[str] = ("main",),
+    connections: int = 8,
     requests_per_second: float = 10.0,
+    requests_per_commit: int = 2000,
     lookback_days: int = 0,
 ) -> DataFrame:
     """Pull a range of days from the live payment and CRM services into ``api_responses`` in the data folder."""
     endpoints = [payments_endpoint(payments_url, lookback_days), contacts_endpoint(contacts_url)]
     named = [(endpoint.source.name, account) for endpoint in endpoints for account in accounts]
     pulls = plan_pulls(small_frame(spark, named, "source_name string, account string"), start, end)
-    return extract_live(pulls, f"{data_dir}/api_responses", Fetcher(endpoints, requests_per_second=requests_per_second))
+    fetcher = Fetcher(endpoints, DEFAULT_POLICY, connections, requests_per_second, requests_per_commit)
+    return extract_live(pulls, f"{data_dir}/api_responses", fetcher)

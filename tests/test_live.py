@@ -103,6 +103,34 @@ def test_executors_fetch_a_range_of_days_once(spark, out):
     assert sorted(row.payment_id for row in ingest_payments(spark, out).collect()) == sorted(["x", "xx", "y", "yy"] * 3)
 
 
+def test_a_raising_account_fails_alone_and_a_stopped_fetch_repeats_no_committed_request(spark, tmp_path, monkeypatch):
+    requests, record, commits = tmp_path / "requests", live.record_responses, iter(range(1))
+
+    def get(url, api_key):
+        after = dict(parse_qsl(urlsplit(url).query)).get("starting_after", "")
+        with requests.open("a") as sent:
+            sent.write(f"{api_key}:{after}\n")
+        return 200, json.dumps({"data": [{"id": f"{after}+"}], "has_more": len(after) < 2})
+
+    def stop_after_one_commit(responses, log_path):
+        if next(commits, None) is None:
+            raise InterruptedError
+        return record(responses, log_path)
+
+    def api_key(_, account):
+        return {"x": "x", "y": "y"}[account]
+
+    fetcher = Fetcher(ENDPOINTS[:1], connections=1, requests_per_commit=4, api_key=api_key, get=get, sleep=lambda _: 0)
+    accounts = small_frame(spark, [("payments", name) for name in "xyz"], "source_name string, account string")
+    pulls, log_path = plan_pulls(accounts, DAY, DAY), f"{tmp_path}/api_responses"
+    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
+        patch.setattr(live, "record_responses", stop_after_one_commit)
+        extract_live(pulls, log_path, fetcher)
+    assert spark.read.parquet(log_path).count() == 4
+    assert extract_live(pulls, log_path, fetcher).select("pulls", "failed_pulls").collect() == [(3, 1)]
+    assert sorted(requests.read_text().split()) == ["x:", "x:+", "x:++", "y:", "y:+", "y:++"]
+
+
 def test_http_failures_become_log_entries(monkeypatch):
     monkeypatch.setenv("PAYMENTS_API_KEY_MAIN", "made-up-key")
     outcomes, requests = [HTTPError("", 429, "", {}, io.BytesIO(b"slow down")), TimeoutError()], []

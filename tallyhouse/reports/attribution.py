@@ -2,26 +2,20 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
-
-import numpy as np
-from pyspark.sql import DataFrame, Row, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-from tallyhouse.functions.money import or_zero, total
+from tallyhouse.functions.money import or_zero, ratio, total
 from tallyhouse.functions.times import DAY, plus_seconds
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
+from tallyhouse.operators.absorbing import solve_chain
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.operators.running import next_row, sum_so_far, with_running
-from tallyhouse.session import small_frame
 from tallyhouse.staging.activity import read_web_events
 from tallyhouse.staging.contacts import OTHER_CHANNEL
+from tallyhouse.storage.scratch import materialize
 
 UNATTRIBUTED = "unattributed"
-MAX_CHAIN_CHANNELS = 2000
-
-_REMOVAL_EFFECTS = """
-    channel string, journeys bigint, base_probability double, removal_effect double, attributed_conversions double"""
 
 # The order of a timeline's entries within one instant, which makes both ends of a window inclusive.
 _OPENS, _TOUCH, _CLOSES = 0, 1, 2
@@ -128,46 +122,24 @@ def journey_steps(events: DataFrame) -> DataFrame:
 def removal_effects(events: DataFrame) -> DataFrame:
     """Model journeys as a first-order Markov chain and measure each channel by the effect of removing it.
 
-    Spark counts the transitions; only the matrix of counts between channels is collected and solved.
+    Removing a channel loses the journeys that ever reach it, times the chance of converting from there. The model
+    visits each channel as often as the data did, so those journeys are its steps over its visits per journey.
     """
     steps = journey_steps(events)
-    channels = steps.groupBy("channel").agg(
-        F.count_distinct("visitor_id").alias("journeys"),
-        F.count("*").alias("visits"),
-        F.count_if(F.isnull("next_channel") & F.col("converts")).alias("conversions"),
+    won = F.count_if(F.isnull("next_channel") & F.col("converts")).alias("won")
+    moves = steps.groupBy(F.col("channel").alias("state"), F.col("next_channel").alias("next_state"))
+    moves = materialize(moves.agg(F.count("*").alias("count"), won))
+    journeys, conversions = moves.selectExpr("sum(if(next_state IS NULL, count, 0))", "sum(won)").first()
+    channels = steps.groupBy("channel").agg(F.count_distinct("visitor_id").alias("journeys"), F.count("*").alias("steps"))
+    solved = channels.join(solve_chain(moves).withColumnRenamed("state", "channel"), "channel")
+    losses = materialize(solved.selectExpr("channel", "journeys", "steps / visits * wins AS lost"))
+    return losses.select(
+        "channel",
+        "journeys",
+        ratio(F.lit(conversions), F.lit(journeys)).alias("base_probability"),
+        or_zero(ratio("lost", F.lit(conversions))).alias("removal_effect"),
+        or_zero(ratio("lost", losses.agg(F.sum("lost")).scalar()) * F.lit(conversions)).alias("attributed_conversions"),
     )
-    states = channels.orderBy("channel").limit(MAX_CHAIN_CHANNELS + 1).collect()
-    if len(states) > MAX_CHAIN_CHANNELS:
-        raise ValueError(f"journeys pass through more than {MAX_CHAIN_CHANNELS} channels; group them first")
-    moves = steps.where("next_channel IS NOT NULL").groupBy("channel", "next_channel").count().collect()
-    base, effects = _solve_chain(states, moves)
-    conversions = sum(state.conversions for state in states)
-    attributed = effects * (conversions / effects.sum() if conversions else 0.0)
-    results = zip(states, effects.tolist(), attributed.tolist(), strict=True)
-    rows = [(state.channel, state.journeys, base, effect, share) for state, effect, share in results]
-    return small_frame(events.sparkSession, rows, _REMOVAL_EFFECTS)
-
-
-def _solve_chain(states: Sequence[Row], moves: Sequence[Row]) -> tuple[float, np.ndarray]:
-    """The chance of converting, and for each channel the share of that chance which passes through it.
-
-    With the fundamental matrix of expected visits, one inversion serves all channels: removing a channel loses the
-    chance of ever reaching it times the chance of converting from there.
-    """
-    visits, conversions = (np.array([state[name] for state in states]) for name in ("visits", "conversions"))
-    if not conversions.any():
-        return 0.0, np.zeros(len(states))
-    index = {state.channel: number for number, state in enumerate(states)}
-    counts = np.zeros((len(states), len(states)))
-    for source, target, count in moves:
-        counts[index[source], index[target]] = count
-    expected_visits = np.linalg.inv(np.eye(len(states)) - counts / visits[:, None])
-    entries = visits - counts.sum(axis=0)
-    start = entries / entries.sum()
-    converts_from = expected_visits @ (conversions / visits)
-    reaches = start @ expected_visits / expected_visits.diagonal()
-    base = float(start @ converts_from)
-    return base, reaches * converts_from / base
 
 
 def touch_attribution(spark: SparkSession, data_dir: str, *, window_days: int = 30) -> DataFrame:

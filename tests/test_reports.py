@@ -5,6 +5,7 @@ from collections import Counter, defaultdict
 from datetime import date
 from itertools import groupby, pairwise, takewhile
 from pathlib import Path
+from random import Random
 
 import pytest
 
@@ -127,11 +128,11 @@ def journeys_in(data_dir):
             yield [None, *("other" if name is None else name for name in channels), len(before) < len(seen)]
 
 
-def chance_of_converting(steps, removed=False):
+def chance_of_converting(steps, removed=False, iterations=3000):
     """Iterate the chain to its fixed point, with the channel ``removed`` leading nowhere."""
     leaving = Counter(source for source, _ in steps.elements())
     chance = Counter()
-    for _ in range(3000):
+    for _ in range(iterations):
         previous, chance = chance, Counter({True: 1.0})
         for (source, target), count in steps.items():
             chance[source] += count / leaving[source] * previous[target] * (target != removed)
@@ -154,3 +155,20 @@ def test_nothing_is_attributed_without_conversions(spark, tmp_path):
     visit = {"event_id": 1, "visitor_id": "v", "event_name": "session_start", "event_at": utc("2025-06-01")}
     data_dir = write_tables(tmp_path, web_events_raw=[visit | stamps("2025-06-01")])
     assert markov_channel_attribution(spark, data_dir).collect() == [("other", 1, 0.0, 0.0, 0.0)]
+
+
+def test_any_number_of_channels_is_solved(spark, tmp_path):
+    draw, names = Random(0), [f"channel {number}" for number in range(2001)]
+    paths = [[name, *draw.choices(names, k=draw.randrange(3))] for name in names]
+    rows = [
+        {"visitor_id": path[0], "event_name": "session_start" if channel else "purchase", "channel": channel}
+        for number, path in enumerate(paths)
+        for channel in [*path, *[None] * (number % 3 == 0)]
+    ]
+    times = {"event_at": utc("2025-06-01"), **stamps("2025-06-01")}
+    data_dir = write_tables(tmp_path, web_events_raw=[row | times | {"event_id": n} for n, row in enumerate(rows)])
+    effects = {row.channel: row.removal_effect for row in markov_channel_attribution(spark, data_dir).collect()}
+    assert sorted(effects) == sorted(names)
+    steps = Counter(step for journey in journeys_in(data_dir) for step in pairwise(journey))
+    for name in names[:6]:
+        assert effects[name] == pytest.approx(1 - 3 * chance_of_converting(steps, name, iterations=60), abs=1e-9)

@@ -9,6 +9,7 @@ from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
 from tallyhouse.operators.calendar import fill_gaps, last_value
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.reports.customers import active_months
+from tallyhouse.reports.payments import with_usd_rate
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.activity import read_ad_spend, read_email_events, read_web_events
 from tallyhouse.staging.contacts import read_contacts
@@ -56,29 +57,30 @@ def return_on_spend(payments: DataFrame, contacts: DataFrame, spend: DataFrame)
     )
 
 
-def payback(payments: DataFrame, contacts: DataFrame, spend: DataFrame) -> DataFrame:
-    """Set the revenue so far of each channel's monthly intake of customers against that month's spend."""
+def payback(payments: DataFrame, contacts: DataFrame, spend: DataFrame, rates: DataFrame) -> DataFrame:
+    """Set the dollars earned so far from each channel's monthly intake of customers against that month's spend.
+
+    A month whose spend won nobody is listed too. A payment without an exchange rate wins a customer but adds nothing.
+    """
     cohort = ["channel", "cohort_month"]
-    months = active_months(payments).withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
+    dollars = F.round(F.col("net_revenue") * F.col("usd_rate"), 2)
+    months = active_months(with_usd_rate(dated_revenue(payments), rates).withColumn("net_revenue", dollars))
+    months = months.withColumn("cohort_month", F.min("month").over(Window.partitionBy("customer_id")))
     cells = materialize(
         _by_channel(months, contacts)
+        .unionByName(_costs(spend).withColumn("cohort_month", F.col("month")), allowMissingColumns=True)
         .groupBy(*cohort, "month")
-        .agg(F.count("*").alias("payers"), total("net_revenue").alias("net_revenue"))
+        .agg(F.count("customer_id").alias("payers"), total("net_revenue").alias("net"), total("spend").alias("spend"))
     )
-    costs = _costs(spend).groupBy("channel", F.col("month").alias("cohort_month")).agg(total("spend").alias("spend"))
     so_far = Window.partitionBy(*cohort).orderBy("month")
-    earned = F.sum("net_revenue").over(so_far).cast(TOTAL)
-    return (
-        fill_gaps(cells, cohort, "month", "month", last_value(cells, "month"))
-        .join(costs, cohort, "left")
-        .select(
-            *cohort,
-            months_apart("month", "cohort_month").alias("months_since"),
-            F.first("payers").over(so_far).alias("new_customers"),
-            or_zero("spend").alias("spend"),
-            earned.alias("revenue_so_far"),
-            F.when(F.col("spend") > 0, ratio(earned, "spend")).alias("payback_ratio"),
-        )
+    earned, spent = (F.sum(name).over(so_far).cast(TOTAL) for name in ("net", "spend"))
+    return fill_gaps(cells, cohort, "month", "month", last_value(cells, "month")).select(
+        *cohort,
+        months_apart("month", "cohort_month").alias("months_since"),
+        F.first("payers").over(so_far).alias("new_customers"),
+        spent.alias("spend"),
+        earned.alias("revenue_so_far"),
+        F.when(spent > 0, ratio(earned, spent)).alias("payback_ratio"),
     )
 
 
@@ -164,7 +166,8 @@ def channel_roas(spark: SparkSession, data_dir: str) -> DataFrame:
 def cac_payback(spark: SparkSession, data_dir: str) -> DataFrame:
     """Follow how fast the customers won through each channel and month earn back what was spent to win them."""
     payments = read_measured_payments(spark, data_dir)
-    return payback(payments, read_contacts(spark, data_dir), read_ad_spend(spark, data_dir))
+    spend, rates = read_ad_spend(spark, data_dir), read_table(spark, data_dir, "fx_rates")
+    return payback(payments, read_contacts(spark, data_dir), spend, rates)
 
 
 def email_campaign_metrics(spark: SparkSession, data_dir: str) -> DataFrame:

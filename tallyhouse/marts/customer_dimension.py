@@ -60,7 +60,7 @@ def customer_states(contacts: DataFrame, refreshed_at: datetime) -> DataFrame:
 
 def dimension_table(spark: SparkSession, folder: str) -> Table:
     """The stored dimension."""
-    return Table(spark, folder, "customer_dimension")
+    return Table(spark, folder, "customer_dimension", summary={"customers": "count(DISTINCT customer_id)"})
 
 
 def latest_states(dimension: DataFrame) -> DataFrame:
@@ -83,6 +83,7 @@ def current_contacts(table: Table, new_loads: DataFrame) -> DataFrame:
 
 def refresh_dimension(table: Table, contacts_raw: DataFrame) -> None:
     """Merge each contact's latest state into the dimension. Repeating this changes only the refresh time."""
+    table.finish_change()
     contacts = current_contacts(table, _unseen(table, contacts_raw))
     table.merge(customer_states(contacts, utc_now()), DIMENSION_KEY)
 

@@ -12,14 +12,14 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.keys import surrogate_key
-from tallyhouse.functions.times import utc_now
+from tallyhouse.functions.times import month_of, utc_day, utc_now
 from tallyhouse.marts.customer_dimension import DIMENSION_COLUMNS, DIMENSION_KEY
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, matching
 from tallyhouse.operators.timeline import collapse_runs
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import TRACKED, contact_versions
 from tallyhouse.storage.scratch import output_folder
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.table import Table, commit
 
 INTERVAL_COLUMNS = ("customer_id", *TRACKED, "valid_from", "valid_to", "is_current")
 
@@ -40,25 +40,31 @@ def customer_history(versions: DataFrame, refreshed_at: datetime) -> DataFrame:
     )
 
 
+def intervals_table(spark: SparkSession, folder: str, name: str = "customer_intervals") -> Table:
+    """A stored history, partitioned by the month in which a row was closed. The open rows lie apart."""
+    return Table(spark, folder, name, partition_by="closed_month")
+
+
+def with_closed_month(intervals: DataFrame) -> DataFrame:
+    """Add the column by which an :func:`intervals_table` is partitioned."""
+    return intervals.withColumn("closed_month", month_of(utc_day("valid_to")))
+
+
 def close_deleted(history: Table, snapshot: DataFrame | None) -> None:
     """Close the open row of every customer who is missing from a full ``snapshot``, as of the snapshot's load.
 
     An empty snapshot, or ``None`` for one whose source failed, says nothing about deletions and closes nothing.
+    Rows that were closed before are neither read nor written.
     """
     taken_at = None if snapshot is None else snapshot.agg(F.unix_micros(F.min("_loaded_at"))).first()[0]
     if taken_at is None:
         return
     present = snapshot.select("customer_id").distinct().withColumn("_present", F.lit(True))
-    gone = F.col("is_current") & F.isnull("_present")
-    closed_at = F.greatest("valid_from", F.timestamp_micros(F.lit(taken_at)))
-    updated = lookup(history.read(), present, "customer_id").withColumns(
-        {
-            "valid_to": F.when(gone, closed_at).otherwise(F.col("valid_to")),
-            "is_current": F.col("is_current") & ~gone,
-            "is_deleted": F.col("is_deleted") | gone,
-        }
-    )
-    history.replace(updated.drop("_present"))
+    gone, closed_at = F.isnull("_present"), F.greatest("valid_from", F.timestamp_micros(F.lit(taken_at)))
+    history.finish_change()
+    open_rows = lookup(history.read().where("closed_month IS NULL"), present, "customer_id")
+    updated = open_rows.withColumns({"valid_to": F.when(gone, closed_at), "is_current": ~gone, "is_deleted": gone})
+    commit(history.stage(with_closed_month(updated.drop("_present")), [None]))
 
 
 def customer_history_scd2(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
@@ -68,9 +74,17 @@ def customer_history_scd2(spark: SparkSession, data_dir: str, *, output_dir: str
 
 
 def invalidate_hard_deletes(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
-    """Store the customers' state history, then close the rows of those missing from the newest CRM snapshot."""
+    """Close the open history row of every customer who is missing from the newest CRM snapshot.
+
+    The stored history first takes in the versions of the customers that were loaded since it was last updated.
+    """
     raw = read_table(spark, data_dir, "contacts_raw")
-    table = Table(spark, output_folder(spark, output_dir), "customer_intervals")
-    table.replace(state_intervals(contact_versions(raw)).select(*INTERVAL_COLUMNS, F.lit(False).alias("is_deleted")))
-    close_deleted(table, raw.where(F.col("_partition_date") == raw.agg(F.max("_partition_date")).scalar()))
-    return table.read()
+    table = intervals_table(spark, output_folder(spark, output_dir))
+    newest_day, newest_load = raw.agg(F.max("_partition_date"), F.unix_micros(F.max("_loaded_at"))).first()
+    if behind := table.for_batch(newest_load or 0):
+        unseen = raw.where(F.col("_loaded_at") > F.timestamp_micros(F.lit(table.last_batch_id or 0)))
+        versions = contact_versions(matching(raw, unseen, "customer_id") if table.exists() else raw)
+        intervals = state_intervals(versions).select(*INTERVAL_COLUMNS, F.lit(False).alias("is_deleted"))
+        behind.merge(with_closed_month(intervals), "customer_id", skip_unchanged=True)
+    close_deleted(table, raw.where(F.col("_partition_date") == newest_day))
+    return table.read().drop("closed_month")

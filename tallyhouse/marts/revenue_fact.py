@@ -60,7 +60,8 @@ def revenue_fact(payments: DataFrame, contacts: DataFrame, *extra_columns: str)
 
 def fact_table(spark: SparkSession, folder: str) -> Table:
     """The stored fact. Reports filter it by date first, then by currency and status."""
-    return Table(spark, folder, "revenue_fact", partition_by="payment_date", cluster_by=("currency", "status"))
+    summary = {"rows": "count(*)", "net_revenue": "sum(net_revenue)", "loaded_through": "max(_partition_date)"}
+    return Table(spark, folder, "revenue_fact", "payment_date", ("currency", "status"), ("revenue_key",), summary)
 
 
 def read_measured_payments(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -83,10 +84,12 @@ def attributes_when_paying(payments: DataFrame, versions: DataFrame) -> DataFram
     paid = payments.select("payment_id", "customer_id", F.col("created_at").alias("at"), "net_revenue")
     version = F.struct("version_at", "lifecycle_stage", "acquisition_channel", "country").alias("version")
     changed = versions.select("customer_id", F.col("version_at").alias("at"), version)
-    timeline = paid.unionByName(changed, allowMissingColumns=True)
-    # Nulls sort first: a version precedes the payments of its instant, and an undated payment precedes all versions.
+    can_match = F.expr("customer_id IS NOT NULL AND at IS NOT NULL")
+    timeline = paid.where(can_match).unionByName(changed, allowMissingColumns=True)
+    # Nulls sort first: a version precedes the payments of its instant.
     known = with_running(timeline, ["customer_id"], ["at", "payment_id"], {"version": max_so_far(F.col("version"))})
-    return known.where("payment_id IS NOT NULL").select(*paid.columns, "version.*").withColumnRenamed("at", "paid_at")
+    matched = known.where("payment_id IS NOT NULL").select(*paid.columns, "version.*")
+    return matched.unionByName(paid.where(~can_match), allowMissingColumns=True).withColumnRenamed("at", "paid_at")
 
 
 def revenue_fact_build(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:

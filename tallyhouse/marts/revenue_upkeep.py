@@ -19,6 +19,7 @@ from tallyhouse.marts.revenue_fact import (
     succeeded,
     with_measures,
 )
+from tallyhouse.operators.latest import latest_per_key
 from tallyhouse.operators.lookup import lookup
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import latest_contacts, read_contacts
@@ -34,15 +35,29 @@ def refresh_fact(table: Table, payments_raw: DataFrame, contacts: DataFrame, inc
     :func:`backfill`. Stored rows keep the attributes that ``contacts`` had in the run that wrote them; those can be
     staged contacts or a dimension's latest states.
     """
-    mark = table.read().agg(F.max("_partition_date")).first()[0] if table.exists() else None
+    mark = max(map(date.fromisoformat, table.figures("loaded_through")), default=None)
     is_new = F.col("_partition_date") >= mark if inclusive else F.col("_partition_date") > mark
     payments = recent_payments(payments_raw, is_new) if mark else latest_payments(payments_raw)
     table.merge(revenue_fact(payments, contacts), "revenue_key", sync_schema=True)
 
 
+def refresh_contacts(spark: SparkSession, folder: str, contacts_raw: DataFrame) -> DataFrame:
+    """Every contact's latest attributes, kept in ``fact_contacts`` so that only new snapshots have to be staged."""
+    table = Table(spark, folder, "fact_contacts", summary={"loaded_through": "unix_micros(max(_loaded_at))"})
+    table.finish_change()
+    columns = ("customer_id", *CONTACT_ATTRIBUTES, "updated_at", "_loaded_at")
+    match table.figures("loaded_through"):
+        case [mark]:
+            unseen = contacts_raw.where(F.col("_loaded_at") > F.timestamp_micros(F.lit(int(mark))))
+            versions = latest_contacts(unseen).select(*columns).union(table.read())
+            return table.replace(latest_per_key(versions, ["customer_id"], ["updated_at", "_loaded_at"]))
+    return table.replace(latest_contacts(contacts_raw).select(*columns))
+
+
 def backfill(table: Table, fresh: DataFrame, start: date, end: date, key: str = "payment_id") -> None:
     """Give its ``fresh`` row to every payment that is, or was stored as, dated from ``start`` through ``end``."""
     in_range = F.col("payment_date").between(start, end)
+    table.finish_change()
     stored_in_range = table.read().where(in_range).select(key, F.lit(True).alias("_was_in_range"))
     covered = fresh.join(stored_in_range, key, "left").where(in_range | F.col("_was_in_range"))
     table.merge(covered.select(*fresh.columns), key)
@@ -85,7 +100,7 @@ def revenue_fact_incremental(
     payments_raw = read_table(spark, data_dir, "payments_raw")
     contacts_raw = read_table(spark, data_dir, "contacts_raw")
     for seen in [*(F.col("_loaded_at") < cutoff for cutoff in earlier_runs), F.lit(True)]:
-        refresh_fact(table, payments_raw.where(seen), latest_contacts(contacts_raw.where(seen)))
+        refresh_fact(table, payments_raw.where(seen), refresh_contacts(spark, table.folder, contacts_raw.where(seen)))
     return table.read()
 
 
@@ -185,7 +200,7 @@ def backfill_published_fact(spark: SparkSession, data_dir: str, *, fact_dir: str
     """Rebuild a range of payment dates, contact attributes included, in the full revenue fact in ``fact_dir``."""
     table = fact_table(spark, fact_dir)
     payments = latest_payments(_ever_dated(read_table(spark, data_dir, "payments_raw"), start, end))
-    backfill(table, revenue_fact(payments, read_contacts(spark, data_dir)), start, end)
+    backfill(table, revenue_fact(payments, read_contacts(spark, data_dir)), start, end, "revenue_key")
     return table.read().where(F.col("payment_date").between(start, end))
 
 

@@ -17,7 +17,7 @@ from tallyhouse.sources.declarations import CONTACT_PROPERTIES
 from tallyhouse.sources.tables import read_table
 from tallyhouse.staging.contacts import TRACKED, clean_contacts, snapshot_rows
 from tallyhouse.storage.scratch import output_folder
-from tallyhouse.storage.table import Table, commit
+from tallyhouse.storage.table import Change, Table, commit
 
 
 def snapshot_dates(contacts_raw: DataFrame) -> list[date]:
@@ -56,23 +56,28 @@ def merge_snapshots(history: Table, contacts_raw: DataFrame) -> None:
 
     A row closes when its customer changes or disappears, and a customer who returns opens a new one.
     """
+    commit(stage_snapshots(history, contacts_raw))
+
+
+def stage_snapshots(history: Table, contacts_raw: DataFrame) -> Change | None:
+    """Compute :func:`merge_snapshots` without touching the table."""
     history.finish_change()
-    last_change = F.max(F.greatest("valid_from", "valid_to"))
-    merged_through = history.read().agg(last_change).first()[0] if history.exists() else None
+    merged_through = max(map(date.fromisoformat, history.figures("changed_on")), default=None)
     if merged_through:
         contacts_raw = contacts_raw.where(F.col("_partition_date") > merged_through)
     dates = snapshot_dates(contacts_raw)
     snapshots = clean_contacts(snapshot_rows(contacts_raw)).select("customer_id", "_partition_date", *TRACKED)
     if not merged_through:
-        history.replace(_intervals(snapshot_changes(snapshots, dates, TRACKED)))
-    elif dates:
+        return history.stage(_intervals(snapshot_changes(snapshots, dates, TRACKED)))
+    if dates:
         # The open rows stand in for the last snapshot merged.
         open_rows = history.read().where("valid_to IS NULL")
         last_snapshot = open_rows.select("customer_id", F.lit(merged_through).alias("_partition_date"), *TRACKED)
         changes = snapshot_changes(snapshots.unionByName(last_snapshot), [merged_through, *dates], TRACKED)
         later = changes.where(F.col("snapshot_date") > merged_through).select("customer_id", "snapshot_date", "new")
         events = later.union(open_rows.select("customer_id", "valid_from", F.struct(*TRACKED)))
-        commit(history.stage(_intervals(events), [None, *dates]))
+        return history.stage(_intervals(events), [None, *dates])
+    return None
 
 
 def _intervals(events: DataFrame) -> DataFrame:
@@ -91,7 +96,8 @@ def _intervals(events: DataFrame) -> DataFrame:
 
 def snapshot_history_table(spark: SparkSession, folder: str) -> Table:
     """The stored history. It is partitioned by ``valid_to``, so a row is never rewritten once it is closed."""
-    return Table(spark, folder, "customer_snapshot_history", partition_by="valid_to")
+    summary = {"rows": "count(*)", "closed_rows": "count(valid_to)", "changed_on": "max(greatest(valid_from, valid_to))"}
+    return Table(spark, folder, "customer_snapshot_history", partition_by="valid_to", summary=summary)
 
 
 def customer_history_merge(

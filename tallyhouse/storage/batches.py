@@ -3,10 +3,8 @@
 from __future__ import annotations
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.functions.times import MICROS
 from tallyhouse.session import small_frame
 from tallyhouse.storage.files import Files
 
@@ -16,23 +14,8 @@ def append_batch(rows: DataFrame, path: str, batch_id: int) -> None:
     rows.write.parquet(f"{path}/batch_id={batch_id}", mode="overwrite")
 
 
-def read_batches(spark: SparkSession, path: str, schema: StructType | str, before: int | None = None) -> DataFrame:
-    """The rows of all batches, or of those ``before`` one. A table that has none yet is empty."""
-    if not any(name != f"batch_id={before}" for name in Files(spark, path).names(path)):
+def read_batches(spark: SparkSession, path: str, schema: StructType | str) -> DataFrame:
+    """The rows of all batches. A table that has none yet is empty."""
+    if not Files(spark, path).names(path):
         return small_frame(spark, [], schema)
-    rows = spark.read.schema(schema).parquet(path)
-    return (rows if before is None else rows.where(F.col("batch_id") < before)).drop("batch_id")
-
-
-def with_nearby_rows(batch: DataFrame, path: str, batch_id: int, time: str, margin_seconds: int = 0) -> DataFrame:
-    """The distinct rows of a batch and of the earlier batches around its ``time``; ``is_new`` if only it has them.
-
-    This removes repeats from a stream without a watermark, which would drop late rows, and without a state store that
-    grows for ever. Earlier rows that are further away in time are skipped on Parquet statistics.
-    """
-    first, last = batch.agg(F.unix_micros(F.min(time)), F.unix_micros(F.max(time))).first()
-    margin = margin_seconds * MICROS
-    is_near = F.col(time).between(F.timestamp_micros(F.lit(first - margin)), F.timestamp_micros(F.lit(last + margin)))
-    earlier = read_batches(batch.sparkSession, path, batch.schema, before=batch_id).where(is_near)
-    rows = batch.withColumn("is_new", F.lit(True)).unionByName(earlier.withColumn("is_new", F.lit(False)))
-    return rows.groupBy(*batch.columns).agg(F.bool_and("is_new").alias("is_new"))
+    return spark.read.schema(schema).parquet(path).drop("batch_id")

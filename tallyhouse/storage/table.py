@@ -1,28 +1,31 @@
 """Replacing and merging into plain Parquet tables, safely.
 
-Parquet has no MERGE, and overwriting several partitions is not atomic. So a change to an existing table is
-first computed into a side folder and noted in the table's journal, and only then copied in with Spark's
-partition overwrite. A run that stops before the note leaves the table untouched; if it stops after the note,
-the next run finishes the copy. The table's folder stays ordinary Parquet that any tool can read. A table has
-one writer at a time.
+Parquet has no MERGE, and overwriting several partitions is not atomic. So a change is written once, in its final
+layout, into a side folder. A note in the table's journal makes it final, and only then is it renamed into place. A run
+that stops before the note leaves the table untouched; if it stops after the note, the next run finishes the renames.
+The files that a change replaces are kept in the journal's ``replaced`` folder. A table has one writer at a time.
 """
 
 from __future__ import annotations
 
 import dataclasses
 import logging
-from collections.abc import Callable, Collection, Sequence
+import uuid
+from collections.abc import Callable, Collection, Iterator, Mapping, Sequence
+from contextlib import contextmanager
 from datetime import date
 from functools import cached_property, partial
 
-from pyspark.sql import Column, DataFrame, Observation, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.lookup import matching
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.journal import Journal
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.schema_changes import conform, schema_differences
 from tallyhouse.storage.scratch import spooled
 
@@ -34,13 +37,21 @@ _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
 
 @dataclasses.dataclass(frozen=True)
 class Table:
-    """The table ``name`` in ``folder``, optionally partitioned by a date column and sorted within a date."""
+    """The table ``name`` in ``folder``, optionally partitioned by a date column and sorted within a date.
+
+    Attributes:
+        indexed_by: Keys whose hashes are kept beside the table with their dates, so that a merge by these keys opens
+            only the dates that it changes.
+        summary: Named SQL aggregates that every change records for each date that it writes; see :meth:`figures`.
+    """
 
     spark: SparkSession
     folder: str
     name: str
     partition_by: str | None = None
     cluster_by: Sequence[str] = ()
+    indexed_by: Sequence[str] = ()
+    summary: Mapping[str, str] = dataclasses.field(default_factory=dict)
     batch_id: int | None = None
 
     @property
@@ -51,6 +62,10 @@ class Table:
     def journal(self) -> Journal:
         return Journal(self.spark, self.folder, self.name)
 
+    @property
+    def last_batch_id(self) -> int | None:
+        return self._note().get("batch_id")
+
     def for_batch(self, batch_id: int) -> Table | None:
         """The table as a numbered batch changes it, or ``None`` if that or a later batch has done so already.
 
@@ -60,40 +75,47 @@ class Table:
         return None if done is not None and done >= batch_id else dataclasses.replace(self, batch_id=batch_id)
 
     def exists(self) -> bool:
-        """Whether a first write has completed."""
-        return "schema" in self.journal.last()
+        """Whether a first write has been committed."""
+        return "schema" in self._note()
 
     def read(self, if_missing: str | None = None) -> DataFrame:
-        """The table as of its last committed change, even if that is still being copied in or was cut short.
+        """The table as of its last committed change, even if the renames of that were cut short.
 
         Given the schema ``if_missing``, a table that has not been written yet reads as empty.
         """
-        note = self.journal.last()
-        if "schema" not in note:
-            if if_missing is None:
-                raise FileNotFoundError(f"no table has been written at {self.path}")
-            return small_frame(self.spark, [], if_missing)
-        if "staged" not in note:
+        note = self._note()
+        if "schema" in note:
+            return self.read_as_of(note)
+        if if_missing is None:
+            raise FileNotFoundError(f"no table has been written at {self.path}")
+        return small_frame(self.spark, [], if_missing)
+
+    def read_as_of(self, note: dict) -> DataFrame:
+        """The table's files, overlaid with whatever of a change's files is still staged."""
+        staged = f"{self.journal.path}/{note.get('staged')}"
+        if "staged" not in note or not self.journal.files.exists(staged):
             return self._scan(self.path, note)
-        staged = self._scan(f"{self.journal.path}/{note['staged']}", note)
-        if "dates" not in note:
-            return staged
-        return staged.union(self._scan(self.path, note).where(~self._date_name().isin(note["dates"])))
+        if "replaced" not in note:
+            return self._scan(staged, note)
+        outdated = sorted(self._outdated(note, self._partitions(staged)))
+        return self._scan(staged, note).union(self._scan(self.path, note).where(~self._partition().isin(outdated)))
+
+    def figures(self, name: str) -> list[str]:
+        """The non-null values of one ``summary`` aggregate, as text: one for each date, known without a scan."""
+        note = self._note()
+        if "schema" not in note:
+            return []
+        figures = note["figures"] if note.get("summary") == dict(self.summary) else self._summarise(self.read())
+        return [each[name] for each in figures if each[name] is not None]
 
     def replace(self, rows: DataFrame) -> DataFrame:
         """Make ``rows`` the whole table and return them as stored."""
-        if self.exists():
-            commit(self.stage(rows))
-        else:
-            self._create(rows)
+        commit(self.stage(rows))
         return self.read()
 
     def merge(self, rows: DataFrame, *keys: str, **options) -> None:
         """Upsert ``rows``, creating the table if need be. :meth:`stage_merge` describes the options."""
-        if self.exists():
-            commit(self.stage_merge(rows, *keys, **options))
-        else:
-            self._create(rows)
+        commit(self.stage_merge(rows, *keys, **options))
 
     def stage_merge(
         self,
@@ -106,7 +128,7 @@ class Table:
         """Compute an upsert without touching the table; ``None`` if there is nothing to change.
 
         ``rows`` replace all stored rows with the same non-null ``keys``, in whichever partition those lie. Only
-        the dates that gain or lose a row are rewritten.
+        the dates that lose a row are rewritten; the others gain files.
 
         Args:
             newest_by: Keep each key's row with the greatest value in this column, even if it is the stored one.
@@ -114,155 +136,233 @@ class Table:
             skip_unchanged: Compare whole rows to find the dates that really change. This reads more, and pays
                 when ``rows`` mostly repeat what is stored.
         """
-        if not self.exists():
+        if "schema" not in self.finish_change():
             return self.stage(rows)
         stored, dates = self.read(), None
         differences = schema_differences(stored.schema, rows.schema)
         if differences and not sync_schema:
             raise ValueError(f"rows do not fit {self.path}: {', '.join(differences)}")
-        with spooled(rows) as rows:
-            incoming_keys = rows.select(*keys)
+        with spooled(rows) as incoming:
+            rows = incoming
             if differences:
                 log.info("%s follows a new schema: %s", self.path, ", ".join(differences))
                 stored = conform(stored, rows.schema)
             elif self.partition_by:
-                dates = self._changing_dates(stored, rows, keys, skip_unchanged)
-                changing = on_dates(self.partition_by, dates)
-                stored, rows = stored.where(changing), rows.where(changing)
+                changing = self._changing_dates(stored, rows, keys, skip_unchanged)
+                if not changing:
+                    return None
+                dates = [day for day, is_rewritten in changing.items() if is_rewritten]
+                stored = stored.where(on_dates(self.partition_by, dates))
+                rows = rows.where(on_dates(self.partition_by, changing))
             if newest_by:
                 merged = latest_per_key(rows.unionByName(stored), keys, [newest_by])
             else:
-                merged = rows.unionByName(stored.join(incoming_keys, list(keys), "left_anti"))
-            return self.stage(merged, dates)
-
-    def stage(self, rows: DataFrame, dates: Collection[date | None] | None = None) -> Change | None:
-        """Compute the new content of some dates, or of the whole table, without touching the table."""
-        self._claim()
-        if dates is not None and not dates:
-            return None
+                merged = rows.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
+            return self.stage(merged, dates, incoming)
+
+    def stage(
+        self, rows: DataFrame, dates: Collection[date | None] | None = None, incoming: DataFrame | None = None
+    ) -> Change:
+        """Write the new content of the whole table, or of some ``dates``, without touching the table.
+
+        Rows of other dates are added to what those hold. ``incoming`` are the only rows that are new to the index.
+        """
+        before = self.finish_change()
+        if "schema" not in before and self.journal.files.names(self.path):
+            raise FileExistsError(f"{self.path} holds files that this library did not write")
+        if self.partition_by and (self.partition_by, "date") not in rows.dtypes:
+            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, which must be a date column")
         folder = OwnFolder(self.spark, self.journal.path)
-        note = {**self._description(rows), "staged": folder.name}
-        if dates is not None:
-            note["dates"] = [str(day or _NULL_PARTITION) for day in dates]
+        batch_id = before.get("batch_id") if self.batch_id is None else self.batch_id
+        note = {"schema": rows.schema.jsonValue(), "batch_id": batch_id, "staged": folder.name}
         try:
-            rows.write.parquet(folder.path)
+            self._in_final_layout(rows).write.parquet(folder.path, partitionBy=self.partition_by)
+            written = self._scan(folder.path, note)
+            if dates is not None and "schema" in before:
+                note["replaced"] = [f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates]
+                note["written"] = sorted(self._partitions(folder.path))
+            new_rows = incoming if "replaced" in note and incoming is not None else written
+            index, figures = partial(self._index, before, note, new_rows), partial(self._record, before, note, written)
+            side_by_side(self.spark, *[index] * bool(self.indexed_by), *[figures] * bool(self.summary))
         except Exception:
             folder.remove()
             raise
         return Change(self, note, folder)
 
     def finish_change(self) -> dict:
-        """Copy in the staged rows that the journal's last note names, if any, and return the closing note."""
-        note = self.journal.last()
+        """Rename into place the staged files of the last committed change, if any, and return the closing note."""
+        note = self._note()
         if "staged" not in note:
             return note
-        rows = self._scan(f"{self.journal.path}/{note.pop('staged')}", note)
-        if self.partition_by:
-            self._overwrite_dates(rows, note.pop("dates", None) or self._stored_dates())
-        else:
-            self._overwrite(rows, "static")
-        self.journal.add(note)
-        return note
-
-    def _create(self, rows: DataFrame) -> None:
-        """The first write needs no staging: until its note is added, the table does not count as existing."""
-        self._claim()
-        note = self._description(rows)
-        self._overwrite(self._balanced(rows), "static")
-        self.journal.add(note)
-
-    def _claim(self) -> None:
-        """Get ready to write: finish a stopped change, and never take over a folder with other content."""
-        if not self.finish_change():
-            if self.journal.files.names(self.path):
-                raise FileExistsError(f"{self.path} holds files that this library did not write")
-            self.journal.add({"claimed": True})
-
-    def _description(self, rows: DataFrame) -> dict:
-        """What the journal records about a table of these rows."""
-        if self.partition_by and (self.partition_by, "date") not in rows.dtypes:
-            raise ValueError(f"{self.name} is partitioned by {self.partition_by}, which must be a date column")
-        batch_id = self.journal.last().get("batch_id") if self.batch_id is None else self.batch_id
-        return {"schema": rows.schema.jsonValue(), "batch_id": batch_id}
+        self._swap(note)
+        closing = {name: value for name, value in note.items() if name not in ("staged", "replaced", "written")}
+        self.journal.add(closing)
+        self.spark.catalog.refreshByPath(self.path)
+        return closing
+
+    def _note(self) -> dict:
+        """The last note, unless it is part of a commit to several tables that never came about."""
+        note = self.journal.last()
+        if "commit" not in note:
+            return note
+        return note["change"] if self.journal.files.exists(f"{self.folder}/{note['commit']}") else note["before"]
+
+    def _swap(self, note: dict) -> None:
+        """Every step goes by where the files are, so a stopped swap can be run again."""
+        files, staged = self.journal.files, f"{self.journal.path}/{note['staged']}"
+        aside = f"{self.journal.path}/replaced/{note['staged']}"
+        if "replaced" not in note:
+            if files.exists(staged):
+                if files.exists(self.path):
+                    files.make_folder(aside)
+                    files.move(self.path, f"{aside}/{self.name}")
+                files.move(staged, self.path)
+            return
+        waiting, present = self._partitions(staged), self._partitions(self.path)
+        outdated = self._outdated(note, waiting) & present
+        files.make_folder(aside)
+        for partition in sorted(waiting | outdated):
+            if partition in outdated:
+                files.move(f"{self.path}/{partition}", f"{aside}/{partition}")
+            if partition in present - outdated:
+                for name in files.names(f"{staged}/{partition}"):
+                    files.move(f"{staged}/{partition}/{name}", f"{self.path}/{partition}/{name}")
+            elif partition in waiting:
+                files.move(f"{staged}/{partition}", f"{self.path}/{partition}")
+
+    @staticmethod
+    def _outdated(note: dict, waiting: set[str]) -> set[str]:
+        """The partitions that a change replaces, less those whose new files are already in place."""
+        return set(note["replaced"]) - (set(note["written"]) - waiting)
 
     def _scan(self, path: str, note: dict) -> DataFrame:
         schema = StructType.fromJson(note["schema"])
         return self.spark.read.schema(schema).parquet(path).select(*schema.names)
 
-    def _date_name(self) -> Column:
-        """A row's date as its partition folder spells it."""
-        return F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
-
-    def _stored_dates(self) -> list[str]:
-        prefix = f"{self.partition_by}="
-        return [name.removeprefix(prefix) for name in self.journal.files.names(self.path) if name.startswith(prefix)]
+    def _partition(self) -> Column:
+        """The name of a row's partition folder."""
+        day = F.coalesce(F.col(self.partition_by).cast("string"), F.lit(_NULL_PARTITION))
+        return F.concat(F.lit(f"{self.partition_by}="), day)
+
+    def _partitions(self, path: str) -> set[str]:
+        return {name for name in self.journal.files.names(path) if name.startswith(f"{self.partition_by}=")}
+
+    def _in_final_layout(self, rows: DataFrame) -> DataFrame:
+        """Give each date few, well-sized and sorted files, while a very large date is still split over many tasks."""
+        rows = rows.hint("rebalance", self.partition_by) if self.partition_by else rows
+        order = filter(None, [self.partition_by, *self.cluster_by])
+        return rows.sortWithinPartitions(*order) if self.cluster_by else rows
+
+    def _summarise(self, rows: DataFrame) -> list[dict]:
+        partition = self._partition() if self.partition_by else F.lit("")
+        figures = (F.expr(sql).cast("string").alias(name) for name, sql in self.summary.items())
+        return [row.asDict() for row in rows.groupBy(partition.alias("partition")).agg(*figures).collect()]
+
+    def _record(self, before: dict, note: dict, written: DataFrame) -> None:
+        """Put into the note the figures of the written rows and of the dates that stay."""
+        staying = []
+        if "replaced" in note:
+            known = before["figures"] if before.get("summary") == dict(self.summary) else self._summarise(self.read())
+            staying = [each for each in known if each["partition"] not in note["replaced"]]
+        note.update(summary=dict(self.summary), figures=staying + self._summarise(written))
+
+    def _key_dates(self, index: str) -> Ledger:
+        return Ledger(self.spark, self.journal.path, index, f"_key long, {self.partition_by} date")
+
+    def _index(self, before: dict, note: dict, rows: DataFrame) -> None:
+        """Add rows to the index, or start one. An entry that has gone out of date only makes a merge open a date."""
+        if "replaced" in note and "index" not in before:
+            rows = rows.unionByName(self.read())
+        note["index"] = "replaced" in note and before.get("index") or f"keys-{uuid.uuid4().hex}"
+        entries = rows.select(F.xxhash64(*self.indexed_by).alias("_key"), self.partition_by)
+        self._key_dates(note["index"]).append(entries)
 
     def _changing_dates(
         self, stored: DataFrame, rows: DataFrame, keys: Sequence[str], skip_unchanged: bool
-    ) -> list[date | None]:
-        # This is the one step that sees every stored key, so it moves only hashes. A collision just adds a date.
-        key = F.xxhash64(*keys).alias("_key")
-        replaced = stored.select("*", key).join(rows.select(key), "_key", "left_semi").drop("_key")
-        moved = rows.withColumn("_sign", F.lit(1)).unionByName(replaced.withColumn("_sign", F.lit(-1)))
-        if skip_unchanged:
-            moved = moved.groupBy(*rows.columns).agg(F.sum("_sign").alias("_sign")).where("_sign != 0")
-        return [day for (day,) in moved.select(self.partition_by).distinct().collect()]
-
-    def _overwrite_dates(self, rows: DataFrame, dates: Collection[str]) -> None:
-        written = Observation()
-        observed = self._balanced(rows).observe(written, F.collect_set(self._date_name()).alias("dates"))
-        self._overwrite(observed, "dynamic")
-        # A dynamic overwrite skips the partitions that get no rows, which would keep their stale ones.
-        for emptied in set(dates) - set(written.get["dates"]):
-            nothing = rows.drop(self.partition_by).limit(0)
-            nothing.write.parquet(f"{self.path}/{self.partition_by}={emptied}", mode="overwrite")
-
-    def _balanced(self, rows: DataFrame) -> DataFrame:
-        """Give each date few, well-sized files, while a very large date is still split over many tasks."""
-        return rows.hint("rebalance", self.partition_by) if self.partition_by else rows
-
-    def _overwrite(self, rows: DataFrame, mode: str) -> None:
-        if self.cluster_by:
-            rows = rows.sortWithinPartitions(*filter(None, [self.partition_by, *self.cluster_by]))
-        writer = rows.write.option("partitionOverwriteMode", mode)
-        writer.parquet(self.path, mode="overwrite", partitionBy=self.partition_by)
+    ) -> dict[date | None, bool]:
+        """The dates that a merge changes, and whether each holds a row that is replaced."""
+        day, index = self.partition_by, self._note().get("index")
+        if not skip_unchanged:
+            rows, stored = (each.select(F.xxhash64(*keys).alias("_key"), day) for each in (rows, stored))
+            stored = self._key_dates(index).read() if index and tuple(self.indexed_by) == tuple(keys) else stored
+            keys = ["_key"]
+        replaced = matching(stored, rows, *keys).withColumn("_is_stored", F.lit(True))
+        both, is_stored = rows.withColumn("_is_stored", F.lit(False)).unionByName(replaced), F.bool_or("_is_stored")
+        if not skip_unchanged:
+            return dict(both.groupBy(day).agg(is_stored).collect())
+        differs = (2 * F.count_if("_is_stored") != F.count("*")).alias("_differs")
+        compared = both.groupBy(*rows.columns).agg(is_stored.alias("_is_stored"), differs)
+        by_date = compared.groupBy(day).agg(is_stored, F.bool_or("_differs").alias("_differs"))
+        return dict(by_date.where("_differs").drop("_differs").collect())
 
 
 @dataclasses.dataclass(frozen=True)
 class Change:
-    """New content for a table, computed and waiting for :func:`commit`."""
+    """New content for a table, written and waiting for :func:`commit`."""
 
     table: Table
     note: dict
     staged: OwnFolder
 
+    def read(self) -> DataFrame:
+        """The whole table as it would be after this change."""
+        return self.table.read_as_of(self.note)
+
 
 def commit(*changes: Change | None) -> None:
-    """Note all staged changes, which makes them final, and then copy them in."""
+    """Make changes to tables of one folder final, all or none, and then rename them into place.
+
+    With several tables, each note counts only once a further file exists, and writing that is the commit.
+    """
     ready = [change for change in changes if change]
-    if not ready:
-        return
-    for change in ready:
-        change.table.journal.add(change.note)
-    side_by_side(ready[0].table.spark, *(change.table.finish_change for change in ready))
+    if len({change.table.folder for change in ready}) > 1:
+        raise ValueError("tables that are committed together must share a folder")
+    if len(ready) == 1:
+        ready[0].table.journal.add(ready[0].note)
+    elif ready:
+        marker = f"_journal/_commits/{uuid.uuid4().hex}"
+        for change in ready:
+            change.table.journal.add({"commit": marker, "change": change.note, "before": change.table.finish_change()})
+        ready[0].staged.write_text(f"{ready[0].table.folder}/{marker}", " ".join(each.table.name for each in ready))
     for change in ready:
+        change.table.finish_change()
         change.staged.remove()
 
 
-def commit_together(spark: SparkSession, *stagings: Callable[[], Change | None]) -> None:
-    """Stage changes to several tables at once, and commit them only if every one could be computed."""
-    staged: list[Change | None] = []
+def discard(*changes: Change | None) -> None:
+    """Give up changes that have not been committed."""
+    for change in filter(None, changes):
+        change.staged.remove()
+
+
+def _stage_all(spark: SparkSession, stagings: Sequence[Callable[[], Change | None]]) -> list[Change]:
+    changes: list[Change] = []
 
-    def stage(staging: Callable[[], Change | None]) -> None:
-        staged.append(staging())
+    def stage(write: Callable[[], Change | None]) -> None:
+        changes.extend(filter(None, [write()]))
 
     try:
-        side_by_side(spark, *(partial(stage, staging) for staging in stagings))
+        side_by_side(spark, *(partial(stage, write) for write in stagings))
     except Exception:
-        for change in filter(None, staged):
-            change.staged.remove()
+        discard(*changes)
         raise
-    commit(*staged)
+    return changes
+
+
+@contextmanager
+def staging(spark: SparkSession, *stagings: Callable[[], Change | None]) -> Iterator[list[Change]]:
+    """Stage changes to several tables at once, for a block that tests them. They are discarded if anything raises."""
+    changes = _stage_all(spark, stagings)
+    try:
+        yield changes
+    except Exception:
+        discard(*changes)
+        raise
+
+
+def commit_together(spark: SparkSession, *stagings: Callable[[], Change | None]) -> None:
+    """Stage changes to several tables at once, and commit them only if every one could be written."""
+    commit(*_stage_all(spark, stagings))
 
 
 def on_dates(column: str, dates: Collection[date | None]) -> Column:

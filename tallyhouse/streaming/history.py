@@ -7,14 +7,13 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql.streaming import DataStreamWriter
 
-from tallyhouse.functions.times import month_of, utc_day
-from tallyhouse.marts.customer_history import INTERVAL_COLUMNS, state_intervals
+from tallyhouse.marts.customer_history import INTERVAL_COLUMNS, intervals_table, state_intervals, with_closed_month
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import matching
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.staging.contacts import TRACKED, contact_versions, timed_contacts
-from tallyhouse.storage.batches import append_batch, read_batches
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.landing import for_each_batch, run_stream
@@ -23,26 +22,24 @@ _VERSION = ("customer_id", "version_at")
 
 
 def history_table(spark: SparkSession, folder: str) -> Table:
-    """The stored history, partitioned by the month in which a row was closed. Past months seldom change."""
-    return Table(spark, folder, "customer_state_history", partition_by="closed_month")
+    """The stored history. Its past months seldom change."""
+    return intervals_table(spark, folder, "customer_state_history")
 
 
 def customer_history_writer(contacts_raw: DataFrame, folder: str) -> DataStreamWriter:
     """Rebuild the history of just the customers in each batch.
 
-    A late version can split or join runs, so all versions are kept, in the append-only table ``contact_versions``.
+    A late version can split or join runs, so all versions are kept, in the ledger ``contact_versions``.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark, ledger = batch.sparkSession, f"{folder}/contact_versions"
-        earlier = read_batches(spark, ledger, batch.schema, before=batch_id)
-        affected = batch.select("customer_id").distinct()
-        versions = batch.unionByName(lookup(earlier, affected, "customer_id", how="left_semi"))
-        intervals = state_intervals(latest_per_key(versions, _VERSION))
-        rows = intervals.select(*INTERVAL_COLUMNS, month_of(utc_day("valid_to")).alias("closed_month"))
+        spark = batch.sparkSession
+        ledger = Ledger(spark, folder, "contact_versions", batch.schema)
+        versions = batch.unionByName(matching(ledger.read(batch_id), batch, "customer_id"))
+        rows = with_closed_month(state_intervals(latest_per_key(versions, _VERSION)).select(*INTERVAL_COLUMNS))
         side_by_side(
             spark,
-            lambda: append_batch(latest_per_key(batch, _VERSION), ledger, batch_id),
+            lambda: ledger.append(latest_per_key(batch, _VERSION), batch_id),
             lambda: history_table(spark, folder).merge(rows, "customer_id", skip_unchanged=True),
         )
 

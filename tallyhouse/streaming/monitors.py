@@ -1,7 +1,8 @@
-"""Watching payments as they arrive. Both monitors keep their state in Spark's state store and drop nothing as late."""
+"""Watching payments as they arrive. Neither monitor drops anything as late."""
 
 from __future__ import annotations
 
+from datetime import date
 from functools import partial
 
 from pyspark.sql import DataFrame, SparkSession
@@ -9,17 +10,22 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.money import ratio
-from tallyhouse.functions.times import utc_day
+from tallyhouse.functions.times import month_of, utc_day
+from tallyhouse.operators.lookup import matching
 from tallyhouse.quality.validation import MAX_NULL_RATE, REQUIRED_KEYS
 from tallyhouse.staging.payments import clean_payments
-from tallyhouse.storage.scratch import output_folder
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.journal import Journal
+from tallyhouse.storage.ledger import Ledger
+from tallyhouse.storage.scratch import cached, output_folder
+from tallyhouse.storage.table import Table, commit, on_dates
 from tallyhouse.streaming.landing import for_each_batch, run_stream
 
 SETTLEMENT_DAYS = 2
 
+_UNSETTLED_TABLES = ("watched_payments", "overdue_payments")
 _NULL_RATES = "run_date date, column_name string, total_rows bigint, null_rows bigint, null_rate double, alert boolean"
-_WATCHED = "payment_id string, pending_on date, settled_on date, amount decimal(18,2)"
+_PENDING = "payment_id string, pending struct<_loaded_at timestamp, amount decimal(18,2)>, settled_on date"
+_SETTLED = "payment_id string, settled_on date"
 _OVERDUE = "payment_id string, pending_on date, settled_on date, days_pending int, amount decimal(18,2)"
 
 
@@ -46,52 +52,70 @@ def null_rate_writer(payments_raw: DataFrame, report: Table, max_null_rate: floa
     return rates.writeStream.outputMode("complete").foreachBatch(lambda rows, _: report.replace(rows))
 
 
-def settlements(payments_raw: DataFrame) -> DataFrame:
-    """When each payment was first seen pending and first seen settled after that, for a table or a stream.
+def settlements(sightings: DataFrame) -> DataFrame:
+    """Of the payments seen ``pending``: the first such sighting, and the first ``settled_on`` from its day on."""
+    # One entry per day at most. All are needed, because the first pending sighting is not known before.
+    days = F.collect_set("settled_on").alias("days")
+    seen = sightings.groupBy("payment_id").agg(F.min("pending").alias("pending"), days)
+    in_time = F.filter("days", lambda day: day >= utc_day("pending._loaded_at"))
+    return seen.where("pending IS NOT NULL").select("payment_id", "pending", F.array_min(in_time).alias("settled_on"))
 
-    The row with a null ``payment_id`` covers all payments; its ``last_seen_on`` is the stream's clock.
+
+def unsettled_writer(payments_raw: DataFrame, folder: str, settlement_days: int = SETTLEMENT_DAYS) -> DataStreamWriter:
+    """Keep ``overdue_payments`` current, with state only for the payments that were ever pending.
+
+    A pending row can arrive after its settlement, so settlements go to a ledger, of which a batch reads only the days
+    from its own pending rows on. Every batch moves the clock and judges the unsettled payments again, so a payment
+    becomes overdue even if no further row of it arrives.
     """
+
+    def update(batch: DataFrame, batch_id: int) -> None:
+        spark = batch.sparkSession
+        watched, overdue = (_by_settlement(spark, folder, name).for_batch(batch_id) for name in _UNSETTLED_TABLES)
+        if not watched:
+            return
+        first_pending, last_seen = batch.selectExpr("min(if(pending IS NULL, NULL, seen_on))", "max(seen_on)").first()
+        today = _advance_clock(Journal(spark, folder, "settlement_clock"), last_seen)
+        ledger = Ledger(spark, folder, "settlements", _SETTLED, sort_by="settled_on")
+        ledger.append(batch.select("payment_id", "settled_on").dropna().distinct(), batch_id)
+        recent = ledger.read(batch_id).where(F.col("settled_on") >= first_pending)
+        settled_before = matching(recent, batch.where("pending IS NOT NULL"), "payment_id")
+        stored = watched.read(if_missing=f"{_PENDING}, settled_month date")
+        with cached(matching(stored, batch, "payment_id")) as known:
+            sightings = batch.unionByName(known, True).unionByName(settled_before, True)
+            with cached(settlements(sightings).withColumn("settled_month", month_of("settled_on"))) as changed:
+                months = {None, *(row[0] for row in changed.union(known).select("settled_month").distinct().collect())}
+                unchanged = stored.where(on_dates("settled_month", months)).join(changed, "payment_id", "left_anti")
+                change = watched.stage(changed.union(unchanged), months)
+        aged = _aged(change.read().where(on_dates("settled_month", months)), today)
+        commit(change, overdue.stage(aged.where(F.col("days_pending") > settlement_days), months))
+
     seen_on, status = utc_day("_loaded_at"), F.col("status")
-    sightings = (
-        clean_payments(payments_raw)
-        .rollup("payment_id")
-        .agg(
-            F.min(F.when(status == "pending", F.struct("_loaded_at", "amount"))).alias("pending"),
-            # One entry per day at most. All are kept, because an earlier pending row may still arrive.
-            F.collect_set(F.when(status.isin("succeeded", "failed"), seen_on)).alias("settled_days"),
-            F.max(seen_on).alias("last_seen_on"),
-        )
-    )
-    return sightings.withColumn("pending_on", utc_day("pending._loaded_at")).selectExpr(
+    sightings = clean_payments(payments_raw).select(
         "payment_id",
-        "pending_on",
-        "array_min(filter(settled_days, day -> day >= pending_on)) AS settled_on",
-        "pending.amount",
-        "last_seen_on",
+        F.when(status == "pending", F.struct("_loaded_at", "amount")).alias("pending"),
+        F.when(status.isin("succeeded", "failed"), seen_on).alias("settled_on"),
+        seen_on.alias("seen_on"),
     )
+    return for_each_batch(sightings, update)
 
 
-def unsettled_writer(payments_raw: DataFrame, folder: str, settlement_days: int = SETTLEMENT_DAYS) -> DataStreamWriter:
-    """Keep ``overdue_payments`` current.
+def _by_settlement(spark: SparkSession, folder: str, name: str) -> Table:
+    """The payments that have not settled lie apart, and a past month is rewritten only if one of its own changes."""
+    return Table(spark, folder, name, partition_by="settled_month")
 
-    The pending payments that have not settled in time so far are kept in ``watched_payments``. Every batch moves the
-    clock and judges them all again, so a payment becomes overdue even if no further row of it arrives.
-    """
 
-    def update(changed: DataFrame, batch_id: int) -> None:
-        spark = changed.sparkSession
-        today = changed.agg(F.max("last_seen_on")).scalar()
-        pending = changed.where("payment_id IS NOT NULL AND pending_on IS NOT NULL").drop("last_seen_on")
-        in_doubt = pending.where(F.isnull("settled_on") | (F.datediff("settled_on", "pending_on") > settlement_days))
-        watchlist = Table(spark, folder, "watched_payments")
-        unchanged = watchlist.read(if_missing=_WATCHED).join(pending, "payment_id", "left_anti")
-        watched = watchlist.replace(in_doubt.unionByName(unchanged))
-        days_pending = F.datediff(F.coalesce("settled_on", today), "pending_on").alias("days_pending")
-        aged = watched.select("payment_id", "pending_on", "settled_on", days_pending, "amount")
-        Table(spark, folder, "overdue_payments").replace(aged.where(F.col("days_pending") > settlement_days))
+def _advance_clock(clock: Journal, seen_on: date) -> date:
+    today = max(seen_on, date.fromisoformat(clock.last().get("today", str(seen_on))))
+    clock.add({"today": str(today)})
+    return today
+
 
-    clock_and_pending = settlements(payments_raw).where("payment_id IS NULL OR pending_on IS NOT NULL")
-    return for_each_batch(clock_and_pending, update, mode="update")
+def _aged(watched: DataFrame, today: date) -> DataFrame:
+    pending_on = utc_day("pending._loaded_at")
+    days_pending = F.datediff(F.coalesce("settled_on", F.lit(today)), pending_on).alias("days_pending")
+    columns = "payment_id", pending_on.alias("pending_on"), "settled_on", days_pending, "pending.amount"
+    return watched.select(*columns, "settled_month")
 
 
 def stream_null_rate_monitor(
@@ -122,4 +146,4 @@ def stream_unsettled_payments(
     folder = output_folder(spark, output_dir)
     build = partial(unsettled_writer, folder=folder, settlement_days=settlement_days)
     run_stream(spark, data_dir, ["payments_raw"], build, f"{folder}/streams/unsettled", landing_dir)
-    return Table(spark, folder, "overdue_payments").read(if_missing=_OVERDUE)
+    return _by_settlement(spark, folder, "overdue_payments").read(if_missing=_OVERDUE).drop("settled_month")

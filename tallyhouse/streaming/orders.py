@@ -11,8 +11,10 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.times import HOUR, MICROS, time_slice
 from tallyhouse.marts.revenue_fact import succeeded
 from tallyhouse.staging.payments import clean_payments
-from tallyhouse.storage.batches import append_batch, read_batches, with_nearby_rows
+from tallyhouse.storage.batches import append_batch, read_batches
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.scratch import cached, output_folder
+from tallyhouse.streaming.history_lookup import with_nearby_rows
 from tallyhouse.streaming.landing import for_each_batch, run_stream
 
 PAYMENT_HOURS = 24
@@ -50,13 +52,14 @@ def confirmations_writer(
     """Append each confirmation to ``paid_orders`` in the batch that completes it.
 
     Either side may come weeks later, so Spark's stream-stream join could never let go of its state. What has been
-    seen is kept in the table ``order_sightings`` instead, of which a batch reads only the part near it in time.
+    seen is kept in the ledger ``order_sightings`` instead, from which a batch takes its own payments' nearby rows.
     """
-    ledger, window = f"{folder}/order_sightings", within_hours * HOUR
+    window = within_hours * HOUR
 
     def confirm(batch: DataFrame, batch_id: int) -> None:
-        with cached(with_nearby_rows(batch, ledger, batch_id, "created_at", window)) as known:
-            append_batch(known.where("is_new").drop("is_new"), ledger, batch_id)
+        ledger = Ledger(batch.sparkSession, folder, "order_sightings", batch.schema, sort_by="created_at")
+        with cached(with_nearby_rows(batch, ledger.read(batch_id), "payment_id", "created_at", window)) as known:
+            ledger.append(known.where("is_new").drop("is_new"), batch_id)
             append_batch(new_confirmations(known, window), f"{folder}/paid_orders", batch_id)
 
     return for_each_batch(sightings(orders_raw, payments_raw), confirm)

@@ -11,13 +11,14 @@ from pyspark.sql.streaming import DataStreamWriter
 from tallyhouse.functions.money import total
 from tallyhouse.marts.revenue_fact import CONTACT_ATTRIBUTES, dated_revenue, fact_table, revenue_fact, with_measures
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, matching
 from tallyhouse.quality.validation import REQUIRED_KEYS, validate_rows
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import no_rows
 from tallyhouse.staging.contacts import read_contacts
 from tallyhouse.staging.payments import clean_payments, latest_payments
-from tallyhouse.storage.batches import append_batch, read_batches
+from tallyhouse.storage.batches import append_batch
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.raw import append_load, raw_path
 from tallyhouse.storage.scratch import cached, materialize, output_folder
 from tallyhouse.storage.table import Table
@@ -57,17 +58,17 @@ def totals_table(spark: SparkSession, folder: str) -> Table:
 def daily_revenue_writer(payments_raw: DataFrame, folder: str) -> DataStreamWriter:
     """Add each payment's newer version to the daily totals and take back what its previous version added.
 
-    The versions that were counted are kept in the append-only table ``counted_payments``.
+    The versions that were counted are kept in the ledger ``counted_payments``.
     """
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        spark, ledger = batch.sparkSession, f"{folder}/counted_payments"
-        totals = totals_table(spark, folder).for_batch(batch_id)
+        totals = totals_table(batch.sparkSession, folder).for_batch(batch_id)
         if not totals:
             return
-        counted = read_batches(spark, ledger, batch.schema, before=batch_id)
+        ledger = Ledger(batch.sparkSession, folder, "counted_payments", batch.schema)
+        counted = matching(ledger.read(batch_id), batch, "payment_id")
         with cached(_supersede(counted, latest_per_key(batch, ["payment_id"]))) as newer:
-            append_batch(newer.drop("previous"), ledger, batch_id)
+            ledger.append(newer.drop("previous"), batch_id)
             totals.replace(_adjust(totals.read(if_missing=_TOTALS), newer))
 
     version = F.struct("payment_date", "currency", "status", "net_revenue", F.col("mrr_contribution").alias("mrr"))
@@ -77,8 +78,7 @@ def daily_revenue_writer(payments_raw: DataFrame, folder: str) -> DataStreamWrit
 
 def _supersede(counted: DataFrame, arrived: DataFrame) -> DataFrame:
     """The arrived versions that are newer than the counted ones, each with the ``previous`` one that it replaces."""
-    earlier = counted.join(arrived.select("payment_id"), "payment_id", "left_semi")
-    standing = latest_per_key(earlier, ["payment_id"]).toDF("payment_id", "previous_at", "previous")
+    standing = latest_per_key(counted, ["payment_id"]).toDF("payment_id", "previous_at", "previous")
     paired = arrived.join(standing, "payment_id", "left")
     return paired.where("previous_at IS NULL OR _loaded_at > previous_at").drop("previous_at")
 

@@ -14,10 +14,12 @@ from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
 
 from tallyhouse.functions.times import MINUTE, midnight, plus_seconds, utc_day
+from tallyhouse.operators.lookup import matching
 from tallyhouse.operators.timeline import merge_close_spans
-from tallyhouse.storage.batches import append_batch, with_nearby_rows
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.scratch import cached, output_folder
 from tallyhouse.storage.table import Table, commit, on_dates
+from tallyhouse.streaming.history_lookup import with_nearby_rows
 from tallyhouse.streaming.landing import for_each_batch, run_stream
 
 INACTIVITY_MINUTES = 30
@@ -34,11 +36,13 @@ def visits_writer(events_raw: DataFrame, folder: str, inactivity_minutes: int =
     """Extend, join or add visits with each batch's events. Those already counted are kept in ``counted_events``."""
 
     def update(batch: DataFrame, batch_id: int) -> None:
-        table, ledger = visits_table(batch.sparkSession, folder).for_batch(batch_id), f"{folder}/counted_events"
+        table = visits_table(batch.sparkSession, folder).for_batch(batch_id)
         if not table:
             return
-        with cached(with_nearby_rows(batch, ledger, batch_id, "event_at").where("is_new").drop("is_new")) as events:
-            append_batch(events, ledger, batch_id)
+        ledger = Ledger(batch.sparkSession, folder, "counted_events", batch.schema, sort_by="event_at")
+        known = with_nearby_rows(batch, ledger.read(batch_id), "event_id", "event_at")
+        with cached(known.where("is_new").drop("is_new")) as events:
+            ledger.append(events, batch_id)
             add_events(table, events, inactivity_minutes * MINUTE)
 
     events = events_raw.where("visitor_id IS NOT NULL").select("event_id", "visitor_id", "event_at", "event_name")
@@ -46,7 +50,10 @@ def visits_writer(events_raw: DataFrame, folder: str, inactivity_minutes: int =
 
 
 def add_events(table: Table, events: DataFrame, gap_seconds: int) -> None:
-    """Merge events, each as a visit of length zero, into the stored visits of the days that they can affect."""
+    """Merge events, each as a visit of length zero, into their own visitors' stored visits near them.
+
+    A day is rewritten only if one of its visits may have changed. Visits that are simply new are added to their day.
+    """
     spans = events.selectExpr(
         "visitor_id",
         "event_at AS started_at",
@@ -63,9 +70,12 @@ def add_events(table: Table, events: DataFrame, gap_seconds: int) -> None:
         table.replace(visits(spans))
         return
     stored = table.read()
-    dates = _affected_dates(stored, events, gap_seconds)
-    affected = stored.where(on_dates("visit_date", dates)).drop("visit_date")
-    commit(table.stage(visits(spans.unionByName(affected)), dates))
+    nearby = stored.where(on_dates("visit_date", _affected_dates(stored, events, gap_seconds)))
+    with cached(matching(nearby, events, "visitor_id")) as reopened:
+        dates = [day for (day,) in reopened.select("visit_date").distinct().collect()]
+        others = stored.where(on_dates("visit_date", dates)).join(reopened, "visitor_id", "left_anti")
+        merged = visits(spans.unionByName(reopened.drop("visit_date")))
+        commit(table.stage(merged.unionByName(others), dates))
 
 
 def _affected_dates(stored: DataFrame, events: DataFrame, gap_seconds: int) -> set[date]:

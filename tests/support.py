@@ -2,16 +2,18 @@
 
 from __future__ import annotations
 
-from collections.abc import Mapping, Sequence
+import re
+from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
+from io import SEEK_END
 from pathlib import Path
 
 import duckdb
 import pyarrow as pa
 import pyarrow.parquet as pq
 import pytest
-from pyspark.sql import DataFrame
-from pyspark.sql.pandas.types import to_arrow_schema
+from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql.pandas.types import from_arrow_type, to_arrow_schema
 from pyspark.sql.types import StructType
 
 from tallyhouse.plain_sql import definition
@@ -55,15 +57,19 @@ def rows_of(result: DataFrame | pa.Table) -> list[tuple]:
 
 
 def assert_same_rows(actual: DataFrame | pa.Table, expected: DataFrame | pa.Table) -> None:
-    """Both results have the same columns and rows. Only floating-point values may differ, in their last digits."""
+    """Both results have the same columns, types and rows. Only floats may differ, in their last digits."""
     actual, expected = (each.toArrow() if isinstance(each, DataFrame) else each for each in (actual, expected))
-    assert actual.column_names == expected.column_names
+    assert _columns(actual) == _columns(expected)
     assert rows_of(actual) == [
         tuple(pytest.approx(value, rel=1e-9, abs=1e-9) if isinstance(value, float) else value for value in row)
         for row in rows_of(expected)
     ]
 
 
+def _columns(table: pa.Table) -> list[tuple[str, str]]:
+    return [(field.name, from_arrow_type(field.type).simpleString()) for field in table.schema]
+
+
 def data_files(folder: str | Path) -> set[Path]:
     """The Parquet files under a folder. Spark names each write's files anew, so this shows what was rewritten."""
     return {path.relative_to(folder) for path in Path(folder).rglob("part-*.parquet")}
@@ -78,3 +84,15 @@ def executed_plan(rows: DataFrame) -> str:
     """Run a query without subqueries and describe the plan that adaptive execution ended up with."""
     rows.collect()
     return physical_plan(rows).partition("== Initial Plan ==")[0]
+
+
+def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
+    """How many records the Spark jobs of ``work`` write to shuffles, going by the session's event log."""
+    [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
+    events = spark.sparkContext._jsc.sc().listenerBus()
+    with log.open("rb") as lines:
+        events.waitUntilEmpty()
+        lines.seek(0, SEEK_END)
+        work()
+        events.waitUntilEmpty()
+        return sum(map(int, re.findall(rb'"Shuffle Records Written":(\d+)', lines.read())))

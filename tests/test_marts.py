@@ -5,7 +5,7 @@ from datetime import date
 import pytest
 
 from tallyhouse.marts.customer_dimension import customer_states_merge, dimension_table, refresh_dimension
-from tallyhouse.marts.customer_history import close_deleted, customer_history_scd2, invalidate_hard_deletes
+from tallyhouse.marts.customer_history import close_deleted, intervals_table, customer_history_scd2, invalidate_hard_deletes
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact_build, with_measures
 from tallyhouse.marts.revenue_upkeep import (
     backfill_published_fact,
@@ -17,7 +17,7 @@ from tallyhouse.marts.revenue_upkeep import (
 from tallyhouse.marts.snapshots import contact_snapshot_changes, merge_snapshots, snapshot_history_table
 from tallyhouse.staging.contacts import latest_contacts
 from tallyhouse.staging.payments import latest_payments
-from tallyhouse.storage.table import Table
+from tallyhouse.storage.files import Files
 from tests.rows import contact, payment
 from tests.support import data_files, rows_of, write_tables
 
@@ -70,16 +70,17 @@ def test_a_refresh_takes_only_what_lies_past_the_high_water_mark(spark, table, t
 
 
 def test_a_refresh_that_stopped_after_raising_the_mark_is_completed_by_running_it_again(spark, table, out, monkeypatch):
-    fact, contacts, overwrite = fact_table(spark, out), latest_contacts(table("contacts_raw", [])), Table._overwrite
+    fact, contacts, move = fact_table(spark, out), latest_contacts(table("contacts_raw", [])), Files.move
     raw = [payment("a"), payment("b", "2025-06-02"), payment("c", "2025-06-03")]
     refresh_fact(fact, table("payments_raw", raw[:1]), contacts)
 
-    def write_the_last_day_and_stop(target, rows, mode):
-        overwrite(target, rows.where("payment_id = 'c'"), mode)
-        raise InterruptedError
+    def stop_after_one_day(files, source, target):
+        if target.endswith("2025-06-03"):
+            raise InterruptedError
+        move(files, source, target)
 
     with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_overwrite", write_the_last_day_and_stop)
+        patch.setattr(Files, "move", stop_after_one_day)
         refresh_fact(fact, table("payments_raw", raw), contacts)
     refresh_fact(fact, table("payments_raw", raw), contacts)
     assert sorted(row.payment_id for row in spark.read.parquet(fact.path).collect()) == ["a", "b", "c"]
@@ -142,10 +143,20 @@ def test_an_empty_or_failed_snapshot_closes_nothing(spark, table, tmp_path, out)
     raw = [contact("stays", JAN), contact("goes", JAN), contact("stays", FEB)]
     closed = rows_of(invalidate_hard_deletes(spark, write_tables(tmp_path, contacts_raw=raw), output_dir=out))
     assert [(row[0], *row[-2:]) for row in closed] == [("goes", False, True), ("stays", True, False)]
-    history = Table(spark, out, "customer_intervals")
+    history = intervals_table(spark, out)
     for snapshot in (None, table("contacts_raw", [])):
         close_deleted(history, snapshot)
-        assert rows_of(history.read()) == closed
+        assert rows_of(history.read().drop("closed_month")) == closed
+
+
+def test_a_hard_delete_rewrites_no_closed_row(spark, tmp_path, out):
+    raw, closed = [contact("stays", JAN), contact("stays", "2025-02-01", "customer"), contact("goes", "2025-02-01")], []
+    for loads in (raw, [*raw, contact("stays", "2025-02-15", "customer")]):
+        history = invalidate_hard_deletes(spark, write_tables(tmp_path, contacts_raw=loads), output_dir=out)
+        closed.append(data_files(f"{out}/customer_intervals/closed_month=2025-02-01"))
+    assert closed[0] and closed[0] < closed[1]
+    flags = sorted(history.select("customer_id", "is_current", "is_deleted").collect())
+    assert flags == [("goes", False, True), ("stays", False, False), ("stays", True, False)]
 
 
 def test_snapshots_merge_one_by_one_without_the_earlier_ones(spark, table, out):

@@ -1,5 +1,6 @@
 """Merging into Parquet tables, appending to raw tables, and surviving stops."""
 
+from contextlib import suppress
 from datetime import date
 from pathlib import Path
 from unittest.mock import Mock
@@ -9,10 +10,12 @@ import pytest
 from pyspark.sql import functions as F
 
 from tallyhouse.session import small_frame
+from tallyhouse.storage.files import Files
 from tallyhouse.storage.journal import Journal
+from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.raw import append_load, read_loads
 from tallyhouse.storage.scratch import shared_folder, spooled
-from tallyhouse.storage.table import Table, commit_together
+from tallyhouse.storage.table import Table, commit, commit_together
 from tests.support import data_files
 
 MON, TUE, WED = (date(2025, 6, day) for day in (2, 3, 4))
@@ -40,7 +43,7 @@ def test_a_merge_rewrites_only_the_dates_that_change(stored, rows):
     stored.merge(rows(("c", TUE, 5), ("e", WED, 1)), "id")
     assert content(stored) == [("a", MON, 2), ("b", MON, 1), ("c", TUE, 5), ("d", None, 1), ("e", WED, 1)]
     assert {file.parts[0] for file in data_files(stored.path) ^ before} == {f"day={TUE}", f"day={WED}"}
-    assert not data_files(stored.journal.path)
+    assert {file.parts[0] for file in data_files(stored.journal.path)} == {"replaced"}
 
 
 def test_rows_that_move_leave_no_copy_even_in_an_emptied_or_null_date(stored, rows):
@@ -90,20 +93,48 @@ def test_a_failure_while_staging_touches_no_table(spark, out, stored, rows):
     assert not data_files(f"{out}/_journal")
 
 
-def test_a_stop_halfway_through_the_overwrite_is_finished_by_the_next_run(stored, rows, monkeypatch):
-    overwrite = Table._overwrite
+@pytest.mark.parametrize("renames", range(11))
+def test_a_stop_at_any_step_of_a_commit_leaves_both_tables_old_or_both_new(spark, stored, rows, monkeypatch, renames):
+    other, move, left = Table(spark, stored.folder, "other"), Files.move, iter(range(renames))
+    other.replace(rows(("old", MON, 1)))
 
-    def stop_halfway(table, staged, mode):
-        overwrite(table, staged.where(F.col("day") == MON), mode)
-        raise InterruptedError
-
-    with monkeypatch.context() as patch, pytest.raises(InterruptedError):
-        patch.setattr(Table, "_overwrite", stop_halfway)
-        stored.merge(rows(("a", WED, 9)), "id")
-    assert "a" not in [row.id for row in content(stored)]
-    assert sorted(stored.read().collect()) == [("a", WED, 9), ("b", MON, 1), ("c", TUE, 1), ("d", None, 1)]
+    def stop_after_some(files, source, target):
+        if next(left, None) is None:
+            raise InterruptedError
+        move(files, source, target)
+
+    changes = stored.stage_merge(rows(("a", WED, 9)), "id"), other.stage(rows(("new", MON, 1)))
+    with monkeypatch.context() as patch, suppress(InterruptedError):
+        patch.setattr(Files, "move", stop_after_some)
+        commit(*changes)
+    first, name = (("a", WED, 9), "new") if renames >= 3 else (("a", MON, 2), "old")
+    expected = [first, ("b", MON, 1), ("c", TUE, 1), ("d", None, 1)]
+    assert (sorted(stored.read().collect()), other.read().collect()) == (expected, [(name, MON, 1)])
     stored.merge(rows(("e", TUE, 1)), "id")
-    assert content(stored) == [("a", WED, 9), ("b", MON, 1), ("c", TUE, 1), ("d", None, 1), ("e", TUE, 1)]
+    other.finish_change()
+    assert (content(stored), content(other)) == ([*expected, ("e", TUE, 1)], [(name, MON, 1)])
+
+
+def test_an_indexed_merge_opens_no_untouched_date_and_keeps_its_figures(spark, out, rows):
+    table = Table(spark, out, "facts", "day", indexed_by=["id"], summary={"n": "sum(n)"})
+    table.replace(rows(("a", MON, 1), ("b", TUE, 2)))
+    [untouched] = Path(table.path, f"day={MON}").glob("part-*")
+    saved = untouched.read_bytes()
+    untouched.write_bytes(b"deliberately unreadable")
+    for day in (WED, TUE):
+        table.merge(rows(("b", day, 5)), "id")
+        assert sorted(table.figures("n")) == ["1", "5"]
+    untouched.write_bytes(saved)
+    assert content(table) == [("a", MON, 1), ("b", TUE, 5)]
+
+
+def test_a_ledger_merges_its_parts_and_takes_each_batch_once(spark, out, rows, monkeypatch):
+    monkeypatch.setattr("tallyhouse.storage.ledger.PARTS_PER_MERGE", 2)
+    ledger = Ledger(spark, out, "seen", rows().schema, sort_by="n")
+    for batch_id in (0, 1, 2, 2, 5, 6, 6):
+        ledger.append(rows(("a", MON, batch_id)), batch_id)
+    assert [sorted(row.n for row in ledger.read(before).collect()) for before in (6, 7)] == [[0, 1, 2, 5], [0, 1, 2, 5, 6]]
+    assert len({Path(file).parent for file in ledger.read().inputFiles()}) == 2
 
 
 def test_a_first_write_that_stopped_does_not_count(spark, out, rows, monkeypatch):

@@ -1,6 +1,7 @@
 """Every stream gives the batch answer whatever the arrival order, across restarts, and when batches are replayed."""
 
 from concurrent.futures import ThreadPoolExecutor
+from functools import partial
 from pathlib import Path
 from random import Random
 
@@ -12,8 +13,8 @@ from tallyhouse.catalog import JOBS
 from tallyhouse.storage.table import Table
 from tallyhouse.streaming.monitors import stream_null_rate_monitor, stream_unsettled_payments
 from tallyhouse.streaming.visits import stream_web_sessions
-from tests.rows import payment, stamps, utc
-from tests.support import arrow_table, assert_same_rows, data_files, defined_result
+from tests.rows import contact, payment, stamps, utc
+from tests.support import arrow_table, assert_same_rows, data_files, defined_result, shuffled_records
 
 STREAMS = {
     "stream_raw_load": ["landed_records"],
@@ -68,7 +69,7 @@ def test_order_restarts_and_replays_do_not_change_the_result(shuffled_runs, odd_
 
 
 @pytest.mark.parametrize("name", ["stream_daily_revenue", "stream_web_sessions"])
-@pytest.mark.parametrize("step", ["stage", "_overwrite"], ids=["before the change is noted", "after it"])
+@pytest.mark.parametrize("step", ["stage", "_swap"], ids=["before the change is noted", "after it"])
 def test_additive_streams_survive_a_stop_in_the_middle_of_a_batch(spark, odd_dir, out, monkeypatch, name, step):
     proceed = getattr(Table, step)
 
@@ -122,3 +123,35 @@ def test_a_stored_table_is_replayed_only_once(spark, odd_dir, out):
     for _ in range(2):
         report = stream_null_rate_monitor(spark, odd_dir, output_dir=out)
     assert_same_rows(report, defined_result(odd_dir, "stream_null_rate_monitor"))
+
+
+def fresh_rows(table: str, numbers: range) -> list[dict]:
+    """Rows of one day, each with ids of its own."""
+    if table == "payments_raw":
+        return [payment(f"p{number}") for number in numbers]
+    if table == "contacts_raw":
+        return [contact(f"c{number}") for number in numbers]
+    times = {"event_at": utc("2025-06-01"), **stamps("2025-06-01")}
+    return [{"event_id": number, "visitor_id": f"v{number}", **times} for number in numbers]
+
+
+@pytest.mark.parametrize(
+    "name",
+    [
+        "stream_revenue_fact",
+        "stream_daily_revenue",
+        "stream_customer_history",
+        "stream_unsettled_payments",
+        "stream_web_sessions",
+        "stream_order_payment_match",
+    ],
+)
+def test_a_small_batch_does_not_shuffle_what_came_before(spark, empty_dir, tmp_path, out, settings, name):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    table, shuffled = STREAMS[name][-1], []
+    for numbers in (range(3000), range(3000, 3005)):
+        deliver(tmp_path, table, fresh_rows(table, numbers))
+        drain = partial(JOBS[name], spark, empty_dir, output_dir=out, landing_dir=str(tmp_path))
+        shuffled.append(shuffled_records(spark, drain))
+    assert shuffled[1] < 200 < shuffled[0]
+    assert not data_files(f"{out}/watched_payments")

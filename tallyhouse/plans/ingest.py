@@ -14,7 +14,7 @@ from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.sources.declarations import ALL_SOURCES, CONTACTS, TICKETS, PagedSource, payments_with_lookback
 from tallyhouse.sources.paging import DEFAULT_POLICY, PULL, PageLog, RetryPolicy
 from tallyhouse.sources.tables import read_table
-from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_loads
+from tallyhouse.storage.raw import append_new, raw_path, read_declared_loads
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.storage.table import Table
 
@@ -55,19 +55,16 @@ class Extraction:
         """The source's raw rows on its good days."""
         return self._pages.records(source, self.good_dates(source))
 
+    def load(self, source: PagedSource, folder: str) -> DataFrame:
+        """Append the source's records that its raw table in ``folder`` lacks, and return that table."""
+        records, path = self.records(source), raw_path(folder, source.name)
+        append_new(records, path, self.good_dates(source))
+        return read_declared_loads(records.sparkSession, path, records.schema)
 
-def ingest(
-    responses: DataFrame,
-    source: PagedSource,
-    folder: str,
-    load_id: str = SCHEDULED_LOAD,
-    policy: RetryPolicy = DEFAULT_POLICY,
-) -> DataFrame:
+
+def ingest(responses: DataFrame, source: PagedSource, folder: str, policy: RetryPolicy = DEFAULT_POLICY) -> DataFrame:
     """Append a source's good days to its raw table in ``folder`` and return that table's records."""
-    records = Extraction(responses, [source], policy).records(source)
-    path = raw_path(folder, source.name)
-    append_load(records, path, load_id)
-    stored = read_loads(responses.sparkSession, path, records.schema)
+    stored = Extraction(responses, [source], policy).load(source, folder)
     return stored.select(*source.fields, "source_name", "_partition_date")
 
 
@@ -100,8 +97,7 @@ def multi_source_extract(
     """
     folder = output_folder(spark, output_dir)
     extraction = Extraction(read_table(spark, data_dir, "api_responses"), sources)
-    loads = [partial(append_load, extraction.records(source), raw_path(folder, source.name)) for source in sources]
-    side_by_side(spark, *loads)
+    side_by_side(spark, *(partial(extraction.load, source, folder) for source in sources))
     return Table(spark, folder, "extract_report").replace(extraction.report()).drop("failures")
 
 

@@ -1,4 +1,4 @@
-"""Loading landed JSON lines into one raw table per source."""
+"""Loading landed JSON lines into one raw table per source, and taking them on to the revenue fact."""
 
 from __future__ import annotations
 
@@ -6,25 +6,31 @@ from collections import defaultdict
 from datetime import date
 from functools import partial
 
-from pyspark.sql import DataFrame, SparkSession, Window
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse.functions.times import utc_now
+from tallyhouse.marts.revenue_fact import revenue_fact_build
 from tallyhouse.quality.validation import validate_landed
 from tallyhouse.session import side_by_side, small_frame
+from tallyhouse.sources.casting import uncast_values
 from tallyhouse.sources.landed import BATCH, inferred_type, json_objects, key_kinds, read_landed
-from tallyhouse.storage.inferred import MAX_KEYS, InferredTable
-from tallyhouse.storage.raw import SCHEDULED_LOAD
+from tallyhouse.sources.tables import source_fields
+from tallyhouse.storage.files import Files
+from tallyhouse.storage.inferred import InferredTable
+from tallyhouse.storage.raw import raw_path
 from tallyhouse.storage.scratch import output_folder
+from tallyhouse.storage.table import Table
 
 _REPORT = """
     run_date date, source_name string, table_name string, accepted boolean, rows_loaded bigint, table_rows bigint"""
 
 
-def load_landed(landed: DataFrame, folder: str, load_id: str = SCHEDULED_LOAD) -> DataFrame:
+def load_landed(landed: DataFrame, folder: str) -> DataFrame:
     """Append the run dates on which every source passes validation, and report each source and date.
 
-    Types are inferred per run date, so loading several dates at once gives the same tables as one by one.
+    Lines that are stored already are skipped. Types are inferred per run date, so loading several dates at once gives
+    the same tables as one by one.
     """
     spark, loaded_at = landed.sparkSession, utc_now()
     batches = validate_landed(landed).collect()
@@ -35,15 +41,14 @@ def load_landed(landed: DataFrame, folder: str, load_id: str = SCHEDULED_LOAD) -
 
     def load(source: str) -> list[tuple]:
         table = InferredTable(spark, folder, source)
-        if accepted:
-            records = json_objects(lines.where(F.col("source_name") == source))
-            table.append(records, types[source], load_id, loaded_at)
+        records = json_objects(lines.where(F.col("source_name") == source))
+        load_id = table.append(records, types[source], accepted, loaded_at) if accepted else None
         stored = table.read().groupBy("_partition_date", "_load_id").count().collect()
         report = []
         for day in run_dates:
             appended = sum(rows for on, written_by, rows in stored if (on, written_by) == (day, load_id))
             so_far = sum(rows for on, _, rows in stored if on <= day)
-            report.append((day, source, f"{source}_raw", day in accepted, appended if day in accepted else 0, so_far))
+            report.append((day, source, f"{source}_raw", day in accepted, appended, so_far))
         return report
 
     reports = side_by_side(spark, *(partial(load, source) for source in {batch.source_name for batch in batches}))
@@ -51,18 +56,11 @@ def load_landed(landed: DataFrame, folder: str, load_id: str = SCHEDULED_LOAD) -
 
 
 def _types_by_source(landed: DataFrame) -> dict[str, dict[str, dict[date, str | None]]]:
-    """The type of each source's keys on each run date, for as many of the commonest keys as can get a column."""
+    """The type of each source's keys on each run date: the schemas of the loads."""
     has_values = F.bool_or(F.col("kind") != "null")
-    typed = (
-        key_kinds(landed)
-        .where("column_name IS NOT NULL")
-        .groupBy(*BATCH, "column_name")
-        .agg(F.when(has_values, inferred_type()).alias("type"), F.sum("records").alias("records"))
-    )
-    commonest_first = Window.partitionBy(*BATCH).orderBy(F.desc("records"), "column_name")
-    ranked = typed.withColumn("rank", F.row_number().over(commonest_first)).where(F.col("rank") <= MAX_KEYS)
+    keys = key_kinds(landed).where("column_name IS NOT NULL").groupBy(*BATCH, "column_name")
     types = defaultdict(lambda: defaultdict(dict))
-    for key in sorted(ranked.collect(), key=lambda key: (key.run_date, key.rank)):
+    for key in sorted(keys.agg(F.when(has_values, inferred_type()).alias("type")).collect()):
         types[key.source_name][key.column_name][key.run_date] = key.type
     return types
 
@@ -70,3 +68,18 @@ def _types_by_source(landed: DataFrame) -> dict[str, dict[str, dict[date, str |
 def load_raw_tables(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
     """Append each day's validated JSON records to one raw table per source, and count what was loaded."""
     return load_landed(read_landed(spark, data_dir), output_folder(spark, output_dir))
+
+
+def landed_to_revenue_fact(spark: SparkSession, data_dir: str, *, output_dir: str | None = None) -> DataFrame:
+    """Take landed JSON lines through validation, the raw tables and staging to the revenue fact.
+
+    The table ``uncast_values`` counts, by column, the payments' values that do not fit their declared type.
+    """
+    folder = output_folder(spark, output_dir)
+    load_landed(read_landed(spark, data_dir), folder)
+    for source in ("payments", "contacts"):
+        Files(spark, folder).make_folder(raw_path(folder, source))
+    fields = source_fields("payments_raw")
+    findings = uncast_values(InferredTable(spark, folder, "payments").texts(fields.names), fields)
+    build = partial(revenue_fact_build, spark, folder, output_dir=folder)
+    return side_by_side(spark, build, partial(Table(spark, folder, "uncast_values").replace, findings))[0]

@@ -23,10 +23,14 @@ def read_landed(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 def read_json_lines(spark: SparkSession, folder: str) -> DataFrame:
-    """Newline-delimited JSON files under ``source_name=<name>/run_date=<date>/``, as landed records."""
+    """Newline-delimited JSON files under ``source_name=<name>/run_date=<date>/``, as landed records.
+
+    ``record_id`` only orders a file's lines. From one run to the next, a line is known by its ``landed_file`` and text.
+    """
     lines = prepare(spark).read.schema("payload string, source_name string, run_date date").text(folder)
     landed_at = F.col("_metadata.file_modification_time").alias("landed_at")
-    return lines.select(F.monotonically_increasing_id().alias("record_id"), *BATCH, landed_at, "payload")
+    landed_file = F.col("_metadata.file_name").alias("landed_file")
+    return lines.select(F.monotonically_increasing_id().alias("record_id"), *BATCH, landed_at, "payload", landed_file)
 
 
 def json_objects(landed: DataFrame) -> DataFrame:

@@ -1,9 +1,17 @@
 """The input tables and their declared schemas."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
+from tallyhouse.functions.json_values import parse_fields
 from tallyhouse.session import prepare, small_frame
+from tallyhouse.sources.casting import cast_columns
 from tallyhouse.storage.files import Files
+from tallyhouse.storage.inferred import InferredTable
+from tallyhouse.storage.raw import read_declared_loads, read_routed
 
 # Every raw row says which day its run was for and when it was loaded.
 LOAD_STAMPS = ("_partition_date", "_loaded_at")
@@ -30,6 +38,9 @@ SCHEMAS = {
         {_STAMP_FIELDS}""",
     "ad_spend_raw": f"""
         spend_id bigint, spend_date date, channel string, ad_name string, spend decimal(18,2), {_STAMP_FIELDS}""",
+    "subscriptions_raw": f"""
+        subscription_id bigint, customer_id string, plan string, price decimal(18,2), currency string,
+        billing_interval string, interval_count int, started_at timestamp, ended_at timestamp, {_STAMP_FIELDS}""",
     "api_responses": """
         pull_id bigint, source_name string, run_date date, request_cursor string, attempt int, http_status int,
         fetched_at timestamp, response_body string""",
@@ -43,14 +54,46 @@ LOAD_ORDER = "_load_order"
 _LOAD_ORDER_TYPE = "struct<run_date: date, pull_id: bigint, page: bigint, position: int>"
 
 
-def read_table(spark: SparkSession, data_dir: str, name: str) -> DataFrame:
-    """Read an input table: ``<name>.parquet`` in ``data_dir``, or the folder ``<name>`` that a job wrote there."""
-    reader = prepare(spark).read
-    exported = f"{data_dir}/{name}.parquet"
-    if Files(spark, data_dir).exists(exported):
-        return reader.schema(SCHEMAS[name]).parquet(exported)
-    ordering = f", {LOAD_ORDER} {_LOAD_ORDER_TYPE}" if name.endswith("_raw") else ""
-    return reader.schema(SCHEMAS[name] + ordering).parquet(f"{data_dir}/{name}")
+def read_table(spark: SparkSession, data_dir: str, name: str, through: date | None = None) -> DataFrame:
+    """Read an input table: ``<name>.parquet`` in ``data_dir``, or else what the jobs have written there.
+
+    ``through`` leaves out a raw table's loads for later days.
+    """
+    reader, files = prepare(spark).read.schema(SCHEMAS[name]), Files(spark, data_dir)
+    if files.exists(f"{data_dir}/{name}.parquet"):
+        rows = reader.parquet(f"{data_dir}/{name}.parquet")
+    elif name.endswith("_raw") and any(files.exists(f"{data_dir}/{each}") for each in (name, f"raw/table={name}")):
+        rows = _loaded_rows(spark, data_dir, name)
+    else:
+        rows = reader.parquet(f"{data_dir}/{name}")
+    return rows.where(F.col("_partition_date") <= through) if through else rows
+
+
+def source_fields(name: str) -> StructType:
+    """A raw table's declared columns without the load stamps. The first is the source's id."""
+    return StructType([field for field in StructType.fromDDL(SCHEMAS[name]) if field.name not in LOAD_STAMPS])
+
+
+def _loaded_rows(spark: SparkSession, folder: str, name: str) -> DataFrame:
+    """A raw table in its declared types, whether its rows came as pages, as loaded JSON lines or in a stream.
+
+    JSON records without the source's id are left out.
+    """
+    schema, fields = StructType.fromDDL(f"{SCHEMAS[name]}, {LOAD_ORDER} {_LOAD_ORDER_TYPE}"), source_fields(name)
+    rows = read_declared_loads(spark, f"{folder}/{name}", schema).select(*schema.names)
+    inferred, json_loads = InferredTable(spark, folder, name.removesuffix("_raw")), []
+    if inferred.exists():
+        json_loads.append(inferred.texts(fields.names))
+    if Files(spark, folder).exists(f"{folder}/raw/table={name}"):
+        lines = read_routed(spark, folder).where(F.col("table") == name)
+        parsed = lines.select(*LOAD_STAMPS, "record_id", "landed_at", parse_fields(F.col("payload")).alias("fields"))
+        parsed = parsed.withColumnsRenamed({"record_id": "_record_id", "landed_at": "_landed_at"})
+        json_loads.append(parsed.withColumns({key: F.col("fields")[key].cast("string") for key in fields.names}))
+    for texts in json_loads:
+        order = F.struct("_partition_date", F.unix_micros("_landed_at"), "_record_id", F.lit(0)).cast(_LOAD_ORDER_TYPE)
+        typed = cast_columns(texts, fields).dropna(subset=fields.names[:1]).withColumn(LOAD_ORDER, order)
+        rows = rows.union(typed.select(*schema.names))
+    return rows
 
 
 def no_rows(spark: SparkSession, name: str) -> DataFrame:

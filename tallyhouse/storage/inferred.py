@@ -9,7 +9,7 @@ from __future__ import annotations
 
 import posixpath
 import re
-from collections.abc import Mapping
+from collections.abc import Collection, Mapping, Sequence
 from datetime import date, datetime
 from itertools import chain, count
 
@@ -18,14 +18,11 @@ from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
 from tallyhouse.storage.journal import Journal
-from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_loads
-
-# Keys beyond this many get no column. Their values are kept as JSON text in `_other_fields`.
-MAX_KEYS = 500
+from tallyhouse.storage.raw import INFERRED_LOAD, append_new, raw_path, read_loads
 
 # Lists and objects are stored as variants, which absorb any change inside them.
 _STORED_TYPES = {"array": "variant", "struct": "variant"}
-_FIXED_COLUMNS = {"_record_id": "bigint", "_other_fields": "string", "_partition_date": "date"}
+_FIXED_COLUMNS = {"_record_id": "bigint", "_landed_at": "timestamp", "_line": "string", "_partition_date": "date"}
 _RESERVED = (*_FIXED_COLUMNS, "_loaded_at", "_load_id")
 
 
@@ -41,36 +38,52 @@ class InferredTable:
         self,
         records: DataFrame,
         types: Mapping[str, Mapping[date, str | None]],
-        load_id: str = SCHEDULED_LOAD,
+        days: Collection[date],
         loaded_at: datetime | None = None,
-    ) -> None:
-        """Append parsed ``records``. ``types`` gives each key's type on each run date, ``None`` if always null."""
+    ) -> str:
+        """Append the parsed ``records`` of ``days`` that are not stored yet, and return the id of that load.
+
+        ``types`` gives each key's type on each run date, ``None`` if always null. Every key gets a column.
+        """
         keys, values = self._keys(), {}
         for key, type_by_date in types.items():
-            if key not in keys and len(keys) < MAX_KEYS:
+            if key not in keys:
                 keys[key] = {"name": _free_name(key, keys), "columns": {}}
             for day, inferred in sorted(type_by_date.items()):
-                if inferred and key in keys:
+                if inferred:
                     kind = _STORED_TYPES.get(inferred, inferred)
                     values.setdefault((_column_for(key, kind, keys), key, kind), []).append(day)
         # The columns are noted first, so that no stop leaves files with a column that readers do not know.
         self._journal.add({"keys": keys})
 
-        others = F.map_filter("fields", lambda key, _: ~key.isin(list(keys)))
+        origin = "landed_file" if "landed_file" in records.columns else "record_id"
         rows = records.select(
             *(_typed_value(key, kind, dates).alias(name) for (name, key, kind), dates in values.items()),
             F.col("record_id").alias("_record_id"),
-            F.nullif(F.to_json(others), F.lit("{}")).alias("_other_fields"),
+            F.col("landed_at").alias("_landed_at"),
+            F.md5(F.concat_ws("\n", origin, "payload")).alias("_line"),
             F.col("run_date").alias("_partition_date"),
         )
-        append_load(rows, self.path, load_id, loaded_at)
+        return append_new(rows, self.path, days, ["_line"], INFERRED_LOAD, loaded_at)
+
+    def exists(self) -> bool:
+        return bool(self._journal.last())
 
     def read(self) -> DataFrame:
         """All loads, with one column per key. Whole and fractional numbers widen to double, other mixes to text."""
-        keys = self._keys().values()
-        stored = {name: kind for key in keys for kind, name in key["columns"].items()} | _FIXED_COLUMNS
+        keys = self._keys()
+        return self._stored(keys).selectExpr(*map(_widened, keys.values()), *_RESERVED)
+
+    def texts(self, wanted: Sequence[str]) -> DataFrame:
+        """All loads, with the value of each ``wanted`` key as text under that key's own name."""
+        keys = self._keys()
+        values = (_joined(keys.get(key, {}).get("columns", {}), "string", key) for key in wanted)
+        return self._stored(keys).selectExpr(*values, *_RESERVED)
+
+    def _stored(self, keys: Mapping[str, dict]) -> DataFrame:
+        stored = {name: kind for key in keys.values() for kind, name in key["columns"].items()} | _FIXED_COLUMNS
         schema = StructType.fromDDL(", ".join(f"`{name}` {kind}" for name, kind in stored.items()))
-        return read_loads(self.spark, self.path, schema).selectExpr(*map(_widened, keys), *_RESERVED)
+        return read_loads(self.spark, self.path, schema).where(F.col("_load_id").startswith(INFERRED_LOAD))
 
     def _keys(self) -> dict[str, dict]:
         """For each JSON key, the ``name`` that readers see and its stored ``columns`` by type."""
@@ -101,5 +114,9 @@ def _typed_value(key: str, kind: str, dates: list[date]) -> Column:
 def _widened(key: dict) -> str:
     kinds = set(key["columns"])
     widest = kinds.pop() if len(kinds) == 1 else "double" if kinds == {"bigint", "double"} else "string"
-    parts = [f"CAST(`{name}` AS {widest})" for name in key["columns"].values()] or ["CAST(NULL AS string)"]
-    return f"coalesce({', '.join(parts)}) AS `{key['name']}`"
+    return _joined(key["columns"], widest, key["name"])
+
+
+def _joined(columns: Mapping[str, str], kind: str, alias: str) -> str:
+    parts = [f"CAST(`{name}` AS {kind})" for name in columns.values()] or ["CAST(NULL AS string)"]
+    return f"coalesce({', '.join(parts)}) AS `{alias}`"

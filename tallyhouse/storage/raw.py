@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
-from datetime import datetime
+import uuid
+from collections.abc import Collection, Sequence
+from datetime import date, datetime
 from urllib.parse import quote
 
 from pyspark.sql import DataFrame, Observation, SparkSession
@@ -17,6 +18,11 @@ from tallyhouse.storage.files import Files
 log = logging.getLogger(__name__)
 
 SCHEDULED_LOAD = "scheduled"
+# Loads whose id begins like this have inferred types. All others have the types that their source declares.
+INFERRED_LOAD = "inferred"
+
+_ROUTED = """
+    table string, record_id bigint, source_name string, _partition_date date, landed_at timestamp, payload string"""
 
 
 def raw_path(folder: str, source_name: str) -> str:
@@ -48,9 +54,43 @@ def append_load(
     return count
 
 
+def append_new(
+    rows: DataFrame,
+    path: str,
+    days: Collection[date],
+    identity: Sequence[str] | None = None,
+    kind: str = "load",
+    loaded_at: datetime | None = None,
+) -> str:
+    """Append those of the rows of ``days`` that the table does not hold yet, as a new load. Returns the load's id.
+
+    A row is known by its ``identity`` columns, by default all. So a later delivery for a day is kept beside the earlier
+    ones, while repeating any of them adds nothing.
+    """
+    known = rows.select("_partition_date", *sorted(set(identity or rows.columns) - {"_partition_date"}))
+    files, load_id = Files(rows.sparkSession, path), f"{kind}-{uuid.uuid4().hex}"
+    if loaded_days := [day for day in days if files.exists(f"{path}/_partition_date={day}")]:
+        read = read_loads if kind == INFERRED_LOAD else read_declared_loads
+        stored = read(rows.sparkSession, path, known.schema).where(F.col("_partition_date").isin(loaded_days))
+        digest = F.md5(F.to_json(F.struct(*known.columns)))
+        rows = rows.join(stored.select(digest.alias("_stored")), digest == F.col("_stored"), "left_anti")
+    append_load(rows, path, load_id, loaded_at)
+    return load_id
+
+
 def read_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
     """Read a raw table of rows appended with ``schema``. A table that was never written to is empty."""
     stamps = [StructField("_loaded_at", TimestampType()), StructField("_load_id", StringType())]
     stamped = StructType([*schema, *(stamp for stamp in stamps if stamp.name not in schema.names)])
     paths = [path] if Files(spark, path).exists(path) else []
     return spark.read.schema(stamped).parquet(*paths).select(*stamped.names)
+
+
+def read_declared_loads(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+    """:func:`read_loads` without the loads whose types were inferred."""
+    return read_loads(spark, path, schema).where(~F.col("_load_id").startswith(INFERRED_LOAD).eqNullSafe(True))
+
+
+def read_routed(spark: SparkSession, folder: str) -> DataFrame:
+    """Every JSON line that a stream has stored as it came, with the ``table`` that holds it."""
+    return read_loads(spark, f"{folder}/raw", StructType.fromDDL(_ROUTED))

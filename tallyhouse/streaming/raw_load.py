@@ -7,18 +7,14 @@ from functools import partial
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import DataStreamWriter
-from pyspark.sql.types import StructType
 
 from tallyhouse.functions.json_values import parse_object
-from tallyhouse.storage.raw import append_load, read_loads
+from tallyhouse.storage.raw import append_load, read_routed
 from tallyhouse.storage.scratch import output_folder
 from tallyhouse.streaming.landing import run_stream
 
 QUARANTINE = "quarantine"
 
-_ROUTED = """
-    table string, record_id bigint, source_name string, _partition_date date, landed_at timestamp, payload string"""
-
 
 def raw_load_writer(landed: DataFrame, folder: str) -> DataStreamWriter:
     """Append each JSON object to ``raw/table=<source>_raw``, and any other line to ``raw/table=quarantine``.
@@ -36,11 +32,6 @@ def raw_load_writer(landed: DataFrame, folder: str) -> DataStreamWriter:
     return routed.writeStream.foreachBatch(load)
 
 
-def read_routed(spark: SparkSession, folder: str) -> DataFrame:
-    """Every stored line, with the ``table`` that holds it."""
-    return read_loads(spark, f"{folder}/raw", StructType.fromDDL(_ROUTED))
-
-
 def stream_raw_load(
     spark: SparkSession, data_dir: str, *, output_dir: str | None = None, landing_dir: str | None = None
 ) -> DataFrame:

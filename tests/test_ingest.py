@@ -3,7 +3,9 @@
 from datetime import date
 from decimal import Decimal
 
-from tallyhouse.plans.ingest import ingest, multi_source_extract
+import pytest
+
+from tallyhouse.plans.ingest import custom_source_ingest, ingest, ingest_contacts, ingest_payments, multi_source_extract
 from tallyhouse.sources.declarations import PAYMENTS, CursorAt, PagedSource
 from tallyhouse.sources.paging import PageLog, RetryPolicy
 from tallyhouse.staging.payments import stage_payments
@@ -94,3 +96,18 @@ def test_staging_an_ingested_table_takes_the_record_that_came_last(spark, table,
     ingest(table("api_responses", logged), PAYMENTS, out)
     stage_payments(spark, out)
     assert spark.sql("SELECT amount FROM stg_payments").collect() == [(3,)]
+
+
+@pytest.mark.parametrize(
+    ("job", "source", "body"),
+    [
+        (ingest_payments, "payments", lambda name: page(charge(name))),
+        (multi_source_extract, "payments", lambda name: page(charge(name))),
+        (ingest_contacts, "contacts", lambda name: {"results": [crm_contact(name)]}),
+        (custom_source_ingest, "tickets", lambda name: {"tickets": [{"id": name}]}),
+    ],
+)
+def test_two_deliveries_for_one_day_are_both_kept_once(spark, tmp_path, out, job, source, body):
+    for name in "aba":
+        job(spark, write_tables(tmp_path, api_responses=[response(body(name), source=source)]), output_dir=out)
+    assert sorted(row[0] for row in spark.read.parquet(f"{out}/{source}_raw").collect()) == ["a", "b"]

@@ -1,12 +1,17 @@
 """Raw tables with inferred columns."""
 
 import gzip
+from datetime import date
+from decimal import Decimal
 
-from tallyhouse.plans.load import load_landed, load_raw_tables
-from tallyhouse.storage import inferred
+from tallyhouse.plans.ingest import ingest
+from tallyhouse.plans.load import landed_to_revenue_fact, load_landed, load_raw_tables
+from tallyhouse.sources.declarations import PAYMENTS
+from tallyhouse.staging.payments import stage_payments
 from tallyhouse.storage.inferred import InferredTable
-from tests.rows import lines
-from tests.support import data_files
+from tallyhouse.streaming.raw_load import stream_raw_load
+from tests.rows import charge, lines, response
+from tests.support import data_files, write_tables
 
 
 def test_a_table_stays_readable_as_keys_appear_vanish_and_change_type(spark, table, out):
@@ -28,17 +33,63 @@ def test_a_table_stays_readable_as_keys_appear_vanish_and_change_type(spark, tab
     assert plain.select("level", "level__string").collect() == [(2, None), (None, "low")]
 
 
-def test_awkward_and_surplus_keys_lose_no_value(spark, table, out, monkeypatch):
-    monkeypatch.setattr(inferred, "MAX_KEYS", 5)
-    record = {"": 0, "ID": 1, "_loaded_at": 2, "a.b": 3, "id": 4, "surplus": 5}
+def test_awkward_keys_lose_no_value(spark, table, out):
+    record = {"": 0, "ID": 1, "_loaded_at": 2, "a.b": 3, "id": 4}
     for _ in range(2):
         load_landed(table("landed_records", lines("../odd", [record])), out)
     [row] = InferredTable(spark, out, "../odd").read().collect()
     assert [row[name] for name in ("_", "ID", "_loaded_at_2", "a_b", "id_2")] == [0, 1, 2, 3, 4]
-    assert row["_other_fields"] == '{"surplus":5}'
     assert data_files(out)
 
 
+def test_every_key_gets_a_typed_column_however_many_there_are(spark, table, out):
+    wide = {f"key{number}": number for number in range(600)}
+    load_landed(table("landed_records", lines("tickets", [{"rare": 1}], "2025-07-01")), out)
+    load_landed(table("landed_records", lines("tickets", [wide, wide | {"rare": 424242}], "2025-07-02")), out)
+    last = InferredTable(spark, out, "tickets").read().where("_record_id = 1").first().asDict()
+    assert {key: last[key] for key in [*wide, "rare"]} == wide | {"rare": 424242}
+
+
+def test_a_late_line_is_added_to_its_day_and_a_repeated_delivery_adds_nothing(table, out):
+    first, late = lines("tickets", [{"id": 1}, {"id": 1}, {"id": 2}]), lines("tickets", [{"id": 3}])
+    reports = [load_landed(table("landed_records", each), out).first() for each in (first, late, first, late)]
+    assert [(report.rows_loaded, report.table_rows) for report in reports] == [(3, 3), (1, 4), (0, 4), (0, 4)]
+
+
+def landed_charge(payment_id, **values):
+    return {"payment_id": payment_id, "amount": 1, "currency": "usd", "status": "succeeded", "created_at": 0, **values}
+
+
+def test_landed_values_are_cast_one_by_one_on_their_way_to_the_fact(spark, tmp_path, out):
+    charges = [
+        landed_charge("a", amount=7),
+        landed_charge("a", amount="-2.345", paid="TRUE", created_at="86400", customer_id="c1"),
+        landed_charge("b", amount="12,50", paid=1, created_at=1.5, Customer_ID="c1"),
+        landed_charge("c", amount=1e17, paid="yes", created_at=10**15),
+        landed_charge("d", amount=1.005, paid=False),
+    ]
+    crm = [{"customer_id": "c1", "email": " C1@x.example", "created_at": "2024-01-01T00:00:00Z"}]
+    data_dir = write_tables(tmp_path, landed_records=lines("payments", charges) + lines("contacts", crm))
+    fact = landed_to_revenue_fact(spark, data_dir, output_dir=out)
+    assert sorted(fact.select("payment_id", "amount", "is_paid", "payment_date", "email").collect()) == [
+        ("a", Decimal("-2.35"), True, date(1970, 1, 2), "c1@x.example"),
+        ("b", None, None, None, None),
+        ("c", None, None, None, None),
+        ("d", Decimal("1.01"), False, date(1970, 1, 1), None),
+    ]
+    uncast = spark.read.parquet(f"{out}/uncast_values").where("uncast > 0").select("column_name", "uncast")
+    assert dict(uncast.collect()) == {"amount": 2, "paid": 2, "created_at": 2}
+
+
+def test_staging_reads_paged_loaded_and_streamed_rows_together(spark, table, tmp_path, out):
+    load_landed(table("landed_records", lines("payments", [landed_charge("loaded", amount=2.5)], "2025-07-01")), out)
+    ingest(table("api_responses", [response({"data": [charge("paged")]})]), PAYMENTS, out)
+    streamed = write_tables(tmp_path, landed_records=lines("payments", [landed_charge("streamed")]))
+    stream_raw_load(spark, streamed, output_dir=out)
+    amounts = stage_payments(spark, out).select("payment_id", "amount")
+    assert dict(amounts.collect()) == {"loaded": 2.5, "paged": 10, "streamed": 1}
+
+
 def test_one_failing_source_keeps_all_sources_of_that_day_out(table, out):
     report = load_landed(table("landed_records", lines("tickets", [{"id": 1}]) + lines("payments", [{}])), out)
     assert report.select("accepted", "table_rows").collect() == [(False, 0)] * 2
@@ -50,7 +101,7 @@ def test_json_files_are_loaded_like_landed_records(spark, tmp_path, out):
     batch.mkdir(parents=True)
     (batch / "a.json").write_text('{"id": 1}\nnot json\n')
     (batch / "b.json.gz").write_bytes(gzip.compress('{"id": 2, "subject": "café"}\r\n'.encode()))
-    assert load_raw_tables(spark, str(tmp_path), output_dir=out).first().rows_loaded == 2
+    assert [load_raw_tables(spark, str(tmp_path), output_dir=out).first().rows_loaded for _ in range(2)] == [2, 0]
     assert sorted(
         spark.read.parquet(f"{out}/tickets_raw").select("id", "subject").collect()
     ) == [(1, None), (2, "café")]

@@ -8,6 +8,7 @@ from datetime import UTC, date, datetime
 
 REPORTING_START = date(2025, 1, 1)
 AS_OF = date(2025, 6, 30)
+HISTORY_CUTOFF = datetime(2025, 7, 1, tzinfo=UTC)
 
 # What successive runs of the incremental jobs get to see before a last run on everything.
 FACT_REFRESH_CUTOFFS = (datetime(2025, 6, 1, 12, tzinfo=UTC), datetime(2025, 6, 16, 12, tzinfo=UTC))

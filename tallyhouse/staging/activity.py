@@ -1,4 +1,6 @@
-"""Staged shop, web, email and advertising data: the latest load of each id, with codes in one case."""
+"""Staged shop, web, email, advertising and billing data: the latest load of each id, with codes in one case."""
+
+from datetime import date
 
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -11,14 +13,14 @@ from tallyhouse.sources.tables import LOAD_ORDER, load_order, read_table
 ORDERS_VIEW = "stg_orders"
 
 
-def _latest(spark: SparkSession, data_dir: str, table: str, key: str) -> DataFrame:
-    raw = read_table(spark, data_dir, table)
+def _latest(spark: SparkSession, data_dir: str, table: str, key: str, through: date | None) -> DataFrame:
+    raw = read_table(spark, data_dir, table, through)
     return latest_per_key(raw, [key], load_order(raw)).drop(LOAD_ORDER)
 
 
-def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_orders(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """One row per shop order, with its ``order_date``."""
-    return _latest(spark, data_dir, "shop_orders_raw", "order_id").withColumns(
+    return _latest(spark, data_dir, "shop_orders_raw", "order_id", through).withColumns(
         {
             "currency": F.upper("currency"),
             "order_status": F.lower("order_status"),
@@ -27,18 +29,25 @@ def read_orders(spark: SparkSession, data_dir: str) -> DataFrame:
     )
 
 
-def read_web_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_web_events(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """One row per web event. Events are ordered by ``event_at``, then ``event_id``."""
-    return _latest(spark, data_dir, "web_events_raw", "event_id").withColumn("channel", F.lower("channel"))
+    return _latest(spark, data_dir, "web_events_raw", "event_id", through).withColumn("channel", F.lower("channel"))
 
 
-def read_email_events(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_email_events(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """One row per activity on a marketing email, with the recipient's comparable ``address``."""
-    return _latest(spark, data_dir, "email_events_raw", "activity_id").withColumns(
+    return _latest(spark, data_dir, "email_events_raw", "activity_id", through).withColumns(
         {"activity": F.lower("activity"), "address": email_address("email")}
     )
 
 
-def read_ad_spend(spark: SparkSession, data_dir: str) -> DataFrame:
+def read_ad_spend(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
     """One row per advert and day, as last restated."""
-    return _latest(spark, data_dir, "ad_spend_raw", "spend_id").withColumn("channel", F.lower("channel"))
+    return _latest(spark, data_dir, "ad_spend_raw", "spend_id", through).withColumn("channel", F.lower("channel"))
+
+
+def read_subscriptions(spark: SparkSession, data_dir: str, through: date | None = None) -> DataFrame:
+    """One row per subscription. It is in force from ``started_at`` until just before ``ended_at``."""
+    return _latest(spark, data_dir, "subscriptions_raw", "subscription_id", through).withColumns(
+        {"plan": F.lower("plan"), "currency": F.upper("currency"), "billing_interval": F.lower("billing_interval")}
+    )

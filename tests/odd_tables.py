@@ -77,6 +77,7 @@ class OddTables(random.Random):
                 for currency in ("EUR", "gbp", "USD")
                 for day in self.sample(DAYS[2:-2], 5)
             ],
+            "subscriptions_raw": self.subscriptions(),
         }
 
     def customer(self) -> str | None:
@@ -208,6 +209,25 @@ class OddTables(random.Random):
 
         return [row for n in range(60) for row in self.loads({"spend_id": n, **draw()}, draw, self.choice(DAYS))]
 
+    def subscriptions(self) -> list[dict]:
+        def edge() -> datetime | None:
+            return self.choice([None, self.moment(), self.moment(), at(date(2025, self.randint(1, 8), 1))])
+
+        def draw() -> dict:
+            return {
+                "customer_id": self.customer(),
+                "plan": self.choice([None, "", "Grove", "grove", "Érable", "Sprout "]),
+                "price": self.choice([None, self.money(), self.money(), Decimal("0.06"), -self.money()]),
+                "currency": self.choice([None, "usd", "USD", "eur"]),
+                "billing_interval": self.choice([None, "day", "Week", "month", "YEAR", "decade"]),
+                "interval_count": self.choice([None, 0, 1, 1, 3]),
+                "started_at": edge(),
+                "ended_at": edge(),
+            }
+
+        firsts = ({"subscription_id": n, **draw()} for n in range(300))
+        return [row for first in firsts for row in self.loads(first, draw, self.choice(DAYS))]
+
     def record(self, source: str, day: date, number: int, faulty: bool) -> dict:
         if source == "payments":
             fields = {

@@ -9,8 +9,9 @@ from tallyhouse.marts import (
     revenue_fact,
     revenue_upkeep,
     snapshots,
+    subscriptions,
 )
-from tallyhouse.plans import daily, dashboard, ingest, load, publish, sql_models
+from tallyhouse.plans import daily, dashboard, ingest, load, publish, sql_models, warehouse
 from tallyhouse.quality import anomalies, assertions, audits, contracts, landed_checks, loads, validation
 from tallyhouse.reports import (
     attribution,
@@ -32,6 +33,7 @@ from tallyhouse.streaming.orders import stream_order_payment_match
 JOBS_BY_AREA = {
     "Ingestion": (
         daily.daily_elt_run,
+        daily.multi_source_daily_run,
         live.fetch_from_services,
         ingest.paged_source_scan,
         ingest.multi_source_extract,
@@ -40,10 +42,12 @@ JOBS_BY_AREA = {
         ingest.custom_source_ingest,
         landed.json_schema_inference,
         load.load_raw_tables,
+        load.landed_to_revenue_fact,
     ),
     "Staging and marts": (
         stage_payments,
         stage_contacts,
+        warehouse.warehouse_build,
         publish.gated_mart_publish,
         sql_models.user_sql_models,
         revenue_fact.revenue_fact_build,
@@ -58,6 +62,7 @@ JOBS_BY_AREA = {
         customer_history.invalidate_hard_deletes,
         snapshots.customer_history_merge,
         snapshots.contact_snapshot_changes,
+        subscriptions.customer_plan_history,
         customer_activity.customer_activity_mart,
         identity.payment_contact_match,
         identity.customer_identity_resolution,
@@ -93,6 +98,7 @@ JOBS_BY_AREA = {
         kpis.conversion_by_channel,
     ),
     "Finance": (
+        subscriptions.subscription_mrr,
         recurring.monthly_mrr_arr,
         recurring.mrr_movements,
         recurring.net_revenue_retention,

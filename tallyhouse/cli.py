@@ -19,6 +19,8 @@ from tallyhouse.storage.scratch import cached
 # Job -> the result rows that make the command exit with status 1, so that a scheduler notices.
 FAILING_ROWS = {
     "daily_elt_run": "outcome != 'published'",
+    "multi_source_daily_run": "outcome != 'published'",
+    "warehouse_build": "status != 'built'",
     "fetch_from_services": "NOT succeeded",
     "multi_source_extract": "NOT succeeded",
     "load_raw_tables": "NOT accepted",

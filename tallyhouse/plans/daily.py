@@ -3,8 +3,9 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Callable, Mapping
+from collections.abc import Callable, Mapping, Sequence
 from contextlib import ExitStack
+from dataclasses import dataclass, replace
 from datetime import UTC, date, datetime
 from decimal import Decimal
 from functools import partial
@@ -12,19 +13,24 @@ from typing import NamedTuple
 
 from pyspark.sql import Column, DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
+from pyspark.sql.types import StructType
 
 from tallyhouse.functions.times import utc_now
 from tallyhouse.marts.customer_dimension import current_contacts, customer_states
 from tallyhouse.marts.revenue_fact import revenue_fact
 from tallyhouse.plans.ingest import Extraction
+from tallyhouse.plans.models import Test
 from tallyhouse.plans.notices import announcing_failure, run_notice, send_notice
 from tallyhouse.plans.publish import MART_TOTALS, Marts, MartTotals, judge
+from tallyhouse.plans.sql_models import read_tests
+from tallyhouse.quality.contracts import DataContract
 from tallyhouse.quality.validation import EMPTY_BATCH, REQUIRED_KEYS, validate_rows
-from tallyhouse.session import side_by_side
-from tallyhouse.sources.declarations import CONTACTS, PagedSource, payments_with_lookback
-from tallyhouse.sources.tables import read_table
-from tallyhouse.staging.payments import latest_payments
-from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_loads
+from tallyhouse.session import side_by_side, small_frame
+from tallyhouse.sources.declarations import CONTACTS, PAYMENTS, TICKETS, PagedSource, payments_with_lookback
+from tallyhouse.sources.tables import no_rows, read_table
+from tallyhouse.staging.contacts import CONTACTS_VIEW
+from tallyhouse.staging.payments import PAYMENTS_VIEW, latest_payments
+from tallyhouse.storage.raw import SCHEDULED_LOAD, append_load, raw_path, read_declared_loads, read_loads
 from tallyhouse.storage.run_log import RunLog
 from tallyhouse.storage.scratch import output_folder, spooled
 
@@ -33,8 +39,37 @@ log = logging.getLogger(__name__)
 REJECTED, BLOCKED, PUBLISHED = "rejected", "blocked", "published"
 
 _REPORT = f"""
-    run_date date, outcome string, payments_loaded bigint, contacts_loaded bigint, {MART_TOTALS},
-    failed_step string, problems array<string>, load_id string, started_at timestamp"""
+    run_date date, outcome string, rows_loaded map<string,bigint>, {MART_TOTALS}, history_rows bigint,
+    closed_rows bigint, failed_step string, problems array<string>, load_id string, started_at timestamp"""
+_TABLE_REPORT = """
+    run_date date, table_name string, outcome string, rows_added bigint, rows_closed bigint, table_rows bigint"""
+
+
+@dataclass(frozen=True)
+class DailySource:
+    """All that the daily job needs to know of a source.
+
+    Attributes:
+        required: The columns that may be null only rarely, or nothing is loaded that day.
+        contract: What its rows must keep, or nothing is published. Payments and contacts are checked as staged.
+    """
+
+    pages: PagedSource
+    required: Sequence[str] = ()
+    contract: DataContract | None = None
+
+    @classmethod
+    def standard(cls, pages: PagedSource) -> DailySource:
+        """A source with the required columns and the contract that ship with the library under its name."""
+        return cls(pages, REQUIRED_KEYS.get(pages.name, ()), DataContract.of_source(pages.name))
+
+    @property
+    def name(self) -> str:
+        return self.pages.name
+
+
+MART_SOURCES = (DailySource.standard(PAYMENTS), DailySource.standard(CONTACTS))
+ALL_DAILY_SOURCES = (*MART_SOURCES, DailySource.standard(TICKETS))
 
 
 class RunReport(NamedTuple):
@@ -42,11 +77,12 @@ class RunReport(NamedTuple):
 
     run_date: date
     outcome: str
-    payments_loaded: int
-    contacts_loaded: int
+    rows_loaded: dict[str, int]
     fact_rows: int
     net_revenue: Decimal
     dim_customers: int
+    history_rows: int
+    closed_rows: int
     failed_step: str | None
     problems: list[str]
     load_id: str
@@ -59,7 +95,7 @@ class RunReport(NamedTuple):
 
     @property
     def totals(self) -> MartTotals:
-        return MartTotals(self.fact_rows, self.net_revenue, self.dim_customers)
+        return MartTotals(*(getattr(self, name) for name in MartTotals._fields))
 
 
 class _Extract(NamedTuple):
@@ -70,11 +106,11 @@ class _Extract(NamedTuple):
 
 
 class DailyJob:
-    """Keeps the raw tables and marts in ``folder`` up to date from the log of API responses.
+    """Keeps the raw tables of ``sources`` and the marts in ``folder`` up to date from the log of API responses.
 
     Every step can be repeated: a load replaces its own earlier attempt, merges are keyed, and a run's report is
     written last. So after a stop, the job is simply started again. To load a finished day once more, give another
-    ``load_id``.
+    ``load_id``. ``tests`` see the raw tables, the staged views and the marts as they would be published.
     """
 
     def __init__(
@@ -83,24 +119,31 @@ class DailyJob:
         folder: str,
         load_id: str = SCHEDULED_LOAD,
         notify: Callable[[str], object] = log.info,
+        sources: Sequence[DailySource] = MART_SOURCES,
+        tests: Sequence[Test] = (),
+        keep_history: bool = False,
     ):
         self.spark, self.folder, self.load_id, self.notify = spark, folder, load_id, notify
-        self.marts = Marts(spark, folder)
+        self.sources, self.keep_history = sources, keep_history
+        self.marts = Marts(spark, folder, tests)
         self.runs = RunLog(spark, f"{folder}/daily_runs", _REPORT, key=("run_date", "load_id"))
 
-    def run(self, responses: DataFrame, lookback_days: int = 0) -> None:
+    def reports(self) -> list[RunReport]:
+        """All runs so far, in the order in which they were made."""
+        return sorted(map(RunReport.from_row, self.runs.read().collect()), key=lambda report: report.started_at)
+
+    def run(self, responses: DataFrame) -> None:
         """Run every date in ``responses`` that has no report yet, oldest first. Their pages are read together."""
-        reports = [RunReport.from_row(row) for row in self.runs.read().collect()]
+        reports = self.reports()
         finished = [report.run_date for report in reports if report.load_id == self.load_id]
-        published = [report for report in reports if report.outcome == PUBLISHED]
-        last_published = max(published, key=lambda report: report.started_at, default=None)
+        last_published = next((report for report in reversed(reports) if report.outcome == PUBLISHED), None)
 
-        sources = (payments_with_lookback(lookback_days), CONTACTS)
         with ExitStack() as spools:
             with announcing_failure("Reading the pages", self.notify):
-                extraction = Extraction(responses.where(~F.col("run_date").isin(finished)), sources)
-                read = side_by_side(self.spark, *(partial(_extract, extraction, source, spools) for source in sources))
-            extracts = {source.name: extract for source, extract in zip(sources, read, strict=True)}
+                unread = responses.where(~F.col("run_date").isin(finished))
+                extraction = Extraction(unread, [source.pages for source in self.sources])
+                read = side_by_side(self.spark, *(partial(_extract, extraction, each, spools) for each in self.sources))
+            extracts = {source.name: extract for source, extract in zip(self.sources, read, strict=True)}
             for run_date in sorted({day.run_date for day in extraction.days}):
                 with announcing_failure(f"The run for {run_date}", self.notify):
                     report = self._run_day(run_date, extracts, extraction.problems(run_date), last_published)
@@ -108,12 +151,35 @@ class DailyJob:
                 self.notify(run_notice(report))
                 last_published = report if report.outcome == PUBLISHED else last_published
 
+    def table_growth(self) -> DataFrame:
+        """For each of this job's runs and each raw table, the fact and the history: what it added, and the total."""
+
+        def loads(source: DailySource) -> list[tuple[datetime, int]]:
+            stored = read_loads(self.spark, raw_path(self.folder, source.name), StructType())
+            return [(at.astimezone(UTC), rows) for at, rows in stored.groupBy("_loaded_at").count().collect()]
+
+        stored_loads = side_by_side(self.spark, *(partial(loads, source) for source in self.sources))
+        rows, before = [], MartTotals()
+        for run in self.reports():
+            added, closed = run.history_rows - before.history_rows, run.closed_rows - before.closed_rows
+            tables = {
+                "revenue_fact": (run.fact_rows - before.fact_rows, None, run.fact_rows),
+                "customer_history": (added, closed, run.history_rows),
+            }
+            for source, its_loads in zip(self.sources, stored_loads, strict=True):
+                total = sum(count for loaded_at, count in its_loads if loaded_at <= run.started_at)
+                tables[f"{source.name}_raw"] = (run.rows_loaded.get(source.name, 0), None, total)
+            if run.load_id == self.load_id:
+                rows += [(run.run_date, name, run.outcome, *counts) for name, counts in tables.items()]
+            before = run.totals
+        return small_frame(self.spark, sorted(rows), _TABLE_REPORT)
+
     def _run_day(
         self, run_date: date, extracts: Mapping[str, _Extract], skipped: list[str], last_published: RunReport | None
     ) -> RunReport:
-        started_at = utc_now()
+        started_at, nothing = utc_now(), dict.fromkeys(extracts, 0)
         totals = last_published.totals if last_published else MartTotals()
-        report = RunReport(run_date, PUBLISHED, 0, 0, *totals, None, skipped, self.load_id, started_at)
+        report = RunReport(run_date, PUBLISHED, nothing, *totals, None, skipped, self.load_id, started_at)
 
         batches = {name: days[run_date] for name, (_, days) in extracts.items() if run_date in days}
         if invalid := [f"{name}: {batch.errors}" for name, batch in batches.items() if batch.errors]:
@@ -124,43 +190,55 @@ class DailyJob:
             append_load(records, raw_path(self.folder, name), self.load_id, started_at)
 
         side_by_side(self.spark, *(partial(load, name) for name in batches))
-        report = report._replace(**{f"{name}_loaded": batch.record_count for name, batch in batches.items()})
+        report = report._replace(rows_loaded=nothing | {name: batch.record_count for name, batch in batches.items()})
 
         unpublished = F.col("_loaded_at") > last_published.started_at if last_published else F.lit(True)
         raw = {
-            name: read_loads(self.spark, raw_path(self.folder, name), rows.schema)
+            name: read_declared_loads(self.spark, raw_path(self.folder, name), rows.schema)
             for name, (rows, _) in extracts.items()
         }
-        if breaches := self._publish(raw, unpublished, started_at):
-            return report._replace(outcome=BLOCKED, failed_step="check_contracts", problems=skipped + breaches)
+        failed_step, breaches = self._publish(raw, unpublished, report)
+        if breaches:
+            return report._replace(outcome=BLOCKED, failed_step=failed_step, problems=skipped + breaches)
         return report._replace(**self.marts.totals()._asdict())
 
-    def _publish(self, raw: Mapping[str, DataFrame], unpublished: Column, refreshed_at: datetime) -> list[str]:
-        """Check the rows loaded since the last publication and merge them if they pass; else return the breaches.
+    def _publish(self, raw: Mapping[str, DataFrame], unpublished: Column, run: RunReport) -> tuple[str, list[str]]:
+        """Check the rows loaded since the last publication and merge them if they pass; else say what they breach.
 
         Everything older passed when it was published, so this equals checking the whole raw tables.
         """
-        payments = latest_payments(raw["payments"].where(unpublished))
-        with spooled(current_contacts(self.marts.dimension, raw["contacts"].where(unpublished))) as contacts:
-            changed = contacts.where(unpublished)
-            of_payments, of_contacts = judge(payments, changed)
-            breaches = of_payments.problems + of_contacts.problems
-            if not breaches:
-                self.marts.merge(
-                    revenue_fact(payments, contacts) if of_payments.total_rows else None,
-                    customer_states(changed, refreshed_at) if of_contacts.total_rows else None,
-                )
-        return breaches
-
-
-def _extract(extraction: Extraction, source: PagedSource, spools: ExitStack) -> _Extract:
-    records = spools.enter_context(spooled(extraction.records(source), partition_by="_partition_date"))
-    batches = dict.fromkeys(extraction.good_dates(source), Row(record_count=0, errors=EMPTY_BATCH))
-    for batch in validate_rows(records, ["_partition_date"], REQUIRED_KEYS[source.name]).collect():
+        absent = {"payments", "contacts"} - set(raw)
+        raw = {**raw, **{name: no_rows(self.spark, f"{name}_raw") for name in absent}}
+        new = {name: rows.where(unpublished) for name, rows in raw.items()}
+        self.marts.recover()
+        with spooled(current_contacts(self.marts.dimension, new["contacts"])) as contacts:
+            new |= {"payments": latest_payments(new["payments"]), "contacts": contacts.where(unpublished)}
+            verdicts = judge(new, {source.name: source.contract for source in self.sources if source.contract})
+            if breaches := [problem for verdict in verdicts for problem in verdict.problems]:
+                return "check_contracts", breaches
+            empty = {verdict.source_name for verdict in verdicts if not verdict.total_rows}
+            own_load = (F.col("_partition_date") == run.run_date) & (F.col("_load_id") == self.load_id)
+            views = {PAYMENTS_VIEW: latest_payments(raw["payments"]), CONTACTS_VIEW: contacts}
+            return "run_tests", self.marts.merge(
+                None if "payments" in empty else revenue_fact(new["payments"], contacts),
+                None if "contacts" in empty else customer_states(new["contacts"], run.started_at),
+                raw["contacts"].where(own_load) if self.keep_history and run.rows_loaded.get("contacts") else None,
+                views | {f"{name}_raw": rows for name, rows in raw.items()},
+            )
+
+
+def _extract(extraction: Extraction, source: DailySource, spools: ExitStack) -> _Extract:
+    records = spools.enter_context(spooled(extraction.records(source.pages), partition_by="_partition_date"))
+    batches = dict.fromkeys(extraction.good_dates(source.pages), Row(record_count=0, errors=EMPTY_BATCH))
+    for batch in validate_rows(records, ["_partition_date"], source.required).collect():
         batches[batch["_partition_date"]] = batch
     return _Extract(records, batches)
 
 
+def _on(run_date: date | None) -> Column:
+    return F.col("run_date") == run_date if run_date else F.lit(True)
+
+
 def daily_elt_run(
     spark: SparkSession,
     data_dir: str,
@@ -169,16 +247,41 @@ def daily_elt_run(
     run_date: date | None = None,
     load_id: str = SCHEDULED_LOAD,
     lookback_days: int = 0,
+    tests_dir: str | None = None,
     webhook_url: str | None = None,
 ) -> DataFrame:
     """The whole daily job: read pages, validate, append to raw tables, check contracts and refresh both marts.
 
-    Runs ``run_date``, or else catches up on every date in the response log, and returns those runs' reports. The
-    stored reports, in ``daily_runs``, also name the failing step. Each run's notice goes to ``webhook_url``.
+    Runs ``run_date``, or else catches up on every date in the response log, and returns those runs' reports. The SQL
+    tests in ``tests_dir`` must pass as well. The stored reports, in ``daily_runs``, also name the failing step. Each
+    run's notice goes to ``webhook_url``.
+    """
+    payments, contacts = MART_SOURCES
+    sources = replace(payments, pages=payments_with_lookback(lookback_days)), contacts
+    notify = partial(send_notice, webhook_url=webhook_url)
+    job = DailyJob(spark, output_folder(spark, output_dir), load_id, notify, sources, read_tests(spark, tests_dir))
+    job.run(read_table(spark, data_dir, "api_responses").where(_on(run_date)))
+    loaded = (F.col("rows_loaded")[source.name].alias(f"{source.name}_loaded") for source in sources)
+    reports = job.runs.read().where(_on(run_date) & (F.col("load_id") == load_id)).orderBy("run_date")
+    return reports.select("run_date", "outcome", *loaded, *StructType.fromDDL(MART_TOTALS).names)
+
+
+def multi_source_daily_run(
+    spark: SparkSession,
+    data_dir: str,
+    sources: Sequence[DailySource] = ALL_DAILY_SOURCES,
+    *,
+    output_dir: str | None = None,
+    run_date: date | None = None,
+    load_id: str = SCHEDULED_LOAD,
+    tests_dir: str | None = None,
+    webhook_url: str | None = None,
+) -> DataFrame:
+    """The daily job over a declared list of sources, which also publishes the type-2 customer history.
+
+    Reports, for each run and table, the rows that the run added and closed and the rows stored after it.
     """
-    wanted = F.col("run_date") == run_date if run_date else F.lit(True)
-    responses = read_table(spark, data_dir, "api_responses").where(wanted)
-    job = DailyJob(spark, output_folder(spark, output_dir), load_id, partial(send_notice, webhook_url=webhook_url))
-    job.run(responses, lookback_days)
-    reports = job.runs.read().where(wanted & (F.col("load_id") == load_id))
-    return reports.drop("failed_step", "problems", "load_id", "started_at").orderBy("run_date")
+    folder, notify = output_folder(spark, output_dir), partial(send_notice, webhook_url=webhook_url)
+    job = DailyJob(spark, folder, load_id, notify, sources, read_tests(spark, tests_dir), keep_history=True)
+    job.run(read_table(spark, data_dir, "api_responses").where(_on(run_date)))
+    return job.table_growth().where(_on(run_date))

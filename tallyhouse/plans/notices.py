@@ -21,7 +21,7 @@ def run_notice(report: RunReport) -> str:
     """A few lines for the team's chat: the outcome, the rows loaded and anything that went wrong."""
     stopped = f"stopped at {report.failed_step}; the marts keep their last good data"
     headline = f"The run for {report.run_date} {stopped if report.failed_step else 'is published'}."
-    loaded = {"payments": report.payments_loaded, "contacts": report.contacts_loaded}
+    loaded = report.rows_loaded
     counts = [f"{name}: {rows:,} rows" for name, rows in [*loaded.items(), ("total", sum(loaded.values()))]]
     return "\n".join([headline, *counts, *report.problems])
 

@@ -3,7 +3,7 @@
 from __future__ import annotations
 
 import logging
-from collections.abc import Sequence
+from collections.abc import Callable, Mapping, Sequence
 from dataclasses import dataclass
 from datetime import date
 from decimal import Decimal
@@ -14,18 +14,20 @@ from pyspark.sql import DataFrame, Row, SparkSession
 from pyspark.sql import functions as F
 
 from tallyhouse import periods
-from tallyhouse.functions.money import AMOUNT, total
 from tallyhouse.functions.times import utc_now
 from tallyhouse.marts.customer_dimension import DIMENSION_KEY, customer_states, dimension_table
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact
+from tallyhouse.marts.snapshots import snapshot_history_table, stage_snapshots
+from tallyhouse.plans.models import Frames, Test, failed_tests
+from tallyhouse.plans.sql_models import read_tests
 from tallyhouse.quality.contracts import DataContract, check_contract
 from tallyhouse.session import side_by_side
 from tallyhouse.sources.tables import read_table
-from tallyhouse.staging.contacts import latest_contacts
-from tallyhouse.staging.payments import latest_payments
+from tallyhouse.staging.contacts import CONTACTS_VIEW, latest_contacts
+from tallyhouse.staging.payments import PAYMENTS_VIEW, latest_payments
 from tallyhouse.storage.run_log import RunLog
 from tallyhouse.storage.scratch import output_folder
-from tallyhouse.storage.table import commit_together
+from tallyhouse.storage.table import Change, Table, commit, discard, staging
 
 log = logging.getLogger(__name__)
 
@@ -60,14 +62,14 @@ class Verdict:
         ]
 
 
-def judge(payments: DataFrame, contacts: DataFrame) -> list[Verdict]:
-    """Check the staged payments and the staged contacts against their contracts."""
+def judge(tables: Frames, contracts: Mapping[str, DataContract]) -> list[Verdict]:
+    """Check each source's table against its contract."""
 
-    def verdict(source_name: str, staged: DataFrame) -> Verdict:
-        return Verdict(source_name, check_contract(staged, DataContract.of_source(source_name)).collect())
+    def verdict(source_name: str) -> Verdict:
+        return Verdict(source_name, check_contract(tables[source_name], contracts[source_name]).collect())
 
-    spark = payments.sparkSession
-    return side_by_side(spark, partial(verdict, "payments", payments), partial(verdict, "contacts", contacts))
+    spark = next(iter(tables.values())).sparkSession
+    return side_by_side(spark, *(partial(verdict, source_name) for source_name in contracts))
 
 
 class MartTotals(NamedTuple):
@@ -76,36 +78,63 @@ class MartTotals(NamedTuple):
     fact_rows: int = 0
     net_revenue: Decimal = Decimal(0)
     dim_customers: int = 0
+    history_rows: int = 0
+    closed_rows: int = 0
 
 
 class Marts:
-    """The revenue fact and the customer dimension, which are published together or not at all."""
+    """The revenue fact, the customer dimension and the customer history, which are published together or not at all.
 
-    def __init__(self, spark: SparkSession, folder: str):
-        self.spark = spark
-        self.fact = fact_table(spark, folder)
-        self.dimension = dimension_table(spark, folder)
+    ``tests`` see each mart as it would be after publishing, under its table's name, beside the ``inputs`` of the
+    change. The methods that publish return the failures of those tests, and publish nothing if there are any.
+    """
+
+    def __init__(self, spark: SparkSession, folder: str, tests: Sequence[Test] = ()):
+        self.spark, self.tests = spark, tests
+        self.tables = fact_table(spark, folder), dimension_table(spark, folder), snapshot_history_table(spark, folder)
+        self.fact, self.dimension, self.history = self.tables
 
-    def rebuild(self, fact_rows: DataFrame, states: DataFrame) -> None:
+    def recover(self) -> None:
+        """Finish a publication that was committed, but stopped before all its files were in place."""
+        for table in self.tables:
+            table.finish_change()
+
+    def rebuild(self, fact_rows: DataFrame, states: DataFrame, inputs: Frames) -> list[str]:
         """Replace the whole fact, and merge the contacts' states into the dimension."""
-        commit_together(
-            self.spark, partial(self.fact.stage, fact_rows), partial(self.dimension.stage_merge, states, DIMENSION_KEY)
-        )
-
-    def merge(self, fact_rows: DataFrame | None, states: DataFrame | None) -> None:
-        """Merge new rows into the marts; ``None`` leaves a mart as it is."""
-        merges = [(self.fact, fact_rows, "revenue_key"), (self.dimension, states, DIMENSION_KEY)]
-        stagings = (
-            partial(table.stage_merge, rows, key, sync_schema=True) for table, rows, key in merges if rows is not None
-        )
-        commit_together(self.spark, *stagings)
+        stagings = partial(self.fact.stage, fact_rows), partial(self.dimension.stage_merge, states, DIMENSION_KEY)
+        return self._publish(stagings, inputs)
+
+    def merge(
+        self, fact_rows: DataFrame | None, states: DataFrame | None, snapshot: DataFrame | None, inputs: Frames
+    ) -> list[str]:
+        """Merge new rows into the fact and dimension, and a raw snapshot into the history; ``None`` changes nothing."""
+        merges = [
+            (fact_rows, partial(self.fact.stage_merge, fact_rows, "revenue_key", sync_schema=True)),
+            (states, partial(self.dimension.stage_merge, states, DIMENSION_KEY, sync_schema=True)),
+            (snapshot, partial(stage_snapshots, self.history, snapshot)),
+        ]
+        return self._publish([merge for rows, merge in merges if rows is not None], inputs)
 
     def totals(self) -> MartTotals:
-        """Count what readers of the marts see now."""
-        revenue = self.fact.read(if_missing=f"net_revenue {AMOUNT}").agg(F.count("*"), total("net_revenue"))
-        customers = self.dimension.read(if_missing="customer_id string").select("customer_id").distinct()
-        fact_totals, dim_customers = side_by_side(self.spark, revenue.first, customers.count)
-        return MartTotals(*fact_totals, dim_customers)
+        """What readers of the marts see now, as recorded with each commit."""
+
+        def count(table: Table, name: str) -> int:
+            return sum(map(int, table.figures(name)))
+
+        revenue = count(self.fact, "rows"), sum(map(Decimal, self.fact.figures("net_revenue")), Decimal(0))
+        history = count(self.history, "rows"), count(self.history, "closed_rows")
+        return MartTotals(*revenue, count(self.dimension, "customers"), *history)
+
+    def _publish(self, stagings: Sequence[Callable[[], Change | None]], inputs: Frames) -> list[str]:
+        with staging(self.spark, *stagings) as changes:
+            failures = self._test(changes, inputs) if self.tests else {}
+        (discard if failures else commit)(*changes)
+        return [f"test {name} returns {rows} rows" for name, rows in failures.items()]
+
+    def _test(self, changes: Sequence[Change], inputs: Frames) -> dict[str, int]:
+        marts = {table.name: table.read() for table in self.tables if table.exists()}
+        marts |= {change.table.name: change.read() for change in changes}
+        return failed_tests(self.spark, self.tests, {**inputs, **marts})
 
 
 def gated_mart_publish(
@@ -114,26 +143,30 @@ def gated_mart_publish(
     *,
     output_dir: str | None = None,
     run_dates: Sequence[date] = periods.PUBLISH_DATES,
+    tests_dir: str | None = None,
 ) -> DataFrame:
     """Stage the raw tables, test them, and refresh both marts only if they pass.
 
     One run is made for each of ``run_dates``, on the loads up to that date. After a failed run readers keep the last
-    good data, and the table ``publish_runs`` names the column and rule behind each failure.
+    good data, and the table ``publish_runs`` names the column and rule behind each failure. The SQL tests in
+    ``tests_dir`` must pass as well.
     """
     folder = output_folder(spark, output_dir)
-    marts, runs = Marts(spark, folder), RunLog(spark, f"{folder}/publish_runs", _REPORT)
+    marts, runs = Marts(spark, folder, read_tests(spark, tests_dir)), RunLog(spark, f"{folder}/publish_runs", _REPORT)
+    contracts = {name: DataContract.of_source(name) for name in ("payments", "contacts")}
     payments_raw = read_table(spark, data_dir, "payments_raw")
     contacts_raw = read_table(spark, data_dir, "contacts_raw")
-    totals = marts.totals() if marts.fact.exists() else MartTotals()
     for run_date in sorted(run_dates):
         loaded = F.col("_partition_date") <= run_date
         payments, contacts = latest_payments(payments_raw.where(loaded)), latest_contacts(contacts_raw.where(loaded))
-        verdicts = judge(payments, contacts)
+        verdicts = judge({"payments": payments, "contacts": contacts}, contracts)
         problems = [problem for verdict in verdicts for problem in verdict.problems]
+        if not problems:
+            views = {PAYMENTS_VIEW: payments, CONTACTS_VIEW: contacts}
+            problems = marts.rebuild(revenue_fact(payments, contacts), customer_states(contacts, utc_now()), views)
         if problems:
             log.warning("the run for %s publishes nothing: %s", run_date, "; ".join(problems))
-        else:
-            marts.rebuild(revenue_fact(payments, contacts), customer_states(contacts, utc_now()))
-            totals = marts.totals()
-        runs.record((run_date, *(verdict.bad_rows for verdict in verdicts), not problems, *totals, problems))
+        totals = marts.totals()
+        published = not problems, totals.fact_rows, totals.net_revenue, totals.dim_customers
+        runs.record((run_date, *(verdict.bad_rows for verdict in verdicts), *published, problems))
     return runs.read().where(F.col("run_date").isin(list(run_dates))).drop("problems").orderBy("run_date")

@@ -1,118 +1,70 @@
 """Running a team's own SQL models and tests on the staged tables.
 
 A project is a folder with ``project.toml``, ``models/<name>.sql`` and ``tests/<name>.sql``; ``starter_project`` beside
-this module is one to copy from. Models are plain Spark SQL over ``stg_payments``, ``stg_contacts`` and each other. A
-test is a query that returns the offending rows.
+this module is one to copy from. Each ``[models.<name>]`` section holds the settings of a :class:`Model`. Models are
+plain Spark SQL over ``stg_payments``, ``stg_contacts`` and each other. A test is a query that returns the offending
+rows.
 """
 
 from __future__ import annotations
 
 import tomllib
-from collections.abc import Sequence
-from contextlib import nullcontext
-from dataclasses import dataclass
-from graphlib import TopologicalSorter
+from functools import partial
 from importlib import resources
 from importlib.resources.abc import Traversable
 from pathlib import Path
 
 from pyspark.sql import DataFrame, SparkSession
-from pyspark.sql import functions as F
 
-from tallyhouse.operators.calendar import last_value
+from tallyhouse.plans.models import BUILT, Model, Test, build_models, run_sql, sql_test
 from tallyhouse.session import side_by_side, small_frame
 from tallyhouse.staging.contacts import stage_contacts
 from tallyhouse.staging.payments import stage_payments
-from tallyhouse.storage.scratch import cached, output_folder
-from tallyhouse.storage.table import Table
-
-BUILT, FAILED, SKIPPED = "built", "failed", "skipped"
+from tallyhouse.storage.scratch import output_folder
 
 _REPORT = """
     model string, materialized string, status string, model_rows bigint, failed_tests array<string>,
-    failed_rows bigint"""
+    failed_rows bigint, error string"""
+
 
+def read_models(spark: SparkSession, project: Traversable) -> list[Model]:
+    """A project's models with their tests. Each query is read when it is needed."""
 
-@dataclass(frozen=True)
-class Model:
-    """A ``[models.<name>]`` section of ``project.toml``.
+    def select(name: str, frames: dict[str, DataFrame]) -> DataFrame:
+        return run_sql(spark, (project / "models" / f"{name}.sql").read_text("utf-8"), frames)
 
-    Attributes:
-        materialized: ``view``, ``table`` (replaced by each run) or ``incremental`` (merged by ``unique_key``).
-        depends_on: The models that this one and its tests read.
-        high_water_mark: An incremental model takes only rows in which this column exceeds every stored value.
-    """
+    models = []
+    for name, settings in tomllib.loads((project / "project.toml").read_text("utf-8"))["models"].items():
+        tests = [_read_test(spark, project / "tests" / f"{test}.sql") for test in settings.pop("tests", [])]
+        models.append(Model(name, partial(select, name), tests=tests, **settings))
+    return models
 
-    name: str
-    materialized: str = "view"
-    depends_on: Sequence[str] = ()
-    tests: Sequence[str] = ()
-    unique_key: Sequence[str] = ()
-    high_water_mark: str | None = None
-    partition_by: str | None = None
-    cluster_by: Sequence[str] = ()
 
-    def __post_init__(self):
-        if self.materialized not in ("view", "table", "incremental"):
-            raise ValueError(f"model {self.name} has the unknown materialization {self.materialized!r}")
-        if self.materialized == "incremental" and not self.unique_key:
-            raise ValueError(f"model {self.name} is incremental and needs a unique_key")
+def read_tests(spark: SparkSession, folder: str | None) -> list[Test]:
+    """One test for each ``.sql`` file in a folder, if one is given."""
+    if not folder:
+        return []
+    return [_read_test(spark, file) for file in sorted(Path(folder).iterdir()) if file.suffix == ".sql"]
 
 
-def read_models(project: Traversable) -> list[Model]:
-    """A project's models, each after those it depends on."""
-    declared = tomllib.loads((project / "project.toml").read_text("utf-8"))["models"]
-    models = {name: Model(name, **settings) for name, settings in declared.items()}
-    order = list(TopologicalSorter({name: model.depends_on for name, model in models.items()}).static_order())
-    if unknown := [name for name in order if name not in models]:
-        raise ValueError(f"models depend on undeclared models: {', '.join(unknown)}")
-    return [models[name] for name in order]
+def _read_test(spark: SparkSession, file: Traversable) -> Test:
+    return sql_test(spark, file.name.removesuffix(".sql"), file.read_text("utf-8"))
 
 
 def run_project(spark: SparkSession, project: Traversable, folder: str) -> DataFrame:
-    """Build a project's models into ``folder`` and report each one.
-
-    A model is tested before it is stored. If it fails, its earlier table stays and its dependants are skipped.
-    """
-    built, report = set(), []
-    for model in read_models(project):
-        if not built.issuperset(model.depends_on):
-            report.append((model.name, model.materialized, SKIPPED, None, [], None))
-            continue
-        rows, failures = _build(spark, project, model, folder)
-        if not failures:
-            built.add(model.name)
-        status = FAILED if failures else BUILT
-        report.append((model.name, model.materialized, status, rows, list(failures), sum(failures.values())))
-    return small_frame(spark, report, _REPORT)
-
-
-def _build(spark: SparkSession, project: Traversable, model: Model, folder: str) -> tuple[int, dict[str, int]]:
-    """Test and store one model. Returns its row count and the offending rows of each failed test."""
-
-    def query(kind: str, name: str) -> DataFrame:
-        return spark.sql((project / kind / f"{name}.sql").read_text("utf-8"))
-
-    rows = query("models", model.name)
-    is_stored = model.materialized != "view"
-    table = Table(spark, folder, model.name, model.partition_by, model.cluster_by)
-    if model.materialized == "incremental" and model.high_water_mark and table.exists():
-        stored = table.read()
-        if not stored.isEmpty():
-            rows = rows.where(F.col(model.high_water_mark) > last_value(stored, model.high_water_mark))
-    rows.createOrReplaceTempView(model.name)
-    with cached(rows) if is_stored else nullcontext():
-        count, *offending = side_by_side(spark, rows.count, *(query("tests", test).count for test in model.tests))
-        failures = {test: found for test, found in zip(model.tests, offending, strict=True) if found}
-        if failures:
-            spark.catalog.dropTempView(model.name)
-        elif model.materialized == "table":
-            table.replace(rows)
-        elif model.materialized == "incremental":
-            table.merge(rows, *model.unique_key, sync_schema=True)
-    if is_stored and not failures:
-        table.read().createOrReplaceTempView(model.name)
-    return count, failures
+    """Build a project's models into ``folder`` and report each one. Those that were built stay available as views."""
+    models = read_models(spark, project)
+    outcomes = build_models(spark, models, folder)
+
+    def report(model: Model) -> tuple:
+        outcome, count = outcomes[model.name], None
+        if outcome.status == BUILT:
+            outcome.rows.createOrReplaceTempView(model.name)
+            count = outcome.rows.count()
+        findings = list(outcome.failed_tests), outcome.failures, outcome.error
+        return model.name, model.materialized, outcome.status, count, *findings
+
+    return small_frame(spark, side_by_side(spark, *(partial(report, model) for model in models)), _REPORT)
 
 
 def user_sql_models(

@@ -19,9 +19,10 @@ class RunLog:
     schema: str
     key: Sequence[str] = ("run_date",)
 
-    def record(self, report: Sequence) -> None:
-        """Store one run's report."""
-        writer = small_frame(self.spark, [report], self.schema).write.option("partitionOverwriteMode", "dynamic")
+    def record(self, *report: Sequence) -> None:
+        """Store the rows of one run's report."""
+        writer = small_frame(self.spark, report, self.schema).coalesce(1).write
+        writer = writer.option("partitionOverwriteMode", "dynamic")
         writer.parquet(self.path, mode="overwrite", partitionBy=list(self.key))
 
     def read(self) -> DataFrame:

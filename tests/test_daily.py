@@ -4,9 +4,10 @@ from datetime import date
 
 import pytest
 
-from tallyhouse.plans.daily import DailyJob, daily_elt_run
+from tallyhouse.plans.daily import ALL_DAILY_SOURCES, DailyJob, DailySource, daily_elt_run, multi_source_daily_run
 from tallyhouse.plans.dashboard import dashboard_from_marts
 from tallyhouse.plans.publish import gated_mart_publish
+from tallyhouse.sources.declarations import CursorAt, PagedSource
 from tallyhouse.storage.run_log import RunLog
 from tests.rows import charge, contact, crm_contact, payment, response
 from tests.support import data_files, write_tables
@@ -48,7 +49,7 @@ def test_a_stopped_job_resumes_and_a_repair_releases_what_was_held_back(spark, t
         job.run(table("api_responses", responses))
     job.run(table("api_responses", responses))
 
-    columns = ["outcome", "failed_step", "payments_loaded", "fact_rows", "net_revenue", "dim_customers"]
+    columns = ["outcome", "failed_step", "rows_loaded.payments", "fact_rows", "net_revenue", "dim_customers"]
     assert job.runs.read().orderBy("run_date").select(*columns).collect() == [
         ("published", None, 2, 1, 5, 1),
         ("rejected", "validate", 0, 1, 5, 1),
@@ -97,3 +98,41 @@ def test_a_lookback_settles_yesterdays_charge_on_the_dashboard(spark, tmp_path,
     daily_elt_run(spark, write_tables(tmp_path, api_responses=responses), output_dir=out, lookback_days=1)
     headline = dashboard_from_marts(spark, out, as_of=date(2025, 7, 2)).first()
     assert (headline.net_revenue, headline.total_contacts, headline.paying_customers) == (10, 1, 1)
+
+
+def test_one_more_declaration_joins_the_run_and_only_published_snapshots_reach_the_history(spark, tmp_path, out):
+    ratings = DailySource(PagedSource("ratings", "items", CursorAt(("next",)), "stars int", {"stars": "stars"}), ["stars"])
+    lead, won = crm_contact("c1", lifecyclestage="lead"), crm_contact("c1", DAYS[2], lifecyclestage="customer")
+    responses = [
+        *pages(DAYS[0], [charge("a")], [lead, crm_contact("c2")]),
+        response({"items": [{"stars": 5}]}, source="ratings"),
+        *pages(DAYS[1], [charge("lost", DAYS[1])], [lead]),
+        response({"items": [{}]}, source="ratings", day=DAYS[1]),
+        *pages(DAYS[2], [charge("b", DAYS[2])], [won]),
+        *pages(DAYS[3], [charge("c", DAYS[3])], [lead]),
+        response({"tickets": [{"subject": "no id"}]}, source="tickets", day=DAYS[3]),
+    ]
+    data_dir, sources = write_tables(tmp_path, api_responses=responses), [*ALL_DAILY_SOURCES, ratings]
+    multi_source_daily_run(spark, data_dir, sources, output_dir=out, run_date=date(2025, 7, 1))
+    report = multi_source_daily_run(spark, data_dir, sources, output_dir=out).collect()
+
+    def counts(table_name):
+        return [row[3:] for row in report if row.table_name == table_name]
+
+    assert [row.outcome for row in report[::6]] == ["published", "rejected", "published", "blocked"]
+    assert counts("ratings_raw") == [(1, None, 1), (0, None, 1), (0, None, 1), (0, None, 1)]
+    assert counts("payments_raw") == [(1, None, 1), (0, None, 1), (1, None, 2), (1, None, 3)]
+    assert counts("revenue_fact") == [(1, None, 1), (0, None, 1), (1, None, 2), (0, None, 2)]
+    assert counts("customer_history") == [(2, 0, 2), (0, 0, 2), (1, 2, 3), (0, 0, 3)]
+
+
+def test_a_sql_test_on_the_merged_fact_blocks_the_run(spark, tmp_path, out):
+    (tmp_path / "modest_revenue.sql").write_text("SELECT 1 FROM revenue_fact HAVING sum(net_revenue) > 15")
+    responses = [page for day in DAYS[:2] for page in pages(day, [charge(day, day)], [crm_contact(day)])]
+    daily_elt_run(spark, write_tables(tmp_path, api_responses=responses), output_dir=out, tests_dir=str(tmp_path))
+    reports = DailyJob(spark, out).reports()
+    assert [(run.failed_step, run.problems) for run in reports] == [
+        (None, []),
+        ("run_tests", ["test modest_revenue returns 1 rows"]),
+    ]
+    assert [spark.read.parquet(f"{out}/{mart}").count() for mart in ("revenue_fact", "customer_dimension")] == [1, 1]

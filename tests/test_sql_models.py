@@ -4,7 +4,7 @@ from graphlib import CycleError
 
 import pytest
 
-from tallyhouse.plans.sql_models import read_models, user_sql_models
+from tallyhouse.plans.sql_models import run_project, user_sql_models
 from tests.rows import contact, payment
 from tests.support import write_tables
 
@@ -45,6 +45,30 @@ def test_an_incremental_model_takes_only_rows_past_its_mark(spark, tmp_path, out
     assert spark.table("amounts").select("payment_id", "amount").collect() == [("a", 5)]
 
 
+def test_tests_see_the_merged_table_and_a_query_that_raises_is_reported(spark, tmp_path, out):
+    queries = {
+        "models/payers": "SELECT payment_id, customer_id FROM stg_payments",
+        "models/counted": "SELECT count(*) AS payers FROM payers",
+        "models/broken": "SELECT no_such_column FROM stg_payments",
+        "tests/pays_once": "SELECT customer_id FROM payers GROUP BY customer_id HAVING count(*) > 1",
+    }
+    for name, query in queries.items():
+        (tmp_path / name).parent.mkdir(exist_ok=True)
+        (tmp_path / f"{name}.sql").write_text(query)
+    (tmp_path / "project.toml").write_text("""
+        [models]
+        payers = { materialized = "incremental", unique_key = ["payment_id"], tests = ["pays_once"] }
+        counted = { depends_on = ["payers"] }
+        broken = { materialized = "table" }
+    """)
+    for payment_id, statuses in [("a", ["built", "built", "failed"]), ("b", ["failed", "skipped", "failed"])]:
+        data_dir = write_tables(tmp_path, payments_raw=[payment(payment_id)])
+        report = user_sql_models(spark, data_dir, output_dir=out, project_dir=str(tmp_path)).collect()
+        assert [row.status for row in report] == statuses
+    assert "no_such_column" in report[2].error
+    assert spark.read.parquet(f"{out}/payers").collect() == [("a", "c1")]
+
+
 @pytest.mark.parametrize(
     ("project", "error"),
     [
@@ -54,7 +78,7 @@ def test_an_incremental_model_takes_only_rows_past_its_mark(spark, tmp_path, out
         ('a = { materialized = "snapshot" }', ValueError),
     ],
 )
-def test_a_faulty_project_is_refused_before_anything_runs(tmp_path, project, error):
+def test_a_faulty_project_is_refused_before_anything_runs(spark, tmp_path, out, project, error):
     (tmp_path / "project.toml").write_text(f"[models]\n{project}")
     with pytest.raises(error):
-        read_models(tmp_path)
+        run_project(spark, tmp_path, out)

@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 from tallyhouse.llm.tables import same_document, text_hash
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.latest import latest_per_key
-from tallyhouse.operators.lookup import lookup
+from tallyhouse.operators.lookup import lookup, prefiltered
 from tallyhouse.storage.scratch import spooled, stored
 
 # Shingles are hashed this many to a row, which spreads the cost of updating a signature over all of them. With many
@@ -98,7 +98,8 @@ def _with_removals(docs: DataFrame, fuzzy: FuzzyLines) -> tuple[DataFrame, Colum
     texts = docs.select("doc_id", "text")
     with (
         spooled(_banded_lines(texts, fuzzy)) as lines,
-        spooled(_shared_buckets(lines)) as members,
+        spooled(_shared_buckets(lines)) as shared,
+        spooled(_members(lines, shared)) as members,
         spooled(_contested_places(lines, members)) as places,
     ):
         labelled = _with_component(places, _components(texts, members, places, fuzzy))
@@ -158,12 +159,12 @@ def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
 
 def _components(texts: DataFrame, members: DataFrame, places: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """``(line, component)`` for the lines that are alike to one with a lesser hash."""
-    with spooled(_candidates(texts, places)) as candidates:
-        most_copied = F.max(F.struct("copies", F.xxhash64("bucket", "line"), "line")).line.alias("other")
-        to_pivots = lookup(members, members.groupBy("bucket").agg(most_copied), "bucket").where("line != other")
+    with spooled(_wanted_lines(places)) as wanted, spooled(_candidates(texts, wanted)) as candidates:
+        to_pivots = members.where("line != other")
         known = connected_components(_verified(to_pivots, candidates, fuzzy)).toDF("line", "component")
+        unpaired = to_pivots.where("size > 2").select("bucket", "line")
         with (
-            spooled(_undecided(_with_component(to_pivots.select("bucket", "line"), known), fuzzy)) as undecided,
+            spooled(_undecided(_with_component(unpaired, known), fuzzy)) as undecided,
             spooled(_sketches(candidates.join(undecided, "line", "semi"), fuzzy)) as sketches,
             spooled(_verified(_still_apart(undecided.join(sketches, "line"), fuzzy), candidates, fuzzy)) as more,
         ):
@@ -174,12 +175,27 @@ def _with_component(lines: DataFrame, components: DataFrame) -> DataFrame:
     return lines.join(components, "line", "left").withColumn("component", F.coalesce("component", "line"))
 
 
+def _entries(lines: DataFrame) -> DataFrame:
+    return lines.select("line", F.explode(F.array(*lines.drop(*_LINE).columns)).alias("bucket"))
+
+
 def _shared_buckets(lines: DataFrame) -> DataFrame:
-    """``(bucket, line, copies)`` for the buckets that hold different lines."""
-    entries = lines.select("line", F.explode(F.array(*lines.drop(*_LINE).columns)).alias("bucket"))
-    shared = entries.groupBy("bucket").agg((F.min("line") != F.max("line")).alias("is_shared")).where("is_shared")
-    members = lookup(entries, shared.hint("shuffle_hash"), "bucket", how="semi")
-    return members.groupBy("bucket", "line").agg(F.count("*").alias("copies"))
+    """The buckets that hold different lines."""
+    is_shared = (F.min("line") != F.max("line")).alias("is_shared")
+    return _entries(lines).groupBy("bucket").agg(is_shared).where("is_shared").select("bucket")
+
+
+def _members(lines: DataFrame, shared: DataFrame) -> DataFrame:
+    """Each shared bucket's distinct lines, with its ``size`` and, as ``other``, its most copied line."""
+    entries = prefiltered(_entries(lines), shared, "bucket")
+    members = entries.groupBy("bucket", "line").count()
+    pivots = members.groupBy("bucket").agg(_most_counted("line").alias("other"), F.count("*").alias("size"))
+    return lookup(members, pivots.where("size > 1"), "bucket", how="inner")
+
+
+def _most_counted(name: str) -> Column:
+    """A bucket's value with the greatest ``count``. Ties fall differently in each bucket, but alike in every run."""
+    return F.max_by(name, F.col("count") + F.xxhash64("bucket", name) / 2.0**65)
 
 
 def _contested_places(lines: DataFrame, members: DataFrame) -> DataFrame:
@@ -190,10 +206,15 @@ def _contested_places(lines: DataFrame, members: DataFrame) -> DataFrame:
     return lookup(lines.select(*_LINE), contested.hint("shuffle_hash"), "line", how="inner")
 
 
-def _candidates(texts: DataFrame, places: DataFrame) -> DataFrame:
-    """``(line, text)`` for every line that shares a bucket, read from one document that holds it."""
-    places = latest_per_key(places.where("is_candidate"), ["line"], [*_DOCUMENT, "number"])
-    wanted = places.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
+def _wanted_lines(places: DataFrame) -> DataFrame:
+    """One place for every line that shares a bucket, listed by document."""
+    chosen = latest_per_key(places.where("is_candidate"), ["line"], [*_DOCUMENT, "number"])
+    return chosen.groupBy(*_DOCUMENT).agg(F.collect_list(F.struct("number", "line")).alias("wanted"))
+
+
+def _candidates(texts: DataFrame, wanted: DataFrame) -> DataFrame:
+    """``(line, text)`` for the wanted lines."""
+    texts = prefiltered(texts, wanted, "doc_id")
     found = texts.join(wanted.hint("shuffle_hash"), same_document(texts, wanted))
     split = found.select("wanted", F.split("text", "\n").alias("lines")).selectExpr("lines", "inline(wanted)")
     return split.selectExpr("line", "lines[number] AS text")
@@ -223,7 +244,7 @@ def _undecided(labelled: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     sizes = labelled.groupBy("bucket", "component").count()
     mixed = sizes.groupBy("bucket").agg(
         F.count("*").alias("components"),
-        F.max(F.struct("count", "component")).component.alias("largest"),
+        _most_counted("component").alias("largest"),
         F.ceil(F.sum("count") / fuzzy.slice_lines).alias("slices"),
     )
     undecided = lookup(labelled, mixed.where("components > 1"), "bucket", how="inner")

@@ -101,7 +101,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
         ids, positive, unlabelled = (column.to_numpy() for column in examples.columns)
         if not positive.any() or prior <= 0:
             return ToxicityModel(np.empty(0, np.int64), np.array([[_UNTRAINED_BIAS]]))
-        telling = _telling_features(sample, np.count_nonzero(positive), len(ids), prior, training.max_features)
+        telling = _telling_features(sample, examples, prior, training.max_features)
         vocabulary = Vocabulary(telling["feature"].to_numpy())
         cells = _cells(sample, vocabulary).toArrow().sort_by([("example", "ascending"), ("column", "ascending")])
 
@@ -143,7 +143,7 @@ def _sample(docs: DataFrame, confirmed: DataFrame, training: PuTraining) -> Data
     return texts.groupBy("text").agg(*copies).withColumn("example", F.xxhash64("text"))
 
 
-def _telling_features(sample: DataFrame, positives: int, texts: int, prior: float, most: int) -> pa.Table:
+def _telling_features(sample: DataFrame, examples: pa.Table, prior: float, most: int) -> pa.Table:
     """The features whose texts are most clearly more often confirmed than others, each with a starting weight."""
 
     def count(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -151,14 +151,17 @@ def _telling_features(sample: DataFrame, positives: int, texts: int, prior: floa
             for start in range(0, len(chunk), 1 << _ROW_BITS - 1):
                 yield _feature_counts(chunk.slice(start, 1 << _ROW_BITS - 1))
 
-    counts = sample.select("text", "positive").mapInArrow(count, "feature long, texts long, confirmed long")
-    totals = counts.groupBy("feature").agg(F.sum("texts").alias("texts"), F.sum("confirmed").alias("confirmed"))
-    usual = positives / texts
+    counts = sample.mapInArrow(count, "feature long, texts long, confirmed long, unlabelled long")
+    totals = counts.groupBy("feature").agg(*(F.sum(name).alias(name) for name in counts.columns[1:]))
+    positives, unlabelled = (int(np.count_nonzero(examples[name])) for name in ("positive", "unlabelled"))
+    usual = positives / len(examples)
     deviations = (F.col("confirmed") - usual * F.col("texts")) / F.sqrt(usual * F.col("texts") + 0.25)
-    # Only this share of the toxic texts is confirmed, so a feature that only toxic texts hold reaches no more.
-    confirmable = positives / max(positives, prior * texts)
-    precision = F.least(F.col("confirmed") / (F.col("texts") + 1) / confirmable, F.lit(1.0))
-    best = totals.where(deviations >= _LEAST_DEVIATIONS).orderBy(deviations.desc(), "feature").limit(most)
+    # The chance that a text with the feature is toxic, by Bayes' rule from its shares of the two samples.
+    in_unlabelled = (F.col("unlabelled") + 1) / unlabelled
+    precision = F.least(prior * F.col("confirmed") / positives / in_unlabelled, F.lit(1.0))
+    # A feature must also double the odds of toxicity. Common words cannot, which keeps the sample's matrix sparse.
+    is_telling = (deviations >= _LEAST_DEVIATIONS) & (precision >= 2 * prior / (1 + prior))
+    best = totals.where(is_telling).orderBy(deviations.desc(), "feature").limit(most)
     return best.select("feature", (precision**2).alias("start")).toArrow().sort_by("feature")
 
 
@@ -166,8 +169,11 @@ def _feature_counts(chunk: pa.RecordBatch) -> pa.RecordBatch:
     keys = np.sort(np.concatenate([kind.values << _ROW_BITS - 1 | kind.rows for kind in _features(chunk["text"])]))
     features, rows = np.divmod(keys[np.diff(keys, prepend=-1) != 0], 1 << _ROW_BITS - 1)
     firsts = np.flatnonzero(np.diff(features, prepend=-1))
-    confirmed = Ragged(chunk["positive"].to_numpy()[rows] > 0, np.append(firsts, len(rows)))
-    counts = {"texts": confirmed.lengths, "confirmed": confirmed.sums().astype(np.int64)}
+    bounds = np.append(firsts, len(rows))
+    confirmed, unlabelled = (
+        Ragged(chunk[name].to_numpy()[rows] > 0, bounds).sums().astype(np.int64) for name in ("positive", "unlabelled")
+    )
+    counts = {"texts": np.diff(bounds), "confirmed": confirmed, "unlabelled": unlabelled}
     return pa.record_batch({"feature": features[firsts], **counts})
 
 

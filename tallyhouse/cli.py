@@ -8,11 +8,12 @@ from __future__ import annotations
 import argparse
 import inspect
 import logging
-from collections.abc import Callable, Sequence
+from collections.abc import Callable, Mapping, Sequence
 from datetime import UTC, date, datetime
+from itertools import chain
 from typing import get_args, get_origin, get_type_hints
 
-from tallyhouse.catalog import JOBS, JOBS_BY_AREA
+from tallyhouse.catalog import JOBS_BY_AREA
 from tallyhouse.session import build_session
 from tallyhouse.storage.scratch import cached
 
@@ -64,17 +65,17 @@ def _add_options(parser: argparse.ArgumentParser, job: Callable) -> None:
         )
 
 
-def build_parser() -> argparse.ArgumentParser:
+def build_parser(jobs_by_area: Mapping[str, Sequence[Callable]] = JOBS_BY_AREA) -> argparse.ArgumentParser:
     """One subcommand per job."""
     areas = (
         "\n".join([f"{area}:", *(f"  {job.__name__:34}{_summary(job)}" for job in jobs)])
-        for area, jobs in JOBS_BY_AREA.items()
+        for area, jobs in jobs_by_area.items()
     )
     layout = argparse.RawDescriptionHelpFormatter
     parser = argparse.ArgumentParser("tallyhouse", epilog="\n\n".join(areas), formatter_class=layout)
     commands = parser.add_subparsers(dest="job", metavar="job", required=True, help="one of the jobs listed below")
-    for name, job in JOBS.items():
-        command = commands.add_parser(name, description=inspect.getdoc(job), formatter_class=layout)
+    for job in chain.from_iterable(jobs_by_area.values()):
+        command = commands.add_parser(job.__name__, description=inspect.getdoc(job), formatter_class=layout)
         command.add_argument("data_dir", help="the folder that holds the input tables")
         _add_options(command, job)
         command.add_argument("--save", metavar="PATH", help="write the result to this new Parquet folder")
@@ -82,15 +83,16 @@ def build_parser() -> argparse.ArgumentParser:
     return parser
 
 
-def main(arguments: Sequence[str] | None = None) -> int:
+def main(arguments: Sequence[str] | None = None, jobs_by_area: Mapping[str, Sequence[Callable]] = JOBS_BY_AREA) -> int:
     """Run one job. Returns 1 if it is a check that fails or a run that does not get through, else 0."""
-    options = vars(build_parser().parse_args(arguments))
+    options = vars(build_parser(jobs_by_area).parse_args(arguments))
     name, save, show = (options.pop(key) for key in ("job", "save", "show"))
     logging.basicConfig(format="%(asctime)s %(levelname)s %(message)s")
     logging.getLogger(__package__).setLevel(logging.INFO)
 
     spark = build_session()
-    result = JOBS[name](spark, **options)
+    [job] = (job for job in chain.from_iterable(jobs_by_area.values()) if job.__name__ == name)
+    result = job(spark, **options)
     if save:
         result.write.parquet(save)
         result = spark.read.parquet(save)

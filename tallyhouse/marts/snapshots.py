@@ -96,7 +96,8 @@ def _intervals(events: DataFrame) -> DataFrame:
 
 def snapshot_history_table(spark: SparkSession, folder: str) -> Table:
     """The stored history. It is partitioned by ``valid_to``, so a row is never rewritten once it is closed."""
-    summary = {"rows": "count(*)", "closed_rows": "count(valid_to)", "changed_on": "max(greatest(valid_from, valid_to))"}
+    last_change = "max(greatest(valid_from, valid_to))"
+    summary = {"rows": "count(*)", "closed_rows": "count(valid_to)", "changed_on": last_change}
     return Table(spark, folder, "customer_snapshot_history", partition_by="valid_to", summary=summary)
 
 

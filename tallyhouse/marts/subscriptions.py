@@ -28,7 +28,7 @@ INTERVALS_PER_YEAR = {"day": 365, "week": 52, "month": 12, "year": 1}
 
 
 def monthly_value() -> Column:
-    """A subscription's price per month, in whole cents. It is null if the price or the billing period makes no sense."""
+    """A subscription's price per month, in whole cents; null if its price or billing period makes no sense."""
     per_year = F.create_map(*(F.lit(each) for pair in INTERVALS_PER_YEAR.items() for each in pair))
     yearly = F.col("price") * per_year[F.col("billing_interval")].cast("decimal(3,0)")
     months = (F.col("interval_count").cast("long") * 12).cast("decimal(12,0)")

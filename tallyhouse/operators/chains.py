@@ -38,7 +38,7 @@ def follow_chains(
 
 
 def _walk_in_rows(links: DataFrame, keys: Sequence[str], node: str, successor: str, start: str) -> DataFrame:
-    """Gather each chain into an array, resolve its successors to indexes once, and double the path until it is whole."""
+    """Gather each chain into an array, resolve its successors to indexes once, and keep doubling the path."""
     details = F.struct(*(name for name in links.columns if name not in keys))
     chains = links.groupBy(*keys).agg(F.collect_list(details).alias("_chain"))
     chain = F.col("_chain")

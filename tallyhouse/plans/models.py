@@ -61,7 +61,7 @@ class Model:
 
 
 class Outcome(NamedTuple):
-    """How one model fared: its ``failed_tests`` with their offending rows, what it was ``held_by``, or its ``error``."""
+    """How a model fared: its ``failed_tests`` with their row counts, what it was ``held_by``, or its ``error``."""
 
     status: str
     failed_tests: Mapping[str, int] = {}

@@ -82,6 +82,8 @@ def _ranges(payments: DataFrame, touches: DataFrame, window_days: int) -> DataFr
 
     All payments that see no touch share the touch number 0 of a null customer, which has no channel.
     """
+    guests = payments.where("customer_id IS NULL").selectExpr("net_revenue AS net")
+    payments = payments.where("customer_id IS NOT NULL")
     edges = payments.withColumn("opens_at", plus_seconds("created_at", -window_days * DAY)).selectExpr(
         "payment_id",
         "customer_id",
@@ -99,6 +101,7 @@ def _ranges(payments: DataFrame, touches: DataFrame, window_days: int) -> DataFr
     touched = F.col("first") <= F.col("last")
     numbers = (F.when(touched, F.col(name)).otherwise(0).alias(name) for name in ("first", "last"))
     customer = F.when(touched, F.col("customer_id")).alias("customer_id")
+    windows = windows.unionByName(guests, allowMissingColumns=True)
     return windows.groupBy(customer, *numbers, "touch").agg(total("net").alias("net"))
 
 
@@ -130,7 +133,8 @@ def removal_effects(events: DataFrame) -> DataFrame:
     moves = steps.groupBy(F.col("channel").alias("state"), F.col("next_channel").alias("next_state"))
     moves = materialize(moves.agg(F.count("*").alias("count"), won))
     journeys, conversions = moves.selectExpr("sum(if(next_state IS NULL, count, 0))", "sum(won)").first()
-    channels = steps.groupBy("channel").agg(F.count_distinct("visitor_id").alias("journeys"), F.count("*").alias("steps"))
+    holding = F.count_distinct("visitor_id").alias("journeys")
+    channels = steps.groupBy("channel").agg(holding, F.count("*").alias("steps"))
     solved = channels.join(solve_chain(moves).withColumnRenamed("state", "channel"), "channel")
     losses = materialize(solved.selectExpr("channel", "journeys", "steps / visits * wins AS lost"))
     return losses.select(

@@ -101,7 +101,8 @@ def test_a_lookback_settles_yesterdays_charge_on_the_dashboard(spark, tmp_path,
 
 
 def test_one_more_declaration_joins_the_run_and_only_published_snapshots_reach_the_history(spark, tmp_path, out):
-    ratings = DailySource(PagedSource("ratings", "items", CursorAt(("next",)), "stars int", {"stars": "stars"}), ["stars"])
+    rating_pages = PagedSource("ratings", "items", CursorAt(("next",)), "stars int", {"stars": "stars"})
+    ratings = DailySource(rating_pages, required=["stars"])
     lead, won = crm_contact("c1", lifecyclestage="lead"), crm_contact("c1", DAYS[2], lifecyclestage="customer")
     responses = [
         *pages(DAYS[0], [charge("a")], [lead, crm_contact("c2")]),

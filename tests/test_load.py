@@ -1,17 +1,20 @@
 """Raw tables with inferred columns."""
 
 import gzip
-from datetime import date
-from decimal import Decimal
+import json
+import re
+from datetime import date, timedelta
+from decimal import ROUND_HALF_UP, Decimal
 
 from tallyhouse.plans.ingest import ingest
 from tallyhouse.plans.load import landed_to_revenue_fact, load_landed, load_raw_tables
 from tallyhouse.sources.declarations import PAYMENTS
+from tallyhouse.sources.tables import source_fields
 from tallyhouse.staging.payments import stage_payments
 from tallyhouse.storage.inferred import InferredTable
 from tallyhouse.streaming.raw_load import stream_raw_load
-from tests.rows import charge, lines, response
-from tests.support import data_files, write_tables
+from tests.rows import charge, lines, response, utc
+from tests.support import assert_same_rows, data_files, defined_result, write_tables
 
 
 def test_a_table_stays_readable_as_keys_appear_vanish_and_change_type(spark, table, out):
@@ -81,6 +84,36 @@ def test_landed_values_are_cast_one_by_one_on_their_way_to_the_fact(spark, tmp_p
     assert dict(uncast.collect()) == {"amount": 2, "paid": 2, "created_at": 2}
 
 
+def plainly_cast(value, kind):
+    text = json.dumps(value) if isinstance(value, bool) else value
+    if kind == "string" or text is None:
+        return text
+    if kind == "boolean":
+        return {"true": True, "false": False}.get(text.lower())
+    if not re.fullmatch(r"-?\d+(\.\d+)?", text):
+        return None
+    if kind == "bigint":
+        return None if Decimal(text) % 1 else int(Decimal(text))
+    return Decimal(text).quantize(Decimal("0.01"), ROUND_HALF_UP)
+
+
+def test_the_sample_lines_give_the_fact_of_their_plainly_cast_rows(spark, sample_dir, tmp_path):
+    data_dir, raw = sample_dir("sf0.1"), {"payments_raw": [], "contacts_raw": []}
+    accepted = {row["run_date"] for row in defined_result(data_dir, "load_raw_tables").to_pylist() if row["accepted"]}
+    order = [(name, "ascending") for name in ("run_date", "landed_at", "record_id")]
+    for number, line in enumerate(defined_result(data_dir, "landed_objects").sort_by(order).to_pylist()):
+        if (name := f"{line['source_name']}_raw") in raw and line["run_date"] in accepted:
+            stamps = {"_partition_date": line["run_date"], "_loaded_at": utc("2025-08-01") + timedelta(seconds=number)}
+            raw[name].append(json.loads(line["payload"], parse_float=str, parse_int=str) | stamps)
+    for name, records in raw.items():
+        kinds = {field.name: field.dataType.simpleString() for field in source_fields(name)}
+        typed = (each | {key: plainly_cast(each.get(key), kind) for key, kind in kinds.items()} for each in records)
+        raw[name] = [row for row in typed if row[next(iter(kinds))] is not None]
+    expected = defined_result(write_tables(tmp_path, **raw), "revenue_fact_build")
+    assert expected.num_rows
+    assert_same_rows(landed_to_revenue_fact(spark, data_dir), expected)
+
+
 def test_staging_reads_paged_loaded_and_streamed_rows_together(spark, table, tmp_path, out):
     load_landed(table("landed_records", lines("payments", [landed_charge("loaded", amount=2.5)], "2025-07-01")), out)
     ingest(table("api_responses", [response({"data": [charge("paged")]})]), PAYMENTS, out)

@@ -5,7 +5,12 @@ from datetime import date
 import pytest
 
 from tallyhouse.marts.customer_dimension import customer_states_merge, dimension_table, refresh_dimension
-from tallyhouse.marts.customer_history import close_deleted, intervals_table, customer_history_scd2, invalidate_hard_deletes
+from tallyhouse.marts.customer_history import (
+    close_deleted,
+    customer_history_scd2,
+    intervals_table,
+    invalidate_hard_deletes,
+)
 from tallyhouse.marts.revenue_fact import fact_table, revenue_fact_build, with_measures
 from tallyhouse.marts.revenue_upkeep import (
     backfill_published_fact,

@@ -133,7 +133,8 @@ def test_a_ledger_merges_its_parts_and_takes_each_batch_once(spark, out, rows, m
     ledger = Ledger(spark, out, "seen", rows().schema, sort_by="n")
     for batch_id in (0, 1, 2, 2, 5, 6, 6):
         ledger.append(rows(("a", MON, batch_id)), batch_id)
-    assert [sorted(row.n for row in ledger.read(before).collect()) for before in (6, 7)] == [[0, 1, 2, 5], [0, 1, 2, 5, 6]]
+    for before, expected in [(6, [0, 1, 2, 5]), (7, [0, 1, 2, 5, 6])]:
+        assert sorted(row.n for row in ledger.read(before).collect()) == expected
     assert len({Path(file).parent for file in ledger.read().inputFiles()}) == 2
 
 

@@ -33,7 +33,8 @@ def test_a_broken_contract_holds_back_only_what_depends_on_it(spark, tmp_path, o
     project = Path(tmp_path, "project")
     (project / "models").mkdir(parents=True)
     (project / "models" / "payers.sql").write_text("SELECT DISTINCT customer_id FROM revenue_fact_build")
-    (project / "project.toml").write_text('models.payers = {materialized = "table", depends_on = ["revenue_fact_build"]}')
+    declaration = 'models.payers = { materialized = "table", depends_on = ["revenue_fact_build"] }'
+    (project / "project.toml").write_text(declaration)
     data_dir = write_tables(
         tmp_path,
         payments_raw=[payment("good"), payment("bad", str(SECOND), amount=-1)],

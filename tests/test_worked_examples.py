@@ -19,8 +19,9 @@ def subscription(number, plan, price, interval, start, end=None, count=1):
 
 
 def order(number, payment_id, price, status):
-    details = {"total_price": Decimal(price), "currency": "usd", "order_status": status, "created_at": utc("2025-04-01")}
-    return {"order_id": number, "customer_id": "ann", "payment_id": payment_id, **details, **stamps("2025-04-01")}
+    details = {"total_price": Decimal(price), "currency": "usd", "order_status": status}
+    times = {"created_at": utc("2025-04-01"), **stamps("2025-04-01")}
+    return {"order_id": number, "customer_id": "ann", "payment_id": payment_id, **details, **times}
 
 
 def web_event(day, channel, name):
@@ -94,8 +95,8 @@ def test_a_subscription_counts_in_the_months_whose_end_it_sees(report):
 
 
 def test_a_renewal_opens_no_row_and_an_end_at_the_cut_off_closes_none(report):
-    rows = sorted((str(row[6].date()), row[1], row[-1]) for row in report("customer_plan_history", "customer_id = 'ann'"))
-    assert rows == [
+    rows = report("customer_plan_history", "customer_id = 'ann'")
+    assert sorted((str(row[6].date()), row[1], row[-1]) for row in rows) == [
         ("2025-03-01", [], False),
         ("2025-04-10", ["sprout"], False),
         ("2025-05-20", ["grove", "sprout"], False),
@@ -135,5 +136,6 @@ def test_orders_and_their_charges(report):
 
 
 def test_only_anns_first_payment_follows_her_visits_and_she_skipped_the_cart(report):
-    assert report("touch_attribution") == [("direct", 0, 100, 50), ("email", 100, 0, 50), ("unattributed", 290, 290, 290)]
+    credited = [("direct", 0, 100, 50), ("email", 100, 0, 50)]
+    assert report("touch_attribution") == [*credited, ("unattributed", 290, 290, 290)]
     assert report("web_channel_funnel", "channel = 'email'") == [(APR, "email", 1, 1, 0, 0, 0, 0)]

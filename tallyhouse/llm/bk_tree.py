@@ -15,7 +15,8 @@ def grow(nodes: np.ndarray) -> np.ndarray:
     parents = np.zeros(len(nodes), np.int32)
     sinking = np.arange(1, len(nodes))
     while len(sinking):
-        edges = parents[sinking].astype(np.int64) * _DISTANCES + np.bitwise_count(nodes[sinking] ^ nodes[parents[sinking]])
+        above = parents[sinking].astype(np.int64)
+        edges = above * _DISTANCES + np.bitwise_count(nodes[sinking] ^ nodes[above])
         _, first, edge = np.unique(edges, return_index=True, return_inverse=True)
         child = sinking[first][edge]
         goes_on = child != sinking

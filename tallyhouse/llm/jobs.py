@@ -94,7 +94,9 @@ def bpe_round_trip(spark: SparkSession, data_dir: str, *, tokenizer_dir: str | N
     )
 
 
-def url_verdicts(spark: SparkSession, data_dir: str, labelled: DataFrame, rules: Sequence[Rule] = URL_RULES) -> DataFrame:
+def url_verdicts(
+    spark: SparkSession, data_dir: str, labelled: DataFrame, rules: Sequence[Rule] = URL_RULES
+) -> DataFrame:
     """Allow or block every page by the rules, or else by a model learned from the ``(url, blocked)`` rows given."""
     return judge_urls(read_corpus_table(spark, data_dir, "pages"), fit_url_model(labelled), rules)
 

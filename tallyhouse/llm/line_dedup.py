@@ -1,6 +1,6 @@
 """Removing repeated and nearly repeated lines across a corpus, in Spark SQL alone.
 
-1. Every line gets a MinHash signature of its character shingles, cut into bands. Lines that share a band are candidates.
+1. Each line gets a MinHash signature of its character shingles, cut into bands. Lines that share one are candidates.
 2. Each band bucket's lines are verified against its most copied line, and the links are united into components.
 3. Candidates that are still apart after that are verified too, so the components are exactly those of all verified
    candidate pairs, although the pairs within a group of near copies are never formed.
@@ -240,7 +240,7 @@ def _verified(pairs: DataFrame, candidates: DataFrame, fuzzy: FuzzyLines) -> Dat
 
 
 def _undecided(labelled: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
-    """The lines of the buckets that hold several components, with the ``largest`` of them and the bucket's ``slices``."""
+    """The lines of the buckets that hold several components, with the ``largest`` and the bucket's ``slices``."""
     sizes = labelled.groupBy("bucket", "component").count()
     mixed = sizes.groupBy("bucket").agg(
         F.count("*").alias("components"),

@@ -56,7 +56,7 @@ def pack_documents(docs: DataFrame, vocabulary: str, packing: Packing) -> DataFr
     shared = docs.sparkSession.sparkContext.broadcast(weighting)
 
     def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = {row for each in batches for row in zip(each["doc_id"].to_pylist(), each["text"].to_pylist(), strict=True)}
+        rows = {(row["doc_id"], row["text"]) for batch in batches for row in batch.to_pylist()}
         doc_ids, texts = zip(*sorted(rows, key=lambda row: (row[0] is None, *row)), strict=True)
         texts = pa.array(texts, pa.string())
         ids = load_subwords(vocabulary).encode(texts, packing.end_id)

@@ -29,7 +29,9 @@ def _add_blocks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         yield _as_batch(np.array(list(totals)), np.array(list(totals.values())))
 
 
-def sum_over_tasks(rows: DataFrame, task_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int) -> np.ndarray:
+def sum_over_tasks(
+    rows: DataFrame, task_sum: Callable[[Iterator[pa.RecordBatch]], np.ndarray], size: int
+) -> np.ndarray:
     """The sum of the vectors of ``size`` numbers that ``task_sum`` makes of each partition's batches.
 
     The vectors are added on the executors, block by block, so one vector is collected however many tasks there are.

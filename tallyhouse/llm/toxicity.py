@@ -89,7 +89,9 @@ class ToxicityModel:
         return toxicity(text)
 
 
-def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training: PuTraining = PuTraining()) -> ToxicityModel:
+def fit_toxicity(
+    docs: DataFrame, confirmed: DataFrame, prior: float, training: PuTraining = PuTraining()
+) -> ToxicityModel:
     """Learn from ``docs``, of which a share ``prior`` is toxic and those with a ``doc_id`` in ``confirmed`` surely are.
 
     Samples are drawn by a hash of the id, so documents without one are not used. Repeated rows count once, and copies
@@ -114,7 +116,7 @@ def fit_toxicity(docs: DataFrame, confirmed: DataFrame, prior: float, training:
 
 
 def drop_toxic(docs: DataFrame, model: ToxicityModel, threshold: float) -> DataFrame:
-    """The rows that score below ``threshold``, unchanged."""
+    """The rows that score below ``threshold``, with all their columns. Null, empty and repeated clean texts stay."""
     return docs.where(model.score(docs["text"]) < threshold)
 
 

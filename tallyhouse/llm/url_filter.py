@@ -74,7 +74,10 @@ def _ngram_buckets(host: Column, path: Column, buckets: int) -> Column:
 
     def ngrams(part: int, wide: Column, n: int) -> Column:
         starts = F.sequence(F.lit(1), F.greatest(F.length(wide) - 4 * n + 1, F.lit(1)), F.lit(4))
-        return F.transform(starts, lambda at: F.pmod(F.hash(F.lit(part), F.substring(wide, at, 4 * n)), buckets - 1) + 1)
+        return F.transform(starts, lambda at: bucket(part, F.substring(wide, at, 4 * n)))
+
+    def bucket(part: int, ngram: Column) -> Column:
+        return F.pmod(F.hash(F.lit(part), ngram), buckets - 1) + 1
 
     return F.concat(of_part(0, host), of_part(1, path))
 
@@ -87,7 +90,7 @@ def fit_url_model(
     l2: float = 1e-4,
     max_examples: int = 20_000,
 ) -> UrlModel:
-    """Learn from ``(url, blocked)`` rows by full-batch AdaGrad. Each step is one aggregation, of at most ``buckets`` rows.
+    """Learn from ``(url, blocked)`` rows by full-batch AdaGrad. Each step collects at most ``buckets`` sums.
 
     Distinct examples count once, rows with a null label not at all, and beyond ``max_examples`` a fixed sample is used.
     Without examples every URL scores 0.5.
@@ -120,8 +123,8 @@ def judge_urls(pages: DataFrame, model: UrlModel, rules: Sequence[Rule] = (), th
     host, path = F.col("host"), F.col("path")
     longest_first = sorted(rules, key=lambda rule: -len(rule.name))
     fitting = [F.when(rule.fits(host, path), F.lit([rule.name, rule.verdict])) for rule in longest_first]
-    scored = pages.select("page_id", *host_and_path("url")).withColumns(
-        {"ruling": F.coalesce(*fitting, F.lit(None).cast("array<string>")), "score": model.block_probability(host, path)}
-    )
+    ruling = F.coalesce(*fitting, F.lit(None).cast("array<string>"))
+    parts = pages.select("page_id", *host_and_path("url"))
+    scored = parts.withColumns({"ruling": ruling, "score": model.block_probability(host, path)})
     verdict = F.coalesce(F.col("ruling")[1], F.when(F.col("score") > threshold, "block").otherwise("allow"))
     return scored.select("page_id", host, path, F.col("ruling")[0].alias("rule"), verdict.alias("verdict"), "score")

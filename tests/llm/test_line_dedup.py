@@ -55,7 +55,8 @@ def test_no_link_is_lost_in_buckets_whose_lines_are_not_all_alike(spark, slice_l
     outliers = [edited(base, seed, 3 + seed % 6) for seed in range(100, 160)]
     texts = [*drifting, *outliers, *(edited(line, 7, 2) for line in outliers), *[base] * 70]
     # With one row to a band, any two alike lines are as good as certain to be candidates, and buckets are crowded.
-    rows = sorted(deduplicate_lines(documents(spark, texts), FuzzyLines(band_rows=1, slice_lines=slice_lines)).collect())
+    fuzzy = FuzzyLines(band_rows=1, slice_lines=slice_lines)
+    rows = sorted(deduplicate_lines(documents(spark, texts), fuzzy).collect())
     assert [row.removed_lines for row in rows] == brute_force(texts)
 
 

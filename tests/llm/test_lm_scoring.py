@@ -63,7 +63,8 @@ def test_gradients_equal_finite_differences():
     by_embedding = np.zeros((END + 1, SMALL.width))
     np.add.at(by_embedding, windows.inputs, by_input)
     direction = np.random.default_rng(1).normal(size=len(model.weights)) * 1e-6
-    up, down = (replace(model, weights=model.weights + sign * direction).log10_probabilities(ids)[0] for sign in (1, -1))
+    moved = (replace(model, weights=model.weights + sign * direction) for sign in (1, -1))
+    up, down = (each.log10_probabilities(ids)[0] for each in moved)
     assert np.append(by_embedding, by_layers) @ direction == pytest.approx((down - up) * np.log(10) / 2, rel=1e-3)
 
 
@@ -99,7 +100,8 @@ def test_held_out_text_is_not_learned_and_scores_above_its_scrambled_form(spark)
     plain = [prose(seed) for seed in range(400)]
     # Deliberately corrupted text, made up for the test.
     scrambled = [
-        "".join(random.Random(0).sample(text, len(text))) if doc_id in held else text for doc_id, text in enumerate(plain)
+        "".join(random.Random(0).sample(text, len(text))) if doc_id in held else text
+        for doc_id, text in enumerate(plain)
     ]
     training = Training(Shape(windows_per_step=32))
     first, second = ({row.doc_id: row for row in scores(spark, each, training=training)} for each in (plain, scrambled))

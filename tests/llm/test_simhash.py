@@ -34,7 +34,8 @@ def test_groups_follow_chains_of_links_also_in_crowded_shards(spark, simhash):
     words = prose(0, 700).split()
     texts = [*(" ".join(words[start : start + 400]) for start in range(0, 300, 3)), *map(prose, range(30))]
     prints = [plain_fingerprint(text) for text in texts]
-    near = [(a, b) for a, b in combinations(range(len(texts)), 2) if (prints[a] ^ prints[b]).bit_count() <= simhash.radius]
+    pairs = combinations(range(len(texts)), 2)
+    near = [(a, b) for a, b in pairs if (prints[a] ^ prints[b]).bit_count() <= simhash.radius]
     expected = least_of_components(range(len(texts)), near)
     assert any((prints[doc_id] ^ prints[least]).bit_count() > simhash.radius for doc_id, least in expected.items())
     groups = near_duplicate_groups(documents(spark, texts), simhash)

@@ -45,7 +45,8 @@ def test_undoing_the_order_gives_back_every_token(spark, out):
     expected = [token for text in TEXTS for token in [*encoding.encode_ordinary(text or ""), shards.end_id]]
     records = list(shards.read())
     slots = FeistelPermutation(shards.sequences, "one").slots(np.arange(shards.sequences))
-    assert np.concatenate([records[slot] for slot in slots]).tolist() == expected + [shards.end_id] * (-len(expected) % 64)
+    padding = [shards.end_id] * (-len(expected) % 64)
+    assert np.concatenate([records[slot] for slot in slots]).tolist() == expected + padding
 
     assert [row.slot for row in index] == [slots[row.sequence_id] for row in index] == list(range(len(records)))
     assert sum(row.n_tokens for row in index) == shards.tokens == len(expected)

@@ -28,6 +28,7 @@ from tallyhouse.llm.vector_search import (
 )
 
 _BITS = 64
+_QUERIES_PER_DESCENT = 256
 # For each prefix length from 0 to 64, the bits after the prefix.
 _SUFFIXES = np.array([(1 << _BITS - length) - 1 for length in range(_BITS + 1)], np.uint64)
 
@@ -47,26 +48,15 @@ class Forest:
         radius, query_norms = norms.max(), np.linalg.norm(queries, axis=1)
         points = np.column_stack([vectors / radius, np.sqrt(1 - (norms / radius) ** 2)]).astype(np.float32)
         probes = np.column_stack([queries / query_norms[:, None], np.zeros(len(queries))]).astype(np.float32)
-        leaves, firsts, ends = self._descend(points, probes)
-        for number, query in enumerate(queries):
-            best = TopK(vectors, query, own_rows[number], k)
-            self._ascend(best, leaves, firsts[number], ends[number], radius * query_norms[number])
+        planes = np.random.default_rng(self.seed).standard_normal((self.trees, points.shape[1], _BITS), np.float32)
+        hashes, asked = (np.array([_hashes(each, tree) for tree in planes]) for each in (points, probes))
+        leaves = np.argsort(hashes, axis=1).astype(np.int32)
+        hashes = np.take_along_axis(hashes, leaves, axis=1)
+        for number, (firsts, ends) in enumerate(_descend(hashes, asked)):
+            best = TopK(vectors, queries[number], own_rows[number], k)
+            self._ascend(best, leaves.ravel(), firsts, ends, radius * query_norms[number])
             yield best.rows, best.scores
 
-    def _descend(self, points: np.ndarray, probes: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
-        """The trees' rows, end to end, and the range of them that matches each probe, prefix length and tree."""
-        random = np.random.default_rng(self.seed)
-        leaves = np.empty((self.trees, len(points)), np.int32)
-        firsts, ends = np.empty((2, len(probes), _BITS + 1, self.trees), np.int32)
-        for tree in range(self.trees):
-            planes = random.standard_normal((points.shape[1], _BITS), np.float32)
-            hashes, asked = _hashes(points, planes), _hashes(probes, planes)[:, None]
-            leaves[tree] = np.argsort(hashes)
-            hashes = hashes[leaves[tree]]
-            firsts[:, :, tree] = tree * len(points) + np.searchsorted(hashes, asked & ~_SUFFIXES, "left")
-            ends[:, :, tree] = tree * len(points) + np.searchsorted(hashes, asked | _SUFFIXES, "right")
-        return leaves.ravel(), firsts, ends
-
     def _ascend(self, best: TopK, leaves: np.ndarray, firsts: np.ndarray, ends: np.ndarray, top_score: float) -> None:
         longest_match = np.flatnonzero((ends > firsts).any(axis=1))[-1]
         seen_first = seen_end = firsts[longest_match]
@@ -82,6 +72,18 @@ class Forest:
                     return
 
 
+def _descend(hashes: np.ndarray, asked: np.ndarray) -> Iterator[tuple[np.ndarray, np.ndarray]]:
+    """For each query: by prefix length and tree, the range that matches it in the trees laid end to end."""
+    trees, size = hashes.shape
+    for start in range(0, asked.shape[1], _QUERIES_PER_DESCENT):
+        some = asked[:, start : start + _QUERIES_PER_DESCENT, None]
+        firsts, ends = np.empty((2, some.shape[1], _BITS + 1, trees), np.int32)
+        for tree in range(trees):
+            firsts[:, :, tree] = tree * size + np.searchsorted(hashes[tree], some[tree] & ~_SUFFIXES, "left")
+            ends[:, :, tree] = tree * size + np.searchsorted(hashes[tree], some[tree] | _SUFFIXES, "right")
+        yield from zip(firsts, ends, strict=True)
+
+
 def _hashes(points: np.ndarray, planes: np.ndarray) -> np.ndarray:
     return np.packbits(points @ planes > 0).view("<u8")
 

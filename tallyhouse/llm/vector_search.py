@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 from collections.abc import Callable, Iterable, Iterator
+from math import ceil
 
 import numpy as np
 import pyarrow as pa
@@ -12,7 +13,8 @@ from pyspark.sql import functions as F
 from tallyhouse.workers import ship_library
 
 SHARD_ROWS = 32768
-BLOCK_ROWS = 512
+BLOCK_ROWS = 32768
+_FEWEST_BLOCK_ROWS = 256
 
 Found = tuple[np.ndarray, np.ndarray]
 # Given a shard's vectors, queries, each query's own row in the shard (or -1) and k: each query's best rows and scores.
@@ -68,12 +70,17 @@ def search_in_blocks(
 ) -> DataFrame:
     """Run ``search`` for every block of queries on every shard, and merge into ``(query_id, rank, vec_id, score)``.
 
-    Shards and blocks are dealt by the hash of the id, so a common vector makes none larger. A query never finds its own
-    id, and finds only vectors of its own length. Rows that share an id count once, with the least of their vectors.
+    Shards and blocks are dealt by the hash of the id, so a common vector makes none larger. A shard is sent and indexed
+    once per block, so blocks are made smaller than ``block_rows`` only where cores would otherwise stay idle.
+
+    A query never finds its own id, and finds only vectors of its own length. Rows that share an id count once, with the
+    least of their vectors.
     """
     ship_library(vectors.sparkSession)
     dtype = np.int64 if score_type == "long" else np.float64
-    shards, blocks = (max(1, -(-rows.count() // size)) for rows, size in ((vectors, shard_rows), (queries, block_rows)))
+    shards, query_count = max(1, ceil(vectors.count() / shard_rows)), queries.count()
+    cores_per_shard = vectors.sparkSession.sparkContext.defaultParallelism // shards
+    blocks = max(1, ceil(query_count / block_rows), min(cores_per_shard, query_count // _FEWEST_BLOCK_ROWS))
 
     def dealt(rows: DataFrame, shard: Column, block: Column) -> DataFrame:
         distinct = rows.groupBy("vec_id").agg(F.min("embedding").alias("embedding"))
@@ -89,7 +96,7 @@ def search_in_blocks(
                 query_ids.append(np.full(len(rows), query_id))
                 vec_ids.append(ids[rows])
                 scores.append(found)
-        return pa.table([np.concatenate(each) for each in (query_ids, vec_ids, scores)], ["query_id", "vec_id", "score"])
+        return pa.table(list(map(np.concatenate, (query_ids, vec_ids, scores))), ["query_id", "vec_id", "score"])
 
     left = dealt(vectors, F.pmod(F.hash("vec_id"), shards), F.explode(F.sequence(F.lit(0), F.lit(blocks - 1))))
     right = dealt(queries, F.explode(F.sequence(F.lit(0), F.lit(shards - 1))), F.pmod(F.hash("vec_id"), blocks))

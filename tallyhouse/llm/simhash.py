@@ -71,9 +71,12 @@ def drop_near_duplicates(docs: DataFrame, simhash: SimHash = SimHash()) -> DataF
 
     Null ids rank last, and of a repeated row one copy stays.
     """
-    rank = F.struct(F.isnull("doc_id"), "doc_id", "text_hash")
-    keepers = _grouped(docs, simhash).groupBy("group").agg(F.min(rank).alias("kept")).select("kept.*")
-    return one_row_per_document(docs.join(keepers, same_document(docs, keepers), "semi"))
+    rows = _grouped(docs, simhash).groupBy("group", "doc_id", "text_hash").count()
+    rank = F.struct(F.isnull("doc_id").alias("has_no_id"), "doc_id", "text_hash", "count")
+    keepers = stored(rows.groupBy("group").agg(F.min(rank).alias("kept")).select("kept.*"))
+    kept = docs.join(keepers.hint("shuffle_hash"), same_document(docs, keepers), "semi")
+    # Choosing among a row's repeats shuffles the texts a second time, which a table without any is spared.
+    return kept if keepers.where("count > 1").isEmpty() else one_row_per_document(kept)
 
 
 def _grouped(docs: DataFrame, simhash: SimHash) -> DataFrame:

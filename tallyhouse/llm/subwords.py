@@ -74,6 +74,8 @@ class Subwords:
         words, offsets = text.split(starts_word)
         distinct = words.to_binary().dictionary_encode()
         ids = Ragged.of_binary(self._word_ids(distinct.dictionary).take(distinct.indices), self.dtype).joined(offsets)
+        # The known words outgrow their buffers with every call, and Arrow would keep the old ones for reuse.
+        pa.default_memory_pool().release_unused()
         return Ragged(np.insert(ids.values, ids.offsets[1:], end_id), ids.offsets + np.arange(len(ids) + 1))
 
     def _word_ids(self, words: pa.Array) -> pa.Array:

@@ -70,6 +70,7 @@ class _Activations(NamedTuple):
     seen: np.ndarray
     keys: np.ndarray
     queries: np.ndarray
+    scores: np.ndarray
     attention: np.ndarray
     attention_totals: np.ndarray
     attended: np.ndarray
@@ -159,7 +160,7 @@ class Network:
         queries = current @ self.query
         keys = np.ascontiguousarray(seen.mT)
         scores = queries @ keys
-        attention = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores), out=scores)
+        attention = np.exp(scores.clip(-_LARGEST_SCORE, _LARGEST_SCORE, out=scores))
         attention *= self.causal_mask
         totals = attention @ np.ones(seen.shape[1:], np.float32)
         attended = attention @ seen
@@ -169,11 +170,12 @@ class Network:
         hidden.clip(0, np.inf, out=hidden)
         logits = self.output.T @ _flat(hidden).T
         logits -= logits.max(axis=0)
-        return _Activations(seen, keys, queries, attention, totals, attended, hidden, np.exp(logits, out=logits))
+        odds = np.exp(logits, out=logits)
+        return _Activations(seen, keys, queries, scores, attention, totals, attended, hidden, odds)
 
     def gradients(self, inputs: np.ndarray, classes: np.ndarray, counted: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
         """Of the summed cross-entropy: by each input's embedding, and by the layers."""
-        seen, keys, queries, attention, totals, attended, hidden, by_logit = self.forward(inputs)
+        seen, keys, queries, scores, attention, totals, attended, hidden, by_logit = self.forward(inputs)
         counted = counted.ravel().astype(np.float32)
         by_logit *= counted / by_logit.sum(axis=0)
         by_logit.ravel()[classes.ravel() * len(counted) + np.arange(len(counted))] -= counted
@@ -185,6 +187,8 @@ class Network:
         by_score = by_attended @ keys
         by_score -= (by_attended * attended) @ np.ones(keys.shape[1:], np.float32)
         by_score *= attention
+        # A clipped score has no effect on the loss, and pushing it further would make the weights grow without end.
+        by_score[np.abs(scores, out=scores) == _LARGEST_SCORE] = 0
         by_query = by_score @ seen
         by_seen = attention.mT @ by_attended
         by_seen += by_score.mT @ queries

@@ -55,8 +55,10 @@ def test_the_probabilities_of_all_next_tokens_add_up_to_one(length):
     assert sum(10 ** (each - before) for each in after) == pytest.approx(1, abs=1e-4)
 
 
-def test_gradients_equal_finite_differences():
+@pytest.mark.parametrize("sharpness", [1, 30], ids=["mild scores", "clipped scores"])
+def test_gradients_equal_finite_differences(sharpness):
     model = replace(untrained(), weights=untrained().weights.astype(np.float64) * 3)
+    Network(model).query *= sharpness
     ids = ragged(np.random.default_rng(0).integers(END, size=15))
     windows = cut_windows(ids, model.shape, END)
     by_input, by_layers = Network(model).gradients(windows.inputs, model.token_class[windows.targets], windows.is_token)

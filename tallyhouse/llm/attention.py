@@ -2,7 +2,8 @@
 
 One attention layer with a linear distance bias (Press et al., 2022) feeds one hidden layer. The softmax is factored
 (Goodman, 2001): the network predicts the next token's class, and the token's share of its class is counted in the
-corpus. The probabilities are exactly normalised, at a cost that does not depend on the vocabulary.
+corpus. The probabilities are exactly normalised, at a cost that does not depend on the vocabulary. Classes start as
+ranges of the alphabet, and are then redrawn around the embeddings that the network has learned.
 """
 
 from __future__ import annotations
@@ -21,6 +22,9 @@ _LARGEST_SCORE = np.float32(20)
 _WEIGHT_DECAY = 0.02
 _LEAST_DAMPING = 4
 _ROWS_PER_PRODUCT = 768
+_CLUSTERING_STEPS = 10
+# Earlier words say most about how the next one starts, so the tokens that start a word get most of the classes.
+_STARTING_CLASSES = 0.75
 _TINY = np.float32(1e-30)
 
 
@@ -40,6 +44,8 @@ class Shape:
     def __post_init__(self):
         if self.width % 2 or not 0 < self.stride <= self.context:
             raise ValueError("the width must be even, and the stride from 1 to the context length")
+        if self.classes < 2:
+            raise ValueError("tokens that start a word and tokens that continue one each need a class")
 
 
 class Windows(NamedTuple):
@@ -104,6 +110,25 @@ class AttentionModel:
         weights = np.concatenate([part.ravel() for part in parts], dtype=np.float32)
         return cls(shape, weights, token_class, np.log(mass / class_mass[token_class]), int(counts.sum()))
 
+    def regrouped(self, classes: int, starts_word: np.ndarray, counts: np.ndarray) -> AttentionModel:
+        """The model with up to ``classes`` classes of similarly used tokens, which it has yet to learn to predict.
+
+        In each class, all tokens start a word or none does.
+        """
+        mass, network = counts + 0.5, Network(self)
+        starting, numbers = int(classes * _STARTING_CLASSES), np.empty(len(mass), np.intp)
+        for members, first, count in ((starts_word, 0, starting), (~starts_word, starting, classes - starting)):
+            numbers[members] = first + _clusters(network.embeddings[members], mass[members], count)
+        token_class = np.unique(numbers, return_inverse=True)[1]
+        class_mass = np.bincount(token_class, mass)
+        return replace(
+            self,
+            shape=replace(self.shape, classes=len(class_mass)),
+            weights=np.pad(self.weights[: -network.output.size], (0, self.shape.hidden * len(class_mass))),
+            token_class=token_class,
+            log_share=np.log(mass / class_mass[token_class]),
+        )
+
     @property
     def end_id(self) -> int:
         return len(self.token_class) - 1
@@ -133,6 +158,17 @@ class AttentionModel:
         return model, tokens
 
 
+def _clusters(points: np.ndarray, mass: np.ndarray, count: int) -> np.ndarray:
+    """Each point's cluster by weighted k-means, starting from the ``count`` heaviest points."""
+    centres = points[np.argsort(-mass, kind="stable")[:count]]
+    for _ in range(_CLUSTERING_STEPS):
+        nearest = np.argmin((centres**2).sum(axis=1) - 2 * points @ centres.T, axis=1)
+        nearest = np.unique(nearest, return_inverse=True)[1]
+        sums = np.column_stack([np.bincount(nearest, mass * component) for component in points.T])
+        centres = sums / np.bincount(nearest, mass)[:, None]
+    return nearest
+
+
 def _matrix_shapes(shape: Shape, vocabulary: int) -> list[tuple[int, int]]:
     """Embeddings, then the query, current-token, attended-context and output matrices."""
     to_hidden = (shape.width, shape.hidden)

@@ -19,6 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.attention import AttentionModel, Shape
 from tallyhouse.llm.ragged import Ragged, batch_chunks, column_chunks
+from tallyhouse.llm.spelling import Spelling
 from tallyhouse.llm.subwords import TEXT_BYTES_PER_CALL, load_subwords
 from tallyhouse.llm.sums import sum_over_tasks
 from tallyhouse.llm.tables import whole_text
@@ -38,14 +39,17 @@ _PARTLY_SCORED = """
 class Training:
     """How the model learns.
 
-    One task first trains on about ``warm_up_tokens``, to give all others a common starting point. Then every training
-    token is seen once more: in each of ``passes``, every task trains on its part of a different share of the documents,
-    and the weights are averaged. Scores therefore vary slightly with the partitioning.
+    One task first trains twice on about ``warm_up_tokens``: to find classes of similar tokens, and to give all other
+    tasks a common starting point. Then every training token is seen once more: in each of ``passes``, every task trains
+    on its part of a different share of the documents, and the weights are averaged. Scores therefore vary slightly with
+    the partitioning. The model remembers how the ``spelled_words`` commonest words of all training text are spelled,
+    and spells the others by analogy.
     """
 
     shape: Shape = Shape()
     warm_up_tokens: int = 2_000_000
     passes: int = 2
+    spelled_words: int = 1 << 18
     seed: int = 0
 
 
@@ -75,10 +79,12 @@ def score_documents(
         learnable = corpus.where("share >= 0")
         counts = stored(_word_counts(learnable, words))
         total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        model = AttentionModel.untrained(training.shape, subwords.tokens, _subword_counts(counts, words), training.seed)
-        model = _train(model, learnable, training, words.dtype)
+        id_counts = _subword_counts(counts, words)
+        model = AttentionModel.untrained(training.shape, subwords.tokens, id_counts, training.seed)
+        model = _train(model, learnable, training, words, id_counts)
         is_common = (F.col("count") > total // most_common_words) & (F.length("word") <= _LONGEST_COMMON_WORD)
-        partly_scored = _score(corpus, model, words, counts.where(is_common).toArrow())
+        common = counts.where(is_common).toArrow()
+        partly_scored = _score(corpus, model, _spelling(model, common, training, words.dtype), words, common)
         scored = stored(partly_scored.withColumn("row", F.monotonically_increasing_id()))
 
     rare = lookup(scored.select("row", F.explode("rare_words").alias("word")), counts, "word", how="inner")
@@ -143,12 +149,16 @@ def _subword_counts(word_counts: DataFrame, words: _WordCutter) -> np.ndarray:
     return sum_over_tasks(word_counts, count, size)
 
 
-def _train(model: AttentionModel, learnable: DataFrame, training: Training, dtype: np.dtype) -> AttentionModel:
+def _train(
+    model: AttentionModel, learnable: DataFrame, training: Training, words: _WordCutter, id_counts: np.ndarray
+) -> AttentionModel:
     draw = F.pmod(F.xxhash64("doc_id"), 1 << 52) / (1 << 52)
     warm_up = learnable.where(draw * model.corpus_tokens < training.warm_up_tokens)
-    model = _averaged_pass(model, warm_up.repartition(1).sortWithinPartitions(draw, "ids"), dtype)
+    warm_up = warm_up.repartition(1).sortWithinPartitions(draw, "ids")
+    model = _averaged_pass(model, warm_up, words.dtype).regrouped(training.shape.classes, words.starts_word, id_counts)
+    model = _averaged_pass(model, warm_up, words.dtype)
     for share in range(training.passes):
-        model = _averaged_pass(model, learnable.where(F.col("share") == share), dtype)
+        model = _averaged_pass(model, learnable.where(F.col("share") == share), words.dtype)
     return model
 
 
@@ -166,17 +176,28 @@ def _averaged_pass(model: AttentionModel, corpus: DataFrame, dtype: np.dtype) ->
     return replace(model, weights=(model.weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
-def _score(corpus: DataFrame, model: AttentionModel, words: _WordCutter, common: pa.Table) -> DataFrame:
+def _spelling(model: AttentionModel, common: pa.Table, training: Training, dtype: np.dtype) -> Spelling:
+    spelled = common.sort_by([("count", "descending"), ("word", "ascending")]).slice(0, training.spelled_words)
+    words = Ragged.of_binary(spelled["word"].combine_chunks(), dtype)
+    return Spelling.of(words, spelled["count"].to_numpy(), model.token_class, model.log_share)
+
+
+def _score(
+    corpus: DataFrame, model: AttentionModel, spelling: Spelling, words: _WordCutter, common: pa.Table
+) -> DataFrame:
     """The model's scores and the common words' part of the baseline, with each document's other words."""
-    shared = corpus.sparkSession.sparkContext.broadcast((model, common))
+    shared = corpus.sparkSession.sparkContext.broadcast((model, spelling, common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, common = shared.value
+        model, spelling, common = shared.value
         logs = np.append(np.log10(common["count"].to_numpy() + 0.5), 0)
         for chunk in batch_chunks(batches, "ids", _ID_BYTES_PER_CHUNK):
             ids = Ragged.of_binary(chunk["ids"], words.dtype)
             tokens, offsets = words.cut(ids)
-            found = pc.index_in(tokens, common["word"]).fill_null(-1).to_numpy()
+            distinct = tokens.dictionary_encode()
+            which = distinct.indices.to_numpy()
+            found = pc.index_in(distinct.dictionary, common["word"]).fill_null(-1).to_numpy()[which]
+            gains = Ragged(spelling.log10_gains(Ragged.of_binary(distinct.dictionary, words.dtype))[which], offsets)
             rare = np.flatnonzero(found < 0)
             rare_offsets = np.searchsorted(rare, offsets)
             parts = (Ragged.of_binary(part, words.dtype) for part in column_chunks([chunk["ids"]]))
@@ -184,7 +205,7 @@ def _score(corpus: DataFrame, model: AttentionModel, words: _WordCutter, common:
                 {
                     "doc_id": chunk["doc_id"],
                     "held_out": pc.less(chunk["share"], 0),
-                    "score": np.concatenate([model.log10_probabilities(part) for part in parts]),
+                    "score": np.concatenate([model.log10_probabilities(part) for part in parts]) + gains.sums(),
                     "n_subwords": ids.lengths,
                     "n_tokens": np.diff(offsets),
                     "n_common": np.diff(offsets - rare_offsets),

@@ -10,8 +10,10 @@ import numpy as np
 import pytest
 
 from tallyhouse.llm.attention import AttentionModel, Network, Shape, cut_windows
+from tallyhouse.llm.jobs import lm_scores
 from tallyhouse.llm.lm_scoring import Training, score_documents
 from tallyhouse.llm.ragged import Ragged
+from tallyhouse.llm.spelling import Spelling
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.tables import is_held_out
 from tests.llm.corpus import ODD_TEXTS, documents, prose
@@ -80,6 +82,37 @@ def test_attention_learns_what_only_an_earlier_token_tells():
     assert -model.log10_probabilities(echoes(2))[0] / 8000 < 1.4
 
 
+def test_regrouping_joins_tokens_with_like_embeddings_but_keeps_word_starts_apart():
+    model, ids = untrained(), np.arange(END + 1)
+    Network(model).embeddings[:] = (ids % 2)[:, None]
+    regrouped = model.regrouped(8, ids >= 6, np.full(END + 1, 10.0))
+    classes = [np.flatnonzero(regrouped.token_class == number).tolist() for number in range(regrouped.shape.classes)]
+    assert sorted(classes) == [[0, 2, 4], [1, 3, 5], [6, 8, 10], [7, 9, 11]]
+    assert (10 ** regrouped.log10_probabilities(ragged(*ids[:, None]))).sum() == pytest.approx(1)
+
+
+@pytest.mark.parametrize("start", [[0], [0, 1], [3, 1], [0, 1, 2], [9, 9]])
+def test_spelling_leaves_the_shares_of_every_class_adding_up_to_one(start):
+    model, known = untrained(), ragged([0], [0, 1, 2], [0, 1, 4], [0, 2], [5, 1, 1])
+    spelling = Spelling.of(known, np.array([9, 7, 2, 3, 4]), model.token_class, model.log_share)
+    before, *after = spelling.log10_gains(ragged(start, *([*start, token] for token in range(END + 1))))
+    shares = np.exp(model.log_share) * 10 ** (np.array(after) - before)
+    assert np.bincount(model.token_class, shares) == pytest.approx(np.ones(model.shape.classes))
+
+
+def test_spelling_goes_by_the_whole_word_so_far():
+    model = untrained()
+    spelling = Spelling.of(ragged([0, 5, 1], [9, 5, 2]), np.array([4, 4]), model.token_class, model.log_share)
+    known, mixed, unrelated = spelling.log10_gains(ragged([0, 5, 1], [0, 5, 2], [7, 7]))
+    assert known - mixed == pytest.approx(log10(3)) and unrelated == 0
+
+
+def test_held_out_sample_documents_are_likelier_than_by_word_counts(spark, sample_dir):
+    held_out = lm_scores(spark, sample_dir("sf0.1")).where("held_out")
+    score, base_score = held_out.selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()
+    assert score > base_score
+
+
 @pytest.mark.parametrize("most_common_words", [1, 50, 1 << 22])
 def test_the_baseline_equals_plain_counting_on_odd_rows(spark, most_common_words):
     texts = [*ODD_TEXTS, *ODD_TEXTS, *(prose(seed) for seed in range(20)), prose(1, 30_000), "twice", "twice", "no id"]

@@ -117,6 +117,13 @@ def test_recurring_revenue_and_what_moved_it(report):
     ]
 
 
+def test_growth_counts_towards_net_but_not_gross_retention(report):
+    assert report("net_revenue_retention") == [
+        (MAY, "USD", 140, pytest.approx(100 / 140), pytest.approx(150 / 140)),
+        (JUN, "USD", 150, 0.8, 0.8),
+    ]
+
+
 def test_lifetime_value_cohorts_churn_and_risk(report):
     dates = date(2025, 4, 5), date(2025, 6, 5)
     assert report("customer_ltv", "customer_id = 'ann'") == [("ann", "USD", 3, 340, pytest.approx(340 / 3), *dates, 3)]

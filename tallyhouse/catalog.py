@@ -99,6 +99,7 @@ JOBS_BY_AREA = {
     ),
     "Finance": (
         subscriptions.subscription_mrr,
+        recurring.subscription_mrr_movements,
         recurring.monthly_mrr_arr,
         recurring.mrr_movements,
         recurring.net_revenue_retention,

@@ -1,17 +1,9 @@
-WITH subscriptions AS (
-    SELECT upper(currency) AS currency, customer_id, make_timestamp(epoch_us(started_at)) AS started_at,
-           make_timestamp(epoch_us(ended_at)) AS ended_at,
-           MAP {'day': 365, 'week': 52, 'month': 12, 'year': 1}[lower(billing_interval)] AS per_year,
-           CASE WHEN price >= 0 AND interval_count >= 1
-                THEN ((price::DECIMAL(30, 2) * 100)::HUGEINT * per_year + 6 * interval_count) // (12 * interval_count)
-           END AS cents
-    FROM subscriptions_raw
-    QUALIFY row_number() OVER (PARTITION BY subscription_id ORDER BY _loaded_at DESC) = 1
-), months AS (
+-- uses: valued_subscriptions
+WITH months AS (
     SELECT unnest(generate_series(date_trunc('month', min(started_at)), '2025-06-01', INTERVAL 1 MONTH)) AS month
-    FROM subscriptions
+    FROM valued_subscriptions
 ), active AS (
-    SELECT * FROM months JOIN subscriptions
+    SELECT * FROM months JOIN valued_subscriptions
     ON started_at < month + INTERVAL 1 MONTH AND (ended_at IS NULL OR ended_at >= month + INTERVAL 1 MONTH)
 ), monthly AS (
     SELECT months.month::DATE AS revenue_month, firsts.currency, count(active.month) AS active_subscriptions,

@@ -35,8 +35,8 @@ def monthly_value() -> Column:
     return F.when(F.expr("price >= 0 AND interval_count >= 1"), F.round(yearly / months, 2))
 
 
-def month_end_revenue(subscriptions: DataFrame, last_month: date) -> DataFrame:
-    """The subscriptions in force as each month ends, their customers and their monthly value, per currency."""
+def monthly_changes(subscriptions: DataFrame) -> DataFrame:
+    """How a customer's month-end subscriptions and ``mrr`` in a currency change, in the months where they may."""
     spans = subscriptions.select(
         "currency",
         "customer_id",
@@ -46,11 +46,16 @@ def month_end_revenue(subscriptions: DataFrame, last_month: date) -> DataFrame:
     ).where("starts IS NOT NULL AND (ends IS NULL OR ends > starts)")
     signed = spans.selectExpr("*", "stack(2, starts, 1, ends, -1) AS (revenue_month, sign)")
     by_customer = signed.where("revenue_month IS NOT NULL").groupBy("currency", "customer_id", "revenue_month")
-    changes = by_customer.agg(
+    return by_customer.agg(
         F.sum("sign").alias("active_subscriptions"),
         F.expr("sum(if(value IS NULL, sign, 0))").alias("unpriced_subscriptions"),
         F.sum(F.col("sign") * or_zero("value")).alias("mrr"),
     )
+
+
+def month_end_revenue(subscriptions: DataFrame, last_month: date) -> DataFrame:
+    """The subscriptions in force as each month ends, their customers and their monthly value, per currency."""
+    changes = monthly_changes(subscriptions)
     held = F.sum("active_subscriptions").over(Window.partitionBy("currency", "customer_id").orderBy("revenue_month"))
     joins_or_leaves = (held > 0).cast("int") - (held > F.col("active_subscriptions")).cast("int")
     changes = changes.withColumn("active_customers", F.when(F.isnull("customer_id"), 0).otherwise(joins_or_leaves))

@@ -1,12 +1,17 @@
 """Monthly recurring revenue and what moves it."""
 
+from datetime import date
+
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
+from tallyhouse import periods
 from tallyhouse.functions.money import TOTAL, ratio, total
 from tallyhouse.functions.times import month_of
 from tallyhouse.marts.revenue_fact import dated_revenue, read_measured_payments
+from tallyhouse.marts.subscriptions import monthly_changes
 from tallyhouse.operators.calendar import fill_gaps, last_value
+from tallyhouse.staging.activity import read_subscriptions
 from tallyhouse.storage.scratch import materialize
 
 # Each kind of movement, as a condition on a customer's recurring revenue in two consecutive months.
@@ -69,6 +74,30 @@ def movements(payments: DataFrame) -> DataFrame:
     return bridge.where(F.col("revenue_month") <= last_value(bridge.where("closing_mrr > 0"), "revenue_month"))
 
 
+def subscription_movements(subscriptions: DataFrame, last_month: date) -> DataFrame:
+    """The bridge of :func:`movements` for month-end subscription MRR, for every month through ``last_month``.
+
+    A customer's subscriptions count together, so a renewal moves nothing and a change of plan only the difference.
+    Subscriptions without a customer or a currency are left out. A customer takes a row only in a month with a change.
+    """
+    changes = monthly_changes(subscriptions.dropna(subset=["customer_id", "currency"])).where("mrr != 0")
+    of_customer = Window.partitionBy("currency", "customer_id").orderBy("revenue_month")
+    held, is_first = F.sum("mrr").over(of_customer), F.row_number().over(of_customer) == 1
+    steps = changes.withColumns({"opening": held - F.col("mrr"), "closing": held, "is_first": is_first})
+    monthly = steps.groupBy("currency", "revenue_month").agg(
+        *(total(F.abs("mrr"), F.expr(condition)).alias(name) for name, condition in _MOVEMENTS.items()),
+        total("mrr").alias("change"),
+    )
+    closing = F.sum("change").over(Window.partitionBy("currency").orderBy("revenue_month")).cast(TOTAL)
+    return fill_gaps(monthly, ["currency"], "revenue_month", "month", F.lit(last_month.replace(day=1))).select(
+        "revenue_month",
+        "currency",
+        (closing - F.col("change")).cast(TOTAL).alias("opening_mrr"),
+        *_MOVEMENTS,
+        closing.alias("closing_mrr"),
+    )
+
+
 def monthly_mrr_arr(spark: SparkSession, data_dir: str) -> DataFrame:
     """Monthly and annualised recurring revenue per currency, with the change from the month before."""
     return recurring_revenue(read_measured_payments(spark, data_dir))
@@ -79,6 +108,11 @@ def mrr_movements(spark: SparkSession, data_dir: str) -> DataFrame:
     return movements(read_measured_payments(spark, data_dir))
 
 
+def subscription_mrr_movements(spark: SparkSession, data_dir: str, *, last_month: date = periods.AS_OF) -> DataFrame:
+    """Explain each month's change in subscription MRR as new, returning, upgraded, downgraded and lost customers."""
+    return subscription_movements(read_subscriptions(spark, data_dir), last_month)
+
+
 def net_revenue_retention(spark: SparkSession, data_dir: str) -> DataFrame:
     """The share of each month's opening MRR that the same customers kept (gross) or kept and grew (net)."""
     kept = F.col("opening_mrr") - F.col("contraction_mrr") - F.col("churned_mrr")

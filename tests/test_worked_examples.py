@@ -94,6 +94,15 @@ def test_a_subscription_counts_in_the_months_whose_end_it_sees(report):
     ]
 
 
+def test_a_change_to_a_cheaper_plan_is_contraction_and_not_churn(report):
+    weekly, quarterly = Decimal("43.33"), Decimal("33.33")
+    assert report("subscription_mrr_movements") == [
+        (APR, "USD", 0, weekly, 0, 0, 0, 0, weekly),
+        (MAY, "USD", weekly, 0, 0, 0, 10, 0, quarterly),
+        (JUN, "USD", quarterly, 0, 0, 0, 0, quarterly, 0),
+    ]
+
+
 def test_a_renewal_opens_no_row_and_an_end_at_the_cut_off_closes_none(report):
     rows = report("customer_plan_history", "customer_id = 'ann'")
     assert sorted((str(row[6].date()), row[1], row[-1]) for row in rows) == [

@@ -26,6 +26,7 @@ from tallyhouse.storage.scratch import spooled, stored
 # Shingles are hashed this many to a row, which spreads the cost of updating a signature over all of them. With many
 # more, the generated methods have too many arguments for the JVM's optimising compiler.
 _SHINGLES_PER_ROW = 20
+_HASH_BITS = 30
 _BORROWING_TRIES = 12
 _PARITY_WORDS = 16
 _DOCUMENT = ["doc_id", "text_hash"]
@@ -119,10 +120,6 @@ def _last_shingle(fuzzy: FuzzyLines) -> str:
     return f"greatest(1, length(wide) - {4 * fuzzy.shingle_chars - 1})"
 
 
-def _shingle_at(start: str, fuzzy: FuzzyLines) -> str:
-    return f"xxhash64(substring(wide, {start}, {4 * fuzzy.shingle_chars}))"
-
-
 def _banded_lines(texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """Every line that is not blank: its place, its hash ``line``, and its bucket in each band."""
     keyed = texts.select("doc_id", text_hash().alias("text_hash"), F.split("text", "\n").alias("lines"))
@@ -133,6 +130,30 @@ def _banded_lines(texts: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     return _signatures(wide, fuzzy).select(*_LINE, *buckets)
 
 
+def _tabulated(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
+    """Rows of consecutive shingles' hashes ``h0``, ``h1`` and so on. Those past a line's end lie above the hash range.
+
+    This is tabulation hashing (Pătraşcu and Thorup, 2012): each pair of characters is hashed once, and a shingle
+    combines different bits of its pairs' hashes, which is cheaper than hashing every shingle whole.
+    """
+    pair = min(2, fuzzy.shingle_chars)
+    offsets = [min(offset, fuzzy.shingle_chars - pair) for offset in range(0, fuzzy.shingle_chars, pair)]
+    spare_bits = 64 - _HASH_BITS
+    shifts = {offset: spare_bits * n // max(1, len(offsets) - 1) for n, offset in enumerate(offsets)}
+
+    def of_pair(n: int) -> str:
+        return f"xxhash64(substring(wide, start + {4 * n}, {4 * pair})) AS pair{n}"
+
+    def of_shingle(n: int) -> str:
+        combined = " ^ ".join(f"shiftleft(pair{n + offset}, {shift})" for offset, shift in shifts.items())
+        return f"if(room >= {4 * n}, int(shiftrightunsigned({combined}, {spare_bits})), {1 << _HASH_BITS}) AS h{n}"
+
+    runs = lines.selectExpr("*", f"{_last_shingle(fuzzy)} AS last")
+    runs = runs.selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS start")
+    pairs = runs.selectExpr(*_LINE, "last - start AS room", *map(of_pair, range(_SHINGLES_PER_ROW + offsets[-1])))
+    return pairs.selectExpr(*_LINE, *map(of_shingle, range(_SHINGLES_PER_ROW)))
+
+
 def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     """One-permutation MinHash (Li, Owen and Zhang, 2012): the least shingle hash in each bin of the hash range.
 
@@ -140,11 +161,8 @@ def _signatures(lines: DataFrame, fuzzy: FuzzyLines) -> DataFrame:
     any bin with a probability equal to their Jaccard similarity.
     """
     bins = 1 << (fuzzy.bands * fuzzy.band_rows - 1).bit_length()
-    width = (1 << 30) // bins
-    runs = lines.selectExpr("*", f"{_last_shingle(fuzzy)} AS last")
-    runs = runs.selectExpr("*", f"explode(sequence(1, last, {4 * _SHINGLES_PER_ROW})) AS start")
-    hashes = [_shingle_at(f"least(start + {4 * n}, last)", fuzzy) for n in range(_SHINGLES_PER_ROW)]
-    hashed = runs.selectExpr(*_LINE, *(f"int(shiftrightunsigned({each}, 34)) AS h{n}" for n, each in enumerate(hashes)))
+    width = (1 << _HASH_BITS) // bins
+    hashed = _tabulated(lines, fuzzy)
 
     def least_in(number: int) -> str:
         offsets = ", ".join(f"h{n} ^ {number * width}" for n in range(_SHINGLES_PER_ROW))
@@ -222,7 +240,8 @@ def _candidates(texts: DataFrame, wanted: DataFrame) -> DataFrame:
 
 def _shingles(text: str, fuzzy: FuzzyLines) -> str:
     """A line's shingles, with repeats. It is bound to a variable, since a column would be copied for every shingle."""
-    each = f"transform(sequence(1, {_last_shingle(fuzzy)}, 4), start -> {_shingle_at('start', fuzzy)})"
+    shingle = f"xxhash64(substring(wide, start, {4 * fuzzy.shingle_chars}))"
+    each = f"transform(sequence(1, {_last_shingle(fuzzy)}, 4), start -> {shingle})"
     return f"transform(array(encode({text}, 'UTF-32')), wide -> {each})[0]"
 
 

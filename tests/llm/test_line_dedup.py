@@ -1,12 +1,12 @@
 """Fuzzy line deduplication, against brute force."""
 
 import random
-from itertools import combinations
+from itertools import batched, combinations
 
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.line_dedup import FuzzyLines, deduplicate_lines, drop_repeated_lines
+from tallyhouse.llm.line_dedup import FuzzyLines, _banded_lines, deduplicate_lines, drop_repeated_lines
 from tests.llm.corpus import ODD_TEXTS, documents, least_of_components, prose
 
 
@@ -69,6 +69,21 @@ def test_recall_just_above_the_threshold(spark):
     assert found.count([1]) >= 0.96 * expected.count([1]) > 50
 
 
+@pytest.mark.parametrize(("shingle_chars", "length", "edits"), [(8, 75, 1), (5, 290, 6)])
+def test_lines_share_bands_as_often_as_their_similarity_predicts(spark, shingle_chars, length, edits):
+    def shingles(line):
+        return {line[start : start + shingle_chars] for start in range(len(line) - shingle_chars + 1)}
+
+    fuzzy = FuzzyLines(shingle_chars)
+    lines = [prose(seed, 60)[:length] for seed in range(2000)]
+    pairs = [(line, edited(line, seed, edits)) for seed, line in enumerate(lines)]
+    similarities = [len(shingles(a) & shingles(b)) / len(shingles(a) | shingles(b)) for a, b in pairs]
+    banded = sorted(_banded_lines(documents(spark, ["\n".join(pair) for pair in pairs]), fuzzy).collect())
+    shared = [len(set(a[-fuzzy.bands :]) & set(b[-fuzzy.bands :])) for a, b in batched(banded, 2)]
+    assert sum(shared) == pytest.approx(fuzzy.bands * sum(each**fuzzy.band_rows for each in similarities), rel=0.05)
+    assert sum(map(bool, shared)) == pytest.approx(sum(map(fuzzy.recall, similarities)), rel=0.015)
+
+
 def test_rows_keep_their_columns_and_emptied_documents_go(spark):
     texts = ["first\nsecond", "second\n\nfirst", "own\nfirst", "own\nfirst", "own\nno id", None, "", "\n"]
     docs = documents(spark, texts, [1, 2, 3, 3, None, 4, 5, 6]).withColumn("n_chars", F.lit(99).cast("long"))

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from tallyhouse.llm.attention import AttentionModel, Shape
 from tallyhouse.llm.ragged import Ragged, batch_chunks, column_chunks
-from tallyhouse.llm.spelling import Spelling
+from tallyhouse.llm.spelling import with_spelling_gains
 from tallyhouse.llm.subwords import TEXT_BYTES_PER_CALL, load_subwords
 from tallyhouse.llm.sums import sum_over_tasks
 from tallyhouse.llm.tables import whole_text
@@ -42,14 +42,12 @@ class Training:
     One task first trains twice on about ``warm_up_tokens``: to find classes of similar tokens, and to give all other
     tasks a common starting point. Then every training token is seen once more: in each of ``passes``, every task trains
     on its part of a different share of the documents, and the weights are averaged. Scores therefore vary slightly with
-    the partitioning. The model remembers how the ``spelled_words`` commonest words of all training text are spelled,
-    and spells the others by analogy.
+    the partitioning. How words are spelled is counted over every word of the training text.
     """
 
     shape: Shape = Shape()
     warm_up_tokens: int = 2_000_000
     passes: int = 2
-    spelled_words: int = 1 << 18
     seed: int = 0
 
 
@@ -77,18 +75,24 @@ def score_documents(
     tokenised = docs.select(F.col("doc_id").cast("long"), share.alias("share"), _word_ids(vocabulary).alias("ids"))
     with spooled(tokenised, partition_by="share") as corpus:
         learnable = corpus.where("share >= 0")
-        counts = stored(_word_counts(learnable, words))
-        total, distinct = counts.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
-        id_counts = _subword_counts(counts, words)
+        counts = stored(_word_counts(corpus, words))
+        known = counts.where("count > 0")
+        total, distinct = known.agg(F.coalesce(F.sum("count"), F.lit(0)), F.count("*")).first()
+        id_counts = _subword_counts(known, words)
         model = AttentionModel.untrained(training.shape, subwords.tokens, id_counts, training.seed)
         model = _train(model, learnable, training, words, id_counts)
+        spelled = with_spelling_gains(counts, model.token_class, model.log_share, words.dtype)
         is_common = (F.col("count") > total // most_common_words) & (F.length("word") <= _LONGEST_COMMON_WORD)
-        common = counts.where(is_common).toArrow()
-        partly_scored = _score(corpus, model, _spelling(model, common, training, words.dtype), words, common)
+        partly_scored = _score(corpus, model, words, spelled.where(is_common).toArrow())
         scored = stored(partly_scored.withColumn("row", F.monotonically_increasing_id()))
 
-    rare = lookup(scored.select("row", F.explode("rare_words").alias("word")), counts, "word", how="inner")
-    rare = rare.groupBy("row").agg(F.count("*").alias("n_rare"), F.sum(F.log10(rare["count"] + 0.5)).alias("rare_logs"))
+    rare = lookup(scored.select("row", F.explode("rare_words").alias("word")), spelled, "word", how="inner")
+    is_known = F.col("count") > 0
+    rare = rare.groupBy("row").agg(
+        F.count_if(is_known).alias("n_rare"),
+        F.sum(F.when(is_known, F.log10(F.col("count") + 0.5))).alias("rare_logs"),
+        F.sum("gain").alias("rare_gains"),
+    )
     n_known = F.col("n_common") + F.zeroifnull("n_rare")
     numerators = F.col("common_logs") + F.zeroifnull("rare_logs") + (F.col("n_tokens") - n_known) * log10(0.5)
     return scored.join(rare, "row", "left").select(
@@ -98,7 +102,7 @@ def score_documents(
         n_known.alias("n_known"),
         F.lit(total).cast("long").alias("train_tokens"),
         (numerators - F.col("n_tokens") * log10(total + 0.5 * (distinct + 1))).alias("base_score"),
-        "score",
+        (F.col("score") + F.zeroifnull("rare_gains")).alias("score"),
         "n_subwords",
     )
 
@@ -127,12 +131,17 @@ def _word_ids(vocabulary: str) -> Column:
 
 
 def _word_counts(corpus: DataFrame, words: _WordCutter) -> DataFrame:
+    """Every distinct word with its count in the training text, which is zero if only held-out documents have it."""
+
     def count_chunks(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for chunk in batch_chunks(batches, "ids", _ID_BYTES_PER_CHUNK):
-            counted = words.cut(Ragged.of_binary(chunk["ids"], words.dtype))[0].value_counts()
-            yield pa.record_batch({"word": counted.field("values"), "count": counted.field("counts")})
+            tokens, offsets = words.cut(Ragged.of_binary(chunk["ids"], words.dtype))
+            distinct = tokens.dictionary_encode()
+            is_learnable = np.repeat(chunk["share"].to_numpy() >= 0, np.diff(offsets))
+            counts = np.bincount(distinct.indices.to_numpy()[is_learnable], minlength=len(distinct.dictionary))
+            yield pa.record_batch({"word": distinct.dictionary, "count": counts})
 
-    by_chunk = corpus.select("ids").mapInArrow(count_chunks, "word binary, count long")
+    by_chunk = corpus.select("ids", "share").mapInArrow(count_chunks, "word binary, count long")
     return by_chunk.groupBy("word").agg(F.sum("count").alias("count"))
 
 
@@ -176,20 +185,13 @@ def _averaged_pass(model: AttentionModel, corpus: DataFrame, dtype: np.dtype) ->
     return replace(model, weights=(model.weights + sums[:-1] / max(sums[-1], 1)).astype(np.float32))
 
 
-def _spelling(model: AttentionModel, common: pa.Table, training: Training, dtype: np.dtype) -> Spelling:
-    spelled = common.sort_by([("count", "descending"), ("word", "ascending")]).slice(0, training.spelled_words)
-    words = Ragged.of_binary(spelled["word"].combine_chunks(), dtype)
-    return Spelling.of(words, spelled["count"].to_numpy(), model.token_class, model.log_share)
-
-
-def _score(
-    corpus: DataFrame, model: AttentionModel, spelling: Spelling, words: _WordCutter, common: pa.Table
-) -> DataFrame:
-    """The model's scores and the common words' part of the baseline, with each document's other words."""
-    shared = corpus.sparkSession.sparkContext.broadcast((model, spelling, common))
+def _score(corpus: DataFrame, model: AttentionModel, words: _WordCutter, common: pa.Table) -> DataFrame:
+    """The network's scores and the common words' part of spelling and baseline, with each document's other words."""
+    shared = corpus.sparkSession.sparkContext.broadcast((model, common))
 
     def score(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        model, spelling, common = shared.value
+        model, common = shared.value
+        common_gains = np.append(common["gain"].to_numpy(), 0)
         logs = np.append(np.log10(common["count"].to_numpy() + 0.5), 0)
         for chunk in batch_chunks(batches, "ids", _ID_BYTES_PER_CHUNK):
             ids = Ragged.of_binary(chunk["ids"], words.dtype)
@@ -197,7 +199,7 @@ def _score(
             distinct = tokens.dictionary_encode()
             which = distinct.indices.to_numpy()
             found = pc.index_in(distinct.dictionary, common["word"]).fill_null(-1).to_numpy()[which]
-            gains = Ragged(spelling.log10_gains(Ragged.of_binary(distinct.dictionary, words.dtype))[which], offsets)
+            gains = Ragged(common_gains[found], offsets)
             rare = np.flatnonzero(found < 0)
             rare_offsets = np.searchsorted(rare, offsets)
             parts = (Ragged.of_binary(part, words.dtype) for part in column_chunks([chunk["ids"]]))

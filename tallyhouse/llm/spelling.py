@@ -3,19 +3,27 @@
 Attention predicts the next token's class. Once a word has begun, few tokens of that class can follow, and the corpus's
 word counts say which. A token's share of its class is therefore conditioned on the token before it and then on all of
 the word so far, each level interpolated with the one below (Witten and Bell, 1991). The shares of a class still add up
-to one, and as they depend on nothing outside the word, each distinct word of a batch is spelled once.
+to one, and as they depend on nothing outside the word, each distinct word of the corpus is spelled once.
 """
 
 from __future__ import annotations
 
-from dataclasses import dataclass
+from collections.abc import Iterator
+from dataclasses import dataclass, replace
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
+from pyspark.sql import DataFrame
+from pyspark.sql import functions as F
 
 from tallyhouse.llm.ragged import Ragged, ranges
 from tallyhouse.llm.terms import mix
+from tallyhouse.operators.lookup import lookup
+from tallyhouse.storage.scratch import spooled, stored
+from tallyhouse.workers import ship_library
+
+_CONTINUATIONS = "context long, token int, weight double, block long"
 
 
 @dataclass(frozen=True)
@@ -37,6 +45,21 @@ class _Level:
         # The last entries are for whatever is not found.
         return cls(distinct, np.append(kinds / totals, 1), continuations, np.append(counts / totals[context], 0))
 
+    @classmethod
+    def of_rows(cls, rows: pa.Table) -> _Level:
+        contexts, tokens = (rows[name].to_numpy().astype(np.uint64) for name in ("context", "token"))
+        left_over, own_shares = (rows[name].to_numpy() for name in ("left_over", "own_share"))
+        return cls(contexts, np.append(left_over, 1), contexts + tokens, np.append(own_shares, 0))
+
+    def over(self, other: _Level) -> _Level:
+        """This level's entries, and the other's where it has none."""
+        return _Level(
+            np.append(self.contexts, other.contexts),
+            np.append(self.left_over[:-1], other.left_over),
+            np.append(self.continuations, other.continuations),
+            np.append(self.own_shares[:-1], other.own_shares),
+        )
+
     def shares(self, contexts: np.ndarray, tokens: np.ndarray, below: np.ndarray) -> np.ndarray:
         own = self.own_shares[_find(contexts + tokens, self.continuations)]
         return own + self.left_over[_find(contexts, self.contexts)] * below
@@ -52,14 +75,16 @@ class Spelling:
     after_prefix: _Level
 
     @classmethod
-    def of(cls, words: Ragged, counts: np.ndarray, token_class: np.ndarray, log_share: np.ndarray) -> Spelling:
+    def of(
+        cls, words: Ragged, counts: np.ndarray, token_class: np.ndarray, log_share: np.ndarray, unit: int | None = None
+    ) -> Spelling:
         """Learn from distinct words and their counts.
 
         The lower level serves unknown words, so it counts each word once. The upper one counts in units of the rarest
-        word given, which leaves room for the still rarer words that were not.
+        word. Give its count as ``unit`` if these words are only a part of the vocabulary.
         """
         at, previous, prefix = _contexts(words, token_class)
-        tokens, weights = words.values[at], counts[words.rows[at]] / min(counts.tolist(), default=1)
+        tokens, weights = words.values[at], counts[words.rows[at]] / (unit or min(counts.tolist(), default=1))
         levels = _Level.count(previous, tokens, np.ones(len(at))), _Level.count(prefix, tokens, weights)
         return cls(token_class, log_share, *levels)
 
@@ -72,6 +97,80 @@ class Spelling:
         return np.bincount(words.rows[at], np.log10(shares / plain), len(words))
 
 
+def with_spelling_gains(
+    counts: DataFrame, token_class: np.ndarray, log_share: np.ndarray, dtype: np.dtype, block_bytes: int = 1 << 20
+) -> DataFrame:
+    """Add each distinct ``word``'s ``gain`` under the :class:`Spelling` of all words whose ``count`` is above zero.
+
+    The words are sorted and cut into blocks of about ``block_bytes``, on which no result depends. Words that begin
+    alike then lie together, so a block can count most contexts alone. The others are summed over all blocks and joined.
+    """
+    ship_library(counts.sparkSession)
+    unit = counts.where("count > 0").agg(F.min("count")).first()[0] or 1
+    shared = counts.sparkSession.sparkContext.broadcast((token_class, log_share))
+
+    def count_block(key: tuple[pa.Scalar], block: pa.Table) -> pa.Table:
+        words = Ragged.of_binary(block["word"].combine_chunks(), dtype)
+        counted = _shared_continuations(words, block["count"].to_numpy() / unit, shared.value[0])
+        return counted.append_column("block", pa.repeat(key[0], len(counted)))
+
+    def spell_block(block: pa.Table, shares: pa.Table) -> pa.Table:
+        words, seen = Ragged.of_binary(block["word"].combine_chunks(), dtype), block["count"].to_numpy()
+        own = Spelling.of(words.take(np.flatnonzero(seen)), seen[seen > 0], *shared.value, unit)
+        summed = _Level.of_rows(shares)
+        spelling = replace(own, after_token=summed, after_prefix=summed.over(own.after_prefix))
+        return pa.table({"word": block["word"], "count": seen, "gain": spelling.log10_gains(words).astype(np.float64)})
+
+    with spooled(_sorted_blocks(counts, block_bytes)) as blocks:
+        with spooled(blocks.groupBy("block").applyInArrow(count_block, _CONTINUATIONS)) as continuations:
+            together = blocks.groupBy("block").cogroup(_summed_shares(continuations).groupBy("block"))
+            return stored(together.applyInArrow(spell_block, "word binary, count long, gain double"))
+
+
+def _sorted_blocks(counts: DataFrame, block_bytes: int) -> DataFrame:
+    def number(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        before = 0
+        for batch in batches:
+            sizes = pc.binary_length(batch["word"]).to_numpy()
+            block = (batch["part"].to_numpy() << 32) + (before + np.cumsum(sizes)) // block_bytes
+            before += sizes.sum()
+            yield pa.record_batch({"word": batch["word"], "count": batch["count"], "block": block})
+
+    in_order = counts.repartitionByRange("word").withColumn("part", F.spark_partition_id().cast("long"))
+    return in_order.sortWithinPartitions("word").mapInArrow(number, "word binary, count long, block long")
+
+
+def _shared_continuations(words: Ragged, weights: np.ndarray, token_class: np.ndarray) -> pa.Table:
+    """A block's ``weight`` of each ``token`` in each ``context`` that other blocks may have too.
+
+    Those are all contexts of the lower level, and of the upper one the beginnings of the block's first and last word.
+    """
+    at, previous, prefix = _contexts(words, token_class)
+    places, at_edge = ranges(0, words.lengths), np.zeros(len(at), bool)
+    for word in pc.min_max(words.to_binary()).as_py().values():
+        edge = np.append(np.frombuffer(word, words.values.dtype).astype(np.int64), -1)
+        differences = np.append(0, np.cumsum(words.values != edge.take(places, mode="clip")))
+        at_edge |= differences[at] == differences[at - places[at]]
+    tokens, weights = words.values[at].astype(np.int32), weights[words.rows[at]]
+    steps = {
+        "context": np.append(previous, prefix[at_edge]).view(np.int64),
+        "token": np.append(tokens, tokens[at_edge]),
+        "weight": np.append(weights > 0, weights[at_edge]),
+    }
+    summed = pa.table(steps).group_by(["context", "token"], use_threads=False).aggregate([("weight", "sum")])
+    return summed.select(["context", "token", "weight_sum"]).rename_columns(list(steps))
+
+
+def _summed_shares(continuations: DataFrame) -> DataFrame:
+    """The corpus-wide shares of each block's continuations, where any counted word has their context."""
+    sums = continuations.where("weight > 0").groupBy("context", "token").agg(F.sum("weight").alias("weight"))
+    totals = sums.groupBy("context").agg(F.count("*").alias("kinds"), (F.sum("weight") + F.count("*")).alias("total"))
+    weighed = lookup(continuations.drop("weight"), sums, "context", "token")
+    return lookup(weighed, totals, "context", how="inner").selectExpr(
+        "block", "context", "token", "kinds / total AS left_over", "zeroifnull(weight) / total AS own_share"
+    )
+
+
 def _contexts(words: Ragged, token_class: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
     """Where tokens continue a word, and hashes of their class with the token before and with the word so far."""
     tokens, places = words.values.astype(np.uint64), ranges(0, words.lengths)

@@ -13,9 +13,10 @@ from tallyhouse.llm.attention import AttentionModel, Network, Shape, cut_windows
 from tallyhouse.llm.jobs import lm_scores
 from tallyhouse.llm.lm_scoring import Training, score_documents
 from tallyhouse.llm.ragged import Ragged
-from tallyhouse.llm.spelling import Spelling
+from tallyhouse.llm.spelling import Spelling, with_spelling_gains
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.tables import is_held_out
+from tallyhouse.session import small_frame
 from tests.llm.corpus import ODD_TEXTS, documents, prose
 
 TOKENS = [bytes([letter]) for letter in b"abcdefghijk"]
@@ -107,6 +108,27 @@ def test_spelling_goes_by_the_whole_word_so_far():
     assert known - mixed == pytest.approx(log10(3)) and unrelated == 0
 
 
+@pytest.mark.parametrize("block_bytes", [40, 1 << 20])
+def test_spelling_in_blocks_equals_counting_all_words_at_once(spark, block_bytes):
+    model, draw = untrained(), random.Random(0)
+    distinct = {tuple(draw.choices(range(4), k=draw.choice([1, 2, 3, 4, 5, 30]))) for _ in range(400)}
+    words, counts = ragged(*distinct), np.array(draw.choices([0, 2, 3, 50], k=len(distinct)))
+    whole = Spelling.of(words.take(np.flatnonzero(counts)), counts[counts > 0], model.token_class, model.log_share)
+    keys = words.to_binary().to_pylist()
+    table = small_frame(spark, list(zip(keys, counts.tolist(), strict=True)), "word binary, count long")
+    rows = with_spelling_gains(table, model.token_class, model.log_share, words.values.dtype, block_bytes).collect()
+    expected = dict(zip(keys, whole.log10_gains(words), strict=True))
+    assert {bytes(row.word): row.gain for row in rows} == pytest.approx(expected)
+
+
+def test_scores_do_not_depend_on_which_words_are_broadcast(spark):
+    texts = [prose(seed) for seed in range(30)]
+    joined, broadcast = (
+        {row.doc_id: row.score for row in scores(spark, texts, most_common_words=most)} for most in (1, 1 << 22)
+    )
+    assert joined == pytest.approx(broadcast, rel=1e-3)
+
+
 def test_held_out_sample_documents_are_likelier_than_by_word_counts(spark, sample_dir):
     held_out = lm_scores(spark, sample_dir("sf0.1")).where("held_out")
     score, base_score = held_out.selectExpr("sum(score) / sum(n_tokens)", "sum(base_score) / sum(n_tokens)").first()

@@ -11,6 +11,9 @@ from tallyhouse.llm.ragged import Ragged, ranges
 _DOCUMENT_BITS = 24
 _DOCUMENT_MASK = np.uint64((1 << _DOCUMENT_BITS) - 1)
 
+# Multiples of this add up exactly in any order, so equal scores stay equal however the index is sharded.
+_WEIGHT_STEP = 2.0**-28
+
 FREQUENCY_BITS = 20
 
 
@@ -53,22 +56,22 @@ class Bm25Index:
 
     def __init__(self, words: Ragged, weighting: Weighting):
         postings, self.size = Postings.of(words), len(words)
-        # A term that only one document holds relates it to no other.
-        repeats = postings.terms[1:] == postings.terms[:-1]
-        is_shared = np.zeros(len(postings.terms), bool)
-        is_shared[1:] = repeats
-        is_shared[:-1] |= repeats
         idf = weighting.idf[postings.frequency_buckets]
-        kept = np.flatnonzero(is_shared & (idf > 0))
-        terms, self._documents, counts = postings.terms[kept], postings.documents[kept], postings.counts[kept]
-        damping = weighting.k1 * (1 - weighting.b + weighting.b * words.lengths / weighting.mean_length)
-        self._weights = idf[kept] * counts * (weighting.k1 + 1) / (counts + damping[self._documents])
-        self._lengths = np.unique(terms, return_counts=True)[1]
-        self._starts = np.cumsum(self._lengths) - self._lengths
-        by_document = np.sort(self._documents << 32 | np.repeat(np.arange(len(self._lengths)), self._lengths))
-        self._terms_of = Ragged.of_lengths(by_document & 0xFFFFFFFF, np.bincount(self._documents, minlength=self.size))
+        kept = np.flatnonzero(idf > 0)
+        terms, *numbers = postings.terms[kept], postings.documents[kept], postings.counts[kept]
+        self._documents, self._counts = (each.astype(np.min_scalar_type(each.max(initial=0))) for each in numbers)
+        self._terms, first, self._lengths = np.unique(terms, return_index=True, return_counts=True)
+        self._ceilings = idf[kept[first]].astype(np.float64) * (weighting.k1 + 1)
+        self._damping = weighting.k1 * (1 - weighting.b + weighting.b * words.lengths / weighting.mean_length)
+
+    def entries(self, is_kept: np.ndarray) -> tuple[np.ndarray, np.ndarray, np.ndarray]:
+        """The term, document and weight of every posting of the kept documents, sorted by term."""
+        at = np.flatnonzero(is_kept[self._documents])
+        terms, documents = np.repeat(np.arange(len(self._terms)), self._lengths)[at], self._documents[at]
+        weights = self._ceilings[terms] * self._counts[at] / (self._counts[at] + self._damping[documents])
+        return self._terms[terms], documents, np.round(weights / _WEIGHT_STEP) * _WEIGHT_STEP
 
     def scores(self, query_document: int) -> np.ndarray:
-        terms = self._terms_of[query_document]
-        postings = ranges(self._starts[terms], self._lengths[terms])
-        return np.bincount(self._documents[postings], self._weights[postings], self.size)
+        terms, documents, weights = self.entries(np.ones(self.size, bool))
+        is_asked = np.isin(terms, terms[documents == query_document])
+        return np.bincount(documents[is_asked], weights[is_asked], self.size)

@@ -1,34 +1,39 @@
 """Packing related documents into the same training sequence by lexical retrieval (Staniszewski et al., 2023).
 
-One pass counts the corpus's BM25 statistics. Documents are then shuffled once, into shards of bounded size, by the
-least hash among their words, so that those which share much vocabulary tend to meet. In a shard, a seed document's best
-unused neighbours fill its window. The one that overflows is cut, and its rest seeds the next window.
+One pass counts the corpus's BM25 statistics. Documents are then shuffled once, into shards of bounded size that are
+tokenised and indexed. A seed document's best unused neighbours in the whole corpus fill its window. The one that
+overflows is cut, and its rest seeds the next window. Executors rank the neighbours. As each choice depends on all
+before it, the choices are made in one process, from each document's number, token count and list of neighbours.
 """
 
 from __future__ import annotations
 
-from collections.abc import Iterator
+import pickle
+from collections.abc import Callable, Iterator
 from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from tallyhouse.llm.bm25 import FREQUENCY_BITS, Bm25Index, Postings, Weighting
-from tallyhouse.llm.ragged import Ragged, column_chunks
+from tallyhouse.llm.bm25_search import CorpusSearch
+from tallyhouse.llm.ragged import Ragged, column_chunks, ranges
 from tallyhouse.llm.subwords import load_subwords
 from tallyhouse.llm.sums import sum_over_tasks
-from tallyhouse.llm.tables import whole_text
+from tallyhouse.llm.tables import text_hash, whole_text
 from tallyhouse.llm.terms import Words
+from tallyhouse.session import small_frame
+from tallyhouse.storage.scratch import stored
 from tallyhouse.workers import ship_library
 
-_ROUTES = 1 << 18
 # Every document counts as at least this large, which bounds the number of documents in a shard.
 _DOCUMENT_OVERHEAD = 64
 _SEQUENCE_BITS = 32
 
+_SHARDS = "shard long, index binary, doc_ids array<long>, hashes array<long>, lengths array<long>, ids binary"
 _PIECES = "doc_id long, start long, length long, doc_tokens long, sequence_id long, offset long, ids binary"
 
 
@@ -45,39 +50,62 @@ def pack_documents(docs: DataFrame, vocabulary: str, packing: Packing) -> DataFr
     """One row per piece of a document: where it starts in the document, and its ``offset`` in its ``sequence_id``.
 
     ``ids`` holds the piece's ``length`` ids as little-endian 32-bit numbers, and ``doc_tokens`` counts those of its
-    document. Every id lies in exactly one piece, and every sequence but a shard's last is full.
+    document. Every id lies in exactly one piece, and every sequence but the last is full. The upper half of a
+    ``sequence_id`` numbers runs of about ``shard_bytes`` of ids; nothing else depends on the size of the shards.
 
     A null text is empty and consists of the end id. A long text fills as many windows as it needs. Equally good
     neighbours are taken in id order, null last. Rows with the same id and text are packed once.
     """
     ship_library(docs.sparkSession)
     docs = docs.select(F.col("doc_id").cast("long"), whole_text().alias("text"))
-    weighting, route_bytes = _corpus_statistics(docs)
-    shared = docs.sparkSession.sparkContext.broadcast(weighting)
-
-    def pack_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        rows = {(row["doc_id"], row["text"]) for batch in batches for row in batch.to_pylist()}
-        doc_ids, texts = zip(*sorted(rows, key=lambda row: (row[0] is None, *row)), strict=True)
-        texts = pa.array(texts, pa.string())
-        ids = load_subwords(vocabulary).encode(texts, packing.end_id)
-        order = retrieval_order(Bm25Index(Words.of(texts).hashes(), shared.value), ids.lengths, packing.window)
-        first_sequence = key[0].as_py() << _SEQUENCE_BITS
-        yield _cut(pa.array(doc_ids, pa.int64()).take(order), ids.take(order), packing.window, first_sequence)
-
-    sharded = docs.withColumn("shard", _shard(docs, route_bytes, packing.shard_bytes))
-    return sharded.groupBy("shard").applyInArrow(pack_shard, _PIECES)
-
-
-def retrieval_order(index: Bm25Index, lengths: np.ndarray, window: int) -> np.ndarray:
-    """The order in which a shard's documents, of these token counts, fill its windows."""
+    weighting, corpus_bytes = _corpus_statistics(docs)
+    if not corpus_bytes:
+        return small_frame(docs.sparkSession, [], _PIECES)
+    shards = stored(_indexed_shards(docs, -(-corpus_bytes // packing.shard_bytes), weighting, vocabulary, packing))
+    numbers, lengths = _number_documents(shards)
+    order = retrieval_order(CorpusSearch(shards.select("shard", "index"), numbers).neighbours, lengths, packing.window)
+    positions = np.empty_like(lengths)
+    positions[order] = np.cumsum(lengths[order]) - lengths[order]
+    shared = docs.sparkSession.sparkContext.broadcast({shard: positions[own] for shard, own in numbers.items()})
+
+    def cut_shards(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        for row in (row for batch in batches for row in batch.to_pylist()):
+            ids = Ragged.of_lengths(np.frombuffer(row["ids"], "<u4"), np.array(row["lengths"]))
+            yield _cut(pa.array(row["doc_ids"], pa.int64()), ids, shared.value[row["shard"]], packing)
+
+    return shards.drop("index", "hashes").mapInArrow(cut_shards, _PIECES)
+
+
+def retrieval_order(
+    search: Callable[[np.ndarray, np.ndarray, int], tuple[np.ndarray, np.ndarray]],
+    lengths: np.ndarray,
+    window: int,
+    depth: int = 512,
+) -> np.ndarray:
+    """The order in which documents of these token counts fill the windows.
+
+    Neighbours are fetched ``depth`` at a time, which does not affect the order: when a seed's are all used, the unused
+    documents are searched again, for it and for all others whose lists run low.
+    """
     is_unused, order, position = np.ones(len(lengths), bool), [], 0
+    # The first seed is used from the start, so its number marks an empty place.
+    lists = np.zeros((len(lengths), depth), np.int32)
     while len(order) < len(lengths):
-        unused = np.flatnonzero(is_unused)
-        if position % window:
-            neighbours = unused[np.argsort(-index.scores(order[-1])[unused], kind="stable")]
-            taken = neighbours[: np.searchsorted(np.cumsum(lengths[neighbours]), -position % window) + 1]
+        room = -position % window
+        if not room:
+            seed = int(is_unused.argmax())
+            taken = np.array([seed])
         else:
-            taken = unused[:1]
+            if not is_unused[lists[seed]].any():
+                is_asked = is_unused & (is_unused[lists].sum(axis=1) <= depth // 2)
+                is_asked[seed] = True
+                asked, found = search(is_asked, is_unused, min(depth, len(lengths) - len(order)))
+                lists[asked] = 0
+                lists[asked, : found.shape[1]] = found
+            neighbours = lists[seed][is_unused[lists[seed]]]
+            taken = neighbours[: np.searchsorted(np.cumsum(lengths[neighbours]), room) + 1]
+            if lengths[taken].sum() >= room:
+                seed = taken[-1]
         is_unused[taken] = False
         order.extend(taken.tolist())
         position += int(lengths[taken].sum())
@@ -92,57 +120,69 @@ def assemble_sequences(pieces: DataFrame) -> DataFrame:
     return grouped.select("sequence_id", F.col("pieces.doc_id").alias("doc_ids"), joined.alias("ids"))
 
 
-def _routes(words: Ragged) -> np.ndarray:
-    least = np.zeros(len(words), np.uint64)
-    has_words = words.lengths > 0
-    least[has_words] = np.minimum.reduceat(words.values, words.offsets[:-1][has_words])
-    return (least % _ROUTES).astype(np.intp)
-
-
-def _corpus_statistics(docs: DataFrame) -> tuple[Weighting, np.ndarray]:
-    """The BM25 weighting, and the bytes of text on each route."""
-    bounds = np.cumsum([1 << FREQUENCY_BITS, _ROUTES, 2])
+def _corpus_statistics(docs: DataFrame) -> tuple[Weighting, int]:
+    """The BM25 weighting, and the size of the corpus in bytes."""
+    size = (1 << FREQUENCY_BITS) + 3
 
     def count(batches: Iterator[pa.RecordBatch]) -> np.ndarray:
-        sums = np.zeros(bounds[-1], np.int64)
-        frequencies, route_bytes, totals = np.split(sums, bounds[:-1])
+        sums = np.zeros(size, np.int64)
         for texts in column_chunks(batch["text"] for batch in batches):
             words = Words.of(texts).hashes()
-            np.add.at(frequencies, Postings.of(words).frequency_buckets, 1)
-            np.add.at(route_bytes, _routes(words), pc.binary_length(texts).to_numpy() + _DOCUMENT_OVERHEAD)
-            totals += len(words), len(words.values)
+            np.add.at(sums, Postings.of(words).frequency_buckets, 1)
+            sums[-3:] += len(words), len(words.values), (pc.binary_length(texts).to_numpy() + _DOCUMENT_OVERHEAD).sum()
         return sums
 
-    frequencies, route_bytes, totals = np.split(sum_over_tasks(docs.select("text"), count, bounds[-1]), bounds[:-1])
-    return Weighting.of(frequencies, *totals), route_bytes
-
-
-def _shard(docs: DataFrame, route_bytes: np.ndarray, shard_bytes: int) -> Column:
-    """Lay the routes end to end and cut them into shards. A route larger than a shard is spread by a hash."""
-    starts = np.cumsum(route_bytes) - route_bytes
-    shared = docs.sparkSession.sparkContext.broadcast((starts, np.where(route_bytes > shard_bytes / 2, route_bytes, 0)))
+    sums = sum_over_tasks(docs.select("text"), count, size)
+    return Weighting.of(sums[:-3], *sums[-3:-1]), int(sums[-1])
 
-    @F.arrow_udf("long")
-    def shard(texts: pa.Array, draws: pa.Array) -> pa.Array:
-        starts, spreads = shared.value
-        routes = np.concatenate([_routes(Words.of(chunk).hashes()) for chunk in column_chunks([texts])])
-        return pa.array(((starts[routes] + spreads[routes] * draws.to_numpy()) // shard_bytes).astype(np.int64))
-
-    return shard("text", F.pmod(F.xxhash64("doc_id", "text"), 1 << 52) / (1 << 52))
 
+def _indexed_shards(docs: DataFrame, count: int, weighting: Weighting, vocabulary: str, packing: Packing) -> DataFrame:
+    """Deal the documents into ``count`` shards, and make each one row with its index and token ids."""
+    shared = docs.sparkSession.sparkContext.broadcast(weighting)
 
-def _cut(doc_ids: pa.Array, ids: Ragged, window: int, first_sequence: int) -> pa.RecordBatch:
-    """Cut documents that lie end to end at every window's edge."""
-    cuts = np.union1d(ids.offsets, np.arange(0, len(ids.values), window))
+    def index_shard(key: tuple[pa.Scalar, ...], batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        rows = {(row["doc_id"], row["hash"], row["text"]) for batch in batches for row in batch.to_pylist()}
+        doc_ids, hashes, texts = zip(*rows, strict=True)
+        texts = pa.array(texts, pa.string())
+        ids = load_subwords(vocabulary).encode(texts, packing.end_id)
+        yield pa.record_batch(
+            {
+                "shard": [key[0].as_py()],
+                "index": [pickle.dumps(Bm25Index(Words.of(texts).hashes(), shared.value))],
+                "doc_ids": pa.array([doc_ids], pa.list_(pa.int64())),
+                "hashes": [hashes],
+                "lengths": [ids.lengths],
+                "ids": [ids.values.astype("<u4").tobytes()],
+            }
+        )
+
+    sharded = docs.withColumns({"hash": text_hash(), "shard": F.pmod(F.xxhash64("doc_id", "text"), count)})
+    return sharded.groupBy("shard").applyInArrow(index_shard, _SHARDS)
+
+
+def _number_documents(shards: DataFrame) -> tuple[dict[int, np.ndarray], np.ndarray]:
+    """Number the documents in id order, null last. Returns each shard's numbers, and each number's token count."""
+    listed = shards.select("shard", "doc_ids", "hashes", "lengths").toArrow()
+    flat = pa.table({name: pc.list_flatten(listed[name]) for name in listed.column_names[1:]})
+    in_order = pc.sort_indices(flat, [("doc_ids", "ascending"), ("hashes", "ascending")]).to_numpy()
+    numbers = np.split(np.argsort(in_order), np.cumsum(pc.list_value_length(listed["lengths"]).to_numpy())[:-1])
+    return dict(zip(listed["shard"].to_pylist(), numbers, strict=True)), flat["lengths"].to_numpy()[in_order]
+
+
+def _cut(doc_ids: pa.Array, ids: Ragged, positions: np.ndarray, packing: Packing) -> pa.RecordBatch:
+    """Cut documents at every window's edge, given their ``positions`` when all lie end to end."""
+    sequences, offsets = np.divmod(ranges(positions, ids.lengths), packing.window)
+    cuts = np.union1d(ids.offsets, np.flatnonzero(offsets == 0))
     owner = np.searchsorted(ids.offsets, cuts[:-1], "right") - 1
+    run, in_run = np.divmod(sequences[cuts[:-1]], max(1, packing.shard_bytes // (ids.values.itemsize * packing.window)))
     return pa.record_batch(
         {
             "doc_id": doc_ids.take(owner),
             "start": cuts[:-1] - ids.offsets[owner],
             "length": np.diff(cuts),
             "doc_tokens": ids.lengths[owner],
-            "sequence_id": first_sequence + cuts[:-1] // window,
-            "offset": cuts[:-1] % window,
-            "ids": Ragged(ids.values.astype("<u4"), cuts).to_binary(),
+            "sequence_id": (run << _SEQUENCE_BITS) + in_run,
+            "offset": offsets[cuts[:-1]],
+            "ids": Ragged(ids.values, cuts).to_binary(),
         }
     )

@@ -70,6 +70,26 @@ def test_documents_on_one_topic_share_sequences(spark):
     assert sum(agree) > 0.6 * len(agree)
 
 
+def test_seeds_take_their_best_unused_neighbours_from_all_shards(spark, settings):
+    settings({"spark.sql.adaptive.coalescePartitions.enabled": "false"})
+    texts = [prose(seed if seed % 7 else 0, 10 + seed % 7 * 5) for seed in range(700)]
+    words, encoding = Words.of(pa.array(texts)).hashes(), tiktoken_encoding("byte_bpe_50k.tiktoken")
+    frequencies = np.bincount(Postings.of(words).frequency_buckets, minlength=1 << FREQUENCY_BITS)
+    index = Bm25Index(words, Weighting.of(frequencies, len(texts), len(words.values)))
+    unused, expected, position = list(range(len(texts))), [], 0
+    while unused:
+        edge = position + -position % 256
+        scores = index.scores(expected[-1]) if position < edge else np.zeros(len(texts))
+        for doc_id in sorted(unused, key=(-scores).__getitem__):
+            unused.remove(doc_id)
+            expected.append(doc_id)
+            position += len(encoding.encode_ordinary(texts[doc_id])) + 1
+            if position >= edge:
+                break
+    rows = packed(documents(spark, texts), window=256, shard_bytes=15_000).where("start = 0").collect()
+    assert [row.doc_id for row in sorted(rows, key=lambda row: (row.sequence_id, row.offset))] == expected
+
+
 def test_a_large_group_of_copies_is_spread_and_partitions_do_not_matter(spark):
     docs = documents(spark, [prose(seed if seed % 3 else 0) for seed in range(600)])
     rows = sorted(packed(docs, shard_bytes=20_000).collect())

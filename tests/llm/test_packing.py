@@ -1,5 +1,7 @@
 """BM25 retrieval, and packing with it."""
 
+import pickle
+import tracemalloc
 from collections import Counter, defaultdict
 from itertools import accumulate
 from math import log
@@ -10,6 +12,7 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.bm25 import FREQUENCY_BITS, Bm25Index, Postings, Weighting
+from tallyhouse.llm.bm25_search import _Candidates, _Queries
 from tallyhouse.llm.jobs import packed_pieces
 from tallyhouse.llm.packing import Packing, assemble_sequences, pack_documents
 from tallyhouse.llm.subwords import vocabulary_file
@@ -100,3 +103,31 @@ def test_a_large_group_of_copies_is_spread_and_partitions_do_not_matter(spark):
 def test_no_documents_and_none_with_words(spark):
     assert packed(documents(spark, [])).collect() == []
     assert [row.offset for row in sorted(packed(documents(spark, [None, "", None])).collect())] == [0, 1, 2]
+
+
+def indexed(texts, shards):
+    """One index of all texts, and each shard's document numbers and index."""
+    words = Words.of(pa.array(texts)).hashes()
+    frequencies = np.bincount(Postings.of(words).frequency_buckets, minlength=1 << FREQUENCY_BITS)
+    weighting = Weighting.of(frequencies, len(texts), len(words.values))
+    numbers = dict(enumerate(np.array_split(np.random.default_rng(0).permutation(len(texts)), shards)))
+    return Bm25Index(words, weighting), numbers, [Bm25Index(words.take(own), weighting) for own in numbers.values()]
+
+
+def ranked(index, number, is_candidate):
+    candidates = np.flatnonzero(is_candidate)
+    return candidates[np.argsort(-index.scores(number)[candidates], kind="stable")].tolist()
+
+
+def test_a_search_holds_a_few_bytes_a_query_word_and_breaks_ties_by_number():
+    texts = [prose(seed if seed % 4 else 0, 300 * bool(seed % 50)) for seed in range(1200)]
+    (whole, numbers, indexes), is_candidate = indexed(texts, 3), np.arange(len(texts)) % 5 > 0
+    tracemalloc.start()
+    held = [_Queries(index, numbers[shard], np.ones(index.size, bool), 8) for shard, index in enumerate(indexes)]
+    for shard, index in enumerate(indexes):
+        _Candidates([{"shard": shard, "index": pickle.dumps(index)}], numbers, is_candidate).offer_to(held)
+    held_bytes, _ = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert held_bytes < 4 * 300 * len(texts)
+    for row in (row for queries in held for row in queries.lists().to_pylist()[::5]):
+        assert row["best"] == ranked(whole, row["number"], is_candidate)[:8]

@@ -12,11 +12,13 @@ import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.bm25 import FREQUENCY_BITS, Bm25Index, Postings, Weighting
-from tallyhouse.llm.bm25_search import _Candidates, _Queries
+from tallyhouse.llm.bm25_search import CorpusSearch, _Candidates, _Queries
 from tallyhouse.llm.jobs import packed_pieces
 from tallyhouse.llm.packing import Packing, assemble_sequences, pack_documents
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.terms import Words
+from tallyhouse.session import small_frame
+from tallyhouse.storage.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tiktoken_encoding
 
 
@@ -129,5 +131,14 @@ def test_a_search_holds_a_few_bytes_a_query_word_and_breaks_ties_by_number():
     held_bytes, _ = tracemalloc.get_traced_memory()
     tracemalloc.stop()
     assert held_bytes < 4 * 300 * len(texts)
-    for row in (row for queries in held for row in queries.lists().to_pylist()[::5]):
-        assert row["best"] == ranked(whole, row["number"], is_candidate)[:8]
+    for queries in held:
+        assert queries.lists()[::5].tolist() == [ranked(whole, each, is_candidate)[:8] for each in queries.numbers[::5]]
+
+
+def test_neighbours_are_handed_over_one_shard_at_a_time(spark):
+    (whole, numbers, indexes), everyone = indexed([prose(seed, 30) for seed in range(90)], 6), np.ones(90, bool)
+    shards = stored(small_frame(spark, list(enumerate(map(pickle.dumps, indexes))), "shard long, index binary"))
+    parts = list(CorpusSearch(shards, numbers).neighbours(everyone, everyone, 20))
+    assert sorted(asked.tolist() for asked, _ in parts) == sorted(own.tolist() for own in numbers.values())
+    for asked, found in parts:
+        assert found.tolist() == [ranked(whole, number, everyone)[:20] for number in asked]

@@ -20,9 +20,9 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
-from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.latest import latest_among_few_repeats
 from tallyhouse.operators.lookup import matching
-from tallyhouse.session import side_by_side, small_frame
+from tallyhouse.session import side_by_side, small_frame, table_codec
 from tallyhouse.storage.files import OwnFolder
 from tallyhouse.storage.journal import Journal
 from tallyhouse.storage.ledger import Ledger
@@ -155,7 +155,7 @@ class Table:
                 stored = stored.where(on_dates(self.partition_by, dates))
                 rows = rows.where(on_dates(self.partition_by, changing))
             if newest_by:
-                merged = latest_per_key(rows.unionByName(stored), keys, [newest_by])
+                merged = latest_among_few_repeats(rows.unionByName(stored), keys, [newest_by])
             else:
                 merged = rows.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
             return self.stage(merged, dates, incoming)
@@ -176,7 +176,8 @@ class Table:
         batch_id = before.get("batch_id") if self.batch_id is None else self.batch_id
         note = {"schema": rows.schema.jsonValue(), "batch_id": batch_id, "staged": folder.name}
         try:
-            self._in_final_layout(rows).write.parquet(folder.path, partitionBy=self.partition_by)
+            writer = self._in_final_layout(rows).write
+            writer.parquet(folder.path, partitionBy=self.partition_by, compression=table_codec(self.spark))
             written = self._scan(folder.path, note)
             if dates is not None and "schema" in before:
                 note["replaced"] = [f"{self.partition_by}={day or _NULL_PARTITION}" for day in dates]

@@ -7,6 +7,7 @@ from collections.abc import Callable, Mapping, Sequence
 from datetime import datetime
 from io import SEEK_END
 from pathlib import Path
+from random import Random
 
 import duckdb
 import pyarrow as pa
@@ -88,6 +89,11 @@ def executed_plan(rows: DataFrame) -> str:
 
 def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
     """How many records the Spark jobs of ``work`` write to shuffles, going by the session's event log."""
+    return sum(task_metrics(spark, "Shuffle Records Written", work))
+
+
+def task_metrics(spark: SparkSession, name: str, work: Callable[[], object]) -> list[int]:
+    """One metric of every task that ``work`` runs, by its name in the session's event log."""
     [log] = Path(spark.conf.get("spark.eventLog.dir")).glob("local-*")
     events = spark.sparkContext._jsc.sc().listenerBus()
     with log.open("rb") as lines:
@@ -95,4 +101,9 @@ def shuffled_records(spark: SparkSession, work: Callable[[], object]) -> int:
         lines.seek(0, SEEK_END)
         work()
         events.waitUntilEmpty()
-        return sum(map(int, re.findall(rb'"Shuffle Records Written":(\d+)', lines.read())))
+        return list(map(int, re.findall(rf'"{name}":(\d+)'.encode(), lines.read())))
+
+
+def noise(seed: int, size: int) -> str:
+    """Random hexadecimal text, made up for the tests, that a shuffle cannot compress."""
+    return Random(seed).randbytes(size // 2).hex()

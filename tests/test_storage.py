@@ -16,7 +16,7 @@ from tallyhouse.storage.ledger import Ledger
 from tallyhouse.storage.raw import append_load, read_loads
 from tallyhouse.storage.scratch import shared_folder, spooled
 from tallyhouse.storage.table import Table, commit, commit_together
-from tests.support import data_files
+from tests.support import data_files, noise, task_metrics
 
 MON, TUE, WED = (date(2025, 6, day) for day in (2, 3, 4))
 
@@ -64,6 +64,16 @@ def test_an_older_row_does_not_replace_a_newer_one(stored, rows):
     assert content(stored)[:2] == [("a", MON, 2), ("b", WED, 3)]
 
 
+def test_a_merge_by_age_shuffles_the_rows_without_a_rival_only_once(spark, stored, rows):
+    old = [(noise(number, 1000), MON, 1) for number in range(500)]
+    stored.replace(rows(*old, ("twice", MON, 1), ("twice", MON, 2), (None, MON, 3)))
+    new = rows((old[0][0], TUE, 2), (old[1][0], TUE, 0), ("new", TUE, 1), ("new", WED, 2), (None, TUE, 1))
+    shuffled = task_metrics(spark, "Shuffle Bytes Written", lambda: stored.merge(new, "id", newest_by="n"))
+    expected = [(old[0][0], TUE, 2), *old[1:], ("twice", MON, 2), ("new", WED, 2), (None, MON, 3)]
+    assert sorted(map(tuple, stored.read().collect()), key=repr) == sorted(expected, key=repr)
+    assert sum(shuffled) < 1.5 * 1000 * len(old)
+
+
 def test_rows_are_clustered_within_a_date(stored):
     [file] = Path(stored.path, f"day={MON}").glob("part-*")
     assert pq.ParquetFile(file).read()["n"].to_pylist() == [1, 2]

@@ -12,7 +12,7 @@ from pyspark.sql import functions as F
 from tallyhouse import periods
 from tallyhouse.functions.times import utc_now
 from tallyhouse.marts.customer_history import customer_history
-from tallyhouse.marts.revenue_fact import revenue_fact, with_measures
+from tallyhouse.marts.revenue_fact import CONTACT_ATTRIBUTES, PAYMENT_VALUES, revenue_fact, with_measures
 from tallyhouse.plans.models import Frames, Model, Test, build_models
 from tallyhouse.plans.sql_models import read_models
 from tallyhouse.quality.assertions import negative_mrr_customers, negative_mrr_payments
@@ -33,6 +33,12 @@ from tallyhouse.storage.scratch import output_folder, spooled
 PAYMENTS, CONTACTS, FACT, CAC = "stage_payments", "stage_contacts", "revenue_fact_build", "cac_by_channel"
 ATTRIBUTION_DAYS = 30
 
+# The staged columns that the standard models read.
+_MODEL_INPUTS = {
+    "payments": ("payment_id", "customer_id", *PAYMENT_VALUES, "created_at", "_partition_date"),
+    "contacts": ("customer_id", *CONTACT_ATTRIBUTES, "owner_id"),
+}
+
 _REPORT = """
     run_date date, model string, status string, failures bigint, stored_rows bigint, failed_tests array<string>,
     held_by array<string>, error string"""
@@ -87,6 +93,12 @@ def _contract_test(model: str, source_name: str) -> Test:
     return test
 
 
+def _columns_in_use(staged: DataFrame, source_name: str) -> DataFrame:
+    """The columns that the standard models or the source's contract read. The rest is mostly long free text."""
+    used = {*_MODEL_INPUTS[source_name], *(column.name for column in DataContract.of_source(source_name).columns)}
+    return staged.select(*(name for name in staged.columns if name in used))
+
+
 def warehouse_build(
     spark: SparkSession,
     data_dir: str,
@@ -108,6 +120,8 @@ def warehouse_build(
         contacts = latest_contacts(read_table(spark, data_dir, "contacts_raw", run_date))
         payments.createOrReplaceTempView(PAYMENTS_VIEW)
         contacts.createOrReplaceTempView(CONTACTS_VIEW)
+        if not own_models:
+            payments, contacts = _columns_in_use(payments, "payments"), _columns_in_use(contacts, "contacts")
         # A dozen models and tests read the two views, so they are deduplicated only once.
         with spooled(payments) as payments, spooled(contacts) as contacts:
             models = warehouse_models(spark, data_dir, run_date, payments, contacts) + own_models

@@ -9,7 +9,7 @@ import pyarrow.parquet as pq
 from tallyhouse.plans.warehouse import warehouse_build
 from tallyhouse.sources.tables import SCHEMAS
 from tests.rows import contact, payment
-from tests.support import defined_result, write_tables
+from tests.support import defined_result, noise, task_metrics, write_tables
 
 FIRST, SECOND = date(2025, 6, 1), date(2025, 6, 2)
 
@@ -50,3 +50,14 @@ def test_a_broken_contract_holds_back_only_what_depends_on_it(spark, tmp_path, o
     assert second["payers"] == ("skipped", None, 1, [], ["revenue_fact_build"])
     assert second["customer_history_scd2"] == ("built", 0, 2, [], [])
     assert spark.read.parquet(f"{out}/revenue_fact_build").select("payment_id").collect() == [("good",)]
+
+
+def test_text_that_no_model_reads_is_not_shuffled(spark, tmp_path):
+    payments = [payment(f"p{number}", description=noise(number, 10_000)) for number in range(100)]
+    contacts = [contact(f"c{number}", phone=noise(number, 10_000)) for number in range(100)]
+    data_dir = write_tables(tmp_path, payments_raw=payments, contacts_raw=contacts)
+
+    def build():
+        assert {row.status for row in warehouse_build(spark, data_dir, run_dates=[FIRST]).collect()} == {"built"}
+
+    assert sum(task_metrics(spark, "Shuffle Bytes Written", build)) < 500_000

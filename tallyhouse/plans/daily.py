@@ -219,8 +219,9 @@ class DailyJob:
             empty = {verdict.source_name for verdict in verdicts if not verdict.total_rows}
             own_load = (F.col("_partition_date") == run.run_date) & (F.col("_load_id") == self.load_id)
             views = {PAYMENTS_VIEW: latest_payments(raw["payments"]), CONTACTS_VIEW: contacts}
+            # Going by their compressed files, Spark would collect and broadcast contacts many times its size limit.
             return "run_tests", self.marts.merge(
-                None if "payments" in empty else revenue_fact(new["payments"], contacts),
+                None if "payments" in empty else revenue_fact(new["payments"], contacts.hint("merge")),
                 None if "contacts" in empty else customer_states(new["contacts"], run.started_at),
                 raw["contacts"].where(own_load) if self.keep_history and run.rows_loaded.get("contacts") else None,
                 views | {f"{name}_raw": rows for name, rows in raw.items()},

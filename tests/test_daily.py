@@ -10,7 +10,7 @@ from tallyhouse.plans.publish import gated_mart_publish
 from tallyhouse.sources.declarations import CursorAt, PagedSource
 from tallyhouse.storage.run_log import RunLog
 from tests.rows import charge, contact, crm_contact, payment, response
-from tests.support import data_files, write_tables
+from tests.support import data_files, noise, task_metrics, write_tables
 
 DAYS = [f"2025-07-0{number}" for number in range(1, 5)]
 
@@ -137,3 +137,10 @@ def test_a_sql_test_on_the_merged_fact_blocks_the_run(spark, tmp_path, out):
         ("run_tests", ["test modest_revenue returns 1 rows"]),
     ]
     assert [spark.read.parquet(f"{out}/{mart}").count() for mart in ("revenue_fact", "customer_dimension")] == [1, 1]
+
+
+def test_contacts_are_joined_without_being_collected(spark, table, out):
+    contacts = [crm_contact(f"c{number}", email=f"{noise(number, 2000)}@x.example") for number in range(500)]
+    job, log = DailyJob(spark, out), table("api_responses", pages(DAYS[0], [charge("a", customer="c1")], contacts))
+    assert max(task_metrics(spark, "Result Size", lambda: job.run(log))) < 100_000
+    assert [row.email for row in job.marts.fact.read().collect()] == [contacts[1]["properties"]["email"]]

@@ -33,6 +33,8 @@ log = logging.getLogger(__name__)
 
 # The name that Spark gives to the partition of null values.
 _NULL_PARTITION = "__HIVE_DEFAULT_PARTITION__"
+# Spark sizes a merge's keys by their share of the compressed files, which understates them many times over.
+_MAX_BROADCAST_KEYS = 1 << 15
 
 
 @dataclasses.dataclass(frozen=True)
@@ -157,7 +159,8 @@ class Table:
             if newest_by:
                 merged = latest_among_few_repeats(rows.unionByName(stored), keys, [newest_by])
             else:
-                merged = rows.unionByName(stored.join(incoming.select(*keys), list(keys), "left_anti"))
+                replacing = incoming if incoming.count() <= _MAX_BROADCAST_KEYS else incoming.hint("merge")
+                merged = rows.unionByName(stored.join(replacing.select(*keys), list(keys), "left_anti"))
             return self.stage(merged, dates, incoming)
 
     def stage(

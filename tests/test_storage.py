@@ -74,6 +74,14 @@ def test_a_merge_by_age_shuffles_the_rows_without_a_rival_only_once(spark, store
     assert sum(shuffled) < 1.5 * 1000 * len(old)
 
 
+def test_the_keys_of_a_large_merge_are_not_collected(spark, out):
+    table = Table(spark, out, "states")
+    table.replace(spark.range(1000).selectExpr("md5(string(id)) AS key", "0 AS n"))
+    new = spark.range(500, 50_000, numPartitions=2).selectExpr("md5(string(id)) AS key", "1 AS n")
+    assert max(task_metrics(spark, "Result Size", lambda: table.merge(new, "key"))) < 100_000
+    assert dict(table.read().groupBy("n").count().collect()) == {0: 500, 1: 49_500}
+
+
 def test_rows_are_clustered_within_a_date(stored):
     [file] = Path(stored.path, f"day={MON}").glob("part-*")
     assert pq.ParquetFile(file).read()["n"].to_pylist() == [1, 2]

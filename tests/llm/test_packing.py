@@ -20,6 +20,7 @@ from tallyhouse.llm.terms import Words
 from tallyhouse.session import small_frame
 from tallyhouse.storage.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tiktoken_encoding
+from tests.support import task_metrics
 
 
 def packed(docs, **options):
@@ -142,3 +143,14 @@ def test_neighbours_are_handed_over_one_shard_at_a_time(spark):
     assert sorted(asked.tolist() for asked, _ in parts) == sorted(own.tolist() for own in numbers.values())
     for asked, found in parts:
         assert found.tolist() == [ranked(whole, number, everyone)[:20] for number in asked]
+
+
+def test_a_few_queries_do_not_read_the_index_once_for_every_split(spark):
+    (whole, numbers, indexes), parts = indexed([prose(seed, 30) for seed in range(120)], 6), []
+    rows = small_frame(spark, list(enumerate(map(pickle.dumps, indexes))), "shard long, index binary")
+    search = CorpusSearch(stored(rows.repartitionById(6, rows.shard.cast("int"))), numbers)
+    is_asked, is_candidate = np.arange(120) % 4 == 0, np.arange(120) % 3 == 0
+    read = task_metrics(spark, "Records Read", lambda: parts.extend(search.neighbours(is_asked, is_candidate, 9)))
+    assert sum(read) <= 3 * len(indexes)
+    found = {number: best.tolist() for part in parts for number, best in zip(*part, strict=True)}
+    assert found == {number: ranked(whole, number, is_candidate)[:9] for number in np.flatnonzero(is_asked)}

@@ -14,7 +14,7 @@ import pytest
 from tallyhouse.llm.bm25 import FREQUENCY_BITS, Bm25Index, Postings, Weighting
 from tallyhouse.llm.bm25_search import CorpusSearch, _Candidates, _Queries
 from tallyhouse.llm.jobs import packed_pieces
-from tallyhouse.llm.packing import Packing, assemble_sequences, pack_documents
+from tallyhouse.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.terms import Words
 from tallyhouse.session import small_frame
@@ -154,3 +154,27 @@ def test_a_few_queries_do_not_read_the_index_once_for_every_split(spark):
     assert sum(read) <= 3 * len(indexes)
     found = {number: best.tolist() for part in parts for number, best in zip(*part, strict=True)}
     assert found == {number: ranked(whole, number, is_candidate)[:9] for number in np.flatnonzero(is_asked)}
+
+
+def test_a_shard_of_many_short_texts_is_searched_in_parts(spark):
+    (whole, numbers, [index]), everyone = indexed([prose(seed, 4) for seed in range(2500)], 1), np.ones(2500, bool)
+    shards = stored(small_frame(spark, [(0, pickle.dumps(index))], "shard long, index binary"))
+    parts = list(CorpusSearch(shards, numbers).neighbours(everyone, everyone, 512))
+    assert max(len(asked) for asked, _ in parts) <= 1024
+    assert sorted(number for asked, _ in parts for number in asked) == list(range(2500))
+    for asked, found in parts:
+        assert found[::100].tolist() == [ranked(whole, number, everyone)[:512] for number in asked[::100]]
+
+
+def test_filling_the_windows_keeps_no_lists_in_memory():
+    def last_first(is_asked, is_candidate, depth):
+        best = np.flatnonzero(is_candidate)[::-1][:depth]
+        return ((asked, np.tile(best, (len(asked), 1))) for asked in np.array_split(np.flatnonzero(is_asked), 100))
+
+    lengths = np.append(1, np.full(5999, 2))
+    tracemalloc.start()
+    order = retrieval_order(last_first, lengths, 64)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert order.tolist() == [0, *range(5999, 0, -1)]
+    assert peak_bytes < 400 * len(lengths)

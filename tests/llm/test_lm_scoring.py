@@ -1,23 +1,27 @@
 """The attention model, and scoring a corpus with it."""
 
 import random
+import tracemalloc
 from collections import Counter
 from dataclasses import replace
 from math import log10
 from zlib import crc32
 
 import numpy as np
+import pyarrow as pa
 import pytest
 
 from tallyhouse.llm.attention import AttentionModel, Network, Shape, cut_windows
 from tallyhouse.llm.jobs import lm_scores
-from tallyhouse.llm.lm_scoring import Training, score_documents
+from tallyhouse.llm.lm_scoring import Training, _spaced, _word_counts, _WordCutter, score_documents
 from tallyhouse.llm.ragged import Ragged
 from tallyhouse.llm.spelling import Spelling, with_spelling_gains
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.tables import is_held_out
 from tallyhouse.session import small_frame
+from tallyhouse.storage.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose
+from tests.support import task_metrics
 
 TOKENS = [bytes([letter]) for letter in b"abcdefghijk"]
 END = len(TOKENS)
@@ -73,6 +77,39 @@ def test_gradients_equal_finite_differences(sharpness):
     assert np.append(by_embedding, by_layers) @ direction == pytest.approx((down - up) * np.log(10) / 2, rel=1e-3)
 
 
+def test_a_step_adds_up_its_windows_gradients_in_reused_memory():
+    model = untrained(Shape())
+    windows = cut_windows(ragged(np.random.default_rng(0).integers(END, size=8005)), model.shape, END)
+    network, step = Network(model), (windows.inputs, model.token_class[windows.targets], windows.is_token)
+    tracemalloc.start()
+    by_input, by_layers = network.gradients(*step)
+    _, peak_bytes = tracemalloc.get_traced_memory()
+    tracemalloc.stop()
+    assert peak_bytes < 2 * by_input.nbytes
+    singly = [network.gradients(*(part[[window]] for part in step)) for window in range(len(by_input))]
+    np.testing.assert_allclose(by_input, np.concatenate([each for each, _ in singly]), atol=1e-5)
+    np.testing.assert_allclose(by_layers, sum(each for _, each in singly), atol=1e-3)
+
+
+def test_words_are_spaced_as_by_splitting_at_ascii_white_space():
+    texts = [text or "" for text in (*ODD_TEXTS, "\x08A\tB\x0e\rC\x1f", "", "last\n")]
+    expected = [b" ".join([b"", *text.encode().lower().split()]) for text in texts]
+    assert _spaced(pa.array(texts)).to_pylist() == expected
+    assert [_spaced(pa.array([text]))[0].as_py() for text in texts] == expected
+
+
+def test_words_are_counted_without_shuffling_a_row_for_each(spark):
+    draw = random.Random(0)
+    texts = [[(0, *draw.choices(range(1, END), k=draw.randrange(6))) for _ in range(300)] for _ in range(12)]
+    rows = [(np.concatenate(text).astype("<u2").tobytes(), number % 3 - 1) for number, text in enumerate(texts)]
+    corpus, found = stored(small_frame(spark, rows, "ids binary, share int").repartition(3)), []
+    counts = _word_counts(corpus, _WordCutter(np.arange(END + 1) == 0, np.dtype("<u2")))
+    assert sum(task_metrics(spark, "Shuffle Records Written", lambda: found.extend(counts.collect()))) < 100
+    learned = Counter(word for number, text in enumerate(texts) if number % 3 for word in text)
+    expected = sorted({(word, learned[word]) for text in texts for word in text})
+    assert sorted((tuple(np.frombuffer(word, "<u2").tolist()), count) for word, count in found) == expected
+
+
 def test_attention_learns_what_only_an_earlier_token_tells():
     def echoes(seed):
         drawn = np.random.default_rng(seed).integers(1, END, 8000)

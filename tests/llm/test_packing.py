@@ -17,7 +17,7 @@ from tallyhouse.llm.jobs import packed_pieces
 from tallyhouse.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.terms import Words
-from tallyhouse.session import small_frame
+from tallyhouse.session import default_setting, small_frame
 from tallyhouse.storage.scratch import stored
 from tests.llm.corpus import ODD_TEXTS, documents, prose, tiktoken_encoding
 from tests.support import task_metrics
@@ -166,6 +166,18 @@ def test_a_shard_of_many_short_texts_is_searched_in_parts(spark):
         assert found[::100].tolist() == [ranked(whole, number, everyone)[:512] for number in asked[::100]]
 
 
+def test_lists_are_handed_over_in_small_parcels_however_large_a_split_is(spark):
+    (whole, numbers, indexes), parts = indexed([prose(seed, 4) for seed in range(3000)], 10), []
+    shards = stored(small_frame(spark, list(enumerate(map(pickle.dumps, indexes))), "shard long, index binary"))
+    search, everyone = CorpusSearch(shards, numbers), np.ones(3000, bool)
+    with default_setting(spark, "spark.sql.files.minPartitionNum", "1"):
+        sizes = task_metrics(spark, "Result Size", lambda: parts.extend(search.neighbours(everyone, everyone, 512)))
+    assert max(sizes) < 2_200_000
+    assert sorted(number for asked, _ in parts for number in asked) == list(range(3000))
+    for asked, found in parts:
+        assert found[::100].tolist() == [ranked(whole, number, everyone)[:512] for number in asked[::100]]
+
+
 def test_filling_the_windows_keeps_no_lists_in_memory():
     def last_first(is_asked, is_candidate, depth):
         best = np.flatnonzero(is_candidate)[::-1][:depth]

@@ -15,6 +15,7 @@ from tallyhouse.llm.bm25 import FREQUENCY_BITS, Bm25Index, Postings, Weighting
 from tallyhouse.llm.bm25_search import CorpusSearch, _Candidates, _Queries
 from tallyhouse.llm.jobs import packed_pieces
 from tallyhouse.llm.packing import Packing, assemble_sequences, pack_documents, retrieval_order
+from tallyhouse.llm.shard_layout import KINDS, ShardLayout, text_kinds, text_sizes
 from tallyhouse.llm.subwords import vocabulary_file
 from tallyhouse.llm.terms import Words
 from tallyhouse.session import default_setting, small_frame
@@ -136,6 +137,34 @@ def test_a_search_holds_a_few_bytes_a_query_word_and_breaks_ties_by_number():
         assert queries.lists()[::5].tolist() == [ranked(whole, each, is_candidate)[:8] for each in queries.numbers[::5]]
 
 
+def test_shards_that_cannot_enter_a_list_are_not_scored(monkeypatch):
+    texts = [prose(seed, 40) if seed % 3 else f"x{prose(seed, 40).replace(' ', ' x')}" for seed in range(300)]
+    texts[3] += f" {texts[1]}"
+    words, everyone = Words.of(pa.array(texts)).hashes(), np.ones(300, bool)
+    frequencies = np.bincount(Postings.of(words).frequency_buckets, minlength=1 << FREQUENCY_BITS)
+    weighting = Weighting.of(frequencies, len(texts), len(words.values))
+    numbers = {shard: np.arange(shard, 300, 3) for shard in (1, 2, 0)}
+    indexes = {shard: Bm25Index(words.take(own), weighting) for shard, own in numbers.items()}
+    scored, scores = [], _Candidates._scores
+    monkeypatch.setattr(_Candidates, "_scores", lambda *arguments: scored.append(scores(*arguments)) or scored[-1])
+    queries, whole = _Queries(indexes[1], numbers[1], everyone[:100], 8), Bm25Index(words, weighting)
+    for shard, index in indexes.items():
+        _Candidates([{"shard": shard, "index": pickle.dumps(index)}], numbers, everyone).offer_to([queries])
+    assert queries.lists().tolist() == [ranked(whole, number, everyone)[:8] for number in numbers[1]]
+    assert 3 in queries.lists()[0]
+    assert sum(each.size for each in scored) == 100 * 200 + 100
+
+
+def test_shards_are_even_and_hold_texts_of_like_vocabulary_and_length():
+    sorts = [(word, size) for _ in range(500) for word in ("the ", "und ") for size in (10, 80)]
+    texts = pa.array([word * size + prose(seed, size) for seed, (word, size) in enumerate(sorts)])
+    sizes, hashes = text_sizes(texts), np.random.default_rng(0).integers(-(1 << 62), 1 << 62, len(texts))
+    kinds = text_kinds(Postings.of(Words.of(texts).hashes()), sizes)
+    shards = ShardLayout(np.bincount(kinds, sizes, KINDS), 50_000).shards(kinds, hashes)
+    assert np.bincount(shards, sizes).max() < 1.5 * 50_000
+    assert len(set(zip(shards, sorts, strict=True))) < len(set(shards)) + len(set(sorts))
+
+
 def test_neighbours_are_handed_over_one_shard_at_a_time(spark):
     (whole, numbers, indexes), everyone = indexed([prose(seed, 30) for seed in range(90)], 6), np.ones(90, bool)
     shards = stored(small_frame(spark, list(enumerate(map(pickle.dumps, indexes))), "shard long, index binary"))

@@ -6,8 +6,10 @@ from itertools import batched, combinations
 import pytest
 from pyspark.sql import functions as F
 
-from tallyhouse.llm.line_dedup import FuzzyLines, _banded_lines, deduplicate_lines, drop_repeated_lines
+from tallyhouse.llm.line_dedup import FuzzyLines, _banded_lines, _members, deduplicate_lines, drop_repeated_lines
+from tallyhouse.operators.components import connected_components
 from tests.llm.corpus import ODD_TEXTS, documents, least_of_components, prose
+from tests.support import task_metrics
 
 
 def brute_force(texts):
@@ -60,6 +62,32 @@ def test_no_link_is_lost_in_buckets_whose_lines_are_not_all_alike(spark, slice_l
     assert [row.removed_lines for row in rows] == brute_force(texts)
 
 
+def test_late_links_unite_components_without_going_over_their_lines_again(spark, monkeypatch):
+    texts, labelled = [prose(1, 60)], []
+    for seed in range(25):
+        texts.append(edited(texts[-1], seed, 3))
+    texts += [edited(prose(seed // 2, 60), seed, 1) for seed in range(100, 300)]
+
+    def recorded(edges):
+        labelled.append(connected_components(edges))
+        return labelled[-1]
+
+    monkeypatch.setattr("tallyhouse.llm.line_dedup.connected_components", recorded)
+    rows, expected = deduplicate_lines(documents(spark, texts), FuzzyLines(band_rows=1)).collect(), brute_force(texts)
+    assert [row.removed_lines for row in sorted(rows)] == expected
+    early, late = (each.count() for each in labelled)
+    assert late > 0 and early + late == expected.count([0])
+
+
+def test_finding_the_members_collects_a_few_bytes_a_shared_bucket(spark, settings):
+    settings({"spark.sql.autoBroadcastJoinThreshold": "-1"})
+    lines = spark.range(0, 400_000, numPartitions=2).selectExpr("id AS line", "id DIV 2 AS bucket0")
+    shared, found = spark.range(0, 200_000, numPartitions=2).toDF("bucket"), []
+    sizes = task_metrics(spark, "Result Size", lambda: found.append(_members(lines, shared).count()))
+    assert found == [400_000]
+    assert sum(sizes) < 5 * 200_000
+
+
 def test_recall_just_above_the_threshold(spark):
     lines = [prose(seed, 60)[:290] for seed in range(400)]
     pairs = [f"{line}\n{edited(line, seed, 4)}" for seed, line in enumerate(lines)]

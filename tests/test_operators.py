@@ -14,6 +14,7 @@ from tallyhouse.operators.calendar import fill_gaps
 from tallyhouse.operators.chains import follow_chains
 from tallyhouse.operators.components import connected_components
 from tallyhouse.operators.latest import latest_per_key
+from tallyhouse.operators.lookup import compactly_prefiltered
 from tallyhouse.operators.median import exact_median
 from tallyhouse.operators.running import max_so_far, min_from_here, next_row, previous_row, sum_so_far, with_running
 from tallyhouse.operators.timeline import collapse_runs, merge_close_spans
@@ -188,3 +189,13 @@ def test_gaps_are_filled_up_to_the_end_and_no_further(spark):
     )
     filled = fill_gaps(rows, ["k"], "m", "month", F.lit(months[3]))
     assert dict(filled.select("m", "n").collect()) == dict(zip(months[:4], [5, 0, 7, 0], strict=True))
+
+
+@pytest.mark.parametrize("count", [0, 1, 20_000])
+def test_a_compact_filter_passes_every_wanted_key_and_few_others(spark, count):
+    stored = spark.range(100_000).selectExpr("nullif(id, 0) AS key", "id AS place")
+    passed = compactly_prefiltered(stored, stored.where(stored.place < count), "key")
+    assert passed.columns == stored.columns
+    places = sorted(row.place for row in passed.collect())
+    assert places[:count] == list(range(count))
+    assert len(places) - count < 0.025 * (100_000 - count)
